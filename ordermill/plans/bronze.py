@@ -71,18 +71,18 @@ class Bronze:
 
     def shop_loads(self) -> DataFrame:
         """The distinct committed shop loads."""
-        return self._shop_commits().distinct()
+        return _shop_commits(self.loads).distinct()
 
     def committed_dates(self) -> Dates:
-        return Dates.found_in(self._shop_commits(), "_business_date")
+        return Dates.found_in(_shop_commits(self.loads), "_business_date")
 
     def current_loads(self) -> DataFrame:
         """Each date's newest committed load."""
-        return self._shop_commits().groupBy("_business_date").agg(F.max("_loaded_at").alias("_loaded_at"))
+        return newest_shop_loads(self.loads)
 
     def oldest_loads(self) -> DataFrame:
         """Each date's first committed load."""
-        return self._shop_commits().groupBy("_business_date").agg(F.min("_loaded_at").alias("_loaded_at"))
+        return _shop_commits(self.loads).groupBy("_business_date").agg(F.min("_loaded_at").alias("_loaded_at"))
 
     def previous_loads(self) -> DataFrame:
         """For each reloaded date, the committed load just before the current one."""
@@ -140,9 +140,15 @@ class Bronze:
             lacking = "catalog" if self.catalog_commits().isEmpty() else "shop"
             raise MissingLoadError(f"Bronze has no committed {lacking} load for {waiting}")
 
-    def _shop_commits(self) -> DataFrame:
-        is_shop_load = (F.col("load_kind") == SHOP_LOAD) & F.col("_business_date").isNotNull()
-        return self.loads.where(is_shop_load).select(LOAD_KEY)
-
     def _catalog_at(self, one_load_time: DataFrame) -> DataFrame:
         return self.catalog.join(F.broadcast(one_load_time), "_loaded_at", "left_semi").select(self.catalog.columns)
+
+
+def newest_shop_loads(commit_records: DataFrame) -> DataFrame:
+    """Each date's newest shop load among some commit records."""
+    return _shop_commits(commit_records).groupBy("_business_date").agg(F.max("_loaded_at").alias("_loaded_at"))
+
+
+def _shop_commits(commit_records: DataFrame) -> DataFrame:
+    is_shop_load = (F.col("load_kind") == SHOP_LOAD) & F.col("_business_date").isNotNull()
+    return commit_records.where(is_shop_load).select(LOAD_KEY)

@@ -10,6 +10,7 @@ from ordermill.dates import Dates
 from ordermill.errors import CheckFailedError
 from ordermill.operators.combine import stack
 from ordermill.storage.tables import DatedTable
+from ordermill.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,19 @@ DIM_PRODUCT = Assertions("dim_product", ("product_id", "product_category"), ("pr
 REPORT = Assertions("daily_revenue_by_category", unique=("business_date", "product_category"))
 
 
+def stored_tables(warehouse: Warehouse) -> dict[Assertions, DataFrame]:
+    """Every guarded table of a warehouse, whole."""
+    return {
+        SILVER_ORDERS: warehouse.orders.read(),
+        SILVER_ORDER_ITEMS: warehouse.order_items.read(),
+        SILVER_PAYMENTS: warehouse.payments.read(),
+        QUARANTINE: warehouse.quarantine.read(),
+        FACTS: warehouse.facts.read(),
+        DIM_PRODUCT: warehouse.dim_product.read(),
+        REPORT: warehouse.report(),
+    }
+
+
 def evaluate(tables: Mapping[Assertions, DataFrame]) -> DataFrame:
     """The results of the assertions on several tables."""
     return stack(assertions.results(rows) for assertions, rows in tables.items())

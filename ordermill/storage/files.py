@@ -8,6 +8,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same in every session."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from its file system's root, without scheme or host."""
     system, location = _resolve(spark, path)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.dates import CALENDAR, Dates
+from ordermill.errors import JobError
 from ordermill.plans.bronze import Bronze
 from ordermill.plans.gold import REPORT_NAME, daily_revenue_sql
 from ordermill.schemas import INTEGER, MONEY, TEXT, WALL_CLOCK, SourceTable, text_columns
 from ordermill.session import scratch_path
+from ordermill.storage import files
 from ordermill.storage.tables import DatedTable, Table
 
 COMMIT_RECORDS = {**schemas.BRONZE_LOADS, "row_counts": "map<string,bigint>", "stream_batch": "bigint"}
@@ -76,7 +78,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, inherited: Bronze | None = None, database: str | None = None):
         self.spark = spark
-        self.root = root
+        self.root = root = files.qualified(spark, root)
         self.inherited = inherited
         self.database = database
 
@@ -132,6 +134,8 @@ class Warehouse:
 
     def publish_report(self) -> None:
         """Define the report view over the stored star. It holds no rows of its own."""
+        if not self.dim_product.exists():
+            raise JobError(f"{self.root} has no product dimension yet; run the dimensions step first")
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         if not self.facts.stored_folders():
@@ -141,7 +145,9 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE {'' if self.database else 'TEMPORARY'} VIEW {self.report_view} AS {query}")
 
     def report(self) -> DataFrame:
-        """What the published view shows now."""
+        """What the view shows now. A session view that another session published is defined again."""
+        if not self.spark.catalog.tableExists(self.report_view):
+            self.publish_report()
         return self.spark.table(self.report_view)
 
 

@@ -1,0 +1,18 @@
+"""Joining two streams when one key may be hot."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SALTS = 8
+
+
+def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Column, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """An inner join of a stream with many rows per key to a stream with one.
+
+    Spark cannot split a hot key of a streaming join at run time, because its state stays where it is.
+    So the rows of ``many`` are dealt over ``salts`` sub-keys by ``spread_by``, and the row of ``one`` is
+    kept under each. The number of salts must not change during the life of the query's saved progress.
+    """
+    dealt = many.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    repeated = one.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, [key, "salt"]).drop("salt")
