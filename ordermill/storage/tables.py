@@ -82,9 +82,14 @@ class DatedTable(Table):
 
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the content of the folders that hold ``dates``, and leave all others alone."""
-        outdated = self.stored_folders() & self._folders_of(dates)
+        folders = self._folders_of(dates)
+        outdated = self.stored_folders() & folders
+        belongs = F.assert_true(
+            Dates(folders).include(F.col(self._folder_column)), f"{self.path} got a date that is not being replaced"
+        )
         written = Observation()
-        arranged = self._arrange(rows).observe(written, F.collect_set(self._folder_column).alias("folders"))
+        arranged = self._arrange(rows).where(belongs.isNull())
+        arranged = arranged.observe(written, F.collect_set(self._folder_column).alias("folders"))
         self._sorted_writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         if outdated:
             # A dynamic overwrite passes over folders for which it has no rows; they would stay stale.

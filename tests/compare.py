@@ -39,9 +39,13 @@ def assert_matches_sql(result, data_dir, sql):
 
 
 def rows(frame, *columns):
-    """The rows of a small result as sorted tuples, nulls first."""
-    found = (frame.select(*columns) if columns else frame).collect()
-    return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
+    """The rows of a small result as sorted tuples."""
+    return in_order((frame.select(*columns) if columns else frame).collect())
+
+
+def in_order(records):
+    """Records as sorted tuples, nulls first."""
+    return sorted(map(tuple, records), key=lambda record: [(value is not None, value) for value in record])
 
 
 @contextmanager
