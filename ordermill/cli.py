@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.dates import Dates
@@ -16,13 +16,17 @@ from ordermill.jobs.catalog_ingest import ingest_workbooks
 from ordermill.jobs.compaction import compact_bronze
 from ordermill.jobs.delivery_load import DeliveryStore
 from ordermill.quality import assertions, fingerprint, reconcile
+from ordermill.quality.shop import constrained_tables
+from ordermill.registry import all_queries
 from ordermill.session import build_session
 from ordermill.sources.database import ShopDatabase
+from ordermill.sources.export import read_export
 from ordermill.sources.folder import read_bronze, read_shop
 from ordermill.sources.landing import read_files
 from ordermill.sources.shop import Shop
 from ordermill.sources.workbooks import workbook_files
 from ordermill.storage.warehouse import Warehouse
+from ordermill.streaming.launch import STREAMING_JOBS, start_job
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -66,7 +70,7 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 def _fingerprint(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a digest of each date's report rows, to compare before and after a rerun."""
     dates = _dates(args)
-    report = _warehouse(spark, args).report().where(dates.include(F.col("business_date")))
+    report = _warehouse(spark, args).report().where(dates.include("business_date"))
     fingerprint.report_fingerprints(report).orderBy("business_date").show(len(dates), truncate=False)
 
 
@@ -103,6 +107,35 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     counts.groupBy("table_name").sum("rows_before", "rows_kept").show()
 
 
+def _apply_reloads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the dates that Bronze has committed again since they were built."""
+    changes = recovery.apply_reloads(_warehouse(spark, args))
+    changes.orderBy("business_date").show(changes.count())
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job from where it last stopped."""
+    start_job(args.job, _warehouse(spark, args), args.topics, args.interval).awaitTermination()
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the result of a SQL query over the warehouse's tables."""
+    _warehouse(spark, args).register_views()
+    _deliver(spark.sql(args.statement), args)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named job, audit, report or model on a folder of Parquet tables."""
+    _deliver(args.query(spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _dates(args: argparse.Namespace) -> Dates:
     return Dates.between(args.first, args.last)
 
@@ -116,26 +149,33 @@ def _shop(spark: SparkSession, args: argparse.Namespace, dates: Dates) -> Shop:
         return read_shop(spark, args.shop)
     if args.shop_deliveries:
         return DeliveryStore(spark, args.shop_deliveries).shop()
+    if args.shop_export:
+        shop = read_export(spark, args.shop_export)
+        assertions.enforce(constrained_tables(shop))
+        return shop
     if args.shop_url:
         properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
         return ShopDatabase(args.shop_url, properties, args.shop_schema).shop(spark, dates)
-    raise SourceError("Name the shop with --shop, --shop-deliveries or --shop-url")
+    raise SourceError("Name the shop with --shop, --shop-deliveries, --shop-export or --shop-url")
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, shop, span, workbook, landing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, shop, span, workbook, landing, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--database", help="publish the report as a permanent view in this database")
     warehouse.add_argument("--history", help="folder with earlier bronze_* tables, which are only read")
     source = shop.add_mutually_exclusive_group()
     source.add_argument("--shop", help="folder with the shop_* Parquet tables")
     source.add_argument("--shop-deliveries", help="folder that load-deliveries has filled")
+    source.add_argument("--shop-export", help="folder with one CSV file per shop table")
     source.add_argument("--shop-url", help="JDBC URL of the shop database")
     shop.add_argument("--shop-schema", help="database schema of the shop's tables")
     span.add_argument("--from", dest="first", required=True, type=date.fromisoformat)
     span.add_argument("--to", dest="last", required=True, type=date.fromisoformat)
     workbook.add_argument("--workbook", help="catalog workbook to ingest first")
     landing.add_argument("--landing", required=True, help="folder of received files")
+    output.add_argument("--output", help="write the whole result to this new folder as Parquet")
+    output.add_argument("--rows", type=int, default=20, help="rows to show when there is no --output")
 
     parser = argparse.ArgumentParser(prog="ordermill")
     commands = parser.add_subparsers(required=True)
@@ -150,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--step", default="all", choices=[*daily.STEPS, "all"])
     add("backfill", _backfill, warehouse, shop, span, workbook)
     add("resume", _resume, warehouse, shop, span)
+    add("apply-reloads", _apply_reloads, warehouse)
     add("reconcile", _reconcile, warehouse, shop, span)
     add("fingerprint", _fingerprint, warehouse, span)
     add("check", _check, warehouse)
@@ -158,4 +199,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--allow-revert", action="store_true", help="load an old catalog again if it is resent")
     add("load-deliveries", _load_deliveries, landing).add_argument("--store", required=True, help="folder to fill")
     add("compact", _compact, warehouse).add_argument("--target", required=True, help="root of the new warehouse")
+    stream = add("stream", _stream, warehouse)
+    stream.add_argument("job", choices=STREAMING_JOBS)
+    stream.add_argument("--topics", help="folder with a subfolder of arriving Parquet files per shop table")
+    stream.add_argument("--interval", help='keep running, with a batch every "1 minute" or the like')
+    add("sql", _sql, warehouse, output).add_argument("statement")
+    names = add("query", _query).add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        named = names.add_parser(name, parents=[output], help=query.__doc__)
+        named.add_argument("--data", required=True, help="folder with the shop_*, bronze_* and landing_files tables")
+        named.set_defaults(query=query)
     return parser

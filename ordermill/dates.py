@@ -52,13 +52,16 @@ class Dates:
         """Every date from the start of the first date's year to the end of the last one's."""
         return Dates.between(date(self.first.year, 1, 1), date(self.last.year, 12, 31)) if self else self
 
-    def include(self, day: Column) -> Column:
-        """Whether ``day`` is one of the dates, as a predicate that Parquet and JDBC scans can use."""
+    def include(self, column: str) -> Column:
+        """Whether a column holds one of the dates, as a predicate that Parquet and JDBC scans can use."""
         if not self:
             return F.lit(False)
-        in_span = day.between(self.first, self.last)
-        has_gaps = len(self) <= (self.last - self.first).days
-        return in_span & day.isin(self._days) if has_gaps else in_span
+        in_span = f"{column} >= DATE '{self.first}' AND {column} <= DATE '{self.last}'"
+        if len(self) > (self.last - self.first).days:
+            return F.expr(in_span)
+        # SQL text reaches the JVM in one call, where ``isin`` would take several per date.
+        listed = ", ".join(f"DATE '{day}'" for day in self)
+        return F.expr(f"{in_span} AND {column} IN ({listed})")
 
     def to_frame(self, spark: SparkSession, name: str = "business_date") -> DataFrame:
         """One row per date."""
@@ -66,7 +69,7 @@ class Dates:
             return spark.range(0).select(F.lit(None).cast("date").alias(name))
         offsets = spark.range(0, (self.last - self.first).days + 1, numPartitions=1)
         days = offsets.select(F.date_add(F.lit(self.first), F.col("id").cast("int")).alias(name))
-        return days.where(self.include(F.col(name)))
+        return days.where(self.include(name))
 
 
 # The marketplace's trading history, and the whole years around it that the date dimension covers.

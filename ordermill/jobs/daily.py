@@ -56,9 +56,12 @@ def run_transforms(warehouse: Warehouse, dates: Dates, step: str = "all") -> Non
     """Run the steps above Bronze. They refuse unloaded dates, and each fails if its assertions do."""
     bronze = warehouse.bronze(dates)
     bronze.require(dates)
-    for name, run in (("silver", _silver_step), ("facts", _facts_step), ("dimensions", _dimensions_step)):
-        if step in (name, "all"):
-            run(warehouse, bronze, dates)
+    if step in ("silver", "all"):
+        _silver_step(warehouse, bronze, dates)
+    if step in ("facts", "all"):
+        _facts_step(warehouse, dates)
+    if step in ("dimensions", "all"):
+        _dimensions_step(warehouse, bronze, dates)
 
 
 def stored_summary(warehouse: Warehouse, dates: Dates) -> DataFrame:
@@ -80,21 +83,22 @@ def stored_summary(warehouse: Warehouse, dates: Dates) -> DataFrame:
 
 def _silver_step(warehouse: Warehouse, bronze: Bronze, dates: Dates) -> None:
     transform.store_silver(warehouse, bronze.snapshot(), dates)
-    guarded = {
-        assertions.SILVER_ORDERS: warehouse.orders,
-        assertions.SILVER_ORDER_ITEMS: warehouse.order_items,
-        assertions.SILVER_PAYMENTS: warehouse.payments,
-        assertions.QUARANTINE: warehouse.quarantine,
-    }
-    assertions.enforce({checks: checks.rows_at_stake(table, dates) for checks, table in guarded.items()})
+    # An item or payment lies under its order's date, so it only repeats across dates if its order does.
+    assertions.enforce(
+        {
+            assertions.SILVER_ORDERS: _with_namesakes(warehouse.orders, dates),
+            assertions.SILVER_ORDER_ITEMS: warehouse.order_items.read(dates),
+            assertions.SILVER_PAYMENTS: warehouse.payments.read(dates),
+            assertions.QUARANTINE: warehouse.quarantine.read(dates),
+        }
+    )
     warehouse.record_build("silver", bronze.current_loads())
 
 
-def _facts_step(warehouse: Warehouse, bronze: Bronze, dates: Dates) -> None:
+def _facts_step(warehouse: Warehouse, dates: Dates) -> None:
     transform.store_facts(warehouse, dates)
     assertions.enforce({assertions.FACTS: warehouse.facts.read(dates)})
-    in_silver = warehouse.built_loads("silver").join(bronze.current_loads(), "_business_date", "left_semi")
-    warehouse.record_build("facts", in_silver)
+    warehouse.record_build("facts", warehouse.built_loads("silver").where(dates.include("_business_date")))
 
 
 def _dimensions_step(warehouse: Warehouse, bronze: Bronze, dates: Dates) -> None:
@@ -107,7 +111,13 @@ def _dimensions_step(warehouse: Warehouse, bronze: Bronze, dates: Dates) -> None
         ],
     )
     warehouse.publish_report()
-    report = warehouse.report().where(dates.include(F.col("business_date")))
+    report = warehouse.report().where(dates.include("business_date"))
     assertions.enforce({assertions.DIM_PRODUCT: warehouse.dim_product.read(), assertions.REPORT: report})
-    in_facts = warehouse.built_loads("facts").join(bronze.current_loads(), "_business_date", "left_semi")
-    warehouse.record_build("dimensions", in_facts)
+    warehouse.record_build("dimensions", warehouse.built_loads("facts").where(dates.include("_business_date")))
+
+
+def _with_namesakes(orders: DatedTable, dates: Dates) -> DataFrame:
+    """The orders of ``dates`` and those of other dates with the same ids. No others can have become repeats."""
+    fresh = orders.read(dates)
+    others = orders.read_folders(orders.stored_folders() - set(dates))
+    return fresh.unionByName(others.join(fresh, "order_id", "left_semi"))

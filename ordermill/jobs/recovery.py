@@ -33,7 +33,7 @@ def unfinished_dates(warehouse: Warehouse, dates: Dates) -> DataFrame:
     events = [rows.select("_business_date", F.col("_loaded_at").alias(name)) for name, rows in times.items()]
     latest = (
         stack([dates.to_frame(warehouse.spark, "_business_date"), *events])
-        .where(dates.include(F.col("_business_date")))
+        .where(dates.include("_business_date"))
         .groupBy(F.col("_business_date").alias("business_date"))
         .agg(*[F.max(name).alias(name) for name in times])
     )

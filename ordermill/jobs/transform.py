@@ -1,5 +1,6 @@
 """Storing Silver and Gold. Each function replaces exactly the dates that it is given."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ from ordermill.storage.warehouse import Warehouse
 
 def store_silver(warehouse: Warehouse, snapshot: Snapshot, dates: Dates) -> None:
     """Judge the snapshot once and write the three Silver tables and the quarantine from the verdicts."""
-    verdicts = silver.check_all(snapshot)
-    with cached(verdicts.orders), cached(verdicts.order_items), cached(verdicts.payments):
+    with ExitStack() as caches:
+        verdicts = silver.check_all(snapshot, keep=lambda rows: caches.enter_context(cached(rows)))
         outputs = [
             (warehouse.orders, silver.ORDER.accepted(verdicts.orders)),
             (warehouse.order_items, silver.ITEM.accepted(verdicts.order_items)),

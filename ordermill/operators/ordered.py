@@ -9,6 +9,7 @@ from ordermill.session import checkpoint, shuffle_partitions
 
 # A group of fewer rows is never worth splitting, however large its share.
 MIN_HOT_GROUP_ROWS = 20_000
+PROBE_BUCKETS = 1024
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
@@ -24,24 +25,27 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], rank: str) -> DataFrame:
     """All rows, numbered from 1 within their group in the column ``rank``.
 
-    A pass over the keys alone chooses the method: one window when all groups are small, ordered
-    slices otherwise. Both give the same numbers.
+    A pass over the keys alone finds the groups that are too large for one task. They are numbered in
+    ordered slices, and all others by a plain window.
     """
-    if has_hot_group(rows, keys):
-        return totals_before(rows, keys, order, sums={rank: F.lit(1)}).withColumn(rank, F.col(rank) + 1)
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    buckets = hot_buckets(rows, keys)
+    if not buckets:
+        return rows.withColumn(rank, in_window)
+    is_hot = _bucket(keys).isin(buckets)
+    in_slices = totals_before(rows.where(is_hot), keys, order, sums={rank: F.lit(1)}).withColumn(rank, F.col(rank) + 1)
+    return rows.where(~is_hot).withColumn(rank, in_window).unionByName(in_slices)
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group may hold more than one task's fair share of the rows.
+def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hash buckets that may hold a group of more than one task's fair share of the rows.
 
-    Rows are counted per hash bucket, which shuffles almost nothing. No group is larger than the
-    fullest bucket.
+    Small groups fill all buckets evenly, so a hot one shows as its bucket's lead over the emptiest.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(4 * tasks))).count()
-    fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and fullest > max(MIN_HOT_GROUP_ROWS, total / tasks)
+    counts = dict(rows.groupBy(_bucket(keys)).count().collect())
+    emptiest = min(counts.get(bucket, 0) for bucket in range(PROBE_BUCKETS))
+    fair_share = sum(counts.values()) / shuffle_partitions(rows.sparkSession)
+    return [bucket for bucket, count in counts.items() if count - emptiest > max(fair_share, MIN_HOT_GROUP_ROWS)]
 
 
 def totals_before(
@@ -84,6 +88,10 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return placed.select("*", group).join(sizes, "_group").drop("_group")
 
 
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(PROBE_BUCKETS))
+
+
 def _ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     # The input partition breaks ties, so that even identical rows spread over several slices.
     # Range boundaries differ from one evaluation to the next; the checkpoint fixes them.

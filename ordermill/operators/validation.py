@@ -80,6 +80,11 @@ class Entity:
         """Add ``failure_reason`` to ranked rows that already carry their lookups."""
         return copies.withColumn("failure_reason", first_broken(self.rules))
 
+    def without_spare_text(self, judged: DataFrame) -> DataFrame:
+        """Drop the raw text that neither Silver nor the quarantine shows."""
+        shown = {*self.output.values(), *self._raw_key()}
+        return judged.drop(*[name for name in self.tie_breakers if name not in shown])
+
     def output_columns(self) -> list[Column]:
         """The Silver columns of a typed row."""
         return [F.col(source).alias(name) for name, source in self.output.items()]
@@ -100,7 +105,10 @@ class Entity:
 
     def record_key(self) -> Column:
         """The pointer from a quarantine entry back to its Bronze row."""
-        return record_key(*[self.parsed[part].source if part in self.parsed else part for part in self.key])
+        return record_key(*self._raw_key())
+
+    def _raw_key(self) -> list[str]:
+        return [self.parsed[part].source if part in self.parsed else part for part in self.key]
 
     def _has_key(self) -> Column:
         return F.expr(" AND ".join(f"{part} IS NOT NULL" for part in self.key))

@@ -48,7 +48,7 @@ class Bronze:
 
     def on(self, dates: Dates) -> "Bronze":
         """Only the shop loads of ``dates``. The catalog belongs to no date and stays whole."""
-        wanted = dates.include(F.col("_business_date"))
+        wanted = dates.include("_business_date")
         return Bronze(
             self.orders.where(wanted),
             self.order_items.where(wanted),
@@ -102,12 +102,12 @@ class Bronze:
 
     def current_catalog(self) -> DataFrame:
         """The rows of the newest committed catalog."""
-        return self._catalog_at(self.catalog_commits().agg(F.max("_loaded_at").alias("_loaded_at")))
+        return self._catalog_at(self.catalog_commits().agg(F.max("_loaded_at")))
 
     def previous_catalog(self) -> DataFrame:
         """The rows of the catalog before the current one, or of the current one if it is the first."""
         newest_two = self.catalog_versions().orderBy(F.desc("_loaded_at")).limit(2)
-        return self._catalog_at(newest_two.agg(F.min("_loaded_at").alias("_loaded_at")))
+        return self._catalog_at(newest_two.agg(F.min("_loaded_at")))
 
     def snapshot(self, loads: DataFrame | None = None, catalog: DataFrame | None = None) -> Snapshot:
         """The rows of ``loads``, at most one per date, with ``catalog``. Both default to the current ones."""
@@ -135,13 +135,18 @@ class Bronze:
 
     def require(self, dates: Dates) -> None:
         """Refuse dates that were never loaded, which would otherwise be built as if they were empty."""
-        waiting = Dates.found_in(self.readiness(dates).where(~F.col("ready")), "business_date")
-        if waiting:
-            lacking = "catalog" if self.catalog_commits().isEmpty() else "shop"
-            raise MissingLoadError(f"Bronze has no committed {lacking} load for {waiting}")
+        kind = F.col("load_kind")
+        loaded, catalogs = self.loads.agg(
+            F.collect_set(F.when(kind == SHOP_LOAD, F.col("_business_date"))), F.count_if(kind == CATALOG_LOAD)
+        ).first()
+        if not catalogs:
+            raise MissingLoadError(f"Bronze has no committed catalog load for {dates}")
+        if waiting := Dates(set(dates) - set(loaded)):
+            raise MissingLoadError(f"Bronze has no committed shop load for {waiting}")
 
     def _catalog_at(self, one_load_time: DataFrame) -> DataFrame:
-        return self.catalog.join(F.broadcast(one_load_time), "_loaded_at", "left_semi").select(self.catalog.columns)
+        # A scalar subquery reaches the scan, which then skips the other catalog loads.
+        return self.catalog.where(F.col("_loaded_at") == one_load_time.scalar())
 
 
 def newest_shop_loads(commit_records: DataFrame) -> DataFrame:

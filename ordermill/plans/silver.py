@@ -4,6 +4,7 @@ Rules are listed in order of precedence. Copies are ranked before any lookup, so
 names an unknown product is rejected even if a later copy names a known one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -132,16 +133,22 @@ class Verdicts:
         return stack([ORDER.rejected(self.orders), ITEM.rejected(self.order_items), PAYMENT.rejected(self.payments)])
 
 
-def check_all(snapshot: Snapshot) -> Verdicts:
-    """Judge all three entities, sharing the verdicts on orders with their items and payments."""
+def check_all(snapshot: Snapshot, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Verdicts:
+    """Judge all three entities, sharing the verdicts on orders with their items and payments.
+
+    A caller that reads the verdicts more than once passes ``keep`` to cache or checkpoint each entity's.
+    """
+    spark = snapshot.orders.sparkSession
     inputs = [(ORDER, snapshot.orders), (ITEM, snapshot.order_items), (PAYMENT, snapshot.order_payments)]
     order_copies, item_copies, payment_copies = run_together(
-        snapshot.orders.sparkSession, [partial(entity.all_copies, rows) for entity, rows in inputs]
-    )
-    parents = ORDER.judge(order_copies)
-    return Verdicts(
-        parents, _judge_items(item_copies, parents, snapshot.catalog), _judge_payments(payment_copies, parents)
+        spark, [partial(entity.all_copies, rows) for entity, rows in inputs]
     )
+    parents = keep(ORDER.without_spare_text(ORDER.judge(order_copies)))
+    children = [
+        ITEM.without_spare_text(_judge_items(item_copies, parents, snapshot.catalog)),
+        PAYMENT.without_spare_text(_judge_payments(payment_copies, parents)),
+    ]
+    return Verdicts(parents, *run_together(spark, [partial(keep, rows) for rows in children]))
 
 
 def check_orders(snapshot: Snapshot) -> DataFrame:

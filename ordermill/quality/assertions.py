@@ -6,10 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.dates import Dates
 from ordermill.errors import CheckFailedError
 from ordermill.operators.combine import stack
-from ordermill.storage.tables import DatedTable
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -22,41 +20,30 @@ class Assertions:
     unique: tuple[str, ...] = ()
 
     def results(self, rows: DataFrame) -> DataFrame:
-        """One row per assertion with its number of violations, from a single pass over ``rows``."""
-        entries = [self._entry("not_null", name, violations=F.sum(f"null_{name}")) for name in self.not_null]
-        if self.unique:
-            entries.append(self._entry("unique", ",".join(self.unique), violations=F.count_if(F.col("row_count") > 1)))
-        counted = self._per_key(rows).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-        return counted.fillna({"violations": 0}).withColumn("passed", F.col("violations") == 0)
+        """One row per assertion with its number of ``violations``, from a single pass over ``rows``."""
+        totals = self._per_key(rows).selectExpr(
+            "count(repeated) AS repeated", *[f"coalesce(sum(null_{name}), 0) AS null_{name}" for name in self.not_null]
+        )
+        return totals.select(self._per_assertion("violations"))
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """One row per assertion and key that breaks it. The key is JSON and leaves out null parts."""
-        entries = [self._entry("not_null", name, row_count=F.col(f"null_{name}")) for name in self.not_null]
-        if self.unique:
-            repeated = F.when(F.col("row_count") > 1, F.col("row_count"))
-            entries.append(self._entry("unique", ",".join(self.unique), row_count=repeated))
+        found = self._per_key(rows).select(*self.unique, self._per_assertion("row_count")).where("row_count > 0")
         key = F.to_json(F.struct(*self.unique)).alias("key_value")
-        found = self._per_key(rows).select(*self.unique, F.inline(F.array(*entries))).where(F.col("row_count") > 0)
         return found.select("table_name", "check_type", "column_names", key, "row_count")
 
-    def rows_at_stake(self, table: DatedTable, dates: Dates) -> DataFrame:
-        """The rows that replacing ``dates`` can have made wrong: theirs, and others that share their keys.
-
-        A daily run thus never has to regroup the whole history.
-        """
-        fresh = table.read(dates)
-        other_dates = table.stored_folders() - set(dates)
-        if not self.unique or table.date_column in self.unique or not other_dates:
-            return fresh
-        return fresh.unionByName(table.read_folders(other_dates).join(fresh, list(self.unique), "left_semi"))
-
     def _per_key(self, rows: DataFrame) -> DataFrame:
-        nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in self.not_null]
-        return rows.groupBy(*self.unique).agg(F.count("*").alias("row_count"), *nulls)
+        """Per key, its number of rows if it is ``repeated``, and its nulls in each guarded column."""
+        nulls = [F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in self.not_null]
+        return rows.groupBy(*self.unique).agg(F.expr("nullif(count(*), 1) AS repeated"), *nulls)
 
-    def _entry(self, check_type: str, column_names: str, **measures: Column) -> Column:
-        labels = {"table_name": self.table_name, "check_type": check_type, "column_names": column_names}
-        return F.struct(*[F.lit(value).alias(name) for name, value in {**labels, **measures}.items()])
+    def _per_assertion(self, measure: str) -> Column:
+        """Turn the counts of one row into a labeled row for each assertion."""
+        entries = [f"'not_null', '{name}', null_{name}" for name in self.not_null]
+        if self.unique:
+            entries.append(f"'unique', '{','.join(self.unique)}', repeated")
+        values = ", ".join(f"'{self.table_name}', {entry}" for entry in entries)
+        return F.expr(f"stack({len(entries)}, {values}) AS (table_name, check_type, column_names, {measure})")
 
 
 SILVER_ORDERS = Assertions("silver_orders", ("business_date", "order_id"), ("order_id",))
@@ -83,7 +70,8 @@ def stored_tables(warehouse: Warehouse) -> dict[Assertions, DataFrame]:
 
 def evaluate(tables: Mapping[Assertions, DataFrame]) -> DataFrame:
     """The results of the assertions on several tables."""
-    return stack(assertions.results(rows) for assertions, rows in tables.items())
+    results = stack(assertions.results(rows) for assertions, rows in tables.items())
+    return results.withColumn("passed", F.col("violations") == 0)
 
 
 def enforce(tables: Mapping[Assertions, DataFrame]) -> None:

@@ -9,6 +9,7 @@ from ordermill.plans import catalog, gold, silver
 from ordermill.plans.bronze import Snapshot
 from ordermill.quality import assertions, loads, reconcile, rejects, shop
 from ordermill.quality.catalog import findings, version_changes
+from ordermill.session import checkpoint
 from ordermill.sources.folder import read_bronze, read_shop
 
 
@@ -25,19 +26,19 @@ def warehouse_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the shop tables keep their required columns and primary keys."""
-    return shop.constraint_results(read_shop(spark, data_dir))
+    return assertions.evaluate(shop.constrained_tables(read_shop(spark, data_dir)))
 
 
 def reconcile_revenue(spark: SparkSession, data_dir: str, dates: Dates = HISTORY) -> DataFrame:
     """Gold revenue against the shop's own, over a whole range."""
-    verdicts = silver.check_all(read_bronze(spark, data_dir).on(dates).snapshot())
+    verdicts = silver.check_all(read_bronze(spark, data_dir).on(dates).snapshot(), keep=checkpoint)
     return reconcile.totals(read_shop(spark, data_dir), _report(verdicts), verdicts.quarantine(), dates)
 
 
 def reconcile_by_date(spark: SparkSession, data_dir: str, dates: Dates = HISTORY) -> DataFrame:
     """Gold revenue against the shop's own, date by date."""
     bronze = read_bronze(spark, data_dir).on(dates)
-    verdicts = silver.check_all(bronze.snapshot())
+    verdicts = silver.check_all(bronze.snapshot(), keep=checkpoint)
     source = read_shop(spark, data_dir)
     return reconcile.by_date(source, _report(verdicts), verdicts.quarantine(), bronze.current_loads(), dates)
 
@@ -126,7 +127,7 @@ def _report(verdicts: silver.Verdicts) -> DataFrame:
 
 
 def _guarded_tables(snapshot: Snapshot) -> dict[assertions.Assertions, DataFrame]:
-    verdicts = silver.check_all(snapshot)
+    verdicts = silver.check_all(snapshot, keep=checkpoint)
     items = silver.ITEM.accepted(verdicts.order_items, "order_status")
     return {
         assertions.SILVER_ORDERS: silver.ORDER.accepted(verdicts.orders),

@@ -84,7 +84,7 @@ def _sides(shop: Shop, gold_revenue: DataFrame, quarantine: DataFrame, dates: Da
 
 
 def _within(rows: DataFrame, dates: Dates) -> DataFrame:
-    return rows.where(dates.include(F.col("business_date")))
+    return rows.where(dates.include("business_date"))
 
 
 def _with_verdict(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.operators.combine import stack, tally
-from ordermill.quality.assertions import Assertions, evaluate
+from ordermill.quality.assertions import Assertions
 from ordermill.schemas import MONEY_TOTAL
 from ordermill.sources.shop import Shop
 
@@ -19,11 +19,9 @@ LINKS = (
 )
 
 
-def constraint_results(shop: Shop) -> DataFrame:
-    """Whether the required columns and primary keys of the six tables hold."""
-    return evaluate(
-        {Assertions(table.name, table.required, table.key): shop.table(table) for table in schemas.SHOP_TABLES}
-    )
+def constrained_tables(shop: Shop) -> dict[Assertions, DataFrame]:
+    """The six tables, each with its required columns and primary key as assertions."""
+    return {Assertions(table.name, table.required, table.key): shop.table(table) for table in schemas.SHOP_TABLES}
 
 
 def orphans(shop: Shop) -> DataFrame:

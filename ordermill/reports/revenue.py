@@ -53,7 +53,7 @@ def daily_series(report: DataFrame, dates: Dates) -> DataFrame:
     """The report's revenue for each of its categories on every date of a range, 0 where it has no row."""
     day = F.col("business_date")
     in_time = Window.partitionBy("product_category").orderBy(day)
-    spans = report.where(dates.include(day)).select(
+    spans = report.where(dates.include("business_date")).select(
         "product_category",
         "revenue",
         F.unix_date(day).alias("sold_on"),

@@ -42,7 +42,7 @@ def orders_as_text(orders: DataFrame) -> DataFrame:
 
 def extract_orders(orders: DataFrame, dates: Dates) -> DataFrame:
     """The orders purchased on ``dates``, as Bronze text."""
-    return orders_as_text(orders).where(dates.include(F.col("_business_date")))
+    return orders_as_text(orders).where(dates.include("_business_date"))
 
 
 def extract_children(children: DataFrame, extracted_orders: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file system calls that the DataFrame API lacks. They work on any Hadoop file system."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -28,9 +29,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it is absent."""
     system, location = _resolve(spark, path)
-    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # The listing leaves the JVM as one string, not with several calls per entry.
+    children = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
+    return [child.rpartition("/")[2] for child in listing.splitlines()]
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _hadoop(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

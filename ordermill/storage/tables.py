@@ -43,7 +43,9 @@ class Table:
 
     def append_at_once(self, rows: DataFrame) -> None:
         """Append a few bookkeeping rows as one file, so that readers see all of them or none."""
-        self._conform(rows).repartition(1).write.mode("append").parquet(self.path)
+        # Version 2 publishes the file in one step. Version 1 could leave it for a later append to publish.
+        writer = self._conform(rows).coalesce(1).write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, keeping no history."""
@@ -70,7 +72,7 @@ class DatedTable(Table):
         """All rows, or those of ``dates`` without listing any other folder."""
         if dates is None:
             return self._scan(self.path) if self.exists() else self.empty()
-        return self.read_folders(dates).where(dates.include(F.col(self.date_column)))
+        return self.read_folders(dates).where(dates.include(self.date_column))
 
     def read_folders(self, dates: Iterable[date]) -> DataFrame:
         """All rows of the folders that hold ``dates``."""
@@ -84,13 +86,10 @@ class DatedTable(Table):
         """Make ``rows`` the content of the folders that hold ``dates``, and leave all others alone."""
         folders = self._folders_of(dates)
         outdated = self.stored_folders() & folders
-        belongs = F.assert_true(
-            Dates(folders).include(F.col(self._folder_column)), f"{self.path} got a date that is not being replaced"
-        )
         written = Observation()
-        arranged = self._arrange(rows).where(belongs.isNull())
-        arranged = arranged.observe(written, F.collect_set(self._folder_column).alias("folders"))
-        self._sorted_writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        arranged = self._confined_to(folders, self._arrange(rows))
+        observed = arranged.observe(written, F.collect_set(self._folder_column).alias("folders"))
+        self._sorted_writer(observed).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         if outdated:
             # A dynamic overwrite passes over folders for which it has no rows; they would stay stale.
             emptied = outdated - set(written.get["folders"])
@@ -126,6 +125,12 @@ class DatedTable(Table):
             rows = rows.withColumn(self._folder_column, month_of(self.date_column))
         return rows.hint("rebalance", self._folder_column)
 
+    def _confined_to(self, folders: set[date], rows: DataFrame) -> DataFrame:
+        """Fail the write on a row of any other folder. A filter would not do: Spark may move it upstream."""
+        name = self._folder_column
+        stray = F.raise_error(f"{self.path} got a date that is not being replaced")
+        return rows.withColumn(name, F.when(Dates(folders).include(name), F.col(name)).otherwise(stray))
+
     def _sorted_writer(self, arranged: DataFrame) -> DataFrameWriter:
         order = dict.fromkeys([self._folder_column, self.date_column, *self.order_by])
         return arranged.sortWithinPartitions(*order).write.partitionBy(self._folder_column)
@@ -145,10 +150,11 @@ class BatchTable(Table):
         """The rows of all batches."""
         return self._with_batch().drop("batch")
 
-    def latest(self, *key: str) -> DataFrame:
-        """Per key, its row from the last batch that has one."""
-        values = F.struct(*[name for name in self.columns if name not in key])
-        return self._with_batch().groupBy(*key).agg(F.max_by(values, "batch").alias("row")).select(*key, "row.*")
+    def latest(self, column: str) -> DataFrame:
+        """Per value of ``column``, its rows from the last batch that has any."""
+        rows = self._with_batch()
+        last = rows.groupBy(column).agg(F.max("batch").alias("batch"))
+        return rows.join(last, [column, "batch"], "left_semi").select(*self.columns)
 
     def _with_batch(self) -> DataFrame:
         return Table(self.spark, self.path, {**self.columns, "batch": "bigint"}, self.order_by).read()

@@ -81,6 +81,7 @@ class Warehouse:
         self.root = root = files.qualified(spark, root)
         self.inherited = inherited
         self.database = database
+        self._published = False
 
         item_key = ("order_id", "order_item_id")
         payment_key = ("order_id", "payment_sequential")
@@ -143,13 +144,35 @@ class Warehouse:
             self.facts.clear(CALENDAR.first)
         query = daily_revenue_sql(f"parquet.`{self.facts.path}`", f"parquet.`{self.dim_product.path}`")
         self.spark.sql(f"CREATE OR REPLACE {'' if self.database else 'TEMPORARY'} VIEW {self.report_view} AS {query}")
+        self._published = True
 
     def report(self) -> DataFrame:
         """What the view shows now. A session view that another session published is defined again."""
-        if not self.spark.catalog.tableExists(self.report_view):
+        if not (self._published or self.spark.catalog.tableExists(self.report_view)):
             self.publish_report()
         return self.spark.table(self.report_view)
 
+    def register_views(self) -> None:
+        """Name every table, as it stands now, and the report for SQL in this session."""
+        bronze = self.bronze()
+        views = {
+            **{f"bronze_{table.name}": bronze.table(table) for table in schemas.EXTRACTED_TABLES},
+            "bronze_catalog": bronze.catalog,
+            "bronze_loads": bronze.loads,
+            "silver_orders": self.orders.read(),
+            "silver_order_items": self.order_items.read(),
+            "silver_payments": self.payments.read(),
+            "silver_quarantine": self.quarantine.read(),
+            "fact_order_items": self.facts.read(),
+            "dim_product": self.dim_product.read(),
+            "dim_date": self.dim_date.read(),
+            "dim_customer": self.dim_customer.read(),
+            "dim_seller": self.dim_seller.read(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        self.spark.sql(daily_revenue_sql("fact_order_items", "dim_product")).createOrReplaceTempView(REPORT_NAME)
+
 
 def scratch_warehouse(spark: SparkSession, inherited: Bronze | None = None) -> Warehouse:
     """A new, empty warehouse in the session's shared folder."""

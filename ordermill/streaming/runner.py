@@ -1,19 +1,43 @@
-"""Reading a folder as a stream, and running a stream batch by batch."""
+"""Reading Parquet as a stream, and running a stream batch by batch."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.schemas import Columns, ddl
-from ordermill.session import cached
+from ordermill.session import cached, scratch_path, shuffle_partitions, temporary_defaults
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
+
+# State without a watermark only grows, so it is kept on disk instead of on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def parquet_stream(spark: SparkSession, path: str, columns: Columns, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """The Parquet files that appear below a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def replay(table: DataFrame, event_time: str, batches: int = 3) -> DataFrame:
+    """A stored table as a stream, to take a streaming job through history.
+
+    The unchanged rows are filed by ``event_time``, so that a batch touches few dates. Files arrive in
+    the order in which their writing ended, which need not be the order of their times.
+    """
+    spark = table.sparkSession
+    files_per_batch = shuffle_partitions(spark)
+    path = scratch_path(spark, "replay")
+    table.repartitionByRange(batches * files_per_batch, event_time, F.xxhash64(*table.columns)).write.parquet(path)
+    return parquet_stream(spark, path, dict(table.dtypes), files_per_batch)
 
 
 def start_batches(
@@ -31,4 +55,5 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_path)
-    return writer.trigger(**trigger).foreachBatch(handle_once).start()
+    with temporary_defaults(stream.sparkSession, STATE_SETTINGS):
+        return writer.trigger(**trigger).foreachBatch(handle_once).start()

@@ -52,12 +52,12 @@ class LiveRevenue:
     """Maintains daily revenue by category from streams of orders and items that arrive in any order.
 
     Distinct orders cannot be added up over batches. Matched items are therefore stored, and each
-    batch recomputes only the dates that it touches.
+    batch recomputes only the dates that it touches, with the warehouse's product dimension as it then is.
     """
 
-    def __init__(self, warehouse: Warehouse, dim_product: DataFrame, salts: int = DEFAULT_SALTS):
+    def __init__(self, warehouse: Warehouse, salts: int = DEFAULT_SALTS):
         spark, root = warehouse.spark, warehouse.root
-        self._dim_product = dim_product
+        self._dim_product = warehouse.dim_product
         self._salts = salts
         self._sold = DatedTable(spark, f"{root}/silver/live_items", _SOLD_ITEMS, ("order_id",), monthly=True)
         self._report = BatchTable(spark, f"{root}/gold/live_revenue", _REPORT, ("business_date",))
@@ -70,11 +70,11 @@ class LiveRevenue:
         return start_batches(sold.select(*_SOLD_ITEMS), self._refresh, self._progress, interval)
 
     def result(self) -> DataFrame:
-        return self._report.latest("business_date", "product_category")
+        return self._report.latest("business_date")
 
     def _refresh(self, sold: DataFrame, batch_id: int) -> None:
         if dates := Dates.found_in(sold, "business_date"):
             self._sold.append(sold)
             # A replayed batch appends its items a second time; they count once.
             items = self._sold.read(dates).distinct()
-            self._report.write_batch(daily_revenue(with_category(items, self._dim_product)), batch_id)
+            self._report.write_batch(daily_revenue(with_category(items, self._dim_product.read())), batch_id)

@@ -4,8 +4,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-import pytest
 
 
 def connect(data_dir):
@@ -29,13 +29,18 @@ def sql_frame(data_dir, sql):
 def assert_matches_sql(result, data_dir, sql):
     """Same columns, types and rows, in any row order. Doubles may differ in their last digits."""
     actual, expected = _plain(result.toArrow()), _plain(sql_table(data_dir, sql))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert list(actual.schema) == list(expected.schema)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
-    for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        if found != wanted:
-            assert found == {name: pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for name, v in wanted.items()}
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in exact_first:
+        found, wanted = actual[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            assert found.is_null().equals(wanted.is_null()), field.name
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, err_msg=field.name)
+        else:
+            assert found.equals(wanted), f"{field.name}: {_first_difference(found, wanted)}"
 
 
 def rows(frame, *columns):
@@ -61,6 +66,10 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def _first_difference(found, wanted):
+    return next(f"{a!r} is not {b!r}" for a, b in zip(found.to_pylist(), wanted.to_pylist()) if a != b)
+
+
 def _plain(table):
     def plain_type(data_type):
         return pa.timestamp("us", "UTC") if pa.types.is_timestamp(data_type) and data_type.tz else data_type

@@ -1,20 +1,12 @@
 """Every query that has a SQL definition returns exactly what the definition does."""
 
-from importlib import import_module
-from inspect import getmembers, isfunction
-
 import pytest
 
 from ordermill.definitions import definition, is_defined
+from ordermill.registry import all_queries
 from tests.compare import assert_matches_sql, settings
 
-MODULES = [f"ordermill.{package}.queries" for package in ("plans", "sources", "quality", "reports", "jobs", "ml")]
-DEFINED = [
-    function
-    for module in MODULES
-    for name, function in getmembers(import_module(module), isfunction)
-    if function.__module__ == module and is_defined(name)
-]
+DEFINED = [query for name, query in all_queries().items() if is_defined(name)]
 
 
 @pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)

@@ -71,8 +71,8 @@ def test_totals_before_match_a_single_pass(spark, many_slices, keys):
 
 def test_a_hot_group_of_identical_rows_is_numbered_in_slices(spark, many_slices):
     copies = spark.range(90_000, numPartitions=12).selectExpr("if(id % 3 = 0, -1, id) AS key", "'same' AS text")
-    assert ordered.has_hot_group(copies, ["key"])
-    assert not ordered.has_hot_group(copies.where("key > 0"), ["key"])
+    assert len(ordered.hot_buckets(copies, ["key"])) == 1
+    assert not ordered.hot_buckets(copies.where("key > 0"), ["key"])
 
     numbered = ordered.number_rows(copies, ["key"], [F.col("text")], "rank").withColumn("task", F.spark_partition_id())
     summary = numbered.groupBy(F.col("key") < 0).agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank"))

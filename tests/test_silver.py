@@ -139,8 +139,9 @@ def test_each_date_is_judged_alone_and_its_date_is_trusted(spark):
     assert rows(silver.check_order_items(snapshot), "failure_reason") == [("unknown order",)]
 
 
-def test_verdicts_are_the_same_when_copies_are_numbered_in_slices(spark, data_dir, monkeypatch):
+@pytest.mark.parametrize("every", [1, 2], ids=["all buckets", "every other bucket"])
+def test_verdicts_are_the_same_when_copies_are_numbered_in_slices(spark, data_dir, monkeypatch, every):
     snapshot = read_bronze(spark, data_dir).snapshot()
     in_one_window = rows(silver.check_order_items(snapshot))
-    monkeypatch.setattr(ordered, "has_hot_group", lambda *_: True)
+    monkeypatch.setattr(ordered, "hot_buckets", lambda *_: list(range(0, ordered.PROBE_BUCKETS, every)))
     assert rows(silver.check_order_items(snapshot)) == in_one_window
