@@ -11,7 +11,7 @@ from ordermill.operators.validation import Entity
 from ordermill.plans import silver
 from ordermill.plans.bronze import LOAD_KEY, Bronze
 from ordermill.schemas import Columns
-from ordermill.session import checkpoint, run_together
+from ordermill.session import cached, checkpoint, run_together
 from ordermill.storage.tables import BatchTable, DatedTable, Table
 from ordermill.storage.warehouse import QUARANTINE, SILVER_ORDER_ITEMS, SILVER_ORDERS, Warehouse
 
@@ -43,13 +43,10 @@ class LatestRows:
     def upsert(self, bronze_rows: DataFrame, batch: int) -> None:
         """Merge the valid rows of a batch into the table and quarantine the others."""
         judged = self._entity.typed(bronze_rows).withColumn("failure_reason", self._entity.own_failure())
-        run_together(
-            self._spark,
-            [
-                partial(self._staged.append, self._versions(judged)),
-                partial(self.quarantine.write_batch, self._entity.rejected(judged), batch),
-            ],
-        )
+        with cached(judged):
+            stage = partial(self._staged.append, self._versions(judged))
+            reject = partial(self.quarantine.write_batch, self._entity.rejected(judged), batch)
+            run_together(self._spark, [stage, reject])
         self._merge_staged()
 
     def _merge_staged(self) -> None:

@@ -37,7 +37,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def apply_defaults(spark: SparkSession) -> None:
     """Tune the session for these jobs, keeping whatever its owner has set. No result depends on this."""
     defaults = {
-        # Split a hot join key even when the next step must shuffle again because of it.
+        # Split a hot join key early, and even when the next step must shuffle again because of it.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Writing by date costs per file, so even a small shuffle should keep all cores busy.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",

@@ -144,7 +144,10 @@ class BatchTable(Table):
     """A table with one subfolder per numbered batch, so that writing a batch again doubles nothing."""
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._writer(rows.hint("rebalance")).mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        self._folder(batch).overwrite(rows.hint("rebalance"))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        return self._folder(batch).read()
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -156,5 +159,8 @@ class BatchTable(Table):
         last = rows.groupBy(column).agg(F.max("batch").alias("batch"))
         return rows.join(last, [column, "batch"], "left_semi").select(*self.columns)
 
+    def _folder(self, batch: int) -> Table:
+        return Table(self.spark, f"{self.path}/batch={batch}", self.columns, self.order_by)
+
     def _with_batch(self) -> DataFrame:
         return Table(self.spark, self.path, {**self.columns, "batch": "bigint"}, self.order_by).read()

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,6 @@ from ordermill.schemas import ORDER_REVIEWS, TEXT, WALL_CLOCK
 from ordermill.session import run_together
 from ordermill.storage.tables import BatchTable
 from ordermill.storage.warehouse import QUARANTINE, Warehouse
-from ordermill.streaming.joins import DEFAULT_SALTS, salted_join
 from ordermill.streaming.landing import StreamLoads
 from ordermill.streaming.runner import start_batches
 
@@ -25,7 +24,7 @@ REVIEW_RULES = (
     Rule("invalid review_score", "CAST(review_score AS int) NOT BETWEEN 1 AND 5"),
     Rule("missing review_answer_timestamp", "review_answer_timestamp IS NULL"),
 )
-REVIEW_PERIOD = "INTERVAL 168 HOURS"
+REVIEW_DAYS = 7
 
 _SCORES = {"answer_date": "date", "review_count": "bigint", "low_score_count": "bigint", "mean_score": "double"}
 _DELIVERY_EVENTS = {
@@ -33,7 +32,7 @@ _DELIVERY_EVENTS = {
     "customer_id": TEXT,
     "delivered_at": WALL_CLOCK,
     "due_at": WALL_CLOCK,
-    "is_review": "boolean",
+    "reviewed": "boolean",
 }
 
 
@@ -87,39 +86,47 @@ class ReviewScores:
 
 
 class UnreviewedDeliveries:
-    """Finds the deliveries that got no review within a week.
+    """Finds the deliveries that got no review within a week, however late either side arrives.
 
-    An outer join of streams would have to give up on late reviews. Instead, deliveries and timely
-    reviews are both logged as they turn up, and a review clears its delivery whenever it arrives.
+    The week after a delivery overlaps two fixed weeks. It holds a review if the last review of the first
+    is not too early, or the first of the second is not too late. The streams can therefore meet in an
+    aggregation with one small row of state per order and week, however many reviews an order has.
     """
 
-    def __init__(self, warehouse: Warehouse, salts: int = DEFAULT_SALTS):
-        self._salts = salts
+    def __init__(self, warehouse: Warehouse):
         path = f"{warehouse.root}/gold/delivery_events"
-        self._events = BatchTable(warehouse.spark, path, _DELIVERY_EVENTS, ("is_review", "order_id"))
+        self._events = BatchTable(warehouse.spark, path, _DELIVERY_EVENTS, ("order_id",))
         self._progress = f"{warehouse.root}/progress/unreviewed_deliveries"
 
     def start(self, orders: DataFrame, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
-        delivered_at, answered_at = F.col("order_delivered_customer_date"), F.col("review_answer_timestamp")
-        deliveries = orders.where((F.col("order_status") == "delivered") & delivered_at.isNotNull()).select(
+        delivered, answered = "order_delivered_customer_date", "review_answer_timestamp"
+        deliveries = orders.where((F.col("order_status") == "delivered") & F.col(delivered).isNotNull()).select(
             "order_id",
+            F.explode(F.array(_week(delivered), _week(delivered) + 1)).alias("week"),
             "customer_id",
-            delivered_at.alias("delivered_at"),
-            (delivered_at + F.expr(REVIEW_PERIOD)).alias("due_at"),
+            delivered,
         )
-        spread_by = F.struct("review_id", answered_at, F.spark_partition_id())
-        timely = (
-            salted_join(reviews.where(answered_at.isNotNull()), deliveries, "order_id", spread_by, self._salts)
-            .where(answered_at.between(F.col("delivered_at"), F.col("due_at")))
-            .select("order_id", F.lit(True).alias("is_review"))
+        answers = reviews.where(F.col(answered).isNotNull()).select("order_id", _week(answered).alias("week"), answered)
+        in_time = (F.col("last_answer") >= F.col("delivered_at")) & (F.col("first_answer") <= F.col("due_at"))
+        events = (
+            stack([deliveries, answers])
+            .groupBy("order_id", "week")
+            .agg(
+                F.max("customer_id").alias("customer_id"),
+                F.max(delivered).alias("delivered_at"),
+                F.min(answered).alias("first_answer"),
+                F.max(answered).alias("last_answer"),
+            )
+            .where(F.col("delivered_at").isNotNull())
+            .withColumn("due_at", F.col("delivered_at") + F.make_dt_interval(F.lit(REVIEW_DAYS)))
+            .withColumn("reviewed", F.coalesce(in_time, F.lit(False)))
         )
-        events = stack([deliveries.withColumn("is_review", F.lit(False)), timely])
-        return start_batches(events, self._log, self._progress, interval)
+        return start_batches(events, self._events.write_batch, self._progress, interval, output_mode="update")
 
     def result(self) -> DataFrame:
-        events = self._events.read()
-        reviewed = events.where("is_review").select("order_id").distinct()
-        return events.where("NOT is_review").join(reviewed, "order_id", "left_anti").drop("is_review")
+        deliveries = self._events.read().groupBy("order_id", "customer_id", "delivered_at", "due_at")
+        return deliveries.agg(F.bool_or("reviewed").alias("reviewed")).where("NOT reviewed").drop("reviewed")
+
 
-    def _log(self, events: DataFrame, batch_id: int) -> None:
-        self._events.write_batch(events.distinct(), batch_id)
+def _week(time: str) -> Column:
+    return F.floor(F.unix_date(day_of(time)) / REVIEW_DAYS)

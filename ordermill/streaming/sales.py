@@ -1,5 +1,7 @@
 """Live order volume and revenue."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,16 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.dates import Dates
 from ordermill.functions.calendar import day_of
 from ordermill.functions.commerce import counts_as_revenue
+from ordermill.operators.combine import stack
 from ordermill.plans.catalog import with_category
 from ordermill.plans.gold import daily_revenue
 from ordermill.schemas import INTEGER, MONEY, MONEY_TOTAL, TEXT, WALL_CLOCK
+from ordermill.session import cached, run_together
 from ordermill.storage.tables import BatchTable, DatedTable
 from ordermill.storage.warehouse import Warehouse
-from ordermill.streaming.joins import DEFAULT_SALTS, salted_join
 from ordermill.streaming.runner import start_batches
 
 _WINDOWS = {"window_start": WALL_CLOCK, "window_end": WALL_CLOCK, "order_count": "bigint", "lost_orders": "bigint"}
-_SOLD_ITEMS = {"business_date": "date", "order_id": TEXT, "order_item_id": INTEGER, "product_id": TEXT, "price": MONEY}
+_ITEMS = {"order_id": TEXT, "order_item_id": INTEGER, "product_id": TEXT, "price": MONEY}
+_SOLD_ITEMS = {"business_date": "date", **_ITEMS}
 _REPORT = {
     "business_date": "date",
     "product_category": TEXT,
@@ -51,30 +55,60 @@ class HourlyOrders:
 class LiveRevenue:
     """Maintains daily revenue by category from streams of orders and items that arrive in any order.
 
-    Distinct orders cannot be added up over batches. Matched items are therefore stored, and each
-    batch recomputes only the dates that it touches, with the warehouse's product dimension as it then is.
+    A join of the streams would keep every item in state for ever, and all of a hot order's in one task.
+    Here the state is one small row per order, and an item that is ahead of its order waits in a table.
+
+    Distinct orders cannot be added up over batches. Matched items are therefore stored, and each batch
+    recomputes only the dates that it touches, with the warehouse's product dimension as it then is.
     """
 
-    def __init__(self, warehouse: Warehouse, salts: int = DEFAULT_SALTS):
+    def __init__(self, warehouse: Warehouse):
         spark, root = warehouse.spark, warehouse.root
-        self._dim_product = warehouse.dim_product
-        self._salts = salts
+        self._warehouse = warehouse
+        self._waiting = BatchTable(spark, f"{root}/silver/waiting_items", _ITEMS, ("order_id",))
         self._sold = DatedTable(spark, f"{root}/silver/live_items", _SOLD_ITEMS, ("order_id",), monthly=True)
         self._report = BatchTable(spark, f"{root}/gold/live_revenue", _REPORT, ("business_date",))
         self._progress = f"{root}/progress/live_revenue"
 
     def start(self, orders: DataFrame, items: DataFrame, interval: str | None = None) -> StreamingQuery:
-        business_date = day_of("order_purchase_timestamp").alias("business_date")
-        dated = orders.where(counts_as_revenue()).select("order_id", business_date)
-        sold = salted_join(items, dated, "order_id", F.col("order_item_id"), self._salts)
-        return start_batches(sold.select(*_SOLD_ITEMS), self._refresh, self._progress, interval)
+        events = stack([items.select(*_ITEMS), _mentioned_orders(orders, items)])
+        return start_batches(events, self._refresh, self._progress, interval, output_mode="update")
 
     def result(self) -> DataFrame:
         return self._report.latest("business_date")
 
-    def _refresh(self, sold: DataFrame, batch_id: int) -> None:
-        if dates := Dates.found_in(sold, "business_date"):
-            self._sold.append(sold)
+    def _refresh(self, events: DataFrame, batch_id: int) -> None:
+        # Both sides of the join below read the batch. It is computed first, so that its state is updated once.
+        events.count()
+        if dates := self._match(events, batch_id):
             # A replayed batch appends its items a second time; they count once.
-            items = self._sold.read(dates).distinct()
-            self._report.write_batch(daily_revenue(with_category(items, self._dim_product.read())), batch_id)
+            sales = with_category(self._sold.read(dates).distinct(), self._warehouse.dim_product.read())
+            self._report.write_batch(daily_revenue(sales), batch_id)
+
+    def _match(self, events: DataFrame, batch_id: int) -> Dates:
+        """Store the items that have met their order and keep the others waiting. Returns the dates sold on."""
+        has_order = F.col("business_date").isNotNull()
+        orders = events.where(has_order).select("order_id", "business_date", "counts_as_revenue")
+        # Two folders take turns, so that a replayed batch still finds what the one before it left.
+        items = self._waiting.read_batch((batch_id - 1) % 2).unionByName(events.where(~has_order).select(*_ITEMS))
+        with cached(items.join(orders, "order_id", "left")) as matched:
+            sold = matched.where("counts_as_revenue")
+            dates = Dates.found_in(sold, "business_date")
+            keep_waiting = partial(self._waiting.write_batch, matched.where(~has_order), batch_id % 2)
+            run_together(self._warehouse.spark, [partial(self._sold.append, sold), keep_waiting])
+        return dates
+
+
+def _mentioned_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """In each batch, the orders that arrive in it and the earlier ones that its items name."""
+    arrivals = orders.select(
+        "order_id",
+        day_of("order_purchase_timestamp").alias("business_date"),
+        counts_as_revenue().alias("counts_as_revenue"),
+    )
+    return (
+        stack([arrivals, items.select("order_id")])
+        .groupBy("order_id")
+        .agg(F.max("business_date").alias("business_date"), F.max("counts_as_revenue").alias("counts_as_revenue"))
+        .where(F.col("business_date").isNotNull())
+    )

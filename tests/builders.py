@@ -8,6 +8,7 @@ from decimal import Decimal
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,10 +26,18 @@ def at(text):
     return datetime.fromisoformat(text)
 
 
+def arrow_table(columns, records):
+    """A table from dicts. Columns that a dict leaves out are null."""
+    return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schemas.ddl(columns))))
+
+
 def frame(spark, columns, records):
-    """A DataFrame from dicts. Columns that a dict leaves out are null."""
-    schema = StructType.fromDDL(schemas.ddl(columns))
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(columns, records), StructType.fromDDL(schemas.ddl(columns)))
+
+
+def write_file(path, columns, records):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(columns, records), path)
 
 
 def order(order_id, purchased="2018-03-09 10:00", status="delivered", **others):

@@ -22,8 +22,8 @@ def sql_table(data_dir, sql):
         return pa.table(connection.sql(sql))
 
 
-def sql_frame(data_dir, sql):
-    return sql_table(data_dir, sql).to_pandas()
+def sql_rows(data_dir, sql):
+    return list(zip(*[column.to_pylist() for column in sql_table(data_dir, sql).columns]))
 
 
 def assert_matches_sql(result, data_dir, sql):

@@ -5,6 +5,7 @@ import pytest
 
 from ordermill.session import build_session
 from ordermill.storage.warehouse import Warehouse
+from tests.odd_data import write_odd_folder
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Tests run many short plans, on which the optimizing JIT compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -29,6 +33,19 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    """Enough rows to judge a model or a sketch."""
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_folder(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -9,8 +9,10 @@ from tests.compare import assert_matches_sql, settings
 DEFINED = [query for name, query in all_queries().items() if is_defined(name)]
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, data_dir, query):
+def test_query_matches_its_definition(spark, request, query, folder):
+    data_dir = request.getfixturevalue(folder)
     # This zone skips midnight when daylight saving starts, which trips any stray conversion.
     with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
         assert_matches_sql(query(spark, data_dir), data_dir, definition(query.__name__))

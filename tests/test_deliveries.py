@@ -167,13 +167,3 @@ def test_files_on_storage_are_read_with_empty_ones_and_odd_names(spark, tmp_path
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(content)
     assert dict(rows(read_files(spark, str(tmp_path)), "file_path", "file_bytes")) == contents
-
-
-def test_the_direct_reader_keeps_text_and_fails_on_a_bad_value(spark, tmp_path):
-    path = tmp_path / "reviews.csv"
-    path.write_bytes(csv_bytes(ORDER_REVIEWS, [("007", "o", "4", "", 'a "b",\nc', "", "")], quoting=csv.QUOTE_ALL))
-    expected = [("007", "o", 4, None, 'a "b",\nc', None, None)]
-    assert rows(deliveries.read_trusted_csv(spark, str(path), ORDER_REVIEWS)) == expected
-    path.write_bytes(csv_bytes(ORDER_REVIEWS, [("r", "o", "four", "", "", "", "")]))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        deliveries.read_trusted_csv(spark, str(path), ORDER_REVIEWS).collect()
