@@ -37,6 +37,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.rpartition("/")[2] for child in listing.splitlines()]
 
 
+def writer_options(path: str) -> dict[str, str]:
+    """On a local disk, leave out Hadoop's checksum files. They double the number of files to create."""
+    plain = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return plain if path.startswith("file:") else {}
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

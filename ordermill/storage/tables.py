@@ -133,7 +133,8 @@ class DatedTable(Table):
 
     def _sorted_writer(self, arranged: DataFrame) -> DataFrameWriter:
         order = dict.fromkeys([self._folder_column, self.date_column, *self.order_by])
-        return arranged.sortWithinPartitions(*order).write.partitionBy(self._folder_column)
+        writer = arranged.sortWithinPartitions(*order).write.options(**files.writer_options(self.path))
+        return writer.partitionBy(self._folder_column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._sorted_writer(self._arrange(rows))
