@@ -10,6 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_ONE_DAY = timedelta(days=1)
+
 
 class Dates:
     """Distinct dates in ascending order."""
@@ -24,7 +26,7 @@ class Dates:
         """Every date from ``first`` to ``last`` inclusive."""
         if last < first:
             raise ValueError(f"The range ends on {last}, before it starts on {first}")
-        return cls(first + timedelta(days=offset) for offset in range((last - first).days + 1))
+        return cls(first + offset * _ONE_DAY for offset in range((last - first).days + 1))
 
     @classmethod
     def found_in(cls, rows: DataFrame, column: str) -> "Dates":
@@ -38,7 +40,11 @@ class Dates:
         return len(self._days)
 
     def __str__(self) -> str:
-        return ", ".join(map(str, self._days))
+        days = set(self._days)
+        starts = [day for day in self if day - _ONE_DAY not in days]
+        ends = [day for day in self if day + _ONE_DAY not in days]
+        runs = zip(starts, ends, strict=True)
+        return ", ".join(f"{start}" if start == end else f"{start} to {end}" for start, end in runs)
 
     @property
     def first(self) -> date:

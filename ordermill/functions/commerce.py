@@ -39,5 +39,5 @@ def money_total(amount: Column | str) -> Column:
 
 
 def ratio(part: Column, whole: Column) -> Column:
-    """A quotient in double precision, null when ``whole`` is 0. Decimal division would round it."""
+    """A quotient in double precision, null when ``whole`` is 0. Decimal division would lose digits."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

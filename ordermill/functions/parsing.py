@@ -1,7 +1,7 @@
 """Strict parsers from source text to typed values. Text outside the accepted forms gives null.
 
-A bare cast is too forgiving: it accepts padding and exponents, rounds money and reads "2017" as a
-time. So each parser matches its form first. The patterns never backtrack, whatever the junk.
+A bare cast is too forgiving: it accepts padding and exponents, makes 2.00 of "1.999" and a time of
+"2017". So each parser matches its form first. The patterns never backtrack, whatever the junk.
 """
 
 from pyspark.sql import Column

@@ -61,11 +61,11 @@ class DeliveryStore:
 
     def _write(self, records: DataFrame, commits: DataFrame) -> None:
         loaded_at = F.timestamp_micros(F.lit(next_load_time(self._commits.read())))
-        writes = [
-            partial(self._table(table).append, deliveries.typed_rows(records, table).withColumn("_loaded_at", loaded_at))
-            for table in SHOP_TABLES
-        ]
-        run_together(self.spark, writes)
+
+        def store(table: SourceTable) -> None:
+            self._table(table).append(deliveries.typed_rows(records, table).withColumn("_loaded_at", loaded_at))
+
+        run_together(self.spark, [partial(store, table) for table in SHOP_TABLES])
         self._commits.append(commits.withColumn("_loaded_at", loaded_at))
 
     def _table(self, table: SourceTable) -> Table:

@@ -66,7 +66,8 @@ class LatestRows:
     def _versions(self, judged: DataFrame) -> DataFrame:
         # The prefixes make an array comparison put nulls last, as the ranking of copies does.
         raw_text = [F.coalesce(F.concat(F.lit("0"), name), F.lit("1")) for name in self._entity.tie_breakers]
-        lineage = {"first_loaded_at": F.col("_loaded_at"), "loaded_at": F.col("_loaded_at"), "raw_text": F.array(raw_text)}
+        loaded_at = F.col("_loaded_at")
+        lineage = {"first_loaded_at": loaded_at, "loaded_at": loaded_at, "raw_text": F.array(raw_text)}
         return self._entity.accepted(judged.withColumns(lineage), *lineage)
 
     def _winners(self, versions: DataFrame) -> DataFrame:

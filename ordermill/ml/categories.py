@@ -1,6 +1,6 @@
 """Suggesting a product's category from its size, weight and listing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.plans import catalog
@@ -29,21 +29,13 @@ def suggest_categories(catalog_rows: DataFrame) -> DataFrame:
             *[F.log(name).alias(name) for name in PRODUCT_MEASURES],
         )
     )
-
-    def cost(profile):
-        distances = [
-            F.coalesce((F.col(name) - profile[name]) ** 2 / (2 * F.col(f"variance_{name}")), F.lit(0.0))
-            for name in PRODUCT_MEASURES
-        ]
-        return F.struct((sum(distances) - F.log(profile["products"])).alias("cost"), profile["category"].alias("name"))
-
-    likeliest = F.array_min(F.transform("profiles", cost))["name"]
+    likeliest = F.array_min(F.transform("profiles", _cost))["category"]
     scored = products.join(_models(products), "fold", "left")
     return scored.select("product_id", "known_category", likeliest.alias("suggested_category"))
 
 
 def _models(products: DataFrame) -> DataFrame:
-    """One row per fold, learned from the other folds: a profile per category and a variance per measure."""
+    """One row per fold, learned from the other folds: a profile per category, and pooled means and variances."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
     per_category = (
         products.where(F.col("known_category").isNotNull())
@@ -51,24 +43,27 @@ def _models(products: DataFrame) -> DataFrame:
         .groupBy("fold", F.col("known_category").alias("category"))
         .agg(
             F.count("*").alias("products"),
-            *[
-                F.struct(F.count(name).alias("n"), F.avg(name).alias("mean"), F.var_pop(name).alias("spread")).alias(name)
-                for name in PRODUCT_MEASURES
-            ],
+            *[F.count(name).alias(f"count_{name}") for name in PRODUCT_MEASURES],
+            *[F.avg(name).alias(f"mean_{name}") for name in PRODUCT_MEASURES],
+            *[F.var_pop(name).alias(f"variance_{name}") for name in PRODUCT_MEASURES],
         )
     )
+    profile = F.struct("category", "products", *[f"mean_{name}" for name in PRODUCT_MEASURES])
+    pooled = [_pooled(statistic, name) for statistic in ("mean", "variance") for name in PRODUCT_MEASURES]
+    return per_category.groupBy("fold").agg(F.collect_list(profile).alias("profiles"), *pooled)
 
-    def pooled(name: str, statistic: str):
-        return F.try_divide(F.sum(F.col(name)["n"] * F.col(name)[statistic]), F.sum(F.col(name)["n"]))
 
-    per_fold = per_category.groupBy("fold").agg(
-        F.collect_list(F.struct("category", "products", *PRODUCT_MEASURES)).alias("profiles"),
-        *[pooled(name, "mean").alias(f"mean_{name}") for name in PRODUCT_MEASURES],
-        *[F.greatest(pooled(name, "spread"), F.lit(MIN_VARIANCE)).alias(f"variance_{name}") for name in PRODUCT_MEASURES],
-    )
+def _pooled(statistic: str, measure: str) -> Column:
+    """A statistic averaged over the categories, each weighted by its number of values."""
+    name, weight = f"{statistic}_{measure}", F.col(f"count_{measure}")
+    return F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name)
 
-    def with_means(profile):
-        means = [F.coalesce(profile[name]["mean"], f"mean_{name}").alias(name) for name in PRODUCT_MEASURES]
-        return F.struct(profile["category"].alias("category"), profile["products"].alias("products"), *means)
 
-    return per_fold.withColumn("profiles", F.transform("profiles", with_means))
+def _cost(profile: Column) -> Column:
+    """How unlikely a category is for the product, as a negative logarithm, paired with its name."""
+    cost = -F.log(profile["products"])
+    for name in PRODUCT_MEASURES:
+        deviation = F.col(name) - F.coalesce(profile[f"mean_{name}"], f"mean_{name}")
+        variance = F.greatest(f"variance_{name}", F.lit(MIN_VARIANCE))
+        cost += F.coalesce(deviation**2 / (2 * variance), F.lit(0.0))
+    return F.struct(cost.alias("cost"), profile["category"].alias("category"))

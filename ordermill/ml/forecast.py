@@ -26,7 +26,8 @@ def forecast_revenue(report: DataFrame, last_known: date, horizon_days: int = 28
     first_known = min([*Dates.found_in(report, "business_date"), last_known])
     revenue = F.col("revenue").cast("double")
     ceiling = F.percentile(F.nullif(revenue, F.lit(0)), SPIKE_QUANTILE).over(Window.partitionBy("product_category"))
-    history = daily_series(report, Dates.between(first_known, last_known)).withColumn("tamed", F.least(revenue, ceiling))
+    series = daily_series(report, Dates.between(first_known, last_known))
+    history = series.withColumn("tamed", F.least(revenue, ceiling))
 
     weight = F.pow(0.5, F.datediff(F.lit(last_known), "business_date") / HALF_LIFE_DAYS)
     levels = history.groupBy("product_category").agg((F.sum(weight * F.col("tamed")) / F.sum(weight)).alias("level"))

@@ -23,7 +23,8 @@ SHRINKAGE = 10
 
 def purchases_before(shop: Shop, cutoff: date) -> DataFrame:
     """Each customer's distinct products, numbered by ``step`` in the order in which they were first bought."""
-    orders = shop.revenue_orders().where(day_of("order_purchase_timestamp") < cutoff).join(shop.customers, "customer_id")
+    earlier = shop.revenue_orders().where(day_of("order_purchase_timestamp") < cutoff)
+    orders = earlier.join(shop.customers, "customer_id")
     moment = F.struct("order_purchase_timestamp", "order_id", "order_item_id")
     firsts = shop.order_items.join(orders, "order_id").groupBy(CUSTOMER, "product_id").agg(F.min(moment).alias("first"))
     return number_rows(checkpoint(firsts), [CUSTOMER], [F.col("first"), F.col("product_id")], "step").drop("first")

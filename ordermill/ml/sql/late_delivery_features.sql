@@ -1,5 +1,6 @@
 -- uses: latest_catalog_load, integer_texts, judged_orders
-SELECT order_id, order_purchase_timestamp AS purchased_at, isodow(order_purchase_timestamp)::INTEGER AS purchase_weekday,
+SELECT order_id, order_purchase_timestamp AS purchased_at,
+    isodow(order_purchase_timestamp)::INTEGER AS purchase_weekday,
     (order_estimated_delivery_date::DATE - order_purchase_timestamp::DATE)::INTEGER AS promised_days,
     count(*) AS item_count, count(DISTINCT seller_id) AS seller_count,
     sum(price)::DECIMAL(28, 2) AS total_price, sum(freight_value)::DECIMAL(28, 2) AS total_freight,

@@ -29,9 +29,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, shard_ed
     The edges are partitioned once and stay put; an iteration only moves the scores. A hub's edges
     are cut into shards, and its score is sent to each.
     """
-    arcs = checkpoint(
-        edges.select(F.inline(F.array(_arc("node_a", "node_b"), _arc("node_b", "node_a"))), "weight")
-    )
+    arcs = checkpoint(edges.select(F.inline(F.array(_arc("node_a", "node_b"), _arc("node_b", "node_a"))), "weight"))
     nodes = checkpoint(
         arcs.groupBy("node")
         .agg(F.count("*").alias("degree"), F.sum("weight").alias("total_weight"))

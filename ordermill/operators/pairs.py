@@ -26,9 +26,7 @@ def repeated_pairs(memberships: DataFrame, block_members: int = BLOCK_MEMBERS) -
         F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest")
     )
     prefixes = lookup(sized, profiles, ["member"], "inner").where(F.col("group") != F.col("largest.group"))
-    candidates = _count_meetings(
-        checkpoint(prefixes.select("group", "member", "groups", "largest")), block_members
-    )
+    candidates = _count_meetings(checkpoint(prefixes.select("group", "member", "groups", "largest")), block_members)
 
     # Only the smaller of the two groups set aside can hold both members.
     set_aside = F.when(

@@ -48,6 +48,12 @@ def daily_revenue(categorized_sales: DataFrame) -> DataFrame:
     return categorized_sales.sparkSession.sql(_DAILY_TOTALS, sales=categorized_sales)
 
 
+def report(fact_rows: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The same figures from facts and the product dimension, by the very query that is published as a view."""
+    query = daily_revenue_sql("{facts}", "{products}")
+    return fact_rows.sparkSession.sql(query, facts=fact_rows, products=dim_product)
+
+
 def daily_revenue_sql(facts_table: str, products_table: str) -> str:
     """The text of the report over a named fact table and product dimension."""
     return _DAILY_TOTALS.format(sales=f"({_SALES.format(facts=facts_table, products=products_table)})")

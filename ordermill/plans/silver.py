@@ -134,43 +134,41 @@ class Verdicts:
 
 
 def check_all(snapshot: Snapshot, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Verdicts:
-    """Judge all three entities, sharing the verdicts on orders with their items and payments.
+    """Judge all three entities.
 
     A caller that reads the verdicts more than once passes ``keep`` to cache or checkpoint each entity's.
     """
-    spark = snapshot.orders.sparkSession
-    inputs = [(ORDER, snapshot.orders), (ITEM, snapshot.order_items), (PAYMENT, snapshot.order_payments)]
-    order_copies, item_copies, payment_copies = run_together(
-        spark, [partial(entity.all_copies, rows) for entity, rows in inputs]
-    )
-    parents = keep(ORDER.without_spare_text(ORDER.judge(order_copies)))
-    children = [
-        ITEM.without_spare_text(_judge_items(item_copies, parents, snapshot.catalog)),
-        PAYMENT.without_spare_text(_judge_payments(payment_copies, parents)),
-    ]
-    return Verdicts(parents, *run_together(spark, [partial(keep, rows) for rows in children]))
+
+    def check(entity: Entity, judge: Callable[[Snapshot], DataFrame]) -> DataFrame:
+        return keep(entity.without_spare_text(judge(snapshot)))
+
+    judges = [(ORDER, check_orders), (ITEM, check_order_items), (PAYMENT, check_payments)]
+    return Verdicts(*run_together(snapshot.orders.sparkSession, [partial(check, *pair) for pair in judges]))
 
 
 def check_orders(snapshot: Snapshot) -> DataFrame:
+    """Every order row with its ``occurrence`` and ``failure_reason``."""
     return ORDER.judge(ORDER.all_copies(snapshot.orders))
 
 
 def check_order_items(snapshot: Snapshot) -> DataFrame:
-    return _judge_items(ITEM.all_copies(snapshot.order_items), _first_orders(snapshot), snapshot.catalog)
+    """Every item row with its ``occurrence`` and ``failure_reason``."""
+    return _judge_items(ITEM.all_copies(snapshot.order_items), snapshot)
 
 
 def check_first_items(snapshot: Snapshot) -> DataFrame:
     """The verdicts on the best copy of each item only, which is all that can be accepted."""
-    return _judge_items(ITEM.first_copies(snapshot.order_items), _first_orders(snapshot), snapshot.catalog)
+    return _judge_items(ITEM.first_copies(snapshot.order_items), snapshot)
 
 
 def check_payments(snapshot: Snapshot) -> DataFrame:
-    return _judge_payments(PAYMENT.all_copies(snapshot.order_payments), _first_orders(snapshot))
+    """Every payment row with its ``occurrence`` and ``failure_reason``."""
+    return PAYMENT.judge(_with_parent(PAYMENT.all_copies(snapshot.order_payments), snapshot))
 
 
 def orders(snapshot: Snapshot) -> DataFrame:
     """The accepted orders. The load's date is trusted, even if the purchase time lies on another."""
-    return ORDER.accepted(_first_orders(snapshot))
+    return ORDER.accepted(ORDER.judge(ORDER.first_copies(snapshot.orders)))
 
 
 def order_items(snapshot: Snapshot, *extra: str) -> DataFrame:
@@ -180,24 +178,26 @@ def order_items(snapshot: Snapshot, *extra: str) -> DataFrame:
 
 def payments(snapshot: Snapshot) -> DataFrame:
     """The accepted payments."""
-    return PAYMENT.accepted(_judge_payments(PAYMENT.first_copies(snapshot.order_payments), _first_orders(snapshot)))
-
+    return PAYMENT.accepted(PAYMENT.judge(_with_parent(PAYMENT.first_copies(snapshot.order_payments), snapshot)))
 
-def _first_orders(snapshot: Snapshot) -> DataFrame:
-    return ORDER.judge(ORDER.first_copies(snapshot.orders))
 
+def _judge_items(copies: DataFrame, snapshot: Snapshot) -> DataFrame:
+    listed = dim_product(snapshot.catalog).select("product_id", "product_category", F.lit(True).alias("product_listed"))
+    return ITEM.judge(lookup(_with_parent(copies, snapshot), listed, ["product_id"]))
 
-def _judge_items(copies: DataFrame, judged_orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    listed = dim_product(catalog).select("product_id", "product_category", F.lit(True).alias("product_listed"))
-    return ITEM.judge(lookup(_with_parent(copies, judged_orders), listed, ["product_id"]))
 
+def _with_parent(children: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add whether each row's order is accepted, null if there is no such order, and if so its status.
 
-def _judge_payments(copies: DataFrame, judged_orders: DataFrame) -> DataFrame:
-    return PAYMENT.judge(_with_parent(copies, judged_orders))
-
-
-def _with_parent(children: DataFrame, judged_orders: DataFrame) -> DataFrame:
-    parents = judged_orders.where(F.col("occurrence") == 1).select(
-        "order_id", "_business_date", "order_status", F.col("failure_reason").isNull().alias("parent_accepted")
+    No order needs ranking for this. An order is accepted if any copy is valid, and among valid copies
+    the smallest status wins. Taking the minimum of its place in the list keeps the aggregation hashed.
+    """
+    key, statuses = ["order_id", "_business_date"], F.lit(sorted(ORDER_STATUSES))
+    place = F.when(ORDER.own_failure().isNull(), F.array_position(statuses, F.col("order_status")).cast("int"))
+    best = ORDER.typed(snapshot.orders).groupBy(*key).agg(F.min(place).alias("place"))
+    parents = best.select(
+        *key,
+        F.element_at(statuses, F.col("place")).alias("order_status"),
+        F.col("place").isNotNull().alias("parent_accepted"),
     )
-    return lookup(children, parents, ["order_id", "_business_date"])
+    return lookup(children, parents, key)

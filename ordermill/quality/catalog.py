@@ -11,6 +11,7 @@ from ordermill.schemas import PRODUCTS_SHEET, TRANSLATION_SHEET
 
 def version_changes(bronze: Bronze) -> DataFrame:
     """The products that each committed catalog added, removed or recategorized against the one before."""
+    # This window holds one load time per catalog version, not the products.
     in_time = Window.orderBy("_loaded_at")
     versions = bronze.catalog_versions().select(
         "_loaded_at",

@@ -101,8 +101,8 @@ def quarantine_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full Bronze records behind the quarantined items."""
-    bronze = read_bronze(spark, data_dir)
-    return rejects.item_records(silver.ITEM.rejected(silver.check_order_items(bronze.snapshot())), bronze.order_items)
+    snapshot = read_bronze(spark, data_dir).snapshot()
+    return rejects.item_records(silver.ITEM.rejected(silver.check_order_items(snapshot)), snapshot.order_items)
 
 
 def unknown_product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def source_sales(shop: Shop, dates: Dates) -> DataFrame:
 
 def totals(shop: Shop, gold_revenue: DataFrame, quarantine: DataFrame, dates: Dates) -> DataFrame:
     """One row for the whole range. ``gold_revenue`` needs ``business_date`` and ``revenue``."""
-    return _with_verdict(tally([], *[side.drop("business_date") for side in _sides(shop, gold_revenue, quarantine, dates)]))
+    sides = _sides(shop, gold_revenue, quarantine, dates)
+    return _with_verdict(tally([], *[side.drop("business_date") for side in sides]))
 
 
 def by_date(shop: Shop, gold_revenue: DataFrame, quarantine: DataFrame, loads: DataFrame, dates: Dates) -> DataFrame:

@@ -1,6 +1,8 @@
 -- uses: silver_products, silver_product_categories
 WITH product_rows AS (SELECT product_id AS id FROM latest_catalog_load WHERE sheet_name = 'products'),
-translation_rows AS (SELECT product_category_name AS id FROM latest_catalog_load WHERE sheet_name = 'category_translation')
+translation_rows AS (
+    SELECT product_category_name AS id FROM latest_catalog_load WHERE sheet_name = 'category_translation'
+)
 SELECT 'missing product_id' AS finding, count(*) - count(id) AS finding_count FROM product_rows
 UNION ALL SELECT 'surplus product row', count(id) - count(DISTINCT id) FROM product_rows
 UNION ALL SELECT 'missing category name', count(*) - count(id) FROM translation_rows

@@ -1,7 +1,8 @@
 -- uses: order_verdicts
 WITH versions AS (
     SELECT business_date, order_id, age, order_status,
-        to_json([customer_id, order_status, purchased_at::TEXT, estimated_delivery_at::TEXT, delivered_at::TEXT]) AS content
+        to_json([customer_id, order_status, purchased_at::TEXT, estimated_delivery_at::TEXT, delivered_at::TEXT])
+            AS content
     FROM order_verdicts
     WHERE failure_reason IS NULL AND business_date IN (SELECT _business_date FROM shop_loads WHERE age = 2)
 )

@@ -8,5 +8,6 @@ SELECT business_date,
     difference = 0 AS matches
 FROM history
 LEFT JOIN (SELECT business_date, sum(price) AS in_shop FROM sold_items GROUP BY 1) USING (business_date)
-LEFT JOIN (SELECT business_date, sum(revenue) AS in_gold FROM daily_revenue_by_category GROUP BY 1) USING (business_date)
+LEFT JOIN (SELECT business_date, sum(revenue) AS in_gold FROM daily_revenue_by_category GROUP BY 1)
+    USING (business_date)
 LEFT JOIN (SELECT business_date, count(*) AS rejects FROM silver_quarantine GROUP BY 1) USING (business_date)

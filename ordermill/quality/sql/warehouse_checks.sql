@@ -6,7 +6,8 @@ FROM (VALUES
     ('silver_order_items', 'not_null', 'order_id', (SELECT count(*) - count(order_id) FROM silver_order_items)),
     ('silver_order_items', 'not_null', 'product_id', (SELECT count(*) - count(product_id) FROM silver_order_items)),
     ('silver_payments', 'not_null', 'order_id', (SELECT count(*) - count(order_id) FROM silver_payments)),
-    ('silver_quarantine', 'not_null', 'failure_reason', (SELECT count(*) - count(failure_reason) FROM silver_quarantine)),
+    ('silver_quarantine', 'not_null', 'failure_reason',
+        (SELECT count(*) - count(failure_reason) FROM silver_quarantine)),
     ('fact_order_items', 'not_null', 'business_date', (SELECT count(*) - count(business_date) FROM fact_order_items)),
     ('fact_order_items', 'not_null', 'product_id', (SELECT count(*) - count(product_id) FROM fact_order_items)),
     ('dim_product', 'not_null', 'product_id', (SELECT count(*) - count(product_id) FROM dim_product)),
@@ -16,7 +17,8 @@ FROM (VALUES
     ('silver_order_items', 'unique', 'order_id,order_item_id',
         (SELECT count(*) FROM (SELECT 1 FROM silver_order_items GROUP BY order_id, order_item_id HAVING count(*) > 1))),
     ('silver_payments', 'unique', 'order_id,payment_sequential',
-        (SELECT count(*) FROM (SELECT 1 FROM silver_payments GROUP BY order_id, payment_sequential HAVING count(*) > 1))),
+        (SELECT count(*) FROM
+            (SELECT 1 FROM silver_payments GROUP BY order_id, payment_sequential HAVING count(*) > 1))),
     ('fact_order_items', 'unique', 'business_date,order_id,order_item_id', (SELECT count(*) FROM (
         SELECT 1 FROM fact_order_items GROUP BY business_date, order_id, order_item_id HAVING count(*) > 1))),
     ('dim_product', 'unique', 'product_id',

@@ -83,9 +83,8 @@ def category_trend(report: DataFrame, dates: Dates) -> DataFrame:
 def top_products(sales: DataFrame, count: int = 5) -> DataFrame:
     """The products with the most revenue in each month and category, with their share of it."""
     group = ["month", "product_category"]
-    per_product = sales.groupBy(month_of("business_date").alias("month"), "product_category", "product_id").agg(
-        money_total("price").alias("revenue"), F.count("*").alias("item_count")
-    )
+    by_product = sales.groupBy(month_of("business_date").alias("month"), "product_category", "product_id")
+    per_product = checkpoint(by_product.agg(money_total("price").alias("revenue"), F.count("*").alias("item_count")))
     totals = per_product.groupBy(*group).agg(F.sum("revenue").alias("category_revenue"))
     leaders = top_rows(per_product, group, [F.desc("revenue"), F.asc("product_id")], count, "product_rank")
     share = ratio(F.col("revenue"), F.col("category_revenue")).alias("category_share")

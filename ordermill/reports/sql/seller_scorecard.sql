@@ -1,6 +1,7 @@
 -- uses: sold_items, judged_orders, latest_review_per_order
 SELECT seller_id, sum(earned)::DECIMAL(28, 2) AS revenue, count(*) AS order_count,
-    sum(missed)::BIGINT AS missed_limit_items, avg(is_late::INTEGER) AS late_rate, avg(review_score) AS mean_review_score
+    sum(missed)::BIGINT AS missed_limit_items, avg(is_late::INTEGER) AS late_rate,
+    avg(review_score) AS mean_review_score
 FROM (
     SELECT seller_id, order_id, sum(price) AS earned,
         count(*) FILTER (order_delivered_carrier_date > shipping_limit_date) AS missed

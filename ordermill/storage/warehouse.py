@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.dates import CALENDAR, Dates
 from ordermill.errors import JobError
+from ordermill.plans import gold
 from ordermill.plans.bronze import Bronze
-from ordermill.plans.gold import REPORT_NAME, daily_revenue_sql
 from ordermill.schemas import INTEGER, MONEY, TEXT, WALL_CLOCK, SourceTable, text_columns
 from ordermill.session import scratch_path
 from ordermill.storage import files
@@ -130,8 +130,8 @@ class Warehouse:
     def report_view(self) -> str:
         """The name under which the report can be queried in SQL."""
         if self.database:
-            return f"{self.database}.{REPORT_NAME}"
-        return f"{REPORT_NAME}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+            return f"{self.database}.{gold.REPORT_NAME}"
+        return f"{gold.REPORT_NAME}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
     def publish_report(self) -> None:
         """Define the report view over the stored star. It holds no rows of its own."""
@@ -142,7 +142,7 @@ class Warehouse:
         if not self.facts.stored_folders():
             # The view takes its schema from the files, so there has to be one.
             self.facts.clear(CALENDAR.first)
-        query = daily_revenue_sql(f"parquet.`{self.facts.path}`", f"parquet.`{self.dim_product.path}`")
+        query = gold.daily_revenue_sql(f"parquet.`{self.facts.path}`", f"parquet.`{self.dim_product.path}`")
         self.spark.sql(f"CREATE OR REPLACE {'' if self.database else 'TEMPORARY'} VIEW {self.report_view} AS {query}")
         self._published = True
 
@@ -169,9 +169,9 @@ class Warehouse:
             "dim_customer": self.dim_customer.read(),
             "dim_seller": self.dim_seller.read(),
         }
+        views[gold.REPORT_NAME] = gold.report(views["fact_order_items"], views["dim_product"])
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
-        self.spark.sql(daily_revenue_sql("fact_order_items", "dim_product")).createOrReplaceTempView(REPORT_NAME)
 
 
 def scratch_warehouse(spark: SparkSession, inherited: Bronze | None = None) -> Warehouse:

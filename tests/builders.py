@@ -125,7 +125,12 @@ def catalog_commit(loaded_at=FIRST_LOAD):
     return {"load_kind": "catalog", "_source_checksum": str(loaded_at), "_loaded_at": loaded_at}
 
 
-SMALL_CATALOG = [product("lamp", "luzes"), product("crate", None), product("rug", "tapetes"), translation("luzes", "lights")]
+SMALL_CATALOG = [
+    product("lamp", "luzes"),
+    product("crate", None),
+    product("rug", "tapetes"),
+    translation("luzes", "lights"),
+]
 
 
 def bronze(spark, orders=(), items=(), payments=(), catalog=None, loads=None):

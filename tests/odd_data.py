@@ -103,7 +103,9 @@ def _bronze(draw):
     load = {"order_id": [*ODD_IDS, None], "_business_date": DAYS, "_loaded_at": LOAD_TIMES}
     times = dict.fromkeys(list(schemas.ORDERS.columns)[3:], STAMPS)
     return {
-        "orders": _with_copies(draw, 700, customer_id=[*ODD_IDS, None], order_status=[*STATUSES, None], **times, **load),
+        "orders": _with_copies(
+            draw, 700, customer_id=[*ODD_IDS, None], order_status=[*STATUSES, None], **times, **load
+        ),
         "order_items": _with_copies(
             draw,
             1500,

@@ -42,8 +42,8 @@ def test_received_files_become_a_reconciled_warehouse(run, landed, tmp_path):
     assert f"|{SATURDAY}|nevercommitted|" in run("resume", *WEEKEND, *warehouse, *shop)
     assert "205.40" in run("reconcile", *WEEKEND, *warehouse, "--shop-export", landed / "shop/north")
     run("check", *warehouse)
-    statement = "SELECT * FROM daily_revenue_by_category JOIN dim_date ON business_date = calendar_date WHERE is_weekend"
-    assert f"|{SATURDAY}|lights|60.00|1|1|" in run("sql", statement, *warehouse)
+    dated_report = "daily_revenue_by_category JOIN dim_date ON business_date = calendar_date"
+    assert f"|{SATURDAY}|lights|60.00|1|1|" in run("sql", f"SELECT * FROM {dated_report} WHERE is_weekend", *warehouse)
 
 
 def test_a_job_that_refuses_its_data_exits_with_one(run, landed, tmp_path):

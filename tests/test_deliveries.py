@@ -9,11 +9,19 @@ from datetime import datetime
 from decimal import ROUND_DOWN, Decimal
 
 import pyarrow.parquet as pq
-import pytest
 
 from ordermill.jobs.delivery_load import DeliveryStore
 from ordermill.jobs.queries import shop_csv_load
-from ordermill.schemas import INTEGER, ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS, SHOP_TABLES, SOURCE_MONEY, TEXT, WALL_CLOCK
+from ordermill.schemas import (
+    INTEGER,
+    ORDER_PAYMENTS,
+    ORDER_REVIEWS,
+    SELLERS,
+    SHOP_TABLES,
+    SOURCE_MONEY,
+    TEXT,
+    WALL_CLOCK,
+)
 from ordermill.sources import deliveries, queries
 from ordermill.sources.landing import read_files
 from ordermill.storage.tables import Table
@@ -62,7 +70,8 @@ def read_in_python(content, table):
 
 
 def test_queries_agree_with_reading_each_file_in_python(spark, data_dir):
-    landed = {file["file_path"]: file["file_bytes"] for file in pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist()}
+    files = pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist()
+    landed = {file["file_path"]: file["file_bytes"] for file in files}
     headers, violations, reviews, outcomes = [], [], [], []
     for name in {path.split("/")[1] for path in landed if path.startswith("shop/")}:
         counts, outcome = {}, set()
@@ -75,7 +84,8 @@ def test_queries_agree_with_reading_each_file_in_python(spark, data_dir):
             reviews += [(name, *row) for row in typed if table is ORDER_REVIEWS and not faults]
             outcome.add("header error" if status != "ok" else "data error" if faults else "")
             counts[table.name] = len(typed)
-        outcomes += [(name, dataset, max(outcome) or "loaded", 0 if max(outcome) else n) for dataset, n in counts.items()]
+        error = max(outcome)
+        outcomes += [(name, dataset, error or "loaded", 0 if error else count) for dataset, count in counts.items()]
 
     assert violations and reviews
     assert rows(queries.csv_header_check(spark, data_dir)) == in_order(headers)
@@ -99,7 +109,8 @@ def test_headers_must_match_in_spelling_case_and_order(spark):
     strays = {"shop/notes only/notes.txt": b"hello", "shop/too/deep/sellers.csv": header, "shop/sellers.csv": header}
     files = files_of(spark, strays, *[delivery(name, sellers=variant[0]) for name, variant in variants.items()])
     found = rows(deliveries.header_status(files).where("dataset = 'sellers'").drop("dataset"))
-    assert found == sorted([("notes only", "missing file", None), *[(name, *rest) for name, (_, *rest) in variants.items()]])
+    expected = [(name, status, width) for name, (_, status, width) in variants.items()]
+    assert found == sorted([*expected, ("notes only", "missing file", None)])
 
 
 def test_each_kind_of_violation_counts_once_per_record(spark):

@@ -26,8 +26,8 @@ def test_integers_are_signed_ascii_digits_within_32_bits(spark):
 def test_money_is_cut_toward_zero(spark):
     values = {"7": "7", "+1.5": "1.5", "1.999": "1.99", "-1.999": "-1.99", "-0.001": "0", "0" * 40 + "3.1": "3.1"}
     accepted = {text: Decimal(value) for text, value in (values | {"9" * 16 + ".999": "9" * 16 + ".99"}).items()}
-    refused = ["", "1.", ".5", "12,50", "1e3", " 1", "1.00\n", "1.2.3", "NaN", "１２.００", "9" * 17, "9" * 50_000 + "x"]
-    assert_maps(spark, parse_money, accepted, refused)
+    refused = ["", "1.", ".5", "12,50", "1e3", " 1", "1.00\n", "1.2.3", "NaN", "１２.００", "9" * 17]
+    assert_maps(spark, parse_money, accepted, [*refused, "9" * 50_000 + "x"])
 
 
 def test_money_must_fit_its_declared_type(spark):
@@ -42,8 +42,9 @@ def test_timestamps_are_real_and_cut_to_seconds(spark):
         "2018-03-09 23:59:59.9999999999": at("2018-03-09 23:59:59"),
     }
     impossible = ["2017-02-29", "0000-01-01", "2018-03-09 24:00:00", "2018-03-09 23:59:60"]
-    misshapen = ["", "2018", "2018-3-9", "2018-03-09 10:00", " 2018-03-09", "2018-03-09 10:00:00Z", "2018-03-09 10:00:00."]
-    assert_maps(spark, parse_timestamp, accepted, impossible + misshapen)
+    too_short = ["", "2018", "2018-3-9", "2018-03-09 10:00"]
+    too_long = [" 2018-03-09", "2018-03-09 10:00:00Z", "2018-03-09 10:00:00."]
+    assert_maps(spark, parse_timestamp, accepted, impossible + too_short + too_long)
 
 
 def test_only_plain_spaces_count_as_blank(spark):
@@ -72,6 +73,10 @@ def test_dates_survive_a_trip_through_spark(spark, days):
     assert list(Dates.found_in(Dates(days).to_frame(spark), "business_date")) == days
 
 
+def test_dates_are_shown_as_runs():
+    assert str(Dates([date(2018, 1, 1), FRIDAY, SATURDAY, QUIET_DAY])) == "2018-01-01, 2018-03-09 to 2018-03-11"
+
+
 def test_dates_refuse_a_missing_date_and_a_backward_range():
     with pytest.raises(TypeError):
         Dates([None])

@@ -69,7 +69,8 @@ def test_what_happens_after_checkout_does_not_move_a_score(spark, data_dir, tmp_
 
 
 def test_quality_ignores_unlabeled_rows_and_has_no_area_for_one_label(spark):
-    scored = spark.sql("VALUES (0.9D, true), (0.5D, false), (0.4D, true), (0.2D, false), (1.0D, null) AS t(score, late)")
+    labels = {0.9: True, 0.5: False, 0.4: True, 0.2: False, 1.0: None}
+    scored = spark.createDataFrame(list(labels.items()), "score double, late boolean")
     assert rows(classifier_quality(scored, "score", "late")) == [(4, 0.5, pytest.approx(0.5), 0.75)]
     assert rows(classifier_quality(scored.where("late"), "score", "late"), "area_under_roc") == [(None,)]
 
@@ -188,7 +189,11 @@ def test_topics_tell_planted_themes_apart_and_keep_every_complaint(spark):
         for theme, words in themes.items()
         for index in range(150)
     ]
-    others = [review("r", "unique", 2, message="de zzz"), review("r", "happy", 5, message="atraso"), review("r", "mute", 1)]
+    others = [
+        review("r", "unique", 2, message="de zzz"),
+        review("r", "happy", 5, message="atraso"),
+        review("r", "mute", 1),
+    ]
     tagged = comments.complaint_topics(frame(spark, ORDER_REVIEWS.columns, complaints + others * 2), topics=2)
     found = rows(tagged.groupBy("order_id", F.sort_array(F.split("topic_terms", " "))).count())
     assert found == [*[(theme, sorted(themes[theme].split()), 150) for theme in sorted(themes)], ("unique", None, 1)]

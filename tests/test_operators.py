@@ -7,12 +7,12 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.definitions import definition
 from ordermill.operators import graph, ordered, pairs
 from ordermill.operators.combine import tally
 from ordermill.reports import queries as reports
-from ordermill.definitions import definition
 from tests.builders import frame
-from tests.compare import rows, settings, sql_table
+from tests.compare import rows, settings, sql_rows
 
 
 @pytest.fixture
@@ -54,10 +54,10 @@ def test_tally_gives_zeros_where_a_frame_has_nothing(spark):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_totals_before_match_a_single_pass(spark, many_slices, keys):
     draw = random.Random(1)
-    records = [
-        {"key": draw.choice(["hot", "hot", None, f"k{draw.randrange(40)}"]), "at": at, "value": draw.choice([None, -at, at])}
-        for at in range(600)
-    ]
+    records = []
+    for at in range(600):
+        key = draw.choice(["hot", "hot", None, f"k{draw.randrange(40)}"])
+        records.append({"key": key, "at": at, "value": draw.choice([None, -at, at])})
     expected, seen = [], defaultdict(list)
     for record in records:
         earlier = seen[tuple(record[key] for key in keys)]
@@ -75,7 +75,8 @@ def test_a_hot_group_of_identical_rows_is_numbered_in_slices(spark, many_slices)
     assert not ordered.hot_buckets(copies.where("key > 0"), ["key"])
 
     numbered = ordered.number_rows(copies, ["key"], [F.col("text")], "rank").withColumn("task", F.spark_partition_id())
-    summary = numbered.groupBy(F.col("key") < 0).agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank"))
+    by_heat = numbered.groupBy(F.col("key") < 0)
+    summary = by_heat.agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank"))
     assert rows(summary) == [(False, 60_000, 1, 1, 1), (True, 30_000, 30_000, 1, 30_000)]
     assert numbered.where("key < 0").select("task").distinct().count() > 1
 
@@ -106,7 +107,8 @@ def test_a_giant_group_is_not_expanded(spark):
 
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     chain = random.Random(2).sample([f"c{index:03}" for index in range(300)], 300)
-    edges = [*pairwise(chain), *[("hub", f"b{index}") for index in range(9)], ("x", "y"), ("y", "z"), ("z", "x"), ("y", "x")]
+    cycle = [("x", "y"), ("y", "z"), ("z", "x"), ("y", "x")]
+    edges = [*pairwise(chain), *[("hub", f"b{index}") for index in range(9)], *cycle]
     roots = dict(rows(graph.component_roots(edge_frame(spark, [*edges, ("alone", "alone")]))))
     assert Counter(roots.values()) == {"c000": 299, "b0": 9, "x": 2}
 
@@ -122,5 +124,5 @@ def test_graph_operators_accept_no_edges(spark):
 
 
 def test_copurchase_rank_matches_brute_force(spark, data_dir):
-    edges = [tuple(pair.values())[:3] for pair in sql_table(data_dir, definition("products_bought_together")).to_pylist()]
+    edges = [pair[:3] for pair in sql_rows(data_dir, definition("products_bought_together"))]
     assert rows(reports.copurchase_rank(spark, data_dir)) == brute_force_rank(edges, 20)

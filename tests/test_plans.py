@@ -23,7 +23,8 @@ TINY_PARTITIONS = {
 
 
 def plan(frame):
-    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(StringIO()) as text:
+    text = StringIO()
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(text):
         frame.explain()
     return text.getvalue()
 

@@ -2,8 +2,6 @@
 
 from datetime import UTC, date, datetime
 
-import pytest
-
 from ordermill.dates import Dates
 from ordermill.jobs import daily, recovery, transform, upsert
 from ordermill.storage.tables import DatedTable, Table

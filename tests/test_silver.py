@@ -122,7 +122,8 @@ def test_copies_are_ranked_by_raw_text_with_nulls_last(spark, arrange):
 
 
 def test_a_first_copy_with_an_unknown_product_takes_the_good_copy_with_it(spark):
-    verdicts = silver.check_all(bronze(spark, PARENTS, [raw_item("good"), raw_item("good", product_id="gone")]).snapshot())
+    copies = [raw_item("good"), raw_item("good", product_id="gone")]
+    verdicts = silver.check_all(bronze(spark, PARENTS, copies).snapshot())
     assert rejects(verdicts, "order_item") == [("good/1", "duplicate order item"), ("good/1", "unknown product")]
 
 

@@ -30,7 +30,8 @@ def folder(request):
 
 
 def test_distinct_customers_are_close_in_every_grouping(spark, folder):
-    estimated, exact = rows(queries.approx_distinct_customers(spark, folder)), in_order(sql_rows(folder, EXACT_CUSTOMERS))
+    exact = in_order(sql_rows(folder, EXACT_CUSTOMERS))
+    estimated = rows(queries.approx_distinct_customers(spark, folder))
     assert estimated == [(*group, pytest.approx(customers, rel=0.05, abs=2)) for *group, customers in exact]
 
 
@@ -48,7 +49,8 @@ def test_price_quantiles_are_real_prices_at_about_their_rank(spark, folder):
 
 def test_frequent_keys_are_all_found_and_rare_ones_never(spark, folder):
     items = pq.read_table(f"{folder}/bronze_order_items.parquet")
-    exact = Counter((name, value) for name in ("product_id", "seller_id") for value in items[name].drop_null().to_pylist())
+    columns = ("product_id", "seller_id")
+    exact = Counter((name, value) for name in columns for value in items[name].drop_null().to_pylist())
     found = rows(queries.approx_frequent_keys(spark, folder))
     assert {row[:2] for row in found} >= {key for key, count in exact.items() if count >= 0.002 * len(items)}
     for name, value, estimate, total in found:

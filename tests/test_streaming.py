@@ -112,7 +112,8 @@ def test_each_commit_refreshes_its_date_even_to_nothing(spark, tmp_path):
     topics = Topics(tmp_path, warehouse)
     extract_shop(warehouse, shop(spark, **SMALL_SHOP), Dates([FRIDAY, SATURDAY]))
     topics.run("fact-refresh")
-    assert rows(FactRefresh(warehouse).result().drop("loaded_at")) == [(FRIDAY, 4, Decimal("145.40")), (SATURDAY, 1, 60)]
+    applied = FactRefresh(warehouse).result()
+    assert rows(applied.drop("loaded_at")) == [(FRIDAY, 4, Decimal("145.40")), (SATURDAY, 1, 60)]
 
     extract_shop(warehouse, shop(spark), Dates([FRIDAY]))
     with stopped_at(Warehouse, "record_build"):

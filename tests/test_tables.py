@@ -30,7 +30,8 @@ def test_an_unwritten_table_reads_as_empty(spark, tmp_path, kind):
 
 
 def test_replace_clears_emptied_dates_and_leaves_the_files_of_others(spark, table, tmp_path):
-    table.replace(named(spark, (FRIDAY, "old"), (SATURDAY, "old"), (QUIET_DAY, "kept")), Dates.between(FRIDAY, QUIET_DAY))
+    weekend = named(spark, (FRIDAY, "old"), (SATURDAY, "old"), (QUIET_DAY, "kept"))
+    table.replace(weekend, Dates.between(FRIDAY, QUIET_DAY))
     untouched = sorted((tmp_path / "table" / f"business_date={QUIET_DAY}").iterdir())
 
     table.replace(named(spark, (FRIDAY, "new")), [FRIDAY, SATURDAY])
@@ -56,7 +57,8 @@ def test_reading_dates_lists_only_their_folders(spark, tmp_path):
 
 
 def test_a_hot_date_is_written_by_many_tasks_into_sorted_files(spark, table, tmp_path):
-    hot = spark.range(40_000, numPartitions=8).selectExpr(f"DATE '{FRIDAY}' AS business_date", "md5(string(id)) AS name")
+    ids = spark.range(40_000, numPartitions=8)
+    hot = ids.selectExpr(f"DATE '{FRIDAY}' AS business_date", "md5(string(id)) AS name")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         table.replace(hot, [FRIDAY])
     contents = [pq.ParquetFile(path).read()["name"].to_pylist() for path in tmp_path.glob("table/*/*.parquet")]

@@ -104,7 +104,8 @@ def test_cells_are_read_however_the_file_stores_them(spark):
 
 def test_workbooks_take_effect_in_order_of_arrival_and_only_once(spark, warehouse):
     lamps = workbook([("lamp", "luzes", 225)], [("luzes", "lights")])
-    files = files_of(spark, {"catalog/a.xlsx": SECOND_LOAD}, a=workbook([("rug",)]), b=lamps, c=lamps, d=workbook(), e=b"")
+    received = {"catalog/a.xlsx": SECOND_LOAD}
+    files = files_of(spark, received, a=workbook([("rug",)]), b=lamps, c=lamps, d=workbook(), e=b"")
     assert rows(ingest_workbooks(warehouse, files).drop("checksum")) == [
         ("catalog/a.xlsx", "loaded", 1, 0, True),
         ("catalog/b.xlsx", "loaded", 1, 1, False),
