@@ -1 +1 @@
-"""Jobs that write to a warehouse. Each can be stopped at any point and simply run again."""
+"""Jobs that write to a warehouse. Stopping one at any point never loses or doubles a row."""

@@ -1,10 +1,12 @@
 """Landing catalog workbooks in Bronze, each as one whole catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.dates import Dates
 from ordermill.errors import SourceError
-from ordermill.operators.combine import lookup, tally
+from ordermill.functions.text import checksum
+from ordermill.operators.combine import tally
 from ordermill.operators.ordered import top_rows, totals_before
 from ordermill.plans.bronze import CATALOG_LOAD
 from ordermill.schemas import PRODUCTS_SHEET, SHEET_HEADERS, TRANSLATION_SHEET
@@ -21,43 +23,42 @@ def ingest_workbooks(warehouse: Warehouse, files: DataFrame, allow_revert: bool
     With ``allow_revert`` only the content of the current catalog counts as loaded.
     """
     # The files are read once, so that a checksum always describes the rows stored under it.
-    files = checkpoint(files)
-    return _ingest(warehouse, files, checkpoint(workbooks.decode(files)), allow_revert)
+    files = checkpoint(files.withColumn("checksum", checksum(F.col("file_bytes"))))
+    # Content that was sent many times is decoded once, from the first file that has it.
+    cells = checkpoint(workbooks.decode(top_rows(files, ["checksum"], _arrival_order(), 1, "copy")))
+    listed = files.drop("file_bytes")
+    sound = checkpoint(listed.join(workbooks.sound_files(cells), "file_path", "left_semi"))
+
+    loads = _new_loads(sound, warehouse.bronze(Dates([])).catalog_commits(), allow_revert)
+    rows = workbooks.sheet_rows(cells).join(loads, "file_path")
+    per_sheet = [(F.col("sheet_name") == name).cast("int").alias(name) for name in SHEET_HEADERS]
+    counted = checkpoint(tally(loads.columns, loads, rows.select(*loads.columns, *per_sheet)))
+    if not counted.isEmpty():
+        warehouse.catalog.append(rows.withColumnRenamed("checksum", "_source_checksum"))
+        warehouse.loads.append_at_once(_commit_records(counted))
+    return _outcomes(listed, sound, counted)
 
 
 def ingest_workbook(warehouse: Warehouse, path: str, allow_revert: bool = False) -> DataFrame:
     """Load the workbook at ``path`` unless it was loaded before. A missing or broken one is an error."""
-    files = checkpoint(workbooks.with_checksum(read_files(warehouse.spark, path)))
-    cells = checkpoint(workbooks.decode(files))
-    fault = workbooks.sheet_status(files, cells).where(F.col("status") != "ok").first()
-    if fault:
+    files = read_files(warehouse.spark, path)
+    outcomes = ingest_workbooks(warehouse, files, allow_revert)
+    if not outcomes.where(F.col("outcome") == "rejected").isEmpty():
+        fault = workbooks.sheet_status(workbooks.decode(files)).where(F.col("status") != "ok").first()
         raise SourceError(f"{fault.file_path}, sheet {fault.sheet_name}: {fault.status}")
-    return _ingest(warehouse, files, cells, allow_revert)
+    return outcomes
 
 
-def _ingest(warehouse: Warehouse, files: DataFrame, cells: DataFrame, allow_revert: bool) -> DataFrame:
-    commits = warehouse.bronze().catalog_commits()
-    seen = commits.orderBy(F.desc("_loaded_at")).limit(1) if allow_revert else commits
-    sound = workbooks.sound_checksums(cells).withColumn("is_sound", F.lit(True))
-    judged = lookup(files.drop("file_bytes"), sound, ["checksum"])
-
-    unseen = judged.where("is_sound").join(seen, F.col("checksum") == F.col("_source_checksum"), "left_anti")
-    loads = _assign_load_times(unseen, next_load_time(commits))
-    rows = workbooks.sheet_rows(cells).join(loads, "checksum")
-    per_sheet = [(F.col("sheet_name") == name).cast("int").alias(name) for name in SHEET_HEADERS]
-    counted = checkpoint(tally(loads.columns, loads, rows.select(*loads.columns, *per_sheet)))
-    if not counted.isEmpty():
-        warehouse.catalog.append(rows.withColumnRenamed("checksum", "_source_checksum"))
-        warehouse.loads.append_at_once(_commit_records(counted))
-    return _outcomes(judged, counted)
+def _arrival_order() -> list[Column]:
+    return [F.col("received_at"), F.col("file_path")]
 
 
-def _assign_load_times(files: DataFrame, first_load_time: int) -> DataFrame:
-    """The first file of each content, with load times that rise by a microsecond in order of arrival."""
-    arrival = [F.col("received_at"), F.col("file_path")]
-    firsts = checkpoint(top_rows(files, ["checksum"], arrival, 1, "copy"))
-    placed = totals_before(firsts, [], arrival, sums={"place": F.lit(1)})
-    loaded_at = F.timestamp_micros(F.col("place") + first_load_time)
+def _new_loads(sound_files: DataFrame, commits: DataFrame, allow_revert: bool) -> DataFrame:
+    """The files with unseen content, with load times that rise by a microsecond in order of arrival."""
+    seen = commits.orderBy(F.desc("_loaded_at")).limit(1) if allow_revert else commits
+    unseen = sound_files.join(seen, F.col("checksum") == F.col("_source_checksum"), "left_anti")
+    placed = totals_before(unseen, [], _arrival_order(), sums={"place": F.lit(1)})
+    loaded_at = F.timestamp_micros(F.col("place") + next_load_time(commits))
     return checkpoint(placed.select("file_path", "checksum", loaded_at.alias("_loaded_at")))
 
 
@@ -72,7 +73,8 @@ def _commit_records(counted_loads: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(judged_files: DataFrame, counted_loads: DataFrame) -> DataFrame:
+def _outcomes(files: DataFrame, sound_files: DataFrame, counted_loads: DataFrame) -> DataFrame:
+    judged_files = files.join(sound_files.select("checksum", F.lit(True).alias("is_sound")), "checksum", "left")
     is_loaded = F.col("_loaded_at").isNotNull()
     newest = counted_loads.agg(F.max("_loaded_at")).scalar()
     return judged_files.join(counted_loads.drop("checksum"), "file_path", "left").select(

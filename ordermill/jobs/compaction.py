@@ -12,19 +12,21 @@ from ordermill.operators.combine import stack, tally
 from ordermill.plans.bronze import CATALOG_LOAD, Bronze
 from ordermill.schemas import EXTRACTED_TABLES
 from ordermill.session import run_together
+from ordermill.storage import files
 from ordermill.storage.warehouse import Warehouse
 
 
 def compact_bronze(source: Bronze, target: Warehouse) -> DataFrame:
     """Write the current shop loads and the committed catalogs of ``source`` to a new warehouse.
 
-    The source is only read. Returns the rows before and after, per shop table and month.
+    The source is only read. A copy that stopped midway has no commits; start again in another folder.
+    Returns the rows before and after, per shop table and month.
     """
-    if not target.loads.read().isEmpty():
-        raise JobError(f"{target.root} already holds committed loads; compact into a new warehouse")
+    if files.child_names(target.spark, target.root):
+        raise JobError(f"{target.root} already holds something; compact into a new folder")
     current = source.snapshot()
-    copies = [partial(target.bronze_table(table).overwrite, current.table(table)) for table in EXTRACTED_TABLES]
-    run_together(target.spark, [*copies, partial(target.catalog.overwrite, source.committed_catalogs())])
+    copies = [partial(target.bronze_table(table).append, current.table(table)) for table in EXTRACTED_TABLES]
+    run_together(target.spark, [*copies, partial(target.catalog.append, source.committed_catalogs())])
 
     kept = {table.name: target.bronze_table(table).read() for table in EXTRACTED_TABLES}
     catalog_commits = source.catalog_commits().distinct().withColumn("load_kind", F.lit(CATALOG_LOAD))

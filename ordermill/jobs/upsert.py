@@ -56,7 +56,7 @@ class LatestRows:
         next merge finds all it needs there, and rows that are staged twice do no harm.
         """
         staged = self._staged.read()
-        displaced = self._rows.read().join(staged, list(self._key), "left_semi")
+        displaced = self._rows.read().join(staged.select(*self._key).distinct(), list(self._key), "left_semi")
         dates = Dates.found_in(staged.unionByName(displaced), "business_date")
         if dates:
             self._staged.append(self._rows.read_folders(dates))

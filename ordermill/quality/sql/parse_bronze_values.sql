@@ -11,12 +11,18 @@ WITH cells AS (
             order_purchase_timestamp, order_estimated_delivery_date, order_delivered_customer_date
         ))
 )
-SELECT column_name, count(*) - count(cells.raw) AS null_count,
+SELECT column_name, count(cells.column_name) - count(cells.raw) AS null_count,
     count(i.parsed) + count(m.parsed) + count(t.parsed) AS parsed_count,
     count(cells.raw) - parsed_count AS failed_count,
     coalesce(min(i.parsed)::VARCHAR, min(m.parsed)::VARCHAR, min(t.parsed)::VARCHAR) AS min_value,
     coalesce(max(i.parsed)::VARCHAR, max(m.parsed)::VARCHAR, max(t.parsed)::VARCHAR) AS max_value
-FROM cells
+FROM (
+    SELECT unnest([
+        'order_item_id', 'price', 'freight_value', 'payment_sequential', 'payment_installments', 'payment_value',
+        'order_purchase_timestamp', 'order_estimated_delivery_date', 'order_delivered_customer_date'
+    ]) AS column_name
+)
+LEFT JOIN cells USING (column_name)
 LEFT JOIN integer_texts i ON i.raw = if(regexp_matches(column_name, '_id|sequential|installments'), cells.raw, NULL)
 LEFT JOIN money_texts m ON m.raw = if(regexp_matches(column_name, 'price|value'), cells.raw, NULL)
 LEFT JOIN time_texts t ON t.raw = if(regexp_matches(column_name, 'timestamp|date'), cells.raw, NULL)

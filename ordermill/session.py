@@ -14,12 +14,14 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Settings that only take effect when the session is created.
+# Settings for a session that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default encoding, this one lets a filter on load time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A run has more stages than the default cache of generated code holds, and needs only one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -43,8 +45,6 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Writing by date costs per file, so even a small shuffle should keep all cores busy.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        # Unlike the default encoding, this one lets a filter on load time skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # List date folders with one task per core instead of one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.dates import HISTORY
+from ordermill.operators.combine import lookup
 from ordermill.schemas import ORDER_REVIEWS
 from ordermill.session import checkpoint
 from ordermill.sources import deliveries, workbooks
@@ -33,15 +34,14 @@ def csv_reviews_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each catalog workbook is readable and has both sheets with exact headers."""
     files = workbooks.workbook_files(read_landing_files(spark, data_dir))
-    return workbooks.sheet_status(files, workbooks.decode(files))
+    return workbooks.sheet_status(workbooks.decode(files))
 
 
 def workbook_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both sheets of every sound workbook, as text."""
     files = workbooks.workbook_files(read_landing_files(spark, data_dir))
     cells = checkpoint(workbooks.decode(files))
-    sound = files.select("file_path", "checksum").join(workbooks.sound_checksums(cells), "checksum", "left_semi")
-    return sound.join(workbooks.sheet_rows(cells), "checksum").drop("checksum")
+    return lookup(workbooks.sheet_rows(cells), workbooks.sound_files(cells), ["file_path"], "left_semi")
 
 
 def child_day_extract(spark: SparkSession, data_dir: str) -> DataFrame:

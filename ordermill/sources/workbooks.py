@@ -7,33 +7,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermill.functions.text import checksum
-from ordermill.schemas import SHEET_COLUMNS, SHEET_HEADERS
+from ordermill.schemas import PRODUCTS_SHEET, SHEET_COLUMNS, SHEET_HEADERS, TRANSLATION_SHEET
 from ordermill.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 
 def workbook_files(landing: DataFrame) -> DataFrame:
-    """The landed files that are catalog workbooks, each with the checksum of its bytes."""
+    """The landed files that are catalog workbooks."""
     path = F.col("file_path")
-    return with_checksum(landing.where(path.startswith("catalog/") & path.endswith(".xlsx")))
-
-
-def with_checksum(files: DataFrame) -> DataFrame:
-    return files.withColumn("checksum", checksum(F.col("file_bytes")))
+    return landing.where(path.startswith("catalog/") & path.endswith(".xlsx"))
 
 
 def decode(files: DataFrame) -> DataFrame:
-    """The cells of both sheets, per ``checksum``. Content that was sent many times is decoded once."""
-    contents = files.groupBy("checksum").agg(F.first("file_bytes").alias("file_bytes"))
+    """The cells of both sheets of each file. Unzipping costs far more than moving, so files are spread first."""
     decoder = partial(xlsx.decode_batches, sheet_names=tuple(SHEET_HEADERS))
-    return contents.mapInArrow(decoder, from_arrow_schema(xlsx.CELL_ROWS))
+    spread = files.select("file_path", "file_bytes").hint("rebalance", "file_path")
+    return spread.mapInArrow(decoder, from_arrow_schema(xlsx.CELL_ROWS))
 
 
-def sheet_status(files: DataFrame, cells: DataFrame) -> DataFrame:
+def sheet_status(cells: DataFrame) -> DataFrame:
     """Per file and expected sheet: 'ok', 'unreadable file', 'missing sheet' or 'wrong header'."""
-    judged = files.select("file_path", "checksum").join(_verdicts(cells), "checksum", "left")
     statuses = [
         F.when(F.col("unreadable"), "unreadable file")
         .when(F.col(name).isNull(), "missing sheet")
@@ -42,12 +36,13 @@ def sheet_status(files: DataFrame, cells: DataFrame) -> DataFrame:
         .alias(name)
         for name in SHEET_HEADERS
     ]
-    return judged.select("file_path", *statuses).unpivot("file_path", None, "sheet_name", "status")
+    return _verdicts(cells).select("file_path", *statuses).unpivot("file_path", None, "sheet_name", "status")
 
 
-def sound_checksums(cells: DataFrame) -> DataFrame:
-    """The contents that are readable and have both sheets with the right headers."""
-    return _verdicts(cells).where(F.least(~F.col("unreadable"), *map(_is_true, SHEET_HEADERS))).select("checksum")
+def sound_files(cells: DataFrame) -> DataFrame:
+    """The paths of the files that are readable and have both sheets with the right headers."""
+    is_sound = ~F.col("unreadable") & F.col(PRODUCTS_SHEET) & F.col(TRANSLATION_SHEET)
+    return _verdicts(cells).where(is_sound).select("file_path")
 
 
 def sheet_rows(cells: DataFrame) -> DataFrame:
@@ -61,18 +56,14 @@ def sheet_rows(cells: DataFrame) -> DataFrame:
         ]
         return F.coalesce(*choices).alias(column)
 
-    return cells.where(F.col("sheet_row") > 1).select("checksum", "sheet_name", "sheet_row", *map(cell, SHEET_COLUMNS))
+    return cells.where(F.col("sheet_row") > 1).select("file_path", "sheet_name", "sheet_row", *map(cell, SHEET_COLUMNS))
 
 
 def _verdicts(cells: DataFrame) -> DataFrame:
-    """Per content: whether it is ``unreadable``, and per sheet whether its header is right, null if absent."""
+    """Per file: whether it is ``unreadable``, and per sheet whether its header is right, null if absent."""
     right_headers = [
         F.bool_and(F.when(F.col("sheet_name") == name, F.col("cells") == F.lit(list(header)))).alias(name)
         for name, header in SHEET_HEADERS.items()
     ]
     headers = cells.where(F.col("sheet_row") == 1)
-    return headers.groupBy("checksum").agg(F.bool_or(F.col("sheet_name").isNull()).alias("unreadable"), *right_headers)
-
-
-def _is_true(name: str) -> Column:
-    return F.col(name).eqNullSafe(True)
+    return headers.groupBy("file_path").agg(F.bool_or(F.col("sheet_name").isNull()).alias("unreadable"), *right_headers)

@@ -16,48 +16,61 @@ import pyarrow as pa
 
 CELL_ROWS = pa.schema(
     [
-        ("checksum", pa.string()),
+        ("file_path", pa.string()),
         ("sheet_name", pa.string()),
         ("sheet_row", pa.int32()),
         ("cells", pa.list_(pa.string())),
     ]
 )
 _BATCH_ROWS = 10_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
+# What a cut or garbled archive raises, and what garbled XML inside a sound archive does.
+_DAMAGED_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_DAMAGED_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
+_CELL_NAME = re.compile(r"([A-Z]{1,3})[0-9]+")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 Cells = list[str | None]
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], sheet_names: Collection[str]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``checksum`` and ``file_bytes`` into the rows of the wanted sheets.
+    """Turn rows of ``file_path`` and ``file_bytes`` into the rows of the wanted sheets.
 
-    Every sheet that exists gives a row 1, empty if need be. A damaged file gives a row without a sheet.
+    Every wanted sheet gives a row 1, whose cells are null if the sheet is absent. A damaged file gives a
+    row 1 without a sheet.
     """
     rows = (
-        (checksum.as_py(), *row)
+        (path.as_py(), *row)
         for batch in batches
-        for checksum, content in zip(batch["checksum"], batch["file_bytes"])
+        for path, content in zip(batch["file_path"], batch["file_bytes"], strict=True)
         for row in _workbook_rows(content.as_py(), sheet_names)
     )
     while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=CELL_ROWS)
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=CELL_ROWS)
 
 
-def _workbook_rows(content: bytes, sheet_names: Collection[str]) -> Iterator[tuple[str | None, int, Cells]]:
+def _workbook_rows(content: bytes, sheet_names: Collection[str]) -> Iterator[tuple[str | None, int, Cells | None]]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            links = [dict(link.attrib) for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")]
-            parts = {link["Id"]: posixpath.normpath(posixpath.join("/xl", link["Target"]))[1:] for link in links}
-            string_parts = [parts[link["Id"]] for link in links if link["Type"].endswith("/sharedStrings")]
-            shared = [_rich_text(item) for part in string_parts for item in _elements(archive, part, "si")]
-            for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
-                attributes = {_local_name(name): value for name, value in sheet.attrib.items()}
-                if attributes["name"] in sheet_names:
-                    for number, cells in _sheet_rows(archive, parts[attributes["id"]], shared):
-                        yield attributes["name"], number, cells
-    except _DAMAGE:
-        yield None, 1, []
+            sheet_parts, shared = _table_of_contents(archive)
+            for name in sheet_names:
+                rows = _sheet_rows(archive, sheet_parts[name], shared) if name in sheet_parts else [(1, None)]
+                for number, cells in rows:
+                    yield name, number, cells
+    except (*_DAMAGED_ARCHIVE, *_DAMAGED_CONTENT):
+        yield None, 1, None
+
+
+def _table_of_contents(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:
+    """Where in the archive each sheet is, and the strings that the sheets share."""
+    links = [dict(link.attrib) for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")]
+    parts = {link["Id"]: posixpath.normpath(posixpath.join("/xl", link["Target"]))[1:] for link in links}
+    sheets = [
+        {_local_name(name): value for name, value in sheet.attrib.items()}
+        for sheet in _elements(archive, "xl/workbook.xml", "sheet")
+    ]
+    string_parts = [parts[link["Id"]] for link in links if link["Type"].endswith("/sharedStrings")]
+    shared = [_rich_text(item) for part in string_parts for item in _elements(archive, part, "si")]
+    return {sheet["name"]: parts[sheet["id"]] for sheet in sheets}, shared
 
 
 def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, Cells]]:
@@ -76,8 +89,7 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> Cells:
     """The row's values from column A to its last value."""
     values, column = {}, 0
     for cell in row.iterfind("{*}c"):
-        letters = cell.get("r", "").rstrip("0123456789")
-        column = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters))) or column + 1
+        column = _column_number(cell.get("r")) if "r" in cell.attrib else column + 1
         if (inline := cell.find("{*}is")) is not None:
             values[column] = _rich_text(inline)
         elif stored := cell.findtext("{*}v"):
@@ -85,6 +97,13 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> Cells:
     return [values.get(position) for position in range(1, max(values, default=0) + 1)]
 
 
+def _column_number(cell_name: str) -> int:
+    """1 for A7 and 28 for AB7."""
+    if not (match := _CELL_NAME.fullmatch(cell_name)):
+        raise ValueError(f"Not a cell name: {cell_name}")
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(match[1])))
+
+
 def _rich_text(item: ElementTree.Element) -> str:
     text = "".join(piece.text or "" for piece in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -1,23 +1,28 @@
-"""Parquet tables with a declared schema. A table takes one writer at a time."""
+"""Parquet tables with a declared schema.
 
+Each append gets a subfolder of its own, because Spark jobs that append to one folder share their work
+files. Any number of jobs can therefore append, or replace different dates, at the same time.
+"""
+
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.dates import Dates
 from ordermill.functions.calendar import month_of
-from ordermill.schemas import Columns, ddl
+from ordermill.schemas import TEXT, Columns, ddl
 from ordermill.session import run_together
 from ordermill.storage import files
 
 
 @dataclass(frozen=True)
-class Table:
-    """One folder of files, each sorted by ``order_by``. A table that was never written reads as empty."""
+class StoredTable:
+    """A folder of files, each sorted by ``order_by``. A table that was never written reads as empty."""
 
     spark: SparkSession
     path: str
@@ -32,37 +37,44 @@ class Table:
         files.make_folder(self.spark, self.path)
 
     def empty(self) -> DataFrame:
+        """No rows, with the table's columns."""
         nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.columns.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()])
+
+
+@dataclass(frozen=True)
+class Table(StoredTable):
+    """A table without partitions."""
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.path) if self.exists() else self.empty()
+        if not self.exists():
+            return self.empty()
+        return self.spark.read.schema(ddl(self.columns)).parquet(self.path, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._sorted(rows).write.parquet(f"{self.path}/{_new_write_id()}")
 
     def append_at_once(self, rows: DataFrame) -> None:
         """Append a few bookkeeping rows as one file, so that readers see all of them or none."""
-        # Version 2 publishes the file in one step. Version 1 could leave it for a later append to publish.
-        writer = self._conform(rows).coalesce(1).write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-        writer.mode("append").parquet(self.path)
+        self.append(rows.coalesce(1))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, keeping no history."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()])
+        self._sorted(rows).write.parquet(self.path, mode="overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._conform(rows).sortWithinPartitions(*self.order_by).write
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return self._conform(rows).sortWithinPartitions(*self.order_by)
 
 
 @dataclass(frozen=True)
-class DatedTable(Table):
+class DatedTable(StoredTable):
     """A table with one subfolder per date, or per month if ``monthly``.
 
-    Writes are rebalanced by folder: a quiet date gets one file and a hot one as many as it needs.
+    A table is either only appended to or only replaced. Writes are rebalanced by folder: a quiet date
+    gets one file and a hot one as many as it needs.
     """
 
     date_column: str = "business_date"
@@ -82,6 +94,11 @@ class DatedTable(Table):
             return self.empty()
         return self._scan(self.path) if wanted == stored else self._scan(*map(self._folder_path, sorted(wanted)))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows and leave all that is stored as it is."""
+        tagged = self._arrange(rows).withColumn("write_id", F.lit(_new_write_id()))
+        self._write_folders(tagged, [self._folder_column, "write_id"])
+
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the content of the folders that hold ``dates``, and leave all others alone."""
         folders = self._folders_of(dates)
@@ -89,7 +106,7 @@ class DatedTable(Table):
         written = Observation()
         arranged = self._confined_to(folders, self._arrange(rows))
         observed = arranged.observe(written, F.collect_set(self._folder_column).alias("folders"))
-        self._sorted_writer(observed).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write_folders(observed, [self._folder_column])
         if outdated:
             # A dynamic overwrite passes over folders for which it has no rows; they would stay stale.
             emptied = outdated - set(written.get["folders"])
@@ -97,7 +114,7 @@ class DatedTable(Table):
 
     def clear(self, folder: date) -> None:
         """Leave one folder with the table's schema and no rows."""
-        self.empty().drop(self._folder_column).write.mode("overwrite").parquet(self._folder_path(folder))
+        self.empty().drop(self._folder_column).write.parquet(self._folder_path(folder), mode="overwrite")
 
     def stored_folders(self) -> set[date]:
         """The first date of each folder that exists."""
@@ -116,7 +133,7 @@ class DatedTable(Table):
         return f"{self.path}/{self._folder_column}={folder}"
 
     def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.columns, self._folder_column: "date"}))
+        reader = self.spark.read.schema(ddl({**self.columns, self._folder_column: "date", "write_id": TEXT}))
         return reader.option("basePath", self.path).parquet(*paths).select(*self.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -131,28 +148,27 @@ class DatedTable(Table):
         stray = F.raise_error(f"{self.path} got a date that is not being replaced")
         return rows.withColumn(name, F.when(Dates(folders).include(name), F.col(name)).otherwise(stray))
 
-    def _sorted_writer(self, arranged: DataFrame) -> DataFrameWriter:
-        order = dict.fromkeys([self._folder_column, self.date_column, *self.order_by])
-        writer = arranged.sortWithinPartitions(*order).write.options(**files.writer_options(self.path))
-        return writer.partitionBy(self._folder_column)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._sorted_writer(self._arrange(rows))
+    def _write_folders(self, rows: DataFrame, partition_by: list[str]) -> None:
+        """Write the folders for which there are rows. They are staged apart and then moved into place."""
+        order = dict.fromkeys([*partition_by, self.date_column, *self.order_by])
+        options = {"partitionOverwriteMode": "dynamic", **files.writer_options(self.path)}
+        writer = rows.sortWithinPartitions(*order).write.options(**options)
+        writer.parquet(self.path, mode="overwrite", partitionBy=partition_by)
 
 
 @dataclass(frozen=True)
-class BatchTable(Table):
+class BatchTable(StoredTable):
     """A table with one subfolder per numbered batch, so that writing a batch again doubles nothing."""
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._folder(batch).overwrite(rows.hint("rebalance"))
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._with_batch().drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._folder(batch).read()
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._with_batch().drop("batch")
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self._folder(batch).overwrite(rows.hint("rebalance"))
 
     def latest(self, column: str) -> DataFrame:
         """Per value of ``column``, its rows from the last batch that has any."""
@@ -164,4 +180,10 @@ class BatchTable(Table):
         return Table(self.spark, f"{self.path}/batch={batch}", self.columns, self.order_by)
 
     def _with_batch(self) -> DataFrame:
-        return Table(self.spark, self.path, {**self.columns, "batch": "bigint"}, self.order_by).read()
+        if not self.exists():
+            return self.empty().withColumn("batch", F.lit(0))
+        return self.spark.read.schema(ddl({**self.columns, "batch": "bigint"})).parquet(self.path)
+
+
+def _new_write_id() -> str:
+    return str(uuid.uuid4())

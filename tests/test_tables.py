@@ -53,7 +53,7 @@ def test_reading_dates_lists_only_their_folders(spark, tmp_path):
     monthly.append(named(spark, (FRIDAY, "a"), (SATURDAY, "b"), (date(2018, 4, 1), "c")))
     friday = monthly.read(Dates([FRIDAY]))
     assert rows(friday) == [(FRIDAY, "a")]
-    assert {path.split("/")[-2] for path in friday.inputFiles()} == {"business_month=2018-03-01"}
+    assert {path.split("/")[-3] for path in friday.inputFiles()} == {"business_month=2018-03-01"}
 
 
 def test_a_hot_date_is_written_by_many_tasks_into_sorted_files(spark, table, tmp_path):
@@ -67,6 +67,13 @@ def test_a_hot_date_is_written_by_many_tasks_into_sorted_files(spark, table, tmp
     assert all(names == sorted(names) for names in contents)
 
 
+def test_appended_files_are_sorted_by_date_and_key(spark, tmp_path):
+    monthly = DatedTable(spark, str(tmp_path), COLUMNS, ("name",), monthly=True)
+    monthly.append(named(spark, (SATURDAY, "a"), (FRIDAY, "c"), (FRIDAY, "b")))
+    (path,) = tmp_path.rglob("*.parquet")
+    assert pq.ParquetFile(path).read()["name"].to_pylist() == ["b", "c", "a"]
+
+
 def test_writing_a_batch_again_doubles_nothing(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path / "table"), COLUMNS, ("name",))
     batches.write_batch(named(spark, (FRIDAY, "z"), (SATURDAY, "only")), 9)

@@ -81,7 +81,7 @@ def test_each_sheet_gets_the_first_status_that_applies(spark):
         "wide": (workbook_of_xml(HEADERS | {TRANSLATION_SHEET: sheet_xml([(*header, "note")])}), "wrong header"),
     }
     files = files_of(spark, **{name: content for name, (content, _) in variants.items()})
-    statuses = workbooks.sheet_status(files, workbooks.decode(files)).where(f"sheet_name = '{TRANSLATION_SHEET}'")
+    statuses = workbooks.sheet_status(workbooks.decode(files)).where(f"sheet_name = '{TRANSLATION_SHEET}'")
     assert dict(rows(statuses, "file_path", "status")) == {f"catalog/{k}.xlsx": v[1] for k, v in variants.items()}
 
 
