@@ -1,6 +1,7 @@
 """The command line. A command exits with 1 when the data makes its job refuse, so a scheduler can tell."""
 
 import argparse
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -36,6 +37,8 @@ CREDENTIALS = {"user": "ORDERMILL_DB_USER", "password": "ORDERMILL_DB_PASSWORD"}
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ordermill").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
     except JobError as error:

@@ -1,5 +1,9 @@
 """The daily job in four steps, and the backfill, which is the same job over many dates at once."""
 
+import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -20,6 +24,8 @@ from ordermill.storage.warehouse import Warehouse
 
 STEPS = ("bronze", "silver", "facts", "dimensions")
 
+logger = logging.getLogger(__name__)
+
 
 def run_day(
     warehouse: Warehouse, shop: Shop | None, business_date: date, step: str = "all", workbook: str | None = None
@@ -45,9 +51,10 @@ def run_dates(
     if step in ("bronze", "all"):
         if shop is None:
             raise ValueError("The bronze step needs a shop to extract from")
-        if workbook:
-            ingest_workbook(warehouse, workbook)
-        extract_shop(warehouse, shop, dates)
+        with _logged("bronze", dates):
+            if workbook:
+                ingest_workbook(warehouse, workbook)
+            extract_shop(warehouse, shop, dates)
     if step != "bronze":
         run_transforms(warehouse, dates, step)
 
@@ -56,12 +63,14 @@ def run_transforms(warehouse: Warehouse, dates: Dates, step: str = "all") -> Non
     """Run the steps above Bronze. They refuse unloaded dates, and each fails if its assertions do."""
     bronze = warehouse.bronze(dates)
     bronze.require(dates)
-    if step in ("silver", "all"):
-        _silver_step(warehouse, bronze, dates)
-    if step in ("facts", "all"):
-        _facts_step(warehouse, dates)
-    if step in ("dimensions", "all"):
-        _dimensions_step(warehouse, bronze, dates)
+    steps = {
+        "silver": partial(_silver_step, warehouse, bronze, dates),
+        "facts": partial(_facts_step, warehouse, dates),
+        "dimensions": partial(_dimensions_step, warehouse, bronze, dates),
+    }
+    for name in steps if step == "all" else [step]:
+        with _logged(name, dates):
+            steps[name]()
 
 
 def stored_summary(warehouse: Warehouse, dates: Dates) -> DataFrame:
@@ -81,6 +90,14 @@ def stored_summary(warehouse: Warehouse, dates: Dates) -> DataFrame:
     ).select("business_date", "order_count", "item_count", "payment_count", "quarantined_rows", "revenue")
 
 
+@contextmanager
+def _logged(step: str, dates: Dates) -> Iterator[None]:
+    logger.info("Step %s started for %s", step, dates)
+    started = time.monotonic()
+    yield
+    logger.info("Step %s finished in %.1f s", step, time.monotonic() - started)
+
+
 def _silver_step(warehouse: Warehouse, bronze: Bronze, dates: Dates) -> None:
     transform.store_silver(warehouse, bronze.snapshot(), dates)
     # An item or payment lies under its order's date, so it only repeats across dates if its order does.

@@ -67,6 +67,7 @@ def build_loads(warehouse: Warehouse, bronze: Bronze, loads: DataFrame) -> None:
     """Store Silver, quarantine and facts from ``loads``, one per date, and note that they were built."""
     dates = Dates.found_in(loads, "_business_date")
     transform.store_silver(warehouse, bronze.on(dates).snapshot(loads), dates)
+    warehouse.record_build("silver", loads)
     transform.store_facts(warehouse, dates)
     warehouse.record_build("facts", loads)
 

@@ -46,6 +46,20 @@ def test_received_files_become_a_reconciled_warehouse(run, landed, tmp_path):
     assert f"|{SATURDAY}|lights|60.00|1|1|" in run("sql", f"SELECT * FROM {dated_report} WHERE is_weekend", *warehouse)
 
 
+def test_a_backfilled_warehouse_takes_a_reload_and_is_compacted(run, landed, tmp_path):
+    warehouse, shop = ["--warehouse", tmp_path / "warehouse"], ["--shop-export", landed / "shop/north"]
+    run("backfill", *WEEKEND, *warehouse, *shop, "--workbook", landed / "catalog/spring.xlsx")
+    before = run("fingerprint", *WEEKEND, *warehouse)
+    run("run", "--business-date", SATURDAY, "--step", "bronze", *warehouse, *shop)
+    replaced = run("apply-reloads", *warehouse)
+    assert str(SATURDAY) in replaced and str(FRIDAY) not in replaced
+    assert run("fingerprint", *WEEKEND, *warehouse) == before
+
+    run("build-parties", *warehouse, *shop)
+    assert "|s1|false|5|" in run("sql", "SELECT seller_id, is_registered, item_count FROM dim_seller", *warehouse)
+    assert "|orders|6|5|" in run("compact", "--target", tmp_path / "compact", *warehouse)
+
+
 def test_a_job_that_refuses_its_data_exits_with_one(run, landed, tmp_path):
     one_day = ["run", "--business-date", FRIDAY, "--warehouse", tmp_path / "warehouse"]
     assert "--shop-url" in run(*one_day, status=1)

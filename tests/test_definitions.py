@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ordermill.definitions import definition, is_defined
@@ -7,12 +9,27 @@ from ordermill.registry import all_queries
 from tests.compare import assert_matches_sql, settings
 
 DEFINED = [query for name, query in all_queries().items() if is_defined(name)]
+# This zone skips midnight when daylight saving starts, which trips any stray conversion.
+AWKWARD_ZONE = {"spark.sql.session.timeZone": "America/Sao_Paulo"}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The comparison of each selected test. One small query leaves most cores idle, so several run at once."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, definition(query.__name__))
+
+    selected = {test: test.callspec.params for test in request.session.items if test.module is request.module}
+    with settings(spark, AWKWARD_ZONE), ThreadPoolExecutor(4) as pool:
+        yield {
+            test: pool.submit(compare, params["query"], request.getfixturevalue(params["folder"]))
+            for test, params in selected.items()
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    # This zone skips midnight when daylight saving starts, which trips any stray conversion.
-    with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        assert_matches_sql(query(spark, data_dir), data_dir, definition(query.__name__))
+def test_query_matches_its_definition(comparisons, request, query, folder):
+    comparisons[request.node].result()
