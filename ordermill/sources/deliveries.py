@@ -6,17 +6,17 @@ it skips blank lines, repairs stray quotes and does not say how many fields a re
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import parse_as
-from ordermill.schemas import SHOP_TABLES, TEXT, SourceTable
+from ordermill.schemas import INTEGER, SHOP_TABLES, SOURCE_MONEY, TEXT, WALL_CLOCK, SourceTable
 
 FILE_KEY = ["delivery", "dataset"]
 
+_SOURCE_TYPES = (TEXT, INTEGER, SOURCE_MONEY, WALL_CLOCK)
+
 # RFC 4180 with either line end. A record runs to the first line end outside quotes.
 _RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)(?:\r?\n|\z)'
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
@@ -35,17 +35,15 @@ def delivery_files(landing: DataFrame) -> DataFrame:
 def header_status(files: DataFrame) -> DataFrame:
     """Per delivery and expected dataset: 'ok', 'wrong header' or 'missing file', and the header's width."""
     header = F.when(_text() == "", F.array()).otherwise(_fields(F.regexp_extract(_text(), _RECORD, 1)))
-    verdict = F.struct(_is_expected(F.col("header")).alias("ok"), F.size("header").alias("width"))
-    found = files.select(*FILE_KEY, F.when(F.col("dataset").isNotNull(), header).alias("header"))
-    per_delivery = found.groupBy("delivery").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("dataset").isNotNull(), F.struct("dataset", verdict)))).alias(
-            "verdicts"
-        )
+    found = files.where(F.col("dataset").isNotNull()).select(*FILE_KEY, header.alias("header"))
+    datasets = F.explode(F.lit([table.name for table in SHOP_TABLES]))
+    expected = files.select("delivery").distinct().withColumn("dataset", datasets)
+    judged = found.select(
+        *FILE_KEY,
+        F.when(_is_expected(F.col("header")), "ok").otherwise("wrong header").alias("status"),
+        F.size("header").alias("header_fields"),
     )
-    expected = per_delivery.withColumn("dataset", F.explode(F.lit([table.name for table in SHOP_TABLES])))
-    own = F.try_element_at("verdicts", "dataset")
-    status = F.when(own.isNull(), "missing file").when(own["ok"], "ok").otherwise("wrong header")
-    return expected.select(*FILE_KEY, status.alias("status"), own["width"].alias("header_fields"))
+    return expected.join(judged, FILE_KEY, "left").fillna({"status": "missing file"})
 
 
 def records(files: DataFrame) -> DataFrame:
@@ -59,19 +57,30 @@ def records(files: DataFrame) -> DataFrame:
     spread = split.select(*FILE_KEY, "valid_encoding", F.explode(body).alias("line")).hint("rebalance")
     # Decoding turns invalid bytes into U+FFFD, which tells the records that held them.
     decodable = F.col("valid_encoding") | ~F.col("line").contains("\ufffd")
-    well_formed = decodable & F.concat("line", F.lit(",")).rlike(_WELL_QUOTED)
+    well_quoted = ~F.col("line").contains('"') | F.concat("line", F.lit(",")).rlike(_WELL_QUOTED)
+    well_formed = decodable & well_quoted
     return spread.select(*FILE_KEY, _fields(F.col("line")).alias("fields"), well_formed.alias("well_formed"))
 
 
-def violations(all_records: DataFrame, tables: Sequence[SourceTable] = SHOP_TABLES) -> DataFrame:
+def violations(all_records: DataFrame) -> DataFrame:
     """Per file and kind of violation, how many records have it. A record of the wrong width has no other."""
-    right_width = F.size("fields") == _by_dataset(lambda table: F.lit(len(table.columns)), tables)
-    bad_value = ~F.col("well_formed") | _by_dataset(_has_bad_value, tables)
-    per_key = all_records.groupBy(*FILE_KEY, F.when(right_width, _by_dataset(_complete_key, tables)).alias("key")).agg(
+    types = _by_dataset(lambda table: list(table.columns.values()))
+    required = _at_positions("fields", _by_dataset(lambda table: _positions(table, table.required)))
+    key = _at_positions("values", _by_dataset(lambda table: _positions(table, table.key)))
+    unparsed = F.size(F.array_remove("fields", "")) - F.size(F.array_compact("values"))
+    judged = all_records.withColumn("values", F.zip_with("fields", types, _canonical_text)).select(
+        *FILE_KEY,
+        (F.size("fields") == F.size(types)).alias("right_width"),
+        (~F.col("well_formed") | (unparsed > 0)).alias("bad_value"),
+        F.array_contains(required, "").alias("null_value"),
+        F.when((F.size(key) > 0) & F.forall(key, F.isnotnull), key).alias("key"),
+    )
+    right_width = F.col("right_width")
+    per_key = judged.groupBy(*FILE_KEY, F.when(right_width, F.col("key")).alias("key")).agg(
         F.count("*").alias("copies"),
         F.count_if(~right_width).alias("field count"),
-        F.count_if(right_width & bad_value).alias("bad value"),
-        F.count_if(right_width & _by_dataset(_lacks_required_value, tables)).alias("null value"),
+        F.count_if(right_width & F.col("bad_value")).alias("bad value"),
+        F.count_if(right_width & F.col("null_value")).alias("null value"),
     )
     per_file = per_key.groupBy(*FILE_KEY).agg(
         *[F.sum(kind).alias(kind) for kind in ("field count", "bad value", "null value")],
@@ -82,8 +91,11 @@ def violations(all_records: DataFrame, tables: Sequence[SourceTable] = SHOP_TABL
 
 def typed_rows(all_records: DataFrame, table: SourceTable) -> DataFrame:
     """The records of one dataset with the table's columns and types. An empty field is null."""
-    rows = all_records.where(F.col("dataset") == table.name)
-    return rows.select("delivery", *[_value(table, name).alias(name) for name in table.columns])
+    values = [
+        parse_as(F.nullif(F.get("fields", position), F.lit("")), data_type).alias(name)
+        for position, (name, data_type) in enumerate(table.columns.items())
+    ]
+    return all_records.where(F.col("dataset") == table.name).select("delivery", *values)
 
 
 def _text() -> Column:
@@ -96,34 +108,28 @@ def _fields(line: Column) -> Column:
         is_quoted = field.startswith('"') & field.endswith('"')
         return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA)), unquote)
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(line, ","))
 
 
-def _by_dataset(expression: Callable[[SourceTable], Column], tables: Sequence[SourceTable] = SHOP_TABLES) -> Column:
-    return F.coalesce(*[F.when(F.col("dataset") == table.name, expression(table)) for table in tables])
+def _by_dataset(describe: Callable[[SourceTable], list]) -> Column:
+    """What ``describe`` says about the table that a row's dataset belongs to."""
+    return F.coalesce(*[F.when(F.col("dataset") == table.name, F.lit(describe(table))) for table in SHOP_TABLES])
 
 
 def _is_expected(header: Column) -> Column:
-    return header == _by_dataset(lambda table: F.lit(list(table.columns)))
-
-
-def _field(table: SourceTable, name: str) -> Column:
-    return F.nullif(F.get("fields", list(table.columns).index(name)), F.lit(""))
-
-
-def _value(table: SourceTable, name: str) -> Column:
-    return parse_as(_field(table, name), table.columns[name])
+    return header == _by_dataset(lambda table: list(table.columns))
 
 
-def _has_bad_value(table: SourceTable) -> Column:
-    typed = [name for name, data_type in table.columns.items() if data_type != TEXT]
-    return reduce(or_, [_field(table, name).isNotNull() & _value(table, name).isNull() for name in typed], F.lit(False))
+def _positions(table: SourceTable, names: Sequence[str]) -> list[int]:
+    return [position for position, name in enumerate(table.columns) if name in names]
 
 
-def _lacks_required_value(table: SourceTable) -> Column:
-    return reduce(or_, [_field(table, name).isNull() for name in table.required])
+def _at_positions(array: str, positions: Column) -> Column:
+    return F.transform(positions, lambda position: F.get(array, position))
 
 
-def _complete_key(table: SourceTable) -> Column:
-    parts = [_value(table, name).cast("string") for name in table.key]
-    return F.when(reduce(and_, [part.isNotNull() for part in parts], F.lit(bool(parts))), F.array(*parts))
+def _canonical_text(field: Column, data_type: Column) -> Column:
+    """A field parsed and written out again, so that "01" equals "1". Null if it is empty or does not parse."""
+    parsers = [F.when(data_type == name, parse_as(field, name).cast(TEXT)) for name in _SOURCE_TYPES]
+    return F.when(field != "", F.coalesce(*parsers))

@@ -26,8 +26,8 @@ def csv_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_reviews_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of every faultless review file, with comments kept exactly as written."""
     files = deliveries.delivery_files(read_landing_files(spark, data_dir))
-    records = deliveries.records(files.where(F.col("dataset") == ORDER_REVIEWS.name))
-    faultless = records.join(deliveries.violations(records, [ORDER_REVIEWS]), "delivery", "left_anti")
+    records = checkpoint(deliveries.records(files.where(F.col("dataset") == ORDER_REVIEWS.name)))
+    faultless = records.join(deliveries.violations(records), "delivery", "left_anti")
     return deliveries.typed_rows(faultless, ORDER_REVIEWS)
 
 

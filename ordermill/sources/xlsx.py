@@ -87,12 +87,13 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Itera
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> Cells:
     """The row's values from column A to its last value."""
+    namespace = row.tag.removesuffix("row")
     values, column = {}, 0
-    for cell in row.iterfind("{*}c"):
-        column = _column_number(cell.get("r")) if "r" in cell.attrib else column + 1
-        if (inline := cell.find("{*}is")) is not None:
+    for cell in row.findall(f"{namespace}c"):
+        column = _column_number(name) if (name := cell.get("r")) else column + 1
+        if (inline := cell.find(f"{namespace}is")) is not None:
             values[column] = _rich_text(inline)
-        elif stored := cell.findtext("{*}v"):
+        elif stored := cell.findtext(f"{namespace}v"):
             values[column] = shared[int(stored)] if cell.get("t") == "s" else stored
     return [values.get(position) for position in range(1, max(values, default=0) + 1)]
 
@@ -101,11 +102,16 @@ def _column_number(cell_name: str) -> int:
     """1 for A7 and 28 for AB7."""
     if not (match := _CELL_NAME.fullmatch(cell_name)):
         raise ValueError(f"Not a cell name: {cell_name}")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(match[1])))
+    number = 0
+    for letter in match[1]:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    text = "".join(piece.text or "" for piece in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    """The text of a string and of its formatted runs, without pronunciation hints."""
+    namespace = item.tag.removesuffix(_local_name(item.tag))
+    text = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
