@@ -27,7 +27,7 @@ from ordermill.sources.landing import read_files
 from ordermill.sources.shop import Shop
 from ordermill.sources.workbooks import workbook_files
 from ordermill.storage.warehouse import Warehouse
-from ordermill.streaming.launch import STREAMING_JOBS, start_job
+from ordermill.streaming.launch import STREAMING_JOBS, job_result, start_job
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -36,6 +36,7 @@ CREDENTIALS = {"user": "ORDERMILL_DB_USER", "password": "ORDERMILL_DB_PASSWORD"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
@@ -117,8 +118,10 @@ def _apply_reloads(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job from where it last stopped."""
-    start_job(args.job, _warehouse(spark, args), args.topics, args.interval).awaitTermination()
+    """Run a streaming job from where it last stopped, and show its result."""
+    warehouse = _warehouse(spark, args)
+    start_job(args.job, warehouse, args.topics, args.interval).awaitTermination()
+    _deliver(job_result(args.job, warehouse), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -202,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--allow-revert", action="store_true", help="load an old catalog again if it is resent")
     add("load-deliveries", _load_deliveries, landing).add_argument("--store", required=True, help="folder to fill")
     add("compact", _compact, warehouse).add_argument("--target", required=True, help="root of the new warehouse")
-    stream = add("stream", _stream, warehouse)
+    stream = add("stream", _stream, warehouse, output)
     stream.add_argument("job", choices=STREAMING_JOBS)
     stream.add_argument("--topics", help="folder with a subfolder of arriving Parquet files per shop table")
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute" or the like')

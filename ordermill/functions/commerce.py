@@ -26,10 +26,12 @@ def is_late(
 
 
 def has_valid_score() -> Column:
+    """Whether ``review_score`` is on the scale of 1 to 5."""
     return F.col("review_score").between(1, 5)
 
 
 def has_low_score() -> Column:
+    """Whether ``review_score`` is 1 or 2, which counts as a complaint."""
     return F.col("review_score").between(1, 2)
 
 

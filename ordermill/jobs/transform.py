@@ -33,18 +33,22 @@ def store_facts(warehouse: Warehouse, dates: Dates) -> None:
 
 
 def store_dim_product(warehouse: Warehouse, catalog_rows: DataFrame) -> None:
+    """Rebuild the product dimension from one catalog. Past revenue moves to its categories."""
     warehouse.dim_product.overwrite(catalog.dim_product(catalog_rows))
 
 
 def store_dim_date(warehouse: Warehouse, calendar: Dates = CALENDAR) -> None:
+    """Rebuild the date dimension."""
     warehouse.dim_date.overwrite(gold.dim_date(calendar.to_frame(warehouse.spark, "calendar_date")))
 
 
 def store_dim_customer(warehouse: Warehouse, shop: Shop) -> None:
+    """Rebuild the customer dimension from the shop's records and orders."""
     warehouse.dim_customer.overwrite(gold.dim_customer(shop.customers, shop.orders))
 
 
 def store_dim_seller(warehouse: Warehouse, shop: Shop, facts: DataFrame) -> None:
+    """Rebuild the seller dimension, so that every seller in ``facts`` has a row."""
     warehouse.dim_seller.overwrite(gold.dim_seller(shop.sellers, facts))
 
 

@@ -38,6 +38,7 @@ class LatestRows:
         self.quarantine = BatchTable(spark, f"{self.path}/quarantine", QUARANTINE, ("business_date", "record_key"))
 
     def read(self) -> DataFrame:
+        """The winning rows, with when each key was first and last loaded."""
         return self._rows.read().select(*self._columns)
 
     def upsert(self, bronze_rows: DataFrame, batch: int) -> None:
@@ -81,10 +82,12 @@ class LatestRows:
 
 
 def latest_orders(warehouse: Warehouse) -> LatestRows:
+    """The warehouse's table of the latest valid row per order."""
     return LatestRows(warehouse, "latest_orders", silver.ORDER, SILVER_ORDERS)
 
 
 def latest_items(warehouse: Warehouse) -> LatestRows:
+    """The warehouse's table of the latest valid row per order item."""
     return LatestRows(warehouse, "latest_order_items", silver.ITEM, SILVER_ORDER_ITEMS)
 
 

@@ -45,7 +45,8 @@ def train_estimate(features: DataFrame, cutoff: date, path: str, amounts: Sequen
     """
     examples = _settled_before(features, cutoff).withColumn("label", F.log1p("actual_days")).dropna(subset="label")
     typical = training.fit(examples, _encoders(amounts, LEVELS), LinearRegression(regParam=0.005), [0.0])
-    shortfall = F.percentile_approx(F.col("label") - F.col("prediction"), COVERAGE)
+    # In hundredths a logarithm takes few values, so the exact percentile is cheap, and the same on every run.
+    shortfall = F.percentile(F.rint(100 * (F.col("label") - F.col("prediction"))), COVERAGE) / 100
     margin = typical.transform(examples).agg(shortfall).first()[0] or 0.0
     proposal = f"CAST(greatest(rint(expm1(least(prediction + {margin!r}D, 20))), 0) AS int) AS proposed_days"
     PipelineModel([*typical.stages, SQLTransformer(statement=f"SELECT *, {proposal} FROM __THIS__")]).save(path)
@@ -57,6 +58,7 @@ def propose_days(features: DataFrame, path: str) -> DataFrame:
 
 
 def purchased_from(features: DataFrame, cutoff: date) -> DataFrame:
+    """The orders that are too new for a model trained up to ``cutoff`` to have seen."""
     return features.where(day_of("purchased_at") >= cutoff)
 
 

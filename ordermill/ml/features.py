@@ -28,6 +28,7 @@ CHECKOUT_FEATURES = {
 
 
 def feature_table(spark: SparkSession, path: str) -> Table:
+    """The stored features with their label. It has no other column from after the purchase."""
     return Table(spark, path, {"order_id": TEXT, **CHECKOUT_FEATURES, "is_late": "boolean"}, ("purchased_at",))
 
 

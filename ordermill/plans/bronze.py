@@ -58,6 +58,7 @@ class Bronze:
         )
 
     def catalog_only(self) -> "Bronze":
+        """The catalog loads without any shop load."""
         return self.on(Dates([]))
 
     def as_of(self, moment: datetime) -> "Bronze":
@@ -67,6 +68,7 @@ class Bronze:
         return replace(self, loads=self.loads.where(F.col("_loaded_at") <= F.lit(moment)))
 
     def union(self, other: "Bronze") -> "Bronze":
+        """Both histories as one."""
         return Bronze(*[getattr(self, part.name).unionByName(getattr(other, part.name)) for part in fields(self)])
 
     def shop_loads(self) -> DataFrame:
@@ -74,6 +76,7 @@ class Bronze:
         return _shop_commits(self.loads).distinct()
 
     def committed_dates(self) -> Dates:
+        """The dates with a committed shop load, even an empty one."""
         return Dates.found_in(_shop_commits(self.loads), "_business_date")
 
     def current_loads(self) -> DataFrame:
@@ -90,6 +93,7 @@ class Bronze:
         return newest_two.where(F.col("age") == 2).drop("age")
 
     def catalog_commits(self) -> DataFrame:
+        """The checksum and load time on each catalog commit record."""
         return self.loads.where(F.col("load_kind") == CATALOG_LOAD).select("_source_checksum", "_loaded_at")
 
     def catalog_versions(self) -> DataFrame:

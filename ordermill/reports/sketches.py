@@ -25,6 +25,7 @@ _CUSTOMER_SKETCHES = {"month": "date", "product_category": TEXT, "item_count": "
 
 
 def customer_sketch_table(spark: SparkSession, path: str) -> Table:
+    """The stored form of ``customer_sketches``, from which any total can be merged later."""
     return Table(spark, path, _CUSTOMER_SKETCHES, ("month", "product_category"))
 
 

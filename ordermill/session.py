@@ -27,6 +27,13 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Split a hot join key early, and even when the next step must shuffle again because of it.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Leave ``master`` out under ``spark-submit``."""
@@ -38,17 +45,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> None:
     """Tune the session for these jobs, keeping whatever its owner has set. No result depends on this."""
-    defaults = {
-        # Split a hot join key early, and even when the next step must shuffle again because of it.
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Writing by date costs per file, so even a small shuffle should keep all cores busy.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        # List date folders with one task per core instead of one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    _set_missing(spark, defaults)
+    _set_missing(spark, SKEW_SETTINGS)
+    if _is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        one_machine = {
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            # Writing by date costs per file, so even a small shuffle should keep all cores busy.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        }
+        _set_missing(spark, one_machine)
 
 
 @contextmanager
@@ -72,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ordermill-"))
     return context.getCheckpointDir()
@@ -105,6 +111,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:

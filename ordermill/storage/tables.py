@@ -168,6 +168,7 @@ class BatchTable(StoredTable):
         return self._folder(batch).read()
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of a batch in place of any earlier attempt at it."""
         self._folder(batch).overwrite(rows.hint("rebalance"))
 
     def latest(self, column: str) -> DataFrame:

@@ -104,6 +104,7 @@ class Warehouse:
         return DatedTable(self.spark, path, table.bronze_columns, ("_loaded_at",), "_business_date", monthly=True)
 
     def create_bronze_tables(self) -> None:
+        """Make the Bronze tables that are absent."""
         for table in (*map(self.bronze_table, schemas.EXTRACTED_TABLES), self.catalog, self.loads):
             table.create()
 

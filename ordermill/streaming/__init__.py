@@ -1,5 +1,8 @@
 """Streaming jobs. Each takes streaming DataFrames from any source and keeps a stored result up to date.
 
+A job's ``start`` works through what has arrived, or keeps running if it is given an ``interval``.
+Its ``result`` can be read from any session.
+
 The shop enters rows weeks late and none may be lost, so no job uses a watermark. Progress is saved
 with the result, and a batch that is replayed after a stop changes nothing.
 """

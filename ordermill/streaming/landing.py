@@ -41,6 +41,7 @@ class StreamLoads:
         return stamped
 
     def committed_rows(self) -> DataFrame:
+        """The rows of every committed batch."""
         commits = self._commits()
         return self.rows.read().join(commits, LOAD_KEY, "left_semi").select(*self.rows.columns)
 
@@ -56,7 +57,9 @@ class OrderLanding:
         self._progress = f"{warehouse.root}/progress/order_landing"
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of typed shop orders."""
         return start_batches(orders_as_text(orders), self._loads.land, self._progress, interval)
 
     def result(self) -> DataFrame:
+        """The orders landed so far, as Bronze text."""
         return self._loads.committed_rows()

@@ -30,6 +30,12 @@ def start_job(name: str, warehouse: Warehouse, topics: str | None, interval: str
     return job(warehouse).start(*[_stream(table, warehouse, topics) for table in inputs], interval=interval)
 
 
+def job_result(name: str, warehouse: Warehouse) -> DataFrame:
+    """What a job has stored so far."""
+    job, _ = STREAMING_JOBS[name]
+    return job(warehouse).result()
+
+
 def _stream(name: str, warehouse: Warehouse, topics: str | None) -> DataFrame:
     own_tables = {"bronze_orders": warehouse.bronze_table(ORDERS), "bronze_loads": warehouse.loads}
     if table := own_tables.get(name):

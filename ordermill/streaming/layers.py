@@ -23,9 +23,11 @@ class LatestOrders:
         self._progress = f"{warehouse.root}/progress/latest_orders"
 
     def start(self, bronze_orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of Bronze order rows."""
         return start_batches(bronze_orders, self.table.upsert, self._progress, interval)
 
     def result(self) -> DataFrame:
+        """One Silver row per order, with the load time of the version that won."""
         return self.table.read().drop("first_loaded_at")
 
 
@@ -37,6 +39,7 @@ class FactRefresh:
         self._progress = f"{warehouse.root}/progress/fact_refresh"
 
     def start(self, commits: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of commit records."""
         return start_batches(commits, lambda batch, _: self._apply(batch), self._progress, interval)
 
     def result(self) -> DataFrame:

@@ -51,11 +51,13 @@ class ReviewScores:
         self._progress = f"{warehouse.root}/progress/review_scores"
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of typed shop reviews. An unanswered one is filed under the date it was asked on."""
         filed_under = F.coalesce(day_of("review_answer_timestamp"), day_of("review_creation_date"), F.current_date())
         text = reviews.select(*as_text(ORDER_REVIEWS.columns), filed_under.alias("_business_date"))
         return start_batches(text, self._refresh, self._progress, interval)
 
     def result(self) -> DataFrame:
+        """Per answer date, the distinct valid reviews so far, the low scores among them and the mean score."""
         return self._scores.latest("answer_date")
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,6 +101,7 @@ class UnreviewedDeliveries:
         self._progress = f"{warehouse.root}/progress/unreviewed_deliveries"
 
     def start(self, orders: DataFrame, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on streams of typed shop orders and reviews."""
         delivered, answered = "order_delivered_customer_date", "review_answer_timestamp"
         deliveries = orders.where((F.col("order_status") == "delivered") & F.col(delivered).isNotNull()).select(
             "order_id",
@@ -124,6 +127,7 @@ class UnreviewedDeliveries:
         return start_batches(events, self._events.write_batch, self._progress, interval, output_mode="update")
 
     def result(self) -> DataFrame:
+        """The deliveries without a timely review so far, including those that are not yet due."""
         deliveries = self._events.read().groupBy("order_id", "customer_id", "delivered_at", "due_at")
         return deliveries.agg(F.bool_or("reviewed").alias("reviewed")).where("NOT reviewed").drop("reviewed")
 

@@ -41,6 +41,7 @@ class HourlyOrders:
         self._progress = f"{warehouse.root}/progress/hourly_orders"
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of typed shop orders."""
         counts = (
             orders.groupBy(F.window("order_purchase_timestamp", "1 hour", "15 minutes"))
             .agg(F.count("*").alias("order_count"), F.count_if(~counts_as_revenue()).alias("lost_orders"))
@@ -49,6 +50,7 @@ class HourlyOrders:
         return start_batches(counts, self._windows.write_batch, self._progress, interval, output_mode="update")
 
     def result(self) -> DataFrame:
+        """Each window's orders so far, and how many of them are canceled or unavailable."""
         return self._windows.latest("window_start")
 
 
@@ -71,10 +73,12 @@ class LiveRevenue:
         self._progress = f"{root}/progress/live_revenue"
 
     def start(self, orders: DataFrame, items: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on streams of typed shop orders and items."""
         events = stack([items.select(*_ITEMS), _mentioned_orders(orders, items)])
         return start_batches(events, self._refresh, self._progress, interval, output_mode="update")
 
     def result(self) -> DataFrame:
+        """Revenue, distinct orders and items so far, per business date and category."""
         return self._report.latest("business_date")
 
     def _refresh(self, events: DataFrame, batch_id: int) -> None:

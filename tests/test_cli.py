@@ -82,5 +82,5 @@ def test_a_named_query_writes_its_whole_result(run, odd_dir, tmp_path):
 def test_a_stream_works_through_what_has_arrived(run, tmp_path):
     write_file(tmp_path / "topics/orders/0.parquet", schemas.ORDERS.columns, SMALL_SHOP["orders"])
     warehouse = ["--warehouse", tmp_path / "warehouse"]
-    run("stream", "order-landing", "--topics", tmp_path / "topics", *warehouse)
+    assert "|b|c-b|canceled|" in run("stream", "order-landing", "--topics", tmp_path / "topics", *warehouse)
     assert "|5|" in run("sql", "SELECT count(*) FROM bronze_orders", *warehouse)
