@@ -61,8 +61,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Finish the stopped runs of a range."""
-    dates = _dates(args)
-    recovery.resume(_warehouse(spark, args), _shop(spark, args, dates), dates).orderBy("business_date").show(len(dates))
+    warehouse = _warehouse(spark, args)
+    # Narrowing the range first keeps a database from sending the dates that are done.
+    dates = Dates.found_in(recovery.unfinished_dates(warehouse, _dates(args)), "business_date")
+    recovery.resume(warehouse, _shop(spark, args, dates), dates).orderBy("business_date").show(len(dates))
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -40,11 +40,7 @@ class Dates:
         return len(self._days)
 
     def __str__(self) -> str:
-        days = set(self._days)
-        starts = [day for day in self if day - _ONE_DAY not in days]
-        ends = [day for day in self if day + _ONE_DAY not in days]
-        runs = zip(starts, ends, strict=True)
-        return ", ".join(f"{start}" if start == end else f"{start} to {end}" for start, end in runs)
+        return ", ".join(f"{first}" if first == last else f"{first} to {last}" for first, last in self.runs())
 
     @property
     def first(self) -> date:
@@ -54,6 +50,13 @@ class Dates:
     def last(self) -> date:
         return self._days[-1]
 
+    def runs(self) -> list[tuple[date, date]]:
+        """The first and last date of each run of consecutive dates."""
+        days = set(self._days)
+        firsts = [day for day in self if day - _ONE_DAY not in days]
+        lasts = [day for day in self if day + _ONE_DAY not in days]
+        return list(zip(firsts, lasts, strict=True))
+
     def whole_years(self) -> "Dates":
         """Every date from the start of the first date's year to the end of the last one's."""
         return Dates.between(date(self.first.year, 1, 1), date(self.last.year, 12, 31)) if self else self

@@ -136,5 +136,5 @@ def _dimensions_step(warehouse: Warehouse, bronze: Bronze, dates: Dates) -> None
 def _with_namesakes(orders: DatedTable, dates: Dates) -> DataFrame:
     """The orders of ``dates`` and those of other dates with the same ids. No others can have become repeats."""
     fresh = orders.read(dates)
-    others = orders.read_folders(orders.stored_folders() - set(dates))
+    others = orders.read(Dates(orders.stored_folders() - set(dates)))
     return fresh.unionByName(others.join(fresh, "order_id", "left_semi"))

@@ -26,14 +26,14 @@ class LatestRows:
     how its input was batched, ordered or repeated.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, entity: Entity, columns: Columns, monthly: bool = True):
+    def __init__(self, warehouse: Warehouse, name: str, entity: Entity, columns: Columns):
         self.path = f"{warehouse.root}/silver/{name}"
         self._spark = spark = warehouse.spark
         self._entity = entity
         self._key = key = tuple(name for name, source in entity.output.items() if source in entity.key)
         self._columns = {**columns, "first_loaded_at": "timestamp", "loaded_at": "timestamp"}
         stored = {**self._columns, "raw_text": "array<string>"}
-        self._rows = DatedTable(spark, f"{self.path}/rows", stored, key, monthly=monthly)
+        self._rows = DatedTable(spark, f"{self.path}/rows", stored, key)
         self._staged = Table(spark, f"{self.path}/staged", stored, ("business_date",))
         self.quarantine = BatchTable(spark, f"{self.path}/quarantine", QUARANTINE, ("business_date", "record_key"))
 
@@ -51,7 +51,7 @@ class LatestRows:
         self._merge_staged()
 
     def _merge_staged(self) -> None:
-        """Rewrite only the folders that gain a staged row or hold an earlier version of one.
+        """Rewrite only the dates that gain a staged row or hold an earlier version of one.
 
         Their present rows are staged too before anything is replaced. If the job stops midway, the
         next merge finds all it needs there, and rows that are staged twice do no harm.
@@ -60,7 +60,7 @@ class LatestRows:
         displaced = self._rows.read().join(staged.select(*self._key).distinct(), list(self._key), "left_semi")
         dates = Dates.found_in(staged.unionByName(displaced), "business_date")
         if dates:
-            self._staged.append(self._rows.read_folders(dates))
+            self._staged.append(self._rows.read(dates))
             self._rows.replace(self._winners(self._staged.read()), dates)
             self._staged.overwrite(self._staged.empty())
 

@@ -1,5 +1,6 @@
 """Files on storage as rows of ``file_path``, ``received_at`` and ``file_bytes``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     contents = found.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
     # The reader lists a file without bytes but gives no row for it, and such a file must be reported.
-    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
 
     location = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     below_root = F.substr("location", F.lit(len(files.absolute_path(spark, path)) + 2))

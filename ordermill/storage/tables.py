@@ -84,15 +84,12 @@ class DatedTable(StoredTable):
         """All rows, or those of ``dates`` without listing any other folder."""
         if dates is None:
             return self._scan(self.path) if self.exists() else self.empty()
-        return self.read_folders(dates).where(dates.include(self.date_column))
-
-    def read_folders(self, dates: Iterable[date]) -> DataFrame:
-        """All rows of the folders that hold ``dates``."""
         stored = self.stored_folders()
         wanted = stored & self._folders_of(dates)
         if not wanted:
             return self.empty()
-        return self._scan(self.path) if wanted == stored else self._scan(*map(self._folder_path, sorted(wanted)))
+        paths = [self.path] if wanted == stored else [self._folder_path(folder) for folder in sorted(wanted)]
+        return self._scan(*paths).where(dates.include(self.date_column))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave all that is stored as it is."""

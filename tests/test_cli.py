@@ -40,6 +40,7 @@ def test_received_files_become_a_reconciled_warehouse(run, landed, tmp_path):
     assert "205.40" in run("reconcile", *WEEKEND, *warehouse, *shop, status=1)
 
     assert f"|{SATURDAY}|nevercommitted|" in run("resume", *WEEKEND, *warehouse, *shop)
+    assert str(SATURDAY) not in run("resume", *WEEKEND, *warehouse, *shop)
     assert "205.40" in run("reconcile", *WEEKEND, *warehouse, "--shop-export", landed / "shop/north")
     run("check", *warehouse)
     dated_report = "daily_revenue_by_category JOIN dim_date ON business_date = calendar_date"
