@@ -123,12 +123,8 @@ def _scan(reach: int, texts: pa.Array) -> dict:
 
 def _reported(text: str, reach: int) -> list[tuple[Part, int | None]]:
     """Base parts and linked weak ones, each with the number of its credential."""
-    candidates = _candidates(text)
-    parts = [
-        part
-        for part, roles in zip(candidates, _roles_within_reach(candidates, reach))
-        if part.kind in BASE_KINDS or not roles.isdisjoint(DETECTORS[part.kind].needs)
-    ]
+    # The second pass drops the endpoints that leaned on a secret which the first pass dropped.
+    parts = _supported(_supported(_candidates(text), reach), reach)
     reported, credential, run_end = [], -1, (-1, 0)
     for part, roles in zip(parts, _roles_within_reach(parts, reach)):
         linked = SECRET in roles and len(roles) > 1
@@ -139,6 +135,14 @@ def _reported(text: str, reach: int) -> list[tuple[Part, int | None]]:
     return reported
 
 
+def _supported(parts: list[Part], reach: int) -> list[Part]:
+    return [
+        part
+        for part, roles in zip(parts, _roles_within_reach(parts, reach))
+        if part.kind in BASE_KINDS or not roles.isdisjoint(DETECTORS[part.kind].needs)
+    ]
+
+
 def _candidates(text: str) -> list[Part]:
     """The matches of all detectors by start. A weak match that lies inside earlier kinds says nothing new."""
     scope_ends = [match.start() for match in re.finditer(_SCOPE_END, text)]
