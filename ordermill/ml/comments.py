@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from ordermill.ml import training
 from ordermill.session import checkpoint
 
 HASHED_WORDS = 2**16
-VOCABULARY_SIZE = 20_000
+TOPIC_PASSES = 20
 TERMS_PER_TOPIC = 5
 
 
@@ -46,6 +46,7 @@ def complaint_topics(reviews: DataFrame, topics: int = 8) -> DataFrame:
 
     ``topic_terms`` describes the theme and ``topic_share`` is how much of the comment it explains.
     A comment that shares no telling word with any other keeps its row, without a theme.
+    Words are hashed, so the model's size is fixed however many there are, and every pass reads every comment.
     """
     comment = blank_to_null(F.col("review_comment_message")).alias("review_comment")
     complaints = reviews.where(has_low_score()).select("review_id", "order_id", "review_score", comment)
@@ -54,19 +55,19 @@ def complaint_topics(reviews: DataFrame, topics: int = 8) -> DataFrame:
     distinct = complaints.dropna(subset="review_comment").distinct()
     documents = checkpoint(telling.transform(_tokenizer().transform(distinct)).drop("words"))
 
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(documents)
-    vocabulary = counter.vocabulary
-    if vocabulary:
-        counted = counter.transform(documents)
-        model = LDA(k=topics, maxIter=20, subsamplingRate=0.25, learningOffset=1.0, seed=1).fit(counted)
-        described = model.describeTopics(TERMS_PER_TOPIC).orderBy("topic").collect()
-        labels = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
-        mixed = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    else:
-        labels, mixed = [""], documents.withColumn("mix", F.array(F.lit(0.0)))
-
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_WORDS)
+    counted = hashing.transform(documents)
     share = F.nullif(F.array_max("mix"), F.lit(0.0))
     topic = F.array_position("mix", share).cast("int") - 1
+    shared = _shared_buckets(counted)
+    if any(shared):
+        weighted = ElementwiseProduct(scalingVec=shared, inputCol="counts", outputCol="features").transform(counted)
+        passes = {"maxIter": TOPIC_PASSES, "subsamplingRate": 1.0, "learningOffset": 1.0}
+        model = LDA(k=topics, seed=1, **passes).fit(weighted)
+        mixed = model.transform(weighted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+        labels = _topic_labels(model.describeTopics(TERMS_PER_TOPIC), documents, hashing)
+    else:
+        labels, mixed = [""], documents.withColumn("mix", F.array(F.lit(0.0)))
     return mixed.select(
         *complaints.columns,
         topic.alias("topic"),
@@ -75,6 +76,24 @@ def complaint_topics(reviews: DataFrame, topics: int = 8) -> DataFrame:
     )
 
 
+def _shared_buckets(counted: DataFrame) -> list[float]:
+    """Per hash bucket, 1 if it occurs in more than one comment. Only such a word can link comments to a theme."""
+    frequencies = [] if counted.isEmpty() else IDF(inputCol="counts").fit(counted).docFreq
+    return [float(frequency > 1) for frequency in frequencies]
+
+
+def _topic_labels(described: DataFrame, documents: DataFrame, hashing: HashingTF) -> list[str]:
+    """Names each topic's strongest hash buckets by the most frequent word that falls into them."""
+    words = documents.select(F.explode("terms").alias("word")).groupBy("word").count()
+    bucket = F.unwrap_udt(F.col("counts"))["indices"][0].alias("bucket")
+    hashed = hashing.transform(words.withColumn("terms", F.array("word")))
+    names = hashed.groupBy(bucket).agg(F.max(F.struct("count", "word"))["word"].alias("word"))
+    strongest = described.select("topic", F.posexplode("termIndices").alias("place", "bucket"))
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("label")
+    labels = strongest.join(names, "bucket", "left").groupBy("topic").agg(label)
+    return [row.label for row in sorted(labels.collect())]
+
+
 def _tokenizer() -> Transformer:
     """Lower-cased words and single emoji of the whole comment."""
     words = r"regexp_extract_all(lower(coalesce(review_comment, '')), r'[\p{L}\p{M}\p{N}]+|\p{So}', 0)"

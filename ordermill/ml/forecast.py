@@ -12,26 +12,28 @@ from ordermill.schemas import MONEY_TOTAL
 from ordermill.session import checkpoint
 
 HALF_LIFE_DAYS = 28
-# One very large sale says little about next week, so a day counts at most as this quantile of its category.
-SPIKE_QUANTILE = 0.99
 
 
-def forecast_revenue(report: DataFrame, last_known: date, horizon_days: int = 28) -> DataFrame:
+def forecast_revenue(
+    report: DataFrame, last_known: date, horizon_days: int = 28, spike_quantile: float | None = None
+) -> DataFrame:
     """Forecast the days after ``last_known`` and put the report's actual revenue beside each.
 
     A forecast is the category's level, an exponentially weighted mean of its days, times a weekday
     factor. The factors are shared by all categories, since most are too small to show their own.
+    Every day counts in full, unless a ``spike_quantile`` limits it to that quantile of its category's days.
     """
     report = checkpoint(report.select("business_date", "product_category", "revenue"))
     first_known = min([*Dates.found_in(report, "business_date"), last_known])
     revenue = F.col("revenue").cast("double")
-    ceiling = F.percentile(F.nullif(revenue, F.lit(0)), SPIKE_QUANTILE).over(Window.partitionBy("product_category"))
-    series = daily_series(report, Dates.between(first_known, last_known))
-    history = series.withColumn("tamed", F.least(revenue, ceiling))
+    if spike_quantile is not None:
+        ceiling = F.percentile(F.nullif(revenue, F.lit(0)), spike_quantile).over(Window.partitionBy("product_category"))
+        revenue = F.least(revenue, ceiling)
+    history = daily_series(report, Dates.between(first_known, last_known)).withColumn("sales", revenue)
 
     weight = F.pow(0.5, F.datediff(F.lit(last_known), "business_date") / HALF_LIFE_DAYS)
-    levels = history.groupBy("product_category").agg((F.sum(weight * F.col("tamed")) / F.sum(weight)).alias("level"))
-    weekdays = history.groupBy(F.weekday("business_date").alias("weekday")).agg(F.avg("tamed").alias("mean"))
+    levels = history.groupBy("product_category").agg((F.sum(weight * F.col("sales")) / F.sum(weight)).alias("level"))
+    weekdays = history.groupBy(F.weekday("business_date").alias("weekday")).agg(F.avg("sales").alias("mean"))
     factors = weekdays.select("weekday", ratio(F.col("mean"), weekdays.agg(F.avg("mean")).scalar()).alias("factor"))
 
     horizon = [last_known + timedelta(days=ahead) for ahead in range(1, horizon_days + 1)]

@@ -1,7 +1,8 @@
-"""Item-to-item recommendations from what customers bought close together.
+"""Recommendations from groups of customers with similar purchases, found by MinHash (Das and others, 2007).
 
-Two products are associated when a customer first bought them within a few steps of each other.
-That takes a fixed number of links per purchase, even for a customer who bought everything.
+Under each of several hash functions, a customer joins the group of their lowest-hashing product, so two
+customers meet about as often as their purchases overlap. Every purchase of a customer counts in each of
+their groups. Work and candidates therefore grow linearly, even for a customer who bought everything.
 """
 
 from datetime import date
@@ -16,34 +17,42 @@ from ordermill.session import checkpoint
 from ordermill.sources.shop import Shop
 
 CUSTOMER = "customer_unique_id"
-CONTEXT_STEPS = 3
-# Added to a product's number of links, so that one chance link does not look like a habit.
-SHRINKAGE = 10
+HASH_FUNCTIONS = 16
+# Added to a group's weight, so that one chance purchase does not look like a habit.
+SHRINKAGE = 3
+SCORE_DIGITS = 12
 
 
 def purchases_before(shop: Shop, cutoff: date) -> DataFrame:
-    """Each customer's distinct products, numbered by ``step`` in the order in which they were first bought."""
+    """Each customer's distinct products."""
     earlier = shop.revenue_orders().where(day_of("order_purchase_timestamp") < cutoff)
     orders = earlier.join(shop.customers, "customer_id")
-    moment = F.struct("order_purchase_timestamp", "order_id", "order_item_id")
-    firsts = shop.order_items.join(orders, "order_id").groupBy(CUSTOMER, "product_id").agg(F.min(moment).alias("first"))
-    return number_rows(checkpoint(firsts), [CUSTOMER], [F.col("first"), F.col("product_id")], "step").drop("first")
+    return shop.order_items.join(orders, "order_id").select(CUSTOMER, "product_id").distinct()
+
+
+def customer_groups(purchases: DataFrame) -> DataFrame:
+    """Each customer's groups, named by a product as their ``anchor``, and how many products the customer ``owns``."""
+    # The same functions for everyone make all who share a lowest product meet in its group.
+    lowest = [F.min_by("product_id", F.xxhash64(F.lit(seed), "product_id")) for seed in range(HASH_FUNCTIONS)]
+    anchors = purchases.groupBy(CUSTOMER).agg(F.count("*").alias("owns"), F.array(lowest).alias("anchors"))
+    return anchors.select(CUSTOMER, "owns", F.explode(F.array_distinct("anchors")).alias("anchor"))
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best products that each customer does not own.
 
-    A product scores its strongest association with anything the customer owns, plus its popularity.
-    A customer who owns n products can rule out at most n entries of any ranked list. Reading each of
-    their lists to depth n + ``count`` thus gives exactly what scoring every product would.
+    A product scores its largest share in any of the customer's groups, plus its popularity. A customer who
+    owns n products can rule out at most n entries of any ranked list. Reading the lists of their at most
+    ``HASH_FUNCTIONS`` groups to depth n + ``count`` thus gives exactly what scoring every product would.
     """
     purchases = checkpoint(purchases)
-    depths = purchases.groupBy(CUSTOMER).agg((F.count("*") + count).alias("depth"))
-    own_lists = lookup(purchases, depths, [CUSTOMER], "inner").select(CUSTOMER, "depth", _list_of(F.col("product_id")))
-    requests = stack([own_lists, depths.select("*", _list_of(None))])
+    groups = checkpoint(customer_groups(purchases))
+    depth = (F.col("owns") + count).alias("depth")
+    everyone = groups.select(CUSTOMER, depth, _list_of(None)).distinct()
+    requests = stack([groups.select(CUSTOMER, depth, _list_of(F.col("anchor"))), everyone])
 
     # Joining on the tier of a rank keeps a bestseller's buyers from each scanning its whole list.
-    entries = _ranked_lists(purchases).withColumn("tier", _tier(F.col("place"), count))
+    entries = _ranked_lists(purchases, groups).withColumn("tier", _tier(F.col("place"), count))
     candidates = (
         requests.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("depth"), count))))
         .join(entries, ["list", "tier"])
@@ -60,32 +69,25 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(scored, [CUSTOMER], _best_first(), count, "list_rank").select(CUSTOMER, "list_rank", "product_id")
 
 
-def _ranked_lists(purchases: DataFrame) -> DataFrame:
-    """Per product, its associated products from best to worst; and one list of all products by popularity."""
+def _ranked_lists(purchases: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per group, its members' other products from best to worst; and one list of all products by popularity."""
     total = purchases.agg(F.count("*")).scalar()
     popularity = purchases.groupBy("product_id").count().select("product_id", (F.col("count") / total).alias("score"))
 
-    links = checkpoint(_links(purchases))
-    link_totals = links.groupBy("source").agg(F.sum("count").alias("all_links"))
-    association = F.col("count") / (F.col("all_links") + SHRINKAGE)
-    associated = lookup(lookup(links, link_totals, ["source"], "inner"), popularity, ["product_id"], "inner").select(
-        "product_id", (association + F.col("score")).alias("score"), _list_of(F.col("source"))
-    )
-    entries = checkpoint(stack([associated, popularity.select("*", _list_of(None))]))
-    return number_rows(entries, ["list"], _best_first(), "place")
-
-
-def _links(purchases: DataFrame) -> DataFrame:
-    """How many customers bought two products within ``CONTEXT_STEPS`` of each other, in both directions."""
-    following = F.sequence(F.col("step") + 1, F.col("step") + CONTEXT_STEPS)
-    earlier = purchases.select(CUSTOMER, F.col("product_id").alias("source"), F.explode(following).alias("step"))
-    reverse = F.struct(F.col("product_id").alias("source"), F.col("source").alias("product_id"))
-    both_ways = F.inline(F.array(F.struct("source", "product_id"), reverse))
-    return earlier.join(purchases, [CUSTOMER, "step"]).select(both_ways).groupBy("source", "product_id").count()
+    bought = purchases.join(groups, CUSTOMER).where(F.col("product_id") != F.col("anchor"))
+    # One who buys everything says little about any two products.
+    links = checkpoint(bought.groupBy("anchor", "product_id").agg(F.sum(1 / (F.col("owns") - 1)).alias("weight")))
+    group_weights = links.groupBy("anchor").agg(F.sum("weight").alias("group_weight"))
+    share = F.col("weight") / (F.col("group_weight") + SHRINKAGE)
+    # Rounding hides the order in which the weights were summed, so that equal scores tie in every run.
+    score = F.round(share + F.col("score"), SCORE_DIGITS).alias("score")
+    in_groups = lookup(lookup(links, group_weights, ["anchor"], "inner"), popularity, ["product_id"], "inner")
+    entries = [in_groups.select("product_id", score, _list_of(F.col("anchor"))), popularity.select("*", _list_of(None))]
+    return number_rows(checkpoint(stack(entries)), ["list"], _best_first(), "place")
 
 
 def _list_of(product: Column | None) -> Column:
-    """A list is named by the products that it follows from: one, or none for the popularity list."""
+    """A list is named by its group's anchor, or by no product if it is the popularity list."""
     return (F.array().cast("array<string>") if product is None else F.array(product)).alias("list")
 
 

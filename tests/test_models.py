@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
-from itertools import islice, permutations
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -17,6 +17,7 @@ from ordermill.sources.folder import read_bronze, read_shop
 from tests.builders import FRIDAY, bronze, frame, product, review
 from tests.compare import rows, sql_rows
 
+PURCHASE_COLUMNS = {"customer_unique_id": "string", "product_id": "string"}
 PURCHASES = f"""
     SELECT DISTINCT customer_unique_id, product_id, business_date < DATE '{HOLDOUT_START}'
     FROM ({definition("sold_items")}) JOIN shop_customers USING (customer_id)
@@ -144,26 +145,32 @@ def test_recommendations_equal_scoring_every_product(spark):
     draw = np.random.default_rng(4)
     names = [f"p{index:02}" for index in range(30)]
     histories = {f"c{size}": draw.permutation(names)[:size].tolist() for size in range(1, 31)}
-    purchases = [(who, name, step) for who, history in histories.items() for step, name in enumerate(history, 1)]
-    buyers = Counter(name for _, name, _ in purchases)
-    links = defaultdict(Counter)
-    for history in histories.values():
-        for (step, source), (other_step, name) in permutations(enumerate(history), 2):
-            links[source][name] += abs(step - other_step) <= recommendations.CONTEXT_STEPS
-
-    def best_three(history):
+    purchases = [(who, name) for who, history in histories.items() for name in history]
+    bought = frame(spark, PURCHASE_COLUMNS, [dict(zip(PURCHASE_COLUMNS, row)) for row in purchases])
+    buyers, anchors, weights = Counter(name for _, name in purchases), defaultdict(list), defaultdict(Counter)
+    for who, owns, anchor in recommendations.customer_groups(bought).collect():
+        assert anchor in histories[who] and owns == len(histories[who])
+        anchors[who].append(anchor)
+        weights[anchor].update({name: 1 / (owns - 1) for name in histories[who] if name != anchor})
+
+    def best_three(who):
         def score(name):
-            strongest = max(links[own][name] / (links[own].total() + recommendations.SHRINKAGE) for own in history)
-            return strongest + buyers[name] / len(purchases)
+            shares = [weights[own][name] / (weights[own].total() + recommendations.SHRINKAGE) for own in anchors[who]]
+            return round(max(shares) + buyers[name] / len(purchases), recommendations.SCORE_DIGITS)
 
-        return sorted(set(names) - set(history), key=lambda name: (-score(name), name))[:3]
+        return sorted(set(names) - set(histories[who]), key=lambda name: (-score(name), name))[:3]
 
-    columns = {"customer_unique_id": "string", "product_id": "string", "step": "bigint"}
-    result = recommendations.recommend(frame(spark, columns, [dict(zip(columns, row)) for row in purchases]), count=3)
-    expected = [(who, *entry) for who, history in histories.items() for entry in enumerate(best_three(history), 1)]
+    result = recommendations.recommend(bought, count=3)
+    expected = [(who, *entry) for who in histories for entry in enumerate(best_three(who), 1)]
     assert rows(result) == sorted(expected)
 
 
+def test_a_heavy_customer_joins_few_groups_with_all_their_purchases(spark):
+    heavy = spark.range(5_000).selectExpr("'heavy' AS customer_unique_id", "string(id) AS product_id")
+    groups = rows(recommendations.customer_groups(heavy), "owns")
+    assert len(groups) <= recommendations.HASH_FUNCTIONS and set(groups) == {(5_000,)}
+
+
 def test_complaints_are_recognized_from_their_text(spark, large_dir):
     scored = queries.review_complaint_model(spark, large_dir).toPandas()
     assert area_under_roc(scored.complaint_probability, scored.is_complaint) >= 0.85
@@ -199,6 +206,12 @@ def test_topics_tell_planted_themes_apart_and_keep_every_complaint(spark):
     assert found == [*[(theme, sorted(themes[theme].split()), 150) for theme in sorted(themes)], ("unique", None, 1)]
 
 
+def test_a_large_vocabulary_leaves_no_comment_without_a_topic(spark):
+    word = "concat('w', id % 21000) AS review_comment_message"
+    reviews = spark.range(42_000).selectExpr("string(id) AS review_id", "'o' AS order_id", "1 AS review_score", word)
+    assert rows(comments.complaint_topics(reviews, topics=2).agg(F.count("*"), F.count("topic"))) == [(42_000, 42_000)]
+
+
 def test_category_suggestions_beat_the_most_common_category(spark, large_dir):
     suggestions = queries.product_category_suggestions(spark, large_dir).toPandas()
     known = suggestions.dropna(subset="known_category")
