@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.combine import lookup
 from ordermill.plans import catalog
 from ordermill.schemas import PRODUCT_MEASURES
 from ordermill.session import checkpoint
@@ -30,7 +31,7 @@ def suggest_categories(catalog_rows: DataFrame) -> DataFrame:
         )
     )
     likeliest = F.array_min(F.transform("profiles", _cost))["category"]
-    scored = products.join(_models(products), "fold", "left")
+    scored = lookup(products, _models(products), ["fold"])
     return scored.select("product_id", "known_category", likeliest.alias("suggested_category"))
 
 

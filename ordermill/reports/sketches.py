@@ -20,6 +20,7 @@ PRICE_PERCENTILES = (5, 25, 50, 75, 95, 99)
 # that has 0.2% of them and none that has under 0.1%.
 TRACKED_VALUES = 10_000
 FREQUENT_SHARE = 0.0015
+MERGE_GROUPS = 512
 
 _CUSTOMER_SKETCHES = {"month": "date", "product_category": TEXT, "item_count": "bigint", "customers": "binary"}
 
@@ -63,11 +64,21 @@ def price_quantiles(items: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values that dominate each of ``columns``, from one pass and without a shuffle by value."""
+    """The values that dominate each of ``columns``, from one pass and without a shuffle by value.
+
+    The tasks' sketches are merged in two levels, so that no task has to take them all.
+    """
     most_reportable = int(1 / FREQUENT_SHARE) * 2
-    sketches = [F.expr(f"approx_top_k({name}, {most_reportable}, {TRACKED_VALUES})").alias(name) for name in columns]
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES})").alias(name) for name in columns]
+    merged = [F.expr(f"approx_top_k_combine({name}, {TRACKED_VALUES})").alias(name) for name in columns]
+    leaders = [f"approx_top_k_estimate({name}, {most_reportable}) AS {name}" for name in columns]
     return (
-        rows.agg(F.count("*").alias("total_rows"), *sketches)
+        rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("group_rows"), *sketches)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("group_rows").alias("total_rows"), *merged)
+        .selectExpr("total_rows", *leaders)
         .unpivot("total_rows", None, "key_column", "leaders")
         .select("key_column", F.inline("leaders").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * FREQUENT_SHARE))
