@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.dates import HISTORY
+from ordermill.dates import HISTORY, Dates
 from ordermill.operators.combine import lookup
 from ordermill.schemas import ORDER_REVIEWS
 from ordermill.session import checkpoint
@@ -44,7 +44,7 @@ def workbook_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(workbooks.sheet_rows(cells), workbooks.sound_files(cells), ["file_path"], "left_semi")
 
 
-def child_day_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop's items as Bronze text, each under its order's business date. Orphans are left behind."""
+def child_day_extract(spark: SparkSession, data_dir: str, dates: Dates = HISTORY) -> DataFrame:
+    """The items of the orders purchased on ``dates`` as Bronze text, each under its order's business date."""
     shop = read_shop(spark, data_dir)
-    return extract_children(shop.order_items, extract_orders(shop.orders, HISTORY))
+    return extract_children(shop.order_items, extract_orders(shop.orders, dates))

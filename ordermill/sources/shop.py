@@ -8,6 +8,7 @@ from ordermill.dates import Dates
 from ordermill.functions.calendar import day_of
 from ordermill.functions.commerce import counts_as_revenue
 from ordermill.functions.text import as_text
+from ordermill.operators.combine import lookup
 from ordermill.schemas import ORDERS, SourceTable
 
 
@@ -46,5 +47,6 @@ def extract_orders(orders: DataFrame, dates: Dates) -> DataFrame:
 
 def extract_children(children: DataFrame, extracted_orders: DataFrame) -> DataFrame:
     """The items or payments of extracted orders, as Bronze text under their order's business date."""
-    dated = children.join(extracted_orders.select("order_id", "_business_date"), "order_id")
+    # A source without enforced keys may repeat an order, which must not repeat its children.
+    dated = lookup(children, extracted_orders.select("order_id", "_business_date").distinct(), ["order_id"], "inner")
     return dated.select(*as_text(children.columns), "_business_date")

@@ -27,7 +27,7 @@ _BATCH_ROWS = 10_000
 _DAMAGED_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 _DAMAGED_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 _CELL_NAME = re.compile(r"([A-Z]{1,3})[0-9]+")
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CODE_UNITS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 Cells = list[str | None]
 
@@ -112,7 +112,12 @@ def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string and of its formatted runs, without pronunciation hints."""
     namespace = item.tag.removesuffix(_local_name(item.tag))
     text = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return _ESCAPED_CODE_UNITS.sub(_unescaped, text)
+
+
+def _unescaped(escapes: re.Match) -> str:
+    """Escapes are UTF-16 code units, so two may form one character. Half of such a pair becomes U+FFFD."""
+    return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", errors="replace")
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
