@@ -1,6 +1,5 @@
 """Files on storage as rows of ``file_path``, ``received_at`` and ``file_bytes``."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +12,14 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise SourceError(f"No such file or folder: {path}")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    contents = found.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
+    location = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B"))).alias("location")
+    contents = found.withColumn("uri", F.col("_metadata.file_path")).select(location, "modificationTime", "content")
     # The reader lists a file without bytes but gives no row for it, and such a file must be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
+    empty = files.listed(found).select(location).join(contents.select("location"), "location", "left_anti")
 
-    location = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     below_root = F.substr("location", F.lit(len(files.absolute_path(spark, path)) + 2))
-    return (
-        listed.select(location.alias("location"))
-        .join(contents.withColumn("location", location), "location", "left")
-        .select(
-            F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index("location", "/", -1)).alias("file_path"),
-            F.coalesce("modificationTime", F.timestamp_seconds(F.lit(0))).alias("received_at"),
-            F.coalesce("content", F.lit(b"")).alias("file_bytes"),
-        )
+    return contents.unionByName(empty, allowMissingColumns=True).select(
+        F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index("location", "/", -1)).alias("file_path"),
+        F.coalesce("modificationTime", F.timestamp_seconds(F.lit(0))).alias("received_at"),
+        F.coalesce("content", F.lit(b"")).alias("file_bytes"),
     )

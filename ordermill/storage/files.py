@@ -1,7 +1,7 @@
 """The few file system calls that the DataFrame API lacks. They work on any Hadoop file system."""
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,6 +37,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.rpartition("/")[2] for child in listing.splitlines()]
 
 
+def count_listed(source: DataFrame) -> int:
+    """The number of files behind a file source, empty ones included."""
+    return len(source._jdf.inputFiles())
+
+
+def listed(source: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a file source. Spark holds this listing already, and it stays in the JVM."""
+    spark = source.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).toSeq()
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("uri")
+
+
 def writer_options(path: str) -> dict[str, str]:
     """On a local disk, leave out Hadoop's checksum files. They double the number of files to create."""
     plain = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
