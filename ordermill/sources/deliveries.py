@@ -14,11 +14,14 @@ from ordermill.functions.parsing import parse_as
 from ordermill.schemas import INTEGER, SHOP_TABLES, SOURCE_MONEY, TEXT, WALL_CLOCK, SourceTable
 
 FILE_KEY = ["delivery", "dataset"]
+VIOLATIONS = ("field count", "bad value", "null value", "duplicate key")
+# A longer record is taken for what a stray quote makes of the rest of a file, and refused.
+MAX_RECORD_BYTES = 16 << 20
 
 _SOURCE_TYPES = (TEXT, INTEGER, SOURCE_MONEY, WALL_CLOCK)
 
 # RFC 4180 with either line end. A record runs to the first line end outside quotes.
-_RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)(?:\r?\n|\z)'
+_RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))*+)\r?(?:\n|\z)'
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+\z'
 
@@ -34,7 +37,7 @@ def delivery_files(landing: DataFrame) -> DataFrame:
 
 def header_status(files: DataFrame) -> DataFrame:
     """Per delivery and expected dataset: 'ok', 'wrong header' or 'missing file', and the header's width."""
-    header = F.when(_text() == "", F.array()).otherwise(_fields(F.regexp_extract(_text(), _RECORD, 1)))
+    header = F.when(_text().isin("", "\ufeff"), F.array()).otherwise(_fields(_first_record()))
     found = files.where(F.col("dataset").isNotNull()).select(*FILE_KEY, header.alias("header"))
     datasets = F.explode(F.lit([table.name for table in SHOP_TABLES]))
     expected = files.select("delivery").distinct().withColumn("dataset", datasets)
@@ -48,22 +51,48 @@ def header_status(files: DataFrame) -> DataFrame:
 
 def records(files: DataFrame) -> DataFrame:
     """The records below the header of every file whose header is right, as arrays of ``fields``."""
-    split = files.where(F.col("dataset").isNotNull()).select(
-        *FILE_KEY,
-        F.is_valid_utf8(F.col("file_bytes").cast("string")).alias("valid_encoding"),
-        F.regexp_extract_all(_text(), F.lit(_RECORD)).alias("lines"),
+    lines = (
+        files.where(is_header(_first_record()))
+        .select(*FILE_KEY, F.is_valid_utf8(_text()).alias("valid_encoding"), _text().alias("text"))
+        .select(*FILE_KEY, "valid_encoding", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD))))
     )
-    body = F.when(_is_expected(_fields(F.get("lines", 0))), F.slice("lines", 2, F.size("lines")))
-    spread = split.select(*FILE_KEY, "valid_encoding", F.explode(body).alias("line")).hint("rebalance")
+    return split_records(lines.where(F.col("pos") > 0).withColumnRenamed("col", "line").hint("rebalance"))
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """Cuts each ``line``, a whole record, into ``fields`` and says whether it is ``well_formed``."""
+    line = F.col("line")
     # Decoding turns invalid bytes into U+FFFD, which tells the records that held them.
-    decodable = F.col("valid_encoding") | ~F.col("line").contains("\ufffd")
-    well_quoted = ~F.col("line").contains('"') | F.concat("line", F.lit(",")).rlike(_WELL_QUOTED)
-    well_formed = decodable & well_quoted
-    return spread.select(*FILE_KEY, _fields(F.col("line")).alias("fields"), well_formed.alias("well_formed"))
+    decodable = F.col("valid_encoding") | ~line.contains("\ufffd")
+    well_quoted = ~line.contains('"') | F.concat(line, F.lit(",")).rlike(_WELL_QUOTED)
+    well_formed = decodable & well_quoted & (F.octet_length(line) <= MAX_RECORD_BYTES)
+    return lines.select(*FILE_KEY, _fields(line).alias("fields"), well_formed.alias("well_formed"))
+
+
+def is_header(record: Column) -> Column:
+    """Whether a record is exactly the header of the row's ``dataset``."""
+    return _is_expected(_fields(record))
+
+
+def has_open_quote(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, so that it opens or closes a field of several lines."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A record without the first half of a CRLF line end. It works on bytes, so that invalid ones stay visible."""
+    shortened = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def violations(all_records: DataFrame) -> DataFrame:
-    """Per file and kind of violation, how many records have it. A record of the wrong width has no other."""
+    """Per file and kind of violation that occurs in it, how many records have it."""
+    counts = violation_counts(all_records).unpivot(FILE_KEY, list(VIOLATIONS), "violation", "record_count")
+    return counts.where(F.col("record_count") > 0)
+
+
+def violation_counts(all_records: DataFrame) -> DataFrame:
+    """Per file, its ``records`` and how many have each of ``VIOLATIONS``. One of the wrong width has no other."""
     types = _by_dataset(lambda table: list(table.columns.values()))
     required = _at_positions("fields", _by_dataset(lambda table: _positions(table, table.required)))
     key = _at_positions("values", _by_dataset(lambda table: _positions(table, table.key)))
@@ -82,11 +111,11 @@ def violations(all_records: DataFrame) -> DataFrame:
         F.count_if(right_width & F.col("bad_value")).alias("bad value"),
         F.count_if(right_width & F.col("null_value")).alias("null value"),
     )
-    per_file = per_key.groupBy(*FILE_KEY).agg(
+    return per_key.groupBy(*FILE_KEY).agg(
+        F.sum("copies").alias("records"),
         *[F.sum(kind).alias(kind) for kind in ("field count", "bad value", "null value")],
-        F.sum(F.when(F.col("key").isNotNull(), F.col("copies") - 1)).alias("duplicate key"),
+        F.sum(F.when(F.col("key").isNotNull(), F.col("copies") - 1).otherwise(0)).alias("duplicate key"),
     )
-    return per_file.unpivot(FILE_KEY, None, "violation", "record_count").where(F.col("record_count") > 0)
 
 
 def typed_rows(all_records: DataFrame, table: SourceTable) -> DataFrame:
@@ -99,7 +128,13 @@ def typed_rows(all_records: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def _text() -> Column:
-    return F.regexp_replace(F.col("file_bytes").cast("string"), "\\A\ufeff", "")
+    return F.col("file_bytes").cast("string")
+
+
+def _first_record() -> Column:
+    """The header without a byte-order mark. The rest of the file is decoded only if a quote leads into it."""
+    line = F.substring_index(_text(), "\n", 1)
+    return F.regexp_extract(F.when(has_open_quote(line), _text()).otherwise(line), f"\ufeff?+{_RECORD}", 1)
 
 
 def _fields(line: Column) -> Column:

@@ -1,29 +1,127 @@
-"""One CSV export of the whole shop, too large to land as rows of bytes and so read straight from storage."""
+"""One CSV export of the whole shop, read straight from storage with the same strict grammar as a delivery.
 
-from pyspark.sql import DataFrame, SparkSession
+Files of any size are split across tasks at line ends. A line end inside quotes does not end a record, and whether
+a line starts inside quotes follows from the number of quotes before it. A first pass counts those per split, so
+that only the splits with a header or with records over several lines need to be put in order.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ordermill.errors import SourceError
-from ordermill.schemas import ORDER_REVIEWS, SHOP_TABLES, SourceTable, ddl
+from ordermill.operators.combine import stack
+from ordermill.schemas import SHOP_TABLES, SourceTable
+from ordermill.session import checkpoint
+from ordermill.sources import deliveries
 from ordermill.sources.shop import Shop
 from ordermill.storage import files
 
+_FILE = ["dataset", "file"]
+_SPLIT = [*_FILE, "split"]
+
+
+@dataclass(frozen=True)
+class Export:
+    """The ``records`` of an export, and per dataset that has any their number and ``deliveries.VIOLATIONS``."""
+
+    folder: str
+    records: DataFrame
+    counts: Sequence[Row]
+
+    @classmethod
+    def scan(cls, spark: SparkSession, folder: str) -> "Export":
+        """Reads ``TABLE.csv``, a file or a folder of files, for all six tables. A wrong header is an error."""
+        texts = {}
+        for table in SHOP_TABLES:
+            path = f"{folder}/{table.name}.csv"
+            if not files.exists(spark, path):
+                raise SourceError(f"{path}: missing file")
+            texts[table.name] = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        # What is checked here must be what is loaded later, even if the files change in between.
+        lines = checkpoint(_whole_records(stack(_lines(name, text) for name, text in texts.items())))
+
+        headers = lines.where(F.col("opens_file") & deliveries.is_header(F.col("line")))
+        right_headers = dict(headers.groupBy("dataset").count().collect())
+        for table in SHOP_TABLES:
+            if right_headers.get(table.name) != files.count_listed(texts[table.name]):
+                raise SourceError(f"{folder}/{table.name}.csv: wrong header; expected {', '.join(table.columns)}")
+
+        body = lines.where(~F.col("opens_file")).withColumns(
+            {"delivery": F.lit(""), "valid_encoding": F.is_valid_utf8("line"), "line": F.make_valid_utf8("line")}
+        )
+        records = deliveries.split_records(body)
+        return cls(folder, records, deliveries.violation_counts(records).collect())
+
+    def shop(self) -> Shop:
+        """The six typed tables. Raises, naming each dataset at fault, if any record has a violation."""
+        faults = [
+            f"{row.dataset}.csv: {kind} ({row[kind]})"
+            for row in sorted(self.counts)
+            for kind in deliveries.VIOLATIONS
+            if row[kind]
+        ]
+        if faults:
+            raise SourceError(f"{self.folder} is refused: {'; '.join(faults)}")
+        return Shop(*map(self._typed, SHOP_TABLES))
+
+    def _typed(self, table: SourceTable) -> DataFrame:
+        return deliveries.typed_rows(self.records, table).drop("delivery")
+
 
 def read_export(spark: SparkSession, folder: str) -> Shop:
-    """The shop from one ``TABLE.csv`` per table. All six headers are checked before any row is read.
-
-    An empty field, quoted or bare, is null. A value that does not fit its type fails the job that reads it.
-    """
-    paths = [f"{folder}/{table.name}.csv" for table in SHOP_TABLES]
-    for table, path in zip(SHOP_TABLES, paths, strict=True):
-        if not files.exists(spark, path):
-            raise SourceError(f"{path}: missing file")
-        if spark.read.csv(path, header=True).columns != list(table.columns):
-            raise SourceError(f"{path}: wrong header; expected {', '.join(table.columns)}")
-    return Shop(*[_read(spark, table, path) for table, path in zip(SHOP_TABLES, paths, strict=True)])
-
-
-def _read(spark: SparkSession, table: SourceTable, path: str) -> DataFrame:
-    # Only comments may span lines, so the files of the other tables can be split across tasks.
-    return spark.read.schema(ddl(table.columns)).csv(
-        path, header=True, enforceSchema=False, escape='"', multiLine=table is ORDER_REVIEWS, mode="FAILFAST"
+    """The shop from an export, which is checked whole first and refused whole if anything in it is wrong."""
+    return Export.scan(spark, folder).shop()
+
+
+def _lines(dataset: str, text: DataFrame) -> DataFrame:
+    return text.select(
+        F.lit(dataset).alias("dataset"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+        deliveries.has_open_quote(F.col("value")).cast("int").alias("toggles"),
+    )
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """One ``line`` per record, without its line end, and whether it ``opens_file``."""
+    earlier_splits = Window.partitionBy(*_FILE).orderBy("split")
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum("toggles").alias("own"))
+        .withColumn("carried", F.sum("own").over(earlier_splits) - F.col("own"))
+    )
+    needs_order = (F.col("split") == 0) | (F.col("own") > 0) | (F.col("carried") % 2 == 1)
+    # There is one row per split, so the number of scan tasks bounds this broadcast.
+    tangled = F.broadcast(checkpoint(splits.where(needs_order).drop("own")))
+
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    toggles_before = F.col("carried") + F.sum("toggles").over(in_split) - F.col("toggles")
+    ordered = lines.join(tangled, _SPLIT).withColumns(
+        {
+            "opens_file": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+            "record": F.when((F.col("toggles") == 1) | (toggles_before % 2 == 1), F.floor(toggles_before / 2)),
+        }
+    )
+    records = stack(
+        [
+            lines.join(tangled, _SPLIT, "left_anti").withColumn("opens_file", F.lit(False)),
+            ordered.where(F.col("record").isNull()),
+            _joined(_joined(ordered.where(F.col("record").isNotNull()), _SPLIT, "position"), _FILE, "split"),
+        ]
+    )
+    line = F.coalesce("line", F.lit('"'))
+    return records.select("dataset", "opens_file", deliveries.without_carriage_return(line).alias("line"))
+
+
+def _joined(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """Joins the parts of each record. One that grows too long, as after a stray quote, loses its text."""
+    pieces = F.sort_array(F.collect_list(F.struct(order, "line")))["line"]
+    fits = (F.count("line") == F.count("*")) & (F.sum(F.octet_length("line")) <= deliveries.MAX_RECORD_BYTES)
+    return parts.groupBy(*within, "record").agg(
+        F.when(fits, F.array_join(pieces, "\n")).alias("line"), F.max("opens_file").alias("opens_file")
     )
