@@ -37,7 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     Spark broadcasts ``table`` if its size allows, and otherwise splits a hot key over many tasks.
     It can only split when both sides come straight from a shuffle, which a side that keeps the
-    partitioning of its aggregation does not. Restating the keys as equal expressions gives that
-    side a shuffle of its own.
+    partitioning of its aggregation does not. Restating the first key as an equal expression gives that
+    side a shuffle of its own. Filters on the other keys, such as a date, still reach both sides.
     """
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
+    return rows.join(table.withColumn(on[0], F.greatest(on[0], on[0])), list(on), how)

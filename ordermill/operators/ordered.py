@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.combine import lookup
 from ordermill.session import checkpoint, shuffle_partitions
 
 # A group of fewer rows is never worth splitting, however large its share.
@@ -22,14 +23,17 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], rank: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], rank: str, probe: DataFrame | None = None
+) -> DataFrame:
     """All rows, numbered from 1 within their group in the column ``rank``.
 
     A pass over the keys alone finds the groups that are too large for one task. They are numbered in
-    ordered slices, and all others by a plain window.
+    ordered slices, and all others by a plain window. A ``probe`` is a cheaper source of the keys that
+    can be hot.
     """
     in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    buckets = hot_buckets(rows, keys)
+    buckets = hot_buckets(rows if probe is None else probe, keys)
     if not buckets:
         return rows.withColumn(rank, in_window)
     is_hot = _bucket(keys).isin(buckets)
@@ -85,7 +89,7 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     placed = totals_before(histogram, keys, [F.col(value)], sums={"smaller_count": F.col("value_count")})
     group = F.struct(*keys).alias("_group")
     sizes = histogram.groupBy(*keys).agg(F.sum("value_count").alias("group_size")).select(group, "group_size")
-    return placed.select("*", group).join(sizes, "_group").drop("_group")
+    return lookup(placed.select("*", group), sizes, ["_group"], "inner").drop("_group")
 
 
 def _bucket(keys: Sequence[str]) -> Column:

@@ -73,7 +73,9 @@ class Entity:
         """Every row, typed, with its ``occurrence`` among the copies of its key; null without a key."""
         # Rows without a key are not copies of each other, so they need not meet in one task.
         spread = self.typed(rows).withColumn("_spread", F.when(~self._has_key(), F.xxhash64(*rows.columns)))
-        numbered = number_rows(spread, [*self.key, "_business_date", "_spread"], self._preference(), "occurrence")
+        keyed = self.typed(rows).where(self._has_key()).withColumn("_spread", F.lit(None).cast("long"))
+        group = [*self.key, "_business_date", "_spread"]
+        numbered = number_rows(spread, group, self._preference(), "occurrence", probe=keyed)
         return numbered.withColumn("occurrence", F.when(self._has_key(), F.col("occurrence"))).drop("_spread")
 
     def judge(self, copies: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.validation import Entity
 from ordermill.plans import catalog, gold, silver
-from ordermill.session import checkpoint
 from ordermill.sources.folder import read_bronze
 
 MID_2018 = datetime(2018, 7, 1, tzinfo=UTC)
@@ -67,9 +66,8 @@ def silver_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main report, published as a session view over the facts and the product dimension."""
-    snapshot = read_bronze(spark, data_dir).snapshot()
-    report = gold.report(gold.facts(snapshot), checkpoint(catalog.dim_product(snapshot.catalog)))
+    """The main report, published as a session view over the facts and their one join to the product dimension."""
+    report = gold.daily_revenue(gold.sales(read_bronze(spark, data_dir).snapshot()))
     report.createOrReplaceTempView(gold.REPORT_NAME)
     return report
 

@@ -19,6 +19,7 @@ from ordermill.plans.bronze import Snapshot
 from ordermill.plans.catalog import dim_product
 from ordermill.session import run_together
 
+_PARENT_KEY = ("order_id", "_business_date")
 _PARENT_RULES = (
     Rule("unknown order", "parent_accepted IS NULL", needs_other_rows=True),
     Rule("parent order quarantined", "NOT parent_accepted", needs_other_rows=True),
@@ -133,17 +134,32 @@ class Verdicts:
         return stack([ORDER.rejected(self.orders), ITEM.rejected(self.order_items), PAYMENT.rejected(self.payments)])
 
 
-def check_all(snapshot: Snapshot, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Verdicts:
-    """Judge all three entities.
+def check_all(snapshot: Snapshot, keep: Callable[[DataFrame], DataFrame] | None = None) -> Verdicts:
+    """Judge all three entities, with one table of parent orders for both kinds of children.
 
     A caller that reads the verdicts more than once passes ``keep`` to cache or checkpoint each entity's.
+    The parents then come from the kept orders, and each Bronze table is read in full only once.
     """
-
-    def check(entity: Entity, judge: Callable[[Snapshot], DataFrame]) -> DataFrame:
-        return keep(entity.without_spare_text(judge(snapshot)))
-
-    judges = [(ORDER, check_orders), (ITEM, check_order_items), (PAYMENT, check_payments)]
-    return Verdicts(*run_together(snapshot.orders.sparkSession, [partial(check, *pair) for pair in judges]))
+    spark = snapshot.orders.sparkSession
+
+    def kept(entity: Entity, judged: DataFrame) -> DataFrame:
+        lean = entity.without_spare_text(judged)
+        return keep(lean) if keep else lean
+
+    order_verdicts, item_copies, payment_copies = run_together(
+        spark,
+        [
+            lambda: kept(ORDER, check_orders(snapshot)),
+            partial(ITEM.all_copies, snapshot.order_items),
+            partial(PAYMENT.all_copies, snapshot.order_payments),
+        ],
+    )
+    parents = _parents_among(order_verdicts) if keep else _parents(snapshot)
+    children = [
+        partial(kept, ITEM, _judge_items(item_copies, parents, snapshot.catalog)),
+        partial(kept, PAYMENT, _judge_payments(payment_copies, parents)),
+    ]
+    return Verdicts(order_verdicts, *run_together(spark, children))
 
 
 def check_orders(snapshot: Snapshot) -> DataFrame:
@@ -153,17 +169,17 @@ def check_orders(snapshot: Snapshot) -> DataFrame:
 
 def check_order_items(snapshot: Snapshot) -> DataFrame:
     """Every item row with its ``occurrence`` and ``failure_reason``."""
-    return _judge_items(ITEM.all_copies(snapshot.order_items), snapshot)
+    return _judge_items(ITEM.all_copies(snapshot.order_items), _parents(snapshot), snapshot.catalog)
 
 
 def check_first_items(snapshot: Snapshot) -> DataFrame:
     """The verdicts on the best copy of each item only, which is all that can be accepted."""
-    return _judge_items(ITEM.first_copies(snapshot.order_items), snapshot)
+    return _judge_items(ITEM.first_copies(snapshot.order_items), _parents(snapshot), snapshot.catalog)
 
 
 def check_payments(snapshot: Snapshot) -> DataFrame:
     """Every payment row with its ``occurrence`` and ``failure_reason``."""
-    return PAYMENT.judge(_with_parent(PAYMENT.all_copies(snapshot.order_payments), snapshot))
+    return _judge_payments(PAYMENT.all_copies(snapshot.order_payments), _parents(snapshot))
 
 
 def orders(snapshot: Snapshot) -> DataFrame:
@@ -178,26 +194,37 @@ def order_items(snapshot: Snapshot, *extra: str) -> DataFrame:
 
 def payments(snapshot: Snapshot) -> DataFrame:
     """The accepted payments."""
-    return PAYMENT.accepted(PAYMENT.judge(_with_parent(PAYMENT.first_copies(snapshot.order_payments), snapshot)))
+    return PAYMENT.accepted(_judge_payments(PAYMENT.first_copies(snapshot.order_payments), _parents(snapshot)))
+
 
+def _judge_items(copies: DataFrame, parents: DataFrame, catalog: DataFrame) -> DataFrame:
+    listed = dim_product(catalog).select("product_id", "product_category", F.lit(True).alias("product_listed"))
+    return ITEM.judge(lookup(lookup(copies, parents, _PARENT_KEY), listed, ["product_id"]))
 
-def _judge_items(copies: DataFrame, snapshot: Snapshot) -> DataFrame:
-    listed = dim_product(snapshot.catalog).select("product_id", "product_category", F.lit(True).alias("product_listed"))
-    return ITEM.judge(lookup(_with_parent(copies, snapshot), listed, ["product_id"]))
 
+def _judge_payments(copies: DataFrame, parents: DataFrame) -> DataFrame:
+    return PAYMENT.judge(lookup(copies, parents, _PARENT_KEY))
 
-def _with_parent(children: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Add whether each row's order is accepted, null if there is no such order, and if so its status.
+
+def _parents(snapshot: Snapshot) -> DataFrame:
+    """Whether each order is accepted, and if so its status.
 
     No order needs ranking for this. An order is accepted if any copy is valid, and among valid copies
     the smallest status wins. Taking the minimum of its place in the list keeps the aggregation hashed.
     """
-    key, statuses = ["order_id", "_business_date"], F.lit(sorted(ORDER_STATUSES))
+    statuses = F.lit(sorted(ORDER_STATUSES))
     place = F.when(ORDER.own_failure().isNull(), F.array_position(statuses, F.col("order_status")).cast("int"))
-    best = ORDER.typed(snapshot.orders).groupBy(*key).agg(F.min(place).alias("place"))
-    parents = best.select(
-        *key,
+    best = ORDER.typed(snapshot.orders).groupBy(*_PARENT_KEY).agg(F.min(place).alias("place"))
+    return best.select(
+        *_PARENT_KEY,
         F.element_at(statuses, F.col("place")).alias("order_status"),
         F.col("place").isNotNull().alias("parent_accepted"),
     )
-    return lookup(children, parents, key)
+
+
+def _parents_among(order_verdicts: DataFrame) -> DataFrame:
+    """The same table from orders that are judged already."""
+    accepted = F.col("failure_reason").isNull()
+    return order_verdicts.where(F.col("occurrence") == 1).select(
+        *_PARENT_KEY, F.when(accepted, F.col("order_status")).alias("order_status"), accepted.alias("parent_accepted")
+    )

@@ -31,16 +31,15 @@ def source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_revenue(spark: SparkSession, data_dir: str, dates: Dates = HISTORY) -> DataFrame:
     """Gold revenue against the shop's own, over a whole range."""
-    verdicts = silver.check_all(read_bronze(spark, data_dir).on(dates).snapshot(), keep=checkpoint)
-    return reconcile.totals(read_shop(spark, data_dir), _report(verdicts), verdicts.quarantine(), dates)
+    verdicts = silver.check_all(read_bronze(spark, data_dir).on(dates).snapshot())
+    return reconcile.totals(read_shop(spark, data_dir), reconcile.judged_figures(verdicts), dates)
 
 
 def reconcile_by_date(spark: SparkSession, data_dir: str, dates: Dates = HISTORY) -> DataFrame:
     """Gold revenue against the shop's own, date by date."""
     bronze = read_bronze(spark, data_dir).on(dates)
-    verdicts = silver.check_all(bronze.snapshot(), keep=checkpoint)
-    source = read_shop(spark, data_dir)
-    return reconcile.by_date(source, _report(verdicts), verdicts.quarantine(), bronze.current_loads(), dates)
+    figures = reconcile.judged_figures(silver.check_all(bronze.snapshot()))
+    return reconcile.by_date(read_shop(spark, data_dir), figures, bronze.current_loads(), dates)
 
 
 def reconcile_item_differences(spark: SparkSession, data_dir: str, dates: Dates = HISTORY) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ordermill.dates import Dates
 from ordermill.errors import RevenueMismatchError
 from ordermill.functions.calendar import day_of
-from ordermill.operators.combine import tally
+from ordermill.functions.commerce import counts_as_revenue
+from ordermill.operators.combine import stack, tally
+from ordermill.plans.silver import ITEM, Verdicts
 from ordermill.schemas import MONEY, MONEY_TOTAL
 from ordermill.sources.shop import Shop
 from ordermill.storage.warehouse import Warehouse
@@ -26,17 +28,32 @@ def source_sales(shop: Shop, dates: Dates) -> DataFrame:
     return shop.order_items.join(_within(dated, dates), "order_id").select(*ITEM_KEY, "price")
 
 
-def totals(shop: Shop, gold_revenue: DataFrame, quarantine: DataFrame, dates: Dates) -> DataFrame:
-    """One row for the whole range. ``gold_revenue`` needs ``business_date`` and ``revenue``."""
-    sides = _sides(shop, gold_revenue, quarantine, dates)
-    return _with_verdict(tally([], *[side.drop("business_date") for side in sides]))
+def stored_figures(warehouse: Warehouse, dates: Dates) -> DataFrame:
+    """Rows of ``business_date``, ``gold_revenue`` and ``quarantined_rows`` that add up to what a warehouse holds."""
+    revenue = warehouse.report().select("business_date", F.col("revenue").alias("gold_revenue"))
+    rejects = warehouse.quarantine.read(dates).select("business_date", F.lit(1).alias("quarantined_rows"))
+    return stack([revenue, rejects])
 
 
-def by_date(shop: Shop, gold_revenue: DataFrame, quarantine: DataFrame, loads: DataFrame, dates: Dates) -> DataFrame:
+def judged_figures(verdicts: Verdicts) -> DataFrame:
+    """The same figures from one pass over each entity's verdicts, with nothing stored in between."""
+    rejected = F.col("failure_reason").isNotNull()
+    figures = [F.col("_business_date").alias("business_date"), rejected.cast("int").alias("quarantined_rows")]
+    revenue = F.when(~rejected & counts_as_revenue(), F.col(ITEM.output["price"])).alias("gold_revenue")
+    rejects = [rows.where(rejected).select(figures) for rows in (verdicts.orders, verdicts.payments)]
+    return stack([verdicts.order_items.select(revenue, *figures), *rejects])
+
+
+def totals(shop: Shop, figures: DataFrame, dates: Dates) -> DataFrame:
+    """One row for the whole range."""
+    return _with_verdict(tally([], *[side.drop("business_date") for side in _sides(shop, figures, dates)]))
+
+
+def by_date(shop: Shop, figures: DataFrame, loads: DataFrame, dates: Dates) -> DataFrame:
     """One row per date, so that errors of opposite sign cannot cancel out."""
     calendar = dates.to_frame(loads.sparkSession)
     loaded = _within(loads.select(F.col("_business_date").alias("business_date"), F.lit(1).alias("loads")), dates)
-    days = tally(["business_date"], calendar, loaded, *_sides(shop, gold_revenue, quarantine, dates))
+    days = tally(["business_date"], calendar, loaded, *_sides(shop, figures, dates))
     return _with_verdict(
         days.select(
             "business_date",
@@ -67,7 +84,7 @@ def item_differences(shop: Shop, facts: DataFrame, dates: Dates) -> DataFrame:
 
 def require_match(warehouse: Warehouse, shop: Shop, dates: Dates) -> Row:
     """Reconcile a built warehouse. Returns the totals if they match and raises if they do not."""
-    result = totals(shop, warehouse.report(), warehouse.quarantine.read(dates), dates).first()
+    result = totals(shop, stored_figures(warehouse, dates), dates).first()
     if not result.matches:
         raise RevenueMismatchError(
             f"From {dates.first} to {dates.last} the shop has revenue {result.source_revenue} but Gold has "
@@ -76,12 +93,9 @@ def require_match(warehouse: Warehouse, shop: Shop, dates: Dates) -> Row:
     return result
 
 
-def _sides(shop: Shop, gold_revenue: DataFrame, quarantine: DataFrame, dates: Dates) -> list[DataFrame]:
-    return [
-        source_sales(shop, dates).select("business_date", F.col("price").alias("source_revenue")),
-        _within(gold_revenue, dates).select("business_date", F.col("revenue").alias("gold_revenue")),
-        _within(quarantine, dates).select("business_date", F.lit(1).alias("quarantined_rows")),
-    ]
+def _sides(shop: Shop, figures: DataFrame, dates: Dates) -> list[DataFrame]:
+    source = source_sales(shop, dates).select("business_date", F.col("price").alias("source_revenue"))
+    return [source, _within(figures, dates)]
 
 
 def _within(rows: DataFrame, dates: Dates) -> DataFrame:

@@ -7,8 +7,10 @@ from io import StringIO
 import pytest
 
 from ordermill.dates import BUSIEST_DATE, Dates
+from ordermill.operators import ordered
 from ordermill.plans import gold, silver
 from ordermill.registry import all_queries
+from ordermill.session import checkpoint
 from ordermill.sources.folder import read_bronze, read_shop
 from ordermill.sources.shop import extract_orders
 from tests.compare import rows, settings
@@ -42,6 +44,36 @@ def test_a_date_reaches_the_scans_of_bronze_and_of_the_shop(spark, data_dir):
     assert "LessThan(order_purchase_timestamp,2017-11-25" in scan_of("shop_orders", extract)
 
 
+def test_a_date_filter_on_the_report_view_reaches_both_scans(spark, data_dir):
+    all_queries()["daily_revenue_by_category"](spark, data_dir)
+    one_day = plan(spark.sql(f"SELECT * FROM {gold.REPORT_NAME} WHERE business_date = DATE '{BUSIEST_DATE}'"))
+    for table in ("bronze_orders", "bronze_order_items"):
+        assert f"EqualTo(_business_date,{BUSIEST_DATE})" in scan_of(table, one_day)
+
+
+def test_the_search_for_hot_groups_reads_only_key_columns(spark, data_dir, monkeypatch):
+    probes = []
+    monkeypatch.setattr(ordered, "hot_buckets", lambda rows, keys: probes.append(plan(rows.select(keys))))
+    silver.check_order_items(read_bronze(spark, data_dir).snapshot())
+    columns = scan_of("bronze_order_items", *probes).partition("ReadSchema:")[2]
+    assert re.findall(r"(\w+):", columns) == ["order_id", "order_item_id", "_business_date", "_loaded_at"]
+
+
+def test_both_kinds_of_children_share_one_table_of_parents(spark, data_dir):
+    snapshot, kept = read_bronze(spark, data_dir).snapshot(), []
+    silver.check_all(snapshot, keep=lambda verdicts: kept.append(plan(verdicts)) or checkpoint(verdicts))
+    assert "".join(kept).count("/bronze_orders.parquet") == 1
+
+    with settings(spark, NO_BROADCASTS):
+        quarantine = silver.check_all(snapshot).quarantine()
+        quarantine.collect()
+    assert plan(quarantine).partition("\n+- == Initial Plan ==")[0].count("/bronze_orders.parquet") == 2
+
+
+def test_reconciliation_stores_nothing_on_the_way(spark, data_dir):
+    assert "ExistingRDD" not in plan(all_queries()["reconcile_by_date"](spark, data_dir))
+
+
 def test_the_report_reads_neither_payments_nor_product_measures(spark, data_dir):
     report = plan(all_queries()["daily_revenue_by_category"](spark, data_dir))
     assert "bronze_order_payments" not in report
