@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ordermill.dates import Dates
 from ordermill.errors import JobError, SourceError
-from ordermill.jobs import daily, recovery, transform
+from ordermill.jobs import daily, recovery, release, transform
 from ordermill.jobs.catalog_ingest import ingest_workbooks
-from ordermill.jobs.compaction import compact_bronze
+from ordermill.jobs.compaction import compact_warehouse
 from ordermill.jobs.delivery_load import DeliveryStore
+from ordermill.jobs.export_load import ExportStore
 from ordermill.quality import assertions, fingerprint, reconcile
-from ordermill.quality.shop import constrained_tables
 from ordermill.registry import all_queries
 from ordermill.session import build_session
 from ordermill.sources.database import ShopDatabase
@@ -88,9 +88,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build_parties(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the customer and seller dimensions."""
     warehouse = _warehouse(spark, args)
-    shop = _shop(spark, args, warehouse.bronze().committed_dates())
-    transform.store_dim_customer(warehouse, shop)
-    transform.store_dim_seller(warehouse, shop, warehouse.facts.read())
+    transform.store_parties(warehouse, _shop(spark, args, warehouse.bronze().committed_dates()))
 
 
 def _ingest_catalogs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,9 +105,14 @@ def _load_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
         print(row.problem)
 
 
+def _load_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace six typed shop tables from a full CSV export of any size, or refuse it whole."""
+    ExportStore(spark, args.store).load(args.export)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy Bronze to a new warehouse, without superseded and stopped loads."""
-    counts = compact_bronze(_warehouse(spark, args).bronze(), Warehouse(spark, args.target))
+    counts = compact_warehouse(_warehouse(spark, args), Warehouse(spark, args.target))
     counts.groupBy("table_name").sum("rows_before", "rows_kept").show()
 
 
@@ -119,6 +122,12 @@ def _apply_reloads(spark: SparkSession, args: argparse.Namespace) -> None:
     changes.orderBy("business_date").show(changes.count())
 
 
+def _release_items(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the dates that hold back items of products which the catalog now lists."""
+    changes = release.release_items(_warehouse(spark, args))
+    changes.orderBy("business_date").show(changes.count())
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped, and show its result."""
     warehouse = _warehouse(spark, args)
@@ -128,7 +137,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the result of a SQL query over the warehouse's tables."""
-    _warehouse(spark, args).register_views()
+    warehouse = _warehouse(spark, args)
+    if args.prefix is None:
+        warehouse.register_views()
+    else:
+        warehouse.publish_tables()
     _deliver(spark.sql(args.statement), args)
 
 
@@ -149,7 +162,7 @@ def _dates(args: argparse.Namespace) -> Dates:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, read_bronze(spark, args.history) if args.history else None, args.database)
+    return Warehouse(spark, args.warehouse, read_bronze(spark, args.history) if args.history else None, args.prefix)
 
 
 def _shop(spark: SparkSession, args: argparse.Namespace, dates: Dates) -> Shop:
@@ -158,24 +171,25 @@ def _shop(spark: SparkSession, args: argparse.Namespace, dates: Dates) -> Shop:
     if args.shop_deliveries:
         return DeliveryStore(spark, args.shop_deliveries).shop()
     if args.shop_export:
-        shop = read_export(spark, args.shop_export)
-        assertions.enforce(constrained_tables(shop))
-        return shop
+        return read_export(spark, args.shop_export)
+    if args.shop_store:
+        return ExportStore(spark, args.shop_store).shop()
     if args.shop_url:
         properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
         return ShopDatabase(args.shop_url, properties, args.shop_schema).shop(spark, dates)
-    raise SourceError("Name the shop with --shop, --shop-deliveries, --shop-export or --shop-url")
+    raise SourceError("Name the shop with --shop, --shop-deliveries, --shop-export, --shop-store or --shop-url")
 
 
 def _parser() -> argparse.ArgumentParser:
     warehouse, shop, span, workbook, landing, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    warehouse.add_argument("--database", help="publish the report as a permanent view in this database")
+    warehouse.add_argument("--prefix", help="publish the tables as PREFIXsilver.orders and so on; may be empty")
     warehouse.add_argument("--history", help="folder with earlier bronze_* tables, which are only read")
     source = shop.add_mutually_exclusive_group()
     source.add_argument("--shop", help="folder with the shop_* Parquet tables")
     source.add_argument("--shop-deliveries", help="folder that load-deliveries has filled")
     source.add_argument("--shop-export", help="folder with one CSV file per shop table")
+    source.add_argument("--shop-store", help="folder that load-export has filled")
     source.add_argument("--shop-url", help="JDBC URL of the shop database")
     shop.add_argument("--shop-schema", help="database schema of the shop's tables")
     span.add_argument("--from", dest="first", required=True, type=date.fromisoformat)
@@ -199,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, warehouse, shop, span, workbook)
     add("resume", _resume, warehouse, shop, span)
     add("apply-reloads", _apply_reloads, warehouse)
+    add("release-items", _release_items, warehouse)
     add("reconcile", _reconcile, warehouse, shop, span)
     add("fingerprint", _fingerprint, warehouse, span)
     add("check", _check, warehouse)
@@ -206,6 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest-catalogs", _ingest_catalogs, warehouse, landing)
     ingest.add_argument("--allow-revert", action="store_true", help="load an old catalog again if it is resent")
     add("load-deliveries", _load_deliveries, landing).add_argument("--store", required=True, help="folder to fill")
+    load_export = add("load-export", _load_export)
+    load_export.add_argument("--export", required=True, help="folder with TABLE.csv, a file or folder, per shop table")
+    load_export.add_argument("--store", required=True, help="folder of the typed tables")
     add("compact", _compact, warehouse).add_argument("--target", required=True, help="root of the new warehouse")
     stream = add("stream", _stream, warehouse, output)
     stream.add_argument("job", choices=STREAMING_JOBS)

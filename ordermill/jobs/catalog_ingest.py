@@ -8,7 +8,7 @@ from ordermill.errors import SourceError
 from ordermill.functions.text import checksum
 from ordermill.operators.combine import tally
 from ordermill.operators.ordered import top_rows, totals_before
-from ordermill.plans.bronze import CATALOG_LOAD
+from ordermill.plans.bronze import CATALOG_LOAD, Bronze
 from ordermill.schemas import PRODUCTS_SHEET, SHEET_HEADERS, TRANSLATION_SHEET
 from ordermill.session import checkpoint
 from ordermill.sources import workbooks
@@ -20,7 +20,8 @@ def ingest_workbooks(warehouse: Warehouse, files: DataFrame, allow_revert: bool
     """Load every sound workbook with new content, in order of arrival, and say what became of each file.
 
     Content that was ever loaded is skipped, so sending an old catalog again does not bring it back.
-    With ``allow_revert`` only the content of the current catalog counts as loaded.
+    With ``allow_revert`` it does: a file that arrived after the last loaded one is then skipped only
+    if it repeats the one just before it. Either way, a second run on the same files loads nothing.
     """
     # The files are read once, so that a checksum always describes the rows stored under it.
     files = checkpoint(files.withColumn("checksum", checksum(F.col("file_bytes"))))
@@ -29,16 +30,29 @@ def ingest_workbooks(warehouse: Warehouse, files: DataFrame, allow_revert: bool
     listed = files.drop("file_bytes")
     sound = checkpoint(listed.join(workbooks.sound_files(cells), "file_path", "left_semi"))
 
-    loads = _new_loads(sound, warehouse.bronze(Dates([])).catalog_commits(), allow_revert)
-    rows = workbooks.sheet_rows(cells).join(loads, "file_path")
+    commits = warehouse.bronze(Dates([])).catalog_commits()
+    wanted = sound.join(commits, F.col("checksum") == F.col("_source_checksum"), "left_anti")
+    if allow_revert:
+        resent = _after_last_load(listed.join(sound, "checksum", "left_semi"), warehouse)
+        wanted = _changes(wanted.unionByName(resent).distinct(), commits)
+    loads = _with_load_times(wanted, commits)
+    contents = workbooks.sheet_rows(cells).join(sound.select("file_path", "checksum"), "file_path")
+    rows = contents.drop("file_path").join(loads, "checksum")
     per_sheet = [(F.col("sheet_name") == name).cast("int").alias(name) for name in SHEET_HEADERS]
     counted = checkpoint(tally(loads.columns, loads, rows.select(*loads.columns, *per_sheet)))
     if not counted.isEmpty():
         warehouse.catalog.append(rows.withColumnRenamed("checksum", "_source_checksum"))
-        warehouse.loads.append_at_once(_commit_records(counted))
+        warehouse.commit(_commit_records(counted))
     return _outcomes(listed, sound, counted)
 
 
+def adopt_catalog(warehouse: Warehouse, source: Bronze) -> None:
+    """Start a warehouse with the raw rows of another's current catalog, and one commit for them."""
+    warehouse.catalog.append(source.current_catalog())
+    newest = top_rows(source.loads, ["load_kind"], [F.desc("_loaded_at"), F.col("_source_checksum")], 1, "age")
+    warehouse.commit(newest.where(F.col("load_kind") == CATALOG_LOAD))
+
+
 def ingest_workbook(warehouse: Warehouse, path: str, allow_revert: bool = False) -> DataFrame:
     """Load the workbook at ``path`` unless it was loaded before. A missing or broken one is an error."""
     files = read_files(warehouse.spark, path)
@@ -53,23 +67,33 @@ def _arrival_order() -> list[Column]:
     return [F.col("received_at"), F.col("file_path")]
 
 
-def _new_loads(sound_files: DataFrame, commits: DataFrame, allow_revert: bool) -> DataFrame:
-    """The files with unseen content, with load times that rise by a microsecond in order of arrival."""
-    seen = commits.orderBy(F.desc("_loaded_at")).limit(1) if allow_revert else commits
-    unseen = sound_files.join(seen, F.col("checksum") == F.col("_source_checksum"), "left_anti")
-    placed = totals_before(unseen, [], _arrival_order(), sums={"place": F.lit(1)})
+def _after_last_load(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The files that no run has dealt with: a commit record names the arrival that it came from."""
+    last = warehouse.loads.read().agg(F.max("arrival")).scalar()
+    return files.where(F.coalesce(F.struct(*_arrival_order()) > last, F.lit(True)))
+
+
+def _changes(files: DataFrame, commits: DataFrame) -> DataFrame:
+    """The files whose content differs from that of the one before, or for the first from the current catalog's."""
+    chained = totals_before(files, [], _arrival_order(), {}, {"previous": F.struct(*_arrival_order(), "checksum")})
+    current = commits.agg(F.max_by("_source_checksum", "_loaded_at")).scalar()
+    return chained.where(~F.col("checksum").eqNullSafe(F.coalesce("previous.checksum", current))).drop("previous")
+
+
+def _with_load_times(files: DataFrame, commits: DataFrame) -> DataFrame:
+    """The files with load times that rise by a microsecond in order of arrival."""
+    placed = totals_before(files, [], _arrival_order(), sums={"place": F.lit(1)})
     loaded_at = F.timestamp_micros(F.col("place") + next_load_time(commits))
-    return checkpoint(placed.select("file_path", "checksum", loaded_at.alias("_loaded_at")))
+    return checkpoint(placed.select("file_path", "received_at", "checksum", loaded_at.alias("_loaded_at")))
 
 
 def _commit_records(counted_loads: DataFrame) -> DataFrame:
     return counted_loads.select(
         F.lit(CATALOG_LOAD).alias("load_kind"),
-        F.lit(None).alias("_business_date"),
         F.col("checksum").alias("_source_checksum"),
         "_loaded_at",
         F.map_from_arrays(F.lit(list(SHEET_HEADERS)), F.array(*SHEET_HEADERS)).alias("row_counts"),
-        F.lit(None).alias("stream_batch"),
+        F.struct(*_arrival_order()).alias("arrival"),
     )
 
 

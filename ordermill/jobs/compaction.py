@@ -10,10 +10,19 @@ from ordermill.functions.calendar import month_of
 from ordermill.jobs.extract import commit_records
 from ordermill.operators.combine import stack, tally
 from ordermill.plans.bronze import CATALOG_LOAD, Bronze
-from ordermill.schemas import EXTRACTED_TABLES
+from ordermill.schemas import EXTRACTED_TABLES, SHOP_TABLES
 from ordermill.session import run_together
 from ordermill.storage import files
 from ordermill.storage.warehouse import Warehouse
+from ordermill.streaming.landing import StreamLoads
+
+
+def compact_warehouse(source: Warehouse, target: Warehouse) -> DataFrame:
+    """``compact_bronze`` for a whole warehouse, which also keeps every load that a stream has committed."""
+    counts = compact_bronze(source.bronze(), target)
+    for table in SHOP_TABLES:
+        StreamLoads(source, table).copy_to(target)
+    return counts
 
 
 def compact_bronze(source: Bronze, target: Warehouse) -> DataFrame:
@@ -30,7 +39,7 @@ def compact_bronze(source: Bronze, target: Warehouse) -> DataFrame:
 
     kept = {table.name: target.bronze_table(table).read() for table in EXTRACTED_TABLES}
     catalog_commits = source.catalog_commits().distinct().withColumn("load_kind", F.lit(CATALOG_LOAD))
-    target.loads.append_at_once(stack([commit_records(source.current_loads(), kept), catalog_commits]))
+    target.commit(stack([commit_records(source.current_loads(), kept), catalog_commits]))
 
     month = month_of("_business_date").alias("month")
     return tally(

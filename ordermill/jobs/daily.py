@@ -1,30 +1,20 @@
 """The daily job in four steps, and the backfill, which is the same job over many dates at once."""
 
-import logging
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.dates import CALENDAR, Dates
-from ordermill.jobs import transform
+from ordermill.dates import Dates
+from ordermill.jobs.build import TRANSFORMS, Build, logged
 from ordermill.jobs.catalog_ingest import ingest_workbook
 from ordermill.jobs.extract import extract_shop
 from ordermill.operators.combine import tally
-from ordermill.plans.bronze import Bronze
-from ordermill.quality import assertions
-from ordermill.session import run_together
 from ordermill.sources.shop import Shop
 from ordermill.storage.tables import DatedTable
 from ordermill.storage.warehouse import Warehouse
 
-STEPS = ("bronze", "silver", "facts", "dimensions")
-
-logger = logging.getLogger(__name__)
+STEPS = ("bronze", *TRANSFORMS)
 
 
 def run_day(
@@ -51,7 +41,8 @@ def run_dates(
     if step in ("bronze", "all"):
         if shop is None:
             raise ValueError("The bronze step needs a shop to extract from")
-        with _logged("bronze", dates):
+        warehouse.publish_tables()
+        with logged("bronze", dates):
             if workbook:
                 ingest_workbook(warehouse, workbook)
             extract_shop(warehouse, shop, dates)
@@ -63,14 +54,7 @@ def run_transforms(warehouse: Warehouse, dates: Dates, step: str = "all") -> Non
     """Run the steps above Bronze. They refuse unloaded dates, and each fails if its assertions do."""
     bronze = warehouse.bronze(dates)
     bronze.require(dates)
-    steps = {
-        "silver": partial(_silver_step, warehouse, bronze, dates),
-        "facts": partial(_facts_step, warehouse, dates),
-        "dimensions": partial(_dimensions_step, warehouse, bronze, dates),
-    }
-    for name in steps if step == "all" else [step]:
-        with _logged(name, dates):
-            steps[name]()
+    Build(warehouse, dates, bronze.current_loads(), bronze.snapshot()).run(step)
 
 
 def stored_summary(warehouse: Warehouse, dates: Dates) -> DataFrame:
@@ -88,53 +72,3 @@ def stored_summary(warehouse: Warehouse, dates: Dates) -> DataFrame:
         one_per_row(warehouse.payments, "payment_count"),
         one_per_row(warehouse.quarantine, "quarantined_rows"),
     ).select("business_date", "order_count", "item_count", "payment_count", "quarantined_rows", "revenue")
-
-
-@contextmanager
-def _logged(step: str, dates: Dates) -> Iterator[None]:
-    logger.info("Step %s started for %s", step, dates)
-    started = time.monotonic()
-    yield
-    logger.info("Step %s finished in %.1f s", step, time.monotonic() - started)
-
-
-def _silver_step(warehouse: Warehouse, bronze: Bronze, dates: Dates) -> None:
-    transform.store_silver(warehouse, bronze.snapshot(), dates)
-    # An item or payment lies under its order's date, so it only repeats across dates if its order does.
-    assertions.enforce(
-        {
-            assertions.SILVER_ORDERS: _with_namesakes(warehouse.orders, dates),
-            assertions.SILVER_ORDER_ITEMS: warehouse.order_items.read(dates),
-            assertions.SILVER_PAYMENTS: warehouse.payments.read(dates),
-            assertions.QUARANTINE: warehouse.quarantine.read(dates),
-        }
-    )
-    warehouse.record_build("silver", bronze.current_loads())
-
-
-def _facts_step(warehouse: Warehouse, dates: Dates) -> None:
-    transform.store_facts(warehouse, dates)
-    assertions.enforce({assertions.FACTS: warehouse.facts.read(dates)})
-    warehouse.record_build("facts", warehouse.built_loads("silver").where(dates.include("_business_date")))
-
-
-def _dimensions_step(warehouse: Warehouse, bronze: Bronze, dates: Dates) -> None:
-    calendar = Dates([*CALENDAR, *warehouse.facts.stored_folders()]).whole_years()
-    run_together(
-        warehouse.spark,
-        [
-            partial(transform.store_dim_product, warehouse, bronze.current_catalog()),
-            partial(transform.store_dim_date, warehouse, calendar),
-        ],
-    )
-    warehouse.publish_report()
-    report = warehouse.report().where(dates.include("business_date"))
-    assertions.enforce({assertions.DIM_PRODUCT: warehouse.dim_product.read(), assertions.REPORT: report})
-    warehouse.record_build("dimensions", warehouse.built_loads("facts").where(dates.include("_business_date")))
-
-
-def _with_namesakes(orders: DatedTable, dates: Dates) -> DataFrame:
-    """The orders of ``dates`` and those of other dates with the same ids. No others can have become repeats."""
-    fresh = orders.read(dates)
-    others = orders.read(Dates(orders.stored_folders() - set(dates)))
-    return fresh.unionByName(others.join(fresh, "order_id", "left_semi"))

@@ -34,7 +34,7 @@ def extract_shop(warehouse: Warehouse, shop: Shop, dates: Dates) -> None:
     )
     loads = dates.to_frame(warehouse.spark, "_business_date").withColumn("_loaded_at", loaded_at)
     landed = {ORDERS.name: orders, ORDER_ITEMS.name: items, ORDER_PAYMENTS.name: payments}
-    warehouse.loads.append_at_once(commit_records(loads, landed))
+    warehouse.commit(commit_records(loads, landed))
 
 
 def commit_records(
@@ -44,7 +44,6 @@ def commit_records(
     counts = tally(LOAD_KEY, loads, *[rows.select(*LOAD_KEY, F.lit(1).alias(name)) for name, rows in landed.items()])
     return counts.select(
         F.lit(kind).alias("load_kind"),
-        F.lit(None).cast("string").alias("_source_checksum"),
         *LOAD_KEY,
         F.map_from_arrays(F.lit(list(landed)), F.array(*landed)).alias("row_counts"),
         F.lit(stream_batch).cast("long").alias("stream_batch"),

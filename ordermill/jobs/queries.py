@@ -1,24 +1,30 @@
 """The writing jobs, run on a data folder into a new scratch warehouse. Each returns what it stored."""
 
+import uuid
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.dates import BUSIEST_DATE, HISTORY, Dates
-from ordermill.functions.calendar import day_of
-from ordermill.jobs import daily, recovery, transform, upsert
-from ordermill.jobs.catalog_ingest import ingest_workbooks
+from ordermill.functions.commerce import money_total
+from ordermill.jobs import daily, recovery, release, transform, upsert
+from ordermill.jobs.build import Build
+from ordermill.jobs.catalog_ingest import adopt_catalog, ingest_workbooks
 from ordermill.jobs.compaction import compact_bronze
 from ordermill.jobs.delivery_load import DeliveryStore
 from ordermill.jobs.extract import committed_row_counts, extract_shop
+from ordermill.operators.combine import stack
 from ordermill.plans import gold, silver
 from ordermill.plans.bronze import Bronze
 from ordermill.quality import fingerprint
-from ordermill.session import checkpoint, scratch_path
+from ordermill.schemas import MONEY_TOTAL
+from ordermill.session import apply_defaults, checkpoint, run_together, scratch_path
 from ordermill.sources.folder import read_bronze, read_landing_files, read_shop
 from ordermill.sources.workbooks import workbook_files
 from ordermill.storage.tables import DatedTable
-from ordermill.storage.warehouse import scratch_warehouse
+from ordermill.storage.warehouse import PUBLIC_TABLES, Warehouse, scratch_warehouse
 
 
 def run_business_date(spark: SparkSession, data_dir: str, business_date: date = BUSIEST_DATE) -> DataFrame:
@@ -65,8 +71,48 @@ def replace_reloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from each date's first load, apply the later ones, and return each replaced date's change."""
     bronze = read_bronze(spark, data_dir)
     warehouse = scratch_warehouse(spark, bronze)
-    recovery.build_loads(warehouse, bronze, bronze.oldest_loads())
-    return recovery.apply_reloads(warehouse)
+    # Old loads may hold an order under two dates. That is for warehouse_checks to report; it must not stop a replay.
+    Build.of_loads(warehouse, bronze.oldest_loads(), checked=False).run()
+    return recovery.apply_reloads(warehouse, checked=False)
+
+
+def release_quarantined_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build with the previous catalog, release the items that the current one lists, and return each date's change."""
+    bronze = read_bronze(spark, data_dir)
+    warehouse = scratch_warehouse(spark, bronze)
+    Build.of_loads(warehouse, bronze.current_loads(), bronze.previous_catalog(), checked=False).run()
+    return release.release_items(warehouse, checked=False)
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str, dates: Dates = HISTORY) -> DataFrame:
+    """Show what new sessions find under each table's name, before and after two more daily runs."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"shop_{uuid.uuid4().hex}_")
+    shop = read_shop(spark, data_dir)
+    adopt_catalog(warehouse, read_bronze(spark, data_dir))
+    daily.run_dates(warehouse, shop, Dates(set(dates) - {dates.last}))
+    before = _seen_by_name(spark.newSession(), warehouse.prefix)
+    for day in (dates.last, BUSIEST_DATE):
+        daily.run_day(warehouse, shop, day)
+    after = _seen_by_name(spark.newSession(), warehouse.prefix)
+    return spark.createDataFrame(
+        [(*old.name.split("."), old.rows, new.rows, old.revenue, new.revenue) for old, new in zip(before, after)],
+        "layer string, table_name string, rows_before bigint, rows_after bigint, "
+        f"revenue_before {MONEY_TOTAL}, revenue_after {MONEY_TOTAL}",
+    )
+
+
+def star_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole star and return its view: every order item with its date, product, customer and seller."""
+    bronze = read_bronze(spark, data_dir)
+    warehouse, snapshot, dates = scratch_warehouse(spark, bronze), bronze.snapshot(), bronze.committed_dates()
+    stores = [
+        partial(transform.store_star, warehouse, snapshot, dates),
+        partial(warehouse.orders.replace, silver.orders(snapshot), dates),
+        partial(transform.store_dim_date, warehouse),
+    ]
+    run_together(spark, stores)
+    transform.store_parties(warehouse, read_shop(spark, data_dir))
+    return spark.table(warehouse.publish_star())
 
 
 def report_after_catalog_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +120,9 @@ def report_after_catalog_change(spark: SparkSession, data_dir: str) -> DataFrame
     bronze = read_bronze(spark, data_dir)
     warehouse = scratch_warehouse(spark)
     transform.store_star(warehouse, bronze.snapshot(catalog=bronze.previous_catalog()), bronze.committed_dates())
-    warehouse.publish_report()
+    view = warehouse.publish_report()
     transform.store_dim_product(warehouse, bronze.current_catalog())
-    return warehouse.report()
+    return spark.table(view)
 
 
 def rerun_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +131,6 @@ def rerun_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, dates = bronze.snapshot(), bronze.committed_dates()
     warehouse = scratch_warehouse(spark)
     transform.store_star(warehouse, snapshot, dates)
-    warehouse.publish_report()
     before = checkpoint(fingerprint.report_fingerprints(warehouse.report()))
     transform.store_star(warehouse, snapshot, dates)
     return fingerprint.compare(before, fingerprint.report_fingerprints(warehouse.report()))
@@ -129,10 +174,9 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the date dimension for the whole years in which the shop has purchases."""
-    purchases = read_shop(spark, data_dir).orders.select(day_of("order_purchase_timestamp").alias("day"))
-    warehouse = scratch_warehouse(spark)
-    transform.store_dim_date(warehouse, Dates.found_in(purchases, "day").whole_years())
+    """Store the date dimension: 2016 to 2018, and any further whole years that Bronze has loads for."""
+    warehouse = scratch_warehouse(spark, read_bronze(spark, data_dir))
+    transform.store_dim_date(warehouse)
     return warehouse.dim_date.read()
 
 
@@ -164,6 +208,18 @@ def upsert_latest_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("order_id", "order_item_id", *items.drop("order_id", "order_item_id").columns)
 
 
+def _seen_by_name(session: SparkSession, prefix: str) -> list[Row]:
+    """One row per public table, in order of name: its rows, and for the report its revenue."""
+    apply_defaults(session)
+
+    def measured(name: str) -> DataFrame:
+        revenue = money_total("revenue") if name.endswith(gold.REPORT_NAME) else F.lit(None).cast(MONEY_TOTAL)
+        figures = [F.lit(name).alias("name"), F.count("*").alias("rows"), revenue.alias("revenue")]
+        return session.table(prefix + name).agg(*figures)
+
+    return sorted(stack(map(measured, PUBLIC_TABLES)).collect())
+
+
 def _stored(table: DatedTable, rows: DataFrame, bronze: Bronze) -> DataFrame:
     table.replace(rows, bronze.committed_dates())
     return table.read()

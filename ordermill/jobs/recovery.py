@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.dates import Dates
-from ordermill.jobs import transform
+from ordermill.jobs.build import TRANSFORMS, Build
 from ordermill.jobs.daily import run_transforms
 from ordermill.jobs.extract import extract_shop
 from ordermill.operators.combine import stack, tally
-from ordermill.plans.bronze import LOAD_KEY, SHOP_LOAD, Bronze
+from ordermill.plans.bronze import LOAD_KEY, SHOP_LOAD, newest_shop_loads
 from ordermill.schemas import EXTRACTED_TABLES
 from ordermill.session import checkpoint
 from ordermill.sources.shop import Shop
@@ -28,7 +28,7 @@ def unfinished_dates(warehouse: Warehouse, dates: Dates) -> DataFrame:
         "committed": bronze.current_loads(),
         "landed": stack(bronze.table(table).select(LOAD_KEY) for table in EXTRACTED_TABLES),
         "committed_here": warehouse.loads.read().where(F.col("load_kind") == SHOP_LOAD),
-        "built": warehouse.built_loads("dimensions"),
+        "built": warehouse.built_loads(*TRANSFORMS),
     }
     events = [rows.select("_business_date", F.col("_loaded_at").alias(name)) for name, rows in times.items()]
     latest = (
@@ -56,30 +56,14 @@ def resume(warehouse: Warehouse, shop: Shop, dates: Dates) -> DataFrame:
     return unfinished
 
 
-def newer_than_built(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
-    """Those of ``loads``, one per date, that are newer than the load behind the date's stored facts."""
-    built = warehouse.built_loads("facts").withColumnRenamed("_loaded_at", "built")
-    is_newer = F.col("built").isNull() | (F.col("_loaded_at") > F.col("built"))
-    return loads.join(built, "_business_date", "left").where(is_newer).select(LOAD_KEY)
-
-
-def build_loads(warehouse: Warehouse, bronze: Bronze, loads: DataFrame) -> None:
-    """Store Silver, quarantine and facts from ``loads``, one per date, and note that they were built."""
-    dates = Dates.found_in(loads, "_business_date")
-    transform.store_silver(warehouse, bronze.on(dates).snapshot(loads), dates)
-    warehouse.record_build("silver", loads)
-    transform.store_facts(warehouse, dates)
-    warehouse.record_build("facts", loads)
-
-
-def apply_reloads(warehouse: Warehouse) -> DataFrame:
-    """Replace the dates that have a newer commit than they were built from, and measure the change."""
-    bronze = warehouse.bronze()
-    reloads = checkpoint(newer_than_built(warehouse, bronze.current_loads()))
-    dates = Dates.found_in(reloads, "_business_date")
+def apply_reloads(warehouse: Warehouse, checked: bool = True) -> DataFrame:
+    """Rebuild the dates on which any step lags behind the newest commit, and measure the change."""
+    reloads = checkpoint(warehouse.newer_than_built(newest_shop_loads(warehouse.commit_records()), *TRANSFORMS))
+    build = Build.of_loads(warehouse, reloads, checked=checked)
+    dates = build.dates
     before = checkpoint(_measure(warehouse, dates, "before"))
     if dates:
-        build_loads(warehouse, bronze, reloads)
+        build.run()
     measures = [f"{name}_{side}" for name in ("items", "quarantined", "revenue") for side in ("before", "after")]
     return before.join(_measure(warehouse, dates, "after"), "business_date").select("business_date", *measures)
 

@@ -1,34 +1,32 @@
 """Storing Silver and Gold. Each function replaces exactly the dates that it is given."""
 
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ordermill.dates import CALENDAR, Dates
+from ordermill.dates import Dates
 from ordermill.plans import catalog, gold, silver
 from ordermill.plans.bronze import Snapshot
-from ordermill.session import cached, run_together
+from ordermill.session import run_together
 from ordermill.sources.shop import Shop
 from ordermill.storage.warehouse import Warehouse
 
 
-def store_silver(warehouse: Warehouse, snapshot: Snapshot, dates: Dates) -> None:
-    """Judge the snapshot once and write the three Silver tables and the quarantine from the verdicts."""
-    with ExitStack() as caches:
-        verdicts = silver.check_all(snapshot, keep=lambda rows: caches.enter_context(cached(rows)))
-        outputs = [
-            (warehouse.orders, silver.ORDER.accepted(verdicts.orders)),
-            (warehouse.order_items, silver.ITEM.accepted(verdicts.order_items)),
-            (warehouse.payments, silver.PAYMENT.accepted(verdicts.payments)),
-            (warehouse.quarantine, verdicts.quarantine()),
-        ]
-        run_together(warehouse.spark, [partial(table.replace, rows, dates) for table, rows in outputs])
+def store_silver(warehouse: Warehouse, verdicts: silver.Verdicts, dates: Dates) -> None:
+    """Write the three Silver tables, the quarantine and the index of order ids. The verdicts should be cached."""
+    orders = silver.ORDER.accepted(verdicts.orders)
+    outputs = [
+        (warehouse.orders, orders),
+        (warehouse.order_items, silver.ITEM.accepted(verdicts.order_items)),
+        (warehouse.payments, silver.PAYMENT.accepted(verdicts.payments)),
+        (warehouse.quarantine, verdicts.quarantine()),
+    ]
+    writes = [partial(table.replace, rows, dates) for table, rows in outputs]
+    run_together(warehouse.spark, [*writes, partial(warehouse.order_index.add, orders)])
 
 
-def store_facts(warehouse: Warehouse, dates: Dates) -> None:
-    """Derive the fact table from stored Silver."""
-    rows = gold.facts_from_silver(warehouse.order_items.read(dates), warehouse.orders.read(dates))
+def store_facts(warehouse: Warehouse, rows: DataFrame, dates: Dates) -> None:
+    """Make ``rows`` the facts of ``dates``."""
     warehouse.facts.replace(rows, dates)
 
 
@@ -37,9 +35,9 @@ def store_dim_product(warehouse: Warehouse, catalog_rows: DataFrame) -> None:
     warehouse.dim_product.overwrite(catalog.dim_product(catalog_rows))
 
 
-def store_dim_date(warehouse: Warehouse, calendar: Dates = CALENDAR) -> None:
+def store_dim_date(warehouse: Warehouse) -> None:
     """Rebuild the date dimension."""
-    warehouse.dim_date.overwrite(gold.dim_date(calendar.to_frame(warehouse.spark, "calendar_date")))
+    warehouse.dim_date.overwrite(gold.dim_date(warehouse.commit_records()))
 
 
 def store_dim_customer(warehouse: Warehouse, shop: Shop) -> None:
@@ -52,12 +50,24 @@ def store_dim_seller(warehouse: Warehouse, shop: Shop, facts: DataFrame) -> None
     warehouse.dim_seller.overwrite(gold.dim_seller(shop.sellers, facts))
 
 
+def store_parties(warehouse: Warehouse, shop: Shop) -> None:
+    """Rebuild the customer and seller dimensions, and the link from an order's customer record to the person."""
+    run_together(
+        warehouse.spark,
+        [
+            partial(store_dim_customer, warehouse, shop),
+            partial(warehouse.customer_links.overwrite, shop.customers),
+            partial(store_dim_seller, warehouse, shop, warehouse.facts.read()),
+        ],
+    )
+
+
 def store_star(warehouse: Warehouse, snapshot: Snapshot, dates: Dates) -> None:
     """Write all that the report reads, the facts and the product dimension, without storing Silver."""
     run_together(
         warehouse.spark,
         [
-            partial(warehouse.facts.replace, gold.facts(snapshot), dates),
+            partial(store_facts, warehouse, gold.facts(snapshot), dates),
             partial(store_dim_product, warehouse, snapshot.catalog),
         ],
     )

@@ -6,13 +6,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.dates import Dates
 from ordermill.operators.validation import Entity
 from ordermill.plans import silver
 from ordermill.plans.bronze import LOAD_KEY, Bronze
 from ordermill.schemas import Columns
 from ordermill.session import cached, checkpoint, run_together
-from ordermill.storage.tables import BatchTable, DatedTable, Table
+from ordermill.storage.logs import BatchTable, LogTable
 from ordermill.storage.warehouse import QUARANTINE, SILVER_ORDER_ITEMS, SILVER_ORDERS, Warehouse
 
 _MERGED_LOADS = {"_business_date": "date", "_loaded_at": "timestamp", "batch": "bigint"}
@@ -24,6 +23,9 @@ class LatestRows:
     The row with the latest load time wins, then the latest business date, then the first in raw text
     order. Each stored row keeps what it needs for that comparison, so the table does not depend on
     how its input was batched, ordered or repeated.
+
+    A batch stores only its own winners and reads nothing. Batches meet when the table is read, and in
+    the merges that every batch table makes at intervals.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, entity: Entity, columns: Columns):
@@ -33,8 +35,7 @@ class LatestRows:
         self._key = key = tuple(name for name, source in entity.output.items() if source in entity.key)
         self._columns = {**columns, "first_loaded_at": "timestamp", "loaded_at": "timestamp"}
         stored = {**self._columns, "raw_text": "array<string>"}
-        self._rows = DatedTable(spark, f"{self.path}/rows", stored, key)
-        self._staged = Table(spark, f"{self.path}/staged", stored, ("business_date",))
+        self._rows = BatchTable(spark, f"{self.path}/rows", stored, key, self._winners)
         self.quarantine = BatchTable(spark, f"{self.path}/quarantine", QUARANTINE, ("business_date", "record_key"))
 
     def read(self) -> DataFrame:
@@ -45,24 +46,9 @@ class LatestRows:
         """Merge the valid rows of a batch into the table and quarantine the others."""
         judged = self._entity.typed(bronze_rows).withColumn("failure_reason", self._entity.own_failure())
         with cached(judged):
-            stage = partial(self._staged.append, self._versions(judged))
+            store = partial(self._rows.write_batch, self._winners(self._versions(judged)), batch)
             reject = partial(self.quarantine.write_batch, self._entity.rejected(judged), batch)
-            run_together(self._spark, [stage, reject])
-        self._merge_staged()
-
-    def _merge_staged(self) -> None:
-        """Rewrite only the dates that gain a staged row or hold an earlier version of one.
-
-        Their present rows are staged too before anything is replaced. If the job stops midway, the
-        next merge finds all it needs there, and rows that are staged twice do no harm.
-        """
-        staged = self._staged.read()
-        displaced = self._rows.read().join(staged.select(*self._key).distinct(), list(self._key), "left_semi")
-        dates = Dates.found_in(staged.unionByName(displaced), "business_date")
-        if dates:
-            self._staged.append(self._rows.read(dates))
-            self._rows.replace(self._winners(self._staged.read()), dates)
-            self._staged.overwrite(self._staged.empty())
+            run_together(self._spark, [store, reject])
 
     def _versions(self, judged: DataFrame) -> DataFrame:
         # The prefixes make an array comparison put nulls last, as the ranking of copies does.
@@ -94,7 +80,7 @@ def latest_items(warehouse: Warehouse) -> LatestRows:
 def merge_item_loads(warehouse: Warehouse, bronze: Bronze, batches: int = 1) -> None:
     """Upsert the items of all committed loads that were not merged yet, oldest first, in up to ``batches``."""
     table = latest_items(warehouse)
-    merged = Table(warehouse.spark, f"{table.path}/merged_loads", _MERGED_LOADS, tuple(LOAD_KEY))
+    merged = LogTable(warehouse.spark, f"{table.path}/merged_loads", _MERGED_LOADS, tuple(LOAD_KEY))
     waiting = checkpoint(bronze.shop_loads().join(merged.read(), LOAD_KEY, "left_anti"))
     load_time = F.unix_micros("_loaded_at")
     shares = [(index + 1) / batches for index in range(batches)]

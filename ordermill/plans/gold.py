@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.dates import CALENDAR, Dates
 from ordermill.functions.calendar import date_parts, latest_first
 from ordermill.functions.commerce import UNCATEGORIZED, counts_as_revenue
 from ordermill.plans import silver
-from ordermill.plans.bronze import Snapshot
+from ordermill.plans.bronze import Snapshot, newest_shop_loads
 from ordermill.schemas import MONEY_TOTAL
 
 REPORT_NAME = "daily_revenue_by_category"
+STAR_NAME = "sales"
 
 # The report is SQL so that it can be published as a view. A view is resolved anew by each reader,
 # so past revenue follows the current catalog, and products that left it keep theirs.
+_CATEGORY = f"coalesce(nullif(product_category, ''), '{UNCATEGORIZED}') AS product_category"
 _SALES = f"""
-    SELECT business_date, order_id, price, coalesce(nullif(product_category, ''), '{UNCATEGORIZED}') AS product_category
+    SELECT business_date, order_id, price, {_CATEGORY}
     FROM {{facts}} LEFT JOIN {{products}} USING (product_id)
     WHERE counts_as_revenue
 """
@@ -26,6 +29,21 @@ _DAILY_TOTALS = f"""
     FROM {{sales}}
     GROUP BY business_date, product_category
 """
+REPORT_SQL = _DAILY_TOTALS.format(sales=f"({_SALES})")
+
+# Every join is on the other side's key, so none drops or repeats a fact.
+STAR_SQL = f"""
+    SELECT fact.business_date, fact.order_id, order_item_id, fact.product_id, fact.seller_id, fact.order_status,
+           price, freight, counts_as_revenue, day_of_week, is_weekend, {_CATEGORY},
+           link.customer_unique_id, customer_city, customer_state, seller_city, seller_state
+    FROM {{facts}} fact
+    LEFT JOIN {{orders}} parent ON parent.order_id = fact.order_id AND parent.business_date = fact.business_date
+    LEFT JOIN {{links}} link ON link.customer_id = parent.customer_id
+    LEFT JOIN {{customers}} person ON person.customer_unique_id = link.customer_unique_id
+    LEFT JOIN {{products}} product ON product.product_id = fact.product_id
+    LEFT JOIN {{sellers}} seller ON seller.seller_id = fact.seller_id
+    LEFT JOIN {{dates}} ON calendar_date = fact.business_date
+"""
 
 
 def facts_from_silver(order_items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -50,18 +68,14 @@ def daily_revenue(categorized_sales: DataFrame) -> DataFrame:
 
 def report(fact_rows: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The same figures from facts and the product dimension, by the very query that is published as a view."""
-    query = daily_revenue_sql("{facts}", "{products}")
-    return fact_rows.sparkSession.sql(query, facts=fact_rows, products=dim_product)
-
-
-def daily_revenue_sql(facts_table: str, products_table: str) -> str:
-    """The text of the report over a named fact table and product dimension."""
-    return _DAILY_TOTALS.format(sales=f"({_SALES.format(facts=facts_table, products=products_table)})")
+    return fact_rows.sparkSession.sql(REPORT_SQL, facts=fact_rows, products=dim_product)
 
 
-def dim_date(calendar: DataFrame) -> DataFrame:
-    """The date dimension of the dates in ``calendar_date``."""
-    return calendar.withColumns(date_parts(F.col("calendar_date")))
+def dim_date(commit_records: DataFrame) -> DataFrame:
+    """The date dimension: the standard calendar, widened by whole years to every business date that was loaded."""
+    loaded = Dates.found_in(newest_shop_loads(commit_records), "_business_date")
+    days = Dates([*CALENDAR, *loaded]).whole_years().to_frame(commit_records.sparkSession, "calendar_date")
+    return days.withColumns(date_parts(F.col("calendar_date")))
 
 
 def dim_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:

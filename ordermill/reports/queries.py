@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.dates import CALENDAR, HISTORY, Dates
+from ordermill.dates import HISTORY, Dates
 from ordermill.plans import catalog, gold, silver
 from ordermill.reports import baskets, customers, delivery, revenue, reviews, sellers, sketches
 from ordermill.session import scratch_path
@@ -16,7 +16,7 @@ def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and exact order counts by month, year and category, with subtotals."""
-    return revenue.calendar_rollup(_sales(spark, data_dir), gold.dim_date(CALENDAR.to_frame(spark, "calendar_date")))
+    return revenue.calendar_rollup(_sales(spark, data_dir), gold.dim_date(read_bronze(spark, data_dir).loads))
 
 
 def category_revenue_trend(spark: SparkSession, data_dir: str, dates: Dates = HISTORY) -> DataFrame:

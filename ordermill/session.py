@@ -25,6 +25,8 @@ STARTUP_SETTINGS = {
     # A run has more stages than the default cache of generated code holds, and needs only one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A session that remembered the files of a named table would miss the runs of other sessions.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
 }
 
 # Split a hot join key early, and even when the next step must shuffle again because of it.

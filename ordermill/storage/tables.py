@@ -6,7 +6,7 @@ files. Any number of jobs can therefore append, or replace different dates, at t
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -22,12 +22,16 @@ from ordermill.storage import files
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of files, each sorted by ``order_by``. A table that was never written reads as empty."""
+    """A folder of files, each sorted by ``order_by``. A table that was never written reads as empty.
+
+    Once a table is published under its ``name``, every write keeps its entry in Spark's catalog current.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     order_by: tuple[str, ...]
+    name: str | None = field(default=None, kw_only=True)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -41,6 +45,28 @@ class StoredTable:
         nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.columns.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
+    def publish(self) -> None:
+        """Enter the table in Spark's catalog, or bring its entry up to date. Dropping it there removes no file."""
+        if not self.spark.catalog.tableExists(self.name):
+            files.make_folder(self.spark, self._location())
+            storage = f"USING parquet {self._layout()} LOCATION {sql_text(self._location())}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.columns)}) {storage}")
+        self._update_catalog()
+
+    def _location(self) -> str:
+        return self.path
+
+    def _layout(self) -> str:
+        return "OPTIONS (recursiveFileLookup true)"
+
+    def _announce(self) -> None:
+        if self.name and self.spark.catalog.tableExists(self.name):
+            self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        if self.spark.conf.get("spark.sql.filesourceTableRelationCacheSize") != "0":
+            self.spark.catalog.refreshTable(self.name)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()])
 
@@ -56,6 +82,7 @@ class Table(StoredTable):
 
     def append(self, rows: DataFrame) -> None:
         self._sorted(rows).write.parquet(f"{self.path}/{_new_write_id()}")
+        self._announce()
 
     def append_at_once(self, rows: DataFrame) -> None:
         """Append a few bookkeeping rows as one file, so that readers see all of them or none."""
@@ -95,6 +122,7 @@ class DatedTable(StoredTable):
         """Add rows and leave all that is stored as it is."""
         tagged = self._arrange(rows).withColumn("write_id", F.lit(_new_write_id()))
         self._write_folders(tagged, [self._folder_column, "write_id"])
+        self._announce()
 
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the content of the folders that hold ``dates``, and leave all others alone."""
@@ -107,11 +135,13 @@ class DatedTable(StoredTable):
         if outdated:
             # A dynamic overwrite passes over folders for which it has no rows; they would stay stale.
             emptied = outdated - set(written.get["folders"])
-            run_together(self.spark, [partial(self.clear, folder) for folder in sorted(emptied)])
+            run_together(self.spark, [partial(self._write_empty, folder) for folder in sorted(emptied)])
+        self._announce()
 
     def clear(self, folder: date) -> None:
         """Leave one folder with the table's schema and no rows."""
-        self.empty().drop(self._folder_column).write.parquet(self._folder_path(folder), mode="overwrite")
+        self._write_empty(folder)
+        self._announce()
 
     def stored_folders(self) -> set[date]:
         """The first date of each folder that exists."""
@@ -123,6 +153,21 @@ class DatedTable(StoredTable):
     def _folder_column(self) -> str:
         return "business_month" if self.monthly else self.date_column
 
+    def _layout(self) -> str:
+        return super()._layout() if self.monthly else f"PARTITIONED BY ({self.date_column})"
+
+    def _update_catalog(self) -> None:
+        """The catalog knows each date's folder, so a query for one date lists no other."""
+        if not self.monthly:
+            known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            if new := [day for day in self.stored_folders() if f"{self.date_column}={day}" not in known]:
+                partitions = " ".join(f"PARTITION ({self.date_column} = '{day}')" for day in new)
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        super()._update_catalog()
+
+    def _write_empty(self, folder: date) -> None:
+        self.empty().drop(self._folder_column).write.parquet(self._folder_path(folder), mode="overwrite")
+
     def _folders_of(self, dates: Iterable[date]) -> set[date]:
         return {day.replace(day=1) if self.monthly else day for day in dates}
 
@@ -153,34 +198,9 @@ class DatedTable(StoredTable):
         writer.parquet(self.path, mode="overwrite", partitionBy=partition_by)
 
 
-@dataclass(frozen=True)
-class BatchTable(StoredTable):
-    """A table with one subfolder per numbered batch, so that writing a batch again doubles nothing."""
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._with_batch().drop("batch")
-
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._folder(batch).read()
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch in place of any earlier attempt at it."""
-        self._folder(batch).overwrite(rows.hint("rebalance"))
-
-    def latest(self, column: str) -> DataFrame:
-        """Per value of ``column``, its rows from the last batch that has any."""
-        rows = self._with_batch()
-        last = rows.groupBy(column).agg(F.max("batch").alias("batch"))
-        return rows.join(last, [column, "batch"], "left_semi").select(*self.columns)
-
-    def _folder(self, batch: int) -> Table:
-        return Table(self.spark, f"{self.path}/batch={batch}", self.columns, self.order_by)
-
-    def _with_batch(self) -> DataFrame:
-        if not self.exists():
-            return self.empty().withColumn("batch", F.lit(0))
-        return self.spark.read.schema(ddl({**self.columns, "batch": "bigint"})).parquet(self.path)
+def sql_text(value: str) -> str:
+    """A string as a SQL literal, for the statements that take no parameters."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _new_write_id() -> str:

@@ -2,22 +2,42 @@
 
 import hashlib
 import time
+from collections.abc import Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.dates import CALENDAR, Dates
+from ordermill.dates import Dates
 from ordermill.errors import JobError
 from ordermill.plans import gold
-from ordermill.plans.bronze import Bronze
+from ordermill.plans.bronze import CATALOG_LOAD, LOAD_KEY, SHOP_LOAD, Bronze
 from ordermill.schemas import INTEGER, MONEY, TEXT, WALL_CLOCK, SourceTable, text_columns
 from ordermill.session import scratch_path
 from ordermill.storage import files
-from ordermill.storage.tables import DatedTable, Table
+from ordermill.storage.key_index import KeyIndex
+from ordermill.storage.logs import LogTable
+from ordermill.storage.tables import DatedTable, StoredTable, Table, sql_text
+from ordermill.storage.versions import SwappedTable
 
-COMMIT_RECORDS = {**schemas.BRONZE_LOADS, "row_counts": "map<string,bigint>", "stream_batch": "bigint"}
-BUILDS = {"step": TEXT, "_business_date": "date", "_loaded_at": "timestamp"}
+T = TypeVar("T", bound=StoredTable)
+
+# The tables that a daily run keeps current for other sessions to query.
+PUBLIC_TABLES = (
+    *(f"bronze.{table.name}" for table in schemas.EXTRACTED_TABLES),
+    *(f"bronze.{name}" for name in (*schemas.SHEET_HEADERS, "shop_loads", "catalog_loads")),
+    *(f"silver.{name}" for name in ("orders", "order_items", "payments", "quarantine")),
+    *(f"gold.{name}" for name in ("fact_order_items", "dim_product", "dim_date", gold.REPORT_NAME)),
+)
+
+COMMIT_RECORDS = {
+    **schemas.BRONZE_LOADS,
+    "row_counts": "map<string,bigint>",
+    "stream_batch": "bigint",
+    "arrival": "struct<received_at:timestamp,file_path:string>",
+}
+BUILDS = {"step": TEXT, "_business_date": "date", "_loaded_at": "timestamp", "recorded_at": "timestamp"}
 SILVER_ORDERS = {
     "business_date": "date",
     **text_columns(["order_id", "customer_id", "order_status"]),
@@ -59,6 +79,7 @@ DIM_CUSTOMER = {
     "first_purchase_at": WALL_CLOCK,
     "last_purchase_at": WALL_CLOCK,
 }
+CUSTOMER_LINKS = text_columns(["customer_id", "customer_unique_id"])
 DIM_SELLER = {
     **schemas.SELLERS.columns,
     "is_registered": "boolean",
@@ -72,36 +93,39 @@ class Warehouse:
     """Bronze, Silver and Gold under ``root``.
 
     ``inherited`` is Bronze history that is kept elsewhere. It is read as part of this warehouse and
-    never written. With a ``database`` the report is published there as a permanent view; without
-    one it is a view of the session.
+    never written. With a ``prefix``, which may be empty, runs publish the warehouse's own tables in Spark's
+    catalog as ``PREFIXsilver.orders`` and so on. Without one only the report is published, under a private name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inherited: Bronze | None = None, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, inherited: Bronze | None = None, prefix: str | None = None):
         self.spark = spark
         self.root = root = files.qualified(spark, root)
         self.inherited = inherited
-        self.database = database
-        self._published = False
+        self._publishes_all = prefix is not None
+        self.prefix = prefix if self._publishes_all else f"w{hashlib.sha256(root.encode()).hexdigest()[:16]}_"
+        if self._publishes_all:
+            self._require_own_prefix()
 
         item_key = ("order_id", "order_item_id")
-        payment_key = ("order_id", "payment_sequential")
-        self.catalog = Table(spark, f"{root}/bronze/catalog", schemas.BRONZE_CATALOG, ("_loaded_at", "sheet_name"))
-        self.loads = Table(spark, f"{root}/bronze/loads", COMMIT_RECORDS, ("_loaded_at",))
-        self.builds = Table(spark, f"{root}/builds", BUILDS, ("_business_date",))
-        self.orders = DatedTable(spark, f"{root}/silver/orders", SILVER_ORDERS, ("order_id",))
-        self.order_items = DatedTable(spark, f"{root}/silver/order_items", SILVER_ORDER_ITEMS, item_key)
-        self.payments = DatedTable(spark, f"{root}/silver/payments", SILVER_PAYMENTS, payment_key)
-        self.quarantine = DatedTable(spark, f"{root}/silver/quarantine", QUARANTINE, ("entity", "record_key"))
-        self.facts = DatedTable(spark, f"{root}/gold/fact_order_items", FACTS, item_key)
-        self.dim_product = Table(spark, f"{root}/gold/dim_product", DIM_PRODUCT, ("product_id",))
-        self.dim_date = Table(spark, f"{root}/gold/dim_date", DIM_DATE, ("calendar_date",))
-        self.dim_customer = Table(spark, f"{root}/gold/dim_customer", DIM_CUSTOMER, ("customer_unique_id",))
-        self.dim_seller = Table(spark, f"{root}/gold/dim_seller", DIM_SELLER, ("seller_id",))
+        self.catalog = self._table(Table, "bronze.catalog", schemas.BRONZE_CATALOG, "_loaded_at", "sheet_name")
+        self.loads = self._table(LogTable, "bronze.loads", COMMIT_RECORDS, "_loaded_at")
+        self.builds = LogTable(spark, f"{root}/builds", BUILDS, ("_business_date",))
+        self.orders = self._table(DatedTable, "silver.orders", SILVER_ORDERS, "order_id")
+        self.order_index = KeyIndex(self.orders, "order_id", f"{root}/silver/order_index")
+        self.order_items = self._table(DatedTable, "silver.order_items", SILVER_ORDER_ITEMS, *item_key)
+        self.payments = self._table(DatedTable, "silver.payments", SILVER_PAYMENTS, "order_id", "payment_sequential")
+        self.quarantine = self._table(DatedTable, "silver.quarantine", QUARANTINE, "entity", "record_key")
+        self.facts = self._table(DatedTable, "gold.fact_order_items", FACTS, *item_key)
+        self.dim_product = self._table(SwappedTable, "gold.dim_product", DIM_PRODUCT, "product_id")
+        self.dim_date = self._table(SwappedTable, "gold.dim_date", DIM_DATE, "calendar_date")
+        self.dim_customer = self._table(SwappedTable, "gold.dim_customer", DIM_CUSTOMER, "customer_unique_id")
+        self.customer_links = self._table(SwappedTable, "gold.customer_links", CUSTOMER_LINKS, "customer_id")
+        self.dim_seller = self._table(SwappedTable, "gold.dim_seller", DIM_SELLER, "seller_id")
 
     def bronze_table(self, table: SourceTable) -> DatedTable:
         """The Bronze copy of a shop table: by month, ordered by business date and load time."""
-        path = f"{self.root}/bronze/{table.name}"
-        return DatedTable(self.spark, path, table.bronze_columns, ("_loaded_at",), "_business_date", monthly=True)
+        layout = {"date_column": "_business_date", "monthly": True}
+        return self._table(DatedTable, f"bronze.{table.name}", table.bronze_columns, "_loaded_at", **layout)
 
     def create_bronze_tables(self) -> None:
         """Make the Bronze tables that are absent."""
@@ -118,40 +142,70 @@ class Warehouse:
             bronze = bronze.union(self.inherited)
         return bronze if dates is None else bronze.on(dates)
 
-    def built_loads(self, step: str) -> DataFrame:
-        """Per date, the newest load that a step has finished with."""
-        finished = self.builds.read().where(F.col("step") == step)
-        return finished.groupBy("_business_date").agg(F.max("_loaded_at").alias("_loaded_at"))
+    def commit(self, records: DataFrame) -> None:
+        """Make loads visible by adding their commit records. Columns that do not apply to them may be left out."""
+        self.loads.append_at_once(self.loads.empty().unionByName(records, allowMissingColumns=True))
+
+    def commit_records(self) -> DataFrame:
+        """The commit records of all dates, inherited ones included, without listing any load's rows."""
+        own = self.loads.read().select(*schemas.BRONZE_LOADS)
+        return own if self.inherited is None else own.unionByName(self.inherited.loads)
+
+    def built_loads(self, *steps: str) -> DataFrame:
+        """Per date, the newest load that every one of ``steps`` has finished with."""
+        newest = [F.max(F.when(F.col("step") == step, F.col("_loaded_at"))).alias(step) for step in steps]
+        finished = self.builds.read().groupBy("_business_date").agg(*newest).dropna()
+        return finished.select("_business_date", F.array_min(F.array(*steps)).alias("_loaded_at"))
+
+    def newer_than_built(self, loads: DataFrame, *steps: str) -> DataFrame:
+        """Those of ``loads``, one per date, that one of ``steps`` has yet to catch up with."""
+        built = self.built_loads(*steps).withColumnRenamed("_loaded_at", "built")
+        is_newer = F.col("built").isNull() | (F.col("_loaded_at") > F.col("built"))
+        return loads.join(built, "_business_date", "left").where(is_newer).select(LOAD_KEY)
 
     def record_build(self, step: str, loads: DataFrame) -> None:
         """Note, as a step's last act, the loads that its tables now reflect."""
-        self.builds.append_at_once(loads.withColumn("step", F.lit(step)))
+        self.builds.append_at_once(loads.withColumns({"step": F.lit(step), "recorded_at": F.current_timestamp()}))
 
-    @property
-    def report_view(self) -> str:
-        """The name under which the report can be queried in SQL."""
-        if self.database:
-            return f"{self.database}.{gold.REPORT_NAME}"
-        return f"{gold.REPORT_NAME}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+    def publish_tables(self) -> None:
+        """Name the tables of all three layers, if the warehouse has a prefix. Every run begins with this."""
+        if not self._publishes_all or self.spark.catalog.tableExists(f"{self.prefix}gold.{gold.STAR_NAME}"):
+            return
+        silver_tables = [self.orders, self.order_items, self.payments, self.quarantine]
+        self._publish(*map(self.bronze_table, schemas.EXTRACTED_TABLES), *silver_tables)
+        for sheet, header in schemas.SHEET_HEADERS.items():
+            columns = ", ".join([*header, "_source_checksum", "_loaded_at"])
+            query = f"SELECT {columns} FROM {{rows}} WHERE sheet_name = '{sheet}'"
+            self._view(f"bronze.{sheet}", query, {"rows": self.catalog})
+        for kind, column in ((SHOP_LOAD, "_business_date"), (CATALOG_LOAD, "_source_checksum")):
+            query = f"SELECT {column}, _loaded_at, row_counts FROM {{rows}} WHERE load_kind = '{kind}'"
+            self._view(f"bronze.{kind}_loads", query, {"rows": self.loads})
+        self.publish_report()
+        self.publish_star()
 
-    def publish_report(self) -> None:
-        """Define the report view over the stored star. It holds no rows of its own."""
-        if not self.dim_product.exists():
-            raise JobError(f"{self.root} has no product dimension yet; run the dimensions step first")
-        if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        if not self.facts.stored_folders():
-            # The view takes its schema from the files, so there has to be one.
-            self.facts.clear(CALENDAR.first)
-        query = gold.daily_revenue_sql(f"parquet.`{self.facts.path}`", f"parquet.`{self.dim_product.path}`")
-        self.spark.sql(f"CREATE OR REPLACE {'' if self.database else 'TEMPORARY'} VIEW {self.report_view} AS {query}")
-        self._published = True
+    def publish_report(self) -> str:
+        """Define the report as a view over the named facts and product dimension, and return its name."""
+        tables = {"facts": self.facts, "products": self.dim_product}
+        return self._view(f"gold.{gold.REPORT_NAME}", gold.REPORT_SQL, tables)
+
+    def publish_star(self) -> str:
+        """Define the view of every fact with its date, product, customer and seller, and return its name."""
+        tables = {
+            "facts": self.facts,
+            "orders": self.orders,
+            "links": self.customer_links,
+            "dates": self.dim_date,
+            "products": self.dim_product,
+            "customers": self.dim_customer,
+            "sellers": self.dim_seller,
+        }
+        return self._view(f"gold.{gold.STAR_NAME}", gold.STAR_SQL, tables)
 
     def report(self) -> DataFrame:
-        """What the view shows now. A session view that another session published is defined again."""
-        if not (self._published or self.spark.catalog.tableExists(self.report_view)):
-            self.publish_report()
-        return self.spark.table(self.report_view)
+        """What the report view shows now, even after runs whose sessions had a Spark catalog of their own."""
+        if not self.dim_product.exists():
+            raise JobError(f"{self.root} has no product dimension yet; run the dimensions step first")
+        return self.spark.table(self.publish_report())
 
     def register_views(self) -> None:
         """Name every table, as it stands now, and the report for SQL in this session."""
@@ -174,6 +228,31 @@ class Warehouse:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
+    def _table(self, kind: type[T], name: str, columns: schemas.Columns, *order_by: str, **layout: object) -> T:
+        path = f"{self.root}/{name.replace('.', '/')}"
+        return kind(self.spark, path, columns, order_by, name=self.prefix + name, **layout)
+
+    def _require_own_prefix(self) -> None:
+        database, catalog = f"{self.prefix}gold", self.spark.catalog
+        if catalog.databaseExists(database) and catalog.getDatabase(database).description != self.root:
+            raise JobError(f"The database {database} does not belong to {self.root}; choose another prefix")
+
+    def _publish(self, *tables: StoredTable) -> None:
+        for database in {table.name.partition(".")[0] for table in tables}:
+            # Dropping a database removes its folder, so that folder is not the one with the tables.
+            owner, folder = sql_text(self.root), sql_text(f"{self.root}/databases/{database}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {owner} LOCATION {folder}")
+        for table in tables:
+            table.publish()
+
+    def _view(self, name: str, query: str, tables: Mapping[str, StoredTable]) -> str:
+        self._publish(*tables.values())
+        view = self.prefix + name
+        if not self.spark.catalog.tableExists(view):
+            statement = query.format(**{role: table.name for role, table in tables.items()})
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {statement}")
+        return view
+
 
 def scratch_warehouse(spark: SparkSession, inherited: Bronze | None = None) -> Warehouse:
     """A new, empty warehouse in the session's shared folder."""

@@ -21,8 +21,8 @@ class StreamLoads:
 
     def __init__(self, warehouse: Warehouse, table: SourceTable):
         self.rows = warehouse.bronze_table(table)
-        self._loads = warehouse.loads
-        self._name = table.name
+        self._warehouse = warehouse
+        self._table = table
         self._kind = f"{table.name}_stream"
 
     def land(self, text_rows: DataFrame, batch_id: int) -> DataFrame:
@@ -30,14 +30,15 @@ class StreamLoads:
 
         An attempt that stopped before its commit leaves rows under a load time that no record names.
         """
-        this_batch = self._commits().where(F.col("stream_batch") == batch_id)
+        commits = self._warehouse.loads.read()
+        this_batch = commits.where((F.col("load_kind") == self._kind) & (F.col("stream_batch") == batch_id))
         committed_at = this_batch.agg(F.unix_micros(F.max("_loaded_at"))).first()[0]
-        loaded_at = committed_at or next_load_time(self._loads.read())
+        loaded_at = committed_at or next_load_time(commits)
         stamped = text_rows.withColumn("_loaded_at", F.timestamp_micros(F.lit(loaded_at)))
         if committed_at is None:
             self.rows.append(stamped)
-            records = commit_records(stamped.select(LOAD_KEY), {self._name: stamped}, self._kind, batch_id)
-            self._loads.append_at_once(records)
+            records = commit_records(stamped.select(LOAD_KEY), {self._table.name: stamped}, self._kind, batch_id)
+            self._warehouse.commit(records)
         return stamped
 
     def committed_rows(self) -> DataFrame:
@@ -45,8 +46,15 @@ class StreamLoads:
         commits = self._commits()
         return self.rows.read().join(commits, LOAD_KEY, "left_semi").select(*self.rows.columns)
 
+    def copy_to(self, target: Warehouse) -> None:
+        """Add the committed batches to another warehouse, their rows first."""
+        commits = self._commits()
+        if not commits.isEmpty():
+            target.bronze_table(self._table).append(self.rows.read().join(commits, LOAD_KEY, "left_semi"))
+            target.commit(commits)
+
     def _commits(self) -> DataFrame:
-        return self._loads.read().where(F.col("load_kind") == self._kind)
+        return self._warehouse.loads.read().where(F.col("load_kind") == self._kind)
 
 
 class OrderLanding:

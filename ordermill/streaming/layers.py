@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.dates import Dates
 from ordermill.functions.commerce import money_total
-from ordermill.jobs.recovery import newer_than_built
 from ordermill.jobs.upsert import latest_orders
 from ordermill.plans import gold
 from ordermill.plans.bronze import newest_shop_loads
@@ -32,7 +31,10 @@ class LatestOrders:
 
 
 class FactRefresh:
-    """Follows Bronze's commit records and replaces a date's facts whenever a newer load of it commits."""
+    """Follows Bronze's commit records and replaces a date's facts whenever a newer load of it commits.
+
+    Silver catches up with the next ``apply_reloads`` or ``resume``. Until then it cannot displace these facts.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
@@ -54,7 +56,7 @@ class FactRefresh:
         return applied.join(stored, "business_date", "left").fillna(0)
 
     def _apply(self, commits: DataFrame) -> None:
-        loads = checkpoint(newer_than_built(self._warehouse, newest_shop_loads(commits)))
+        loads = checkpoint(self._warehouse.newer_than_built(newest_shop_loads(commits), "facts"))
         if dates := Dates.found_in(loads, "_business_date"):
             self._warehouse.facts.replace(gold.facts(self._warehouse.bronze(dates).snapshot(loads)), dates)
             self._warehouse.record_build("facts", loads)

@@ -14,7 +14,7 @@ from ordermill.operators.combine import stack
 from ordermill.operators.validation import Rule, first_broken
 from ordermill.schemas import ORDER_REVIEWS, TEXT, WALL_CLOCK
 from ordermill.session import run_together
-from ordermill.storage.tables import BatchTable
+from ordermill.storage.logs import BatchTable, last_batch_per
 from ordermill.storage.warehouse import QUARANTINE, Warehouse
 from ordermill.streaming.landing import StreamLoads
 from ordermill.streaming.runner import start_batches
@@ -47,7 +47,8 @@ class ReviewScores:
         self._spark = spark = warehouse.spark
         self.bronze = StreamLoads(warehouse, ORDER_REVIEWS)
         self.quarantine = BatchTable(spark, f"{warehouse.root}/silver/review_quarantine", QUARANTINE, ("record_key",))
-        self._scores = BatchTable(spark, f"{warehouse.root}/gold/review_scores", _SCORES, ("answer_date",))
+        path = f"{warehouse.root}/gold/review_scores"
+        self._scores = BatchTable(spark, path, _SCORES, ("answer_date",), last_batch_per("answer_date"))
         self._progress = f"{warehouse.root}/progress/review_scores"
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -58,7 +59,7 @@ class ReviewScores:
 
     def result(self) -> DataFrame:
         """Per answer date, the distinct valid reviews so far, the low scores among them and the mean score."""
-        return self._scores.latest("answer_date")
+        return self._scores.read()
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         judged = self.bronze.land(batch, batch_id).select(

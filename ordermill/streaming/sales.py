@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,12 +14,14 @@ from ordermill.plans.catalog import with_category
 from ordermill.plans.gold import daily_revenue
 from ordermill.schemas import INTEGER, MONEY, MONEY_TOTAL, TEXT, WALL_CLOCK
 from ordermill.session import cached, run_together
-from ordermill.storage.tables import BatchTable, DatedTable
+from ordermill.storage.logs import BatchTable, last_batch_per
+from ordermill.storage.tables import DatedTable
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.runner import start_batches
 
 _WINDOWS = {"window_start": WALL_CLOCK, "window_end": WALL_CLOCK, "order_count": "bigint", "lost_orders": "bigint"}
 _ITEMS = {"order_id": TEXT, "order_item_id": INTEGER, "product_id": TEXT, "price": MONEY}
+_WAITING_ITEMS = {**_ITEMS, "seen_at": "bigint"}
 _SOLD_ITEMS = {"business_date": "date", **_ITEMS}
 _REPORT = {
     "business_date": "date",
@@ -37,7 +39,8 @@ class HourlyOrders:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._windows = BatchTable(warehouse.spark, f"{warehouse.root}/gold/hourly_orders", _WINDOWS, ("window_start",))
+        path = f"{warehouse.root}/gold/hourly_orders"
+        self._windows = BatchTable(warehouse.spark, path, _WINDOWS, ("window_start",), last_batch_per("window_start"))
         self._progress = f"{warehouse.root}/progress/hourly_orders"
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -51,7 +54,7 @@ class HourlyOrders:
 
     def result(self) -> DataFrame:
         """Each window's orders so far, and how many of them are canceled or unavailable."""
-        return self._windows.latest("window_start")
+        return self._windows.read()
 
 
 class LiveRevenue:
@@ -59,6 +62,8 @@ class LiveRevenue:
 
     A join of the streams would keep every item in state for ever, and all of a hot order's in one task.
     Here the state is one small row per order, and an item that is ahead of its order waits in a table.
+    That table is only appended to. The state says in which batches an order's items came, so a batch reads
+    just those of the orders that it brings, and nothing if none of them was awaited.
 
     Distinct orders cannot be added up over batches. Matched items are therefore stored, and each batch
     recomputes only the dates that it touches, with the warehouse's product dimension as it then is.
@@ -67,19 +72,21 @@ class LiveRevenue:
     def __init__(self, warehouse: Warehouse):
         spark, root = warehouse.spark, warehouse.root
         self._warehouse = warehouse
-        self._waiting = BatchTable(spark, f"{root}/silver/waiting_items", _ITEMS, ("order_id",))
+        self._waiting = BatchTable(spark, f"{root}/silver/waiting_items", _WAITING_ITEMS, ("seen_at",))
         self._sold = DatedTable(spark, f"{root}/silver/live_items", _SOLD_ITEMS, ("order_id",), monthly=True)
-        self._report = BatchTable(spark, f"{root}/gold/live_revenue", _REPORT, ("business_date",))
+        latest = last_batch_per("business_date")
+        self._report = BatchTable(spark, f"{root}/gold/live_revenue", _REPORT, ("business_date",), latest)
         self._progress = f"{root}/progress/live_revenue"
 
     def start(self, orders: DataFrame, items: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on streams of typed shop orders and items."""
-        events = stack([items.select(*_ITEMS), _mentioned_orders(orders, items)])
+        stamped = items.select(*_ITEMS, _batch_time().alias("seen_at"))
+        events = stack([stamped, _mentioned_orders(orders, stamped)])
         return start_batches(events, self._refresh, self._progress, interval, output_mode="update")
 
     def result(self) -> DataFrame:
         """Revenue, distinct orders and items so far, per business date and category."""
-        return self._report.latest("business_date")
+        return self._report.read()
 
     def _refresh(self, events: DataFrame, batch_id: int) -> None:
         # Both sides of the join below read the batch. It is computed first, so that its state is updated once.
@@ -93,15 +100,27 @@ class LiveRevenue:
         """Store the items that have met their order and keep the others waiting. Returns the dates sold on."""
         has_order = F.col("business_date").isNotNull()
         orders = events.where(has_order).select("order_id", "business_date", "counts_as_revenue")
-        # Two folders take turns, so that a replayed batch still finds what the one before it left.
-        items = self._waiting.read_batch((batch_id - 1) % 2).unionByName(events.where(~has_order).select(*_ITEMS))
+        items = events.where(~has_order).select(*_WAITING_ITEMS).unionByName(self._released(events.where("awaited")))
         with cached(items.join(orders, "order_id", "left")) as matched:
             sold = matched.where("counts_as_revenue")
             dates = Dates.found_in(sold, "business_date")
-            keep_waiting = partial(self._waiting.write_batch, matched.where(~has_order), batch_id % 2)
+            keep_waiting = partial(self._waiting.write_batch, matched.where(~has_order), batch_id)
             run_together(self._warehouse.spark, [partial(self._sold.append, sold), keep_waiting])
         return dates
 
+    def _released(self, awaited_orders: DataFrame) -> DataFrame:
+        """The items that have been waiting for these orders. An order is awaited only in the batch that brings it."""
+        first, last = awaited_orders.agg(F.min("first_item_at"), F.max("last_item_at")).first()
+        if first is None:
+            return self._waiting.empty()
+        candidates = self._waiting.read().where(F.col("seen_at").between(first, last))
+        return candidates.join(awaited_orders.select("order_id"), "order_id", "left_semi")
+
+
+def _batch_time() -> Column:
+    """Names the batch that a row is in. A replayed batch gets the same time again."""
+    return F.unix_micros(F.current_timestamp())
+
 
 def _mentioned_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """In each batch, the orders that arrive in it and the earlier ones that its items name."""
@@ -109,10 +128,19 @@ def _mentioned_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_id",
         day_of("order_purchase_timestamp").alias("business_date"),
         counts_as_revenue().alias("counts_as_revenue"),
+        _batch_time().alias("arrived_at"),
     )
+    has_earlier_items = (F.col("first_item_at") != _batch_time()) | (F.col("last_item_at") != _batch_time())
     return (
-        stack([arrivals, items.select("order_id")])
+        stack([arrivals, items.select("order_id", "seen_at")])
         .groupBy("order_id")
-        .agg(F.max("business_date").alias("business_date"), F.max("counts_as_revenue").alias("counts_as_revenue"))
+        .agg(
+            F.max("business_date").alias("business_date"),
+            F.max("counts_as_revenue").alias("counts_as_revenue"),
+            F.min("arrived_at").alias("arrived_at"),
+            F.min("seen_at").alias("first_item_at"),
+            F.max("seen_at").alias("last_item_at"),
+        )
         .where(F.col("business_date").isNotNull())
+        .withColumn("awaited", (F.col("arrived_at") == _batch_time()) & has_earlier_items)
     )

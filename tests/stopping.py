@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen call, as a crash would."""
+"""Stopping a job at a chosen call, as a crash would, and catching one that touches files it should not."""
 
 from contextlib import contextmanager
 
@@ -16,3 +16,16 @@ def stopped_at(owner, name, after=lambda *_: None):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(owner, name, stop)
         yield
+
+
+@contextmanager
+def unreadable(folder):
+    """Expect the block neither to read nor to replace the Parquet files that are below ``folder`` now."""
+    contents, junk = {path: path.read_bytes() for path in folder.rglob("*.parquet")}, b"made up to fail any read"
+    assert contents
+    for path in contents:
+        path.write_bytes(junk)
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == junk
+        path.write_bytes(content)

@@ -48,7 +48,8 @@ def test_received_files_become_a_reconciled_warehouse(run, landed, tmp_path):
 
 
 def test_a_backfilled_warehouse_takes_a_reload_and_is_compacted(run, landed, tmp_path):
-    warehouse, shop = ["--warehouse", tmp_path / "warehouse"], ["--shop-export", landed / "shop/north"]
+    warehouse, shop = ["--warehouse", tmp_path / "warehouse"], ["--shop-store", tmp_path / "shop"]
+    run("load-export", "--export", landed / "shop/north", "--store", tmp_path / "shop")
     run("backfill", *WEEKEND, *warehouse, *shop, "--workbook", landed / "catalog/spring.xlsx")
     before = run("fingerprint", *WEEKEND, *warehouse)
     run("run", "--business-date", SATURDAY, "--step", "bronze", *warehouse, *shop)
@@ -58,6 +59,8 @@ def test_a_backfilled_warehouse_takes_a_reload_and_is_compacted(run, landed, tmp
 
     run("build-parties", *warehouse, *shop)
     assert "|s1|false|5|" in run("sql", "SELECT seller_id, is_registered, item_count FROM dim_seller", *warehouse)
+    assert "|5|" in run("sql", "SELECT count(*) FROM cli_gold.sales", "--prefix", "cli_", *warehouse)
+    assert str(FRIDAY) not in run("release-items", *warehouse)
     assert "|orders|6|5|" in run("compact", "--target", tmp_path / "compact", *warehouse)
 
 
@@ -66,7 +69,7 @@ def test_a_job_that_refuses_its_data_exits_with_one(run, landed, tmp_path):
     assert "--shop-url" in run(*one_day, status=1)
     assert str(FRIDAY) in run(*one_day, "--step", "silver", status=1)
     (landed / "shop/north/sellers.csv").write_bytes(csv_bytes(schemas.SELLERS, [("s1", "", "", "")] * 2))
-    assert "unique(seller_id)" in run(*one_day, "--shop-export", landed / "shop/north", status=1)
+    assert "sellers.csv:duplicatekey(1)" in run(*one_day, "--shop-export", landed / "shop/north", status=1)
     assert not (tmp_path / "warehouse").exists()
 
 

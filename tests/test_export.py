@@ -1,14 +1,21 @@
 """A CSV export of the whole shop. The broken files are made up and damaged on purpose."""
 
 import csv
+from decimal import Decimal
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.errors import SourceError
-from ordermill.schemas import ORDER_REVIEWS, SELLERS, SHOP_TABLES
-from ordermill.sources.export import read_export
-from tests.builders import csv_bytes
-from tests.compare import rows
+from ordermill.jobs.export_load import ExportStore
+from ordermill.schemas import ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS, SHOP_TABLES
+from ordermill.sources import deliveries
+from ordermill.sources.export import Export, read_export
+from ordermill.storage.tables import Table
+from tests.builders import csv_bytes, delivery, landing
+from tests.compare import in_order, rows, settings
+from tests.stopping import stopped_at
 
 
 @pytest.fixture
@@ -18,13 +25,75 @@ def export(tmp_path):
     return tmp_path
 
 
+def read_both_ways(spark, export, **contents):
+    """What the export reader and the reader of landed files make of the same bytes."""
+    for dataset, content in contents.items():
+        (export / f"{dataset}.csv").write_bytes(content)
+    landed = deliveries.records(deliveries.delivery_files(landing(spark, delivery("", **contents))))
+    return Export.scan(spark, str(export)), landed
+
+
 def test_text_is_kept_exactly_and_a_bad_value_fails_the_read(spark, export):
     path = export / "order_reviews.csv"
     path.write_bytes(csv_bytes(ORDER_REVIEWS, [("007", "o", "4", "", 'a "b",\nc', "", "")], quoting=csv.QUOTE_ALL))
     assert rows(read_export(spark, str(export)).order_reviews) == [("007", "o", 4, None, 'a "b",\nc', None, None)]
     path.write_bytes(csv_bytes(ORDER_REVIEWS, [("r", "o", "four", "", "", "", "")]))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_export(spark, str(export)).order_reviews.collect()
+    with pytest.raises(SourceError, match=r"order_reviews.csv: bad value \(1\)"):
+        read_export(spark, str(export))
+
+
+def test_both_readers_give_the_same_values_and_the_same_refusal(spark, export):
+    payments = b'a,1,x,1,"12,50"\nb,1,x,1,1e3\nc,1,x,1,1.999\r\n\nc,01,x,1,5\nd,1,caf\xe9,1,5\r\n,1,x,1,5\ne,1,x,1,5\r'
+    scanned, landed = read_both_ways(
+        spark,
+        export,
+        order_payments=csv_bytes(ORDER_PAYMENTS) + payments,
+        order_reviews=csv_bytes(ORDER_REVIEWS) + b'r,o,1,,,2017,\nr,o,1,"ti"tle,,,\n',
+        sellers=csv_bytes(SELLERS) + b's,1,"open,x\nt,2,y,z',
+    )
+    assert in_order(scanned.counts) == rows(deliveries.violation_counts(landed))
+    assert [row[1:] for row in in_order(scanned.counts)] == [
+        ("order_payments", 8, 1, 3, 1, 1),
+        ("order_reviews", 2, 0, 2, 0, 0),
+        ("sellers", 1, 1, 0, 0, 0),
+    ]
+    assert rows(scanned.records) == rows(landed)
+    assert ("c", Decimal("1.99")) in rows(deliveries.typed_rows(landed, ORDER_PAYMENTS), "order_id", "payment_value")
+
+
+def test_a_large_file_is_split_over_tasks_even_inside_quotes(spark, export):
+    random = Random(1)
+    comments = ["".join(random.choices(['"', ",", "\n", "\r\n", "é", "text "], k=size % 9)) for size in range(300)]
+    comments += ["plain"] * 200 + ["r,o,1,,,,\n" * 300]
+    content = csv_bytes(ORDER_REVIEWS, [(number, "o", 1, "", text, "", "") for number, text in enumerate(comments)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        scanned, landed = read_both_ways(spark, export, order_reviews=content)
+    assert scanned.records.select(F.spark_partition_id()).distinct().count() > 4
+    assert rows(scanned.records) == rows(landed)
+    found = rows(scanned.shop().order_reviews.selectExpr("int(review_id)", "ifnull(review_comment_message, '')"))
+    assert found == list(enumerate(comments))
+
+
+def test_a_refused_or_stopped_load_leaves_the_stored_tables(spark, tmp_path):
+    folder, store = tmp_path / "export", ExportStore(spark, str(tmp_path / "store"))
+
+    def write(table, name, *records):
+        (folder / f"{table.name}.csv").mkdir(parents=True, exist_ok=True)
+        (folder / f"{table.name}.csv" / name).write_bytes(csv_bytes(table, records))
+
+    for table in SHOP_TABLES:
+        write(table, "a")
+    write(SELLERS, "a", ("s1", "007", "", ""))
+    sound = Export.scan(spark, str(folder))
+    for _ in range(2):
+        store.load(sound)
+    write(SELLERS, "b", ("s1", "", "", ""))
+    with pytest.raises(SourceError, match=r"sellers.csv: duplicate key \(1\)"):
+        store.load(str(folder))
+    overwrite = Table.overwrite
+    with stopped_at(Table, "overwrite", after=lambda table, _: overwrite(table, table.empty())):
+        store.load(sound)
+    assert rows(store.shop().sellers) == [("s1", "007", None, None)]
 
 
 @pytest.mark.parametrize("content", [b"", csv_bytes(SELLERS).upper(), b"seller_id\n"])

@@ -2,10 +2,16 @@
 
 from datetime import UTC, date, datetime
 
+import pytest
+
 from ordermill.dates import Dates
-from ordermill.jobs import daily, recovery, transform, upsert
-from ordermill.storage.tables import DatedTable, Table
+from ordermill.errors import CheckFailedError
+from ordermill.jobs import daily, recovery, release, transform, upsert
+from ordermill.jobs.build import Build
+from ordermill.storage.logs import BatchTable
+from ordermill.storage.tables import Table
 from ordermill.storage.warehouse import Warehouse
+from ordermill.streaming.launch import start_job
 from tests.builders import (
     FIRST_LOAD,
     FRIDAY,
@@ -16,13 +22,16 @@ from tests.builders import (
     THIRD_LOAD,
     bronze,
     catalog_commit,
+    item,
+    order,
+    product,
     raw_item,
     raw_order,
     shop,
     shop_commit,
 )
 from tests.compare import rows
-from tests.stopping import stopped_at
+from tests.stopping import stopped_at, unreadable
 
 WEEKEND = Dates.between(FRIDAY, QUIET_DAY)
 APRIL = date(2018, 4, 2)
@@ -71,14 +80,73 @@ def test_upserts_do_not_depend_on_the_order_of_loads(spark, warehouse):
     assert_merged(warehouse)
 
 
-def test_an_upsert_that_stops_with_its_folders_cleared_loses_nothing(spark, warehouse):
-    def clear_everything(table, *_):
-        for folder in table.stored_folders():
-            table.clear(folder)
+def test_an_upsert_that_stops_with_its_batch_half_written_loses_nothing(spark, warehouse):
+    def write_nothing(table, rows, batch):
+        write_batch(table, rows.limit(0), batch)
 
+    write_batch = BatchTable.write_batch
     upsert.merge_item_loads(warehouse, bronze(spark, items=VERSIONS, loads=COMMITS[:2]), batches=2)
     everything = bronze(spark, items=VERSIONS, loads=COMMITS)
-    with stopped_at(DatedTable, "replace", after=clear_everything):
+    with stopped_at(BatchTable, "write_batch", after=write_nothing):
         upsert.merge_item_loads(warehouse, everything)
     upsert.merge_item_loads(warehouse, everything)
     assert_merged(warehouse)
+
+
+def test_a_small_upsert_neither_reads_nor_rewrites_the_stored_rows(spark, warehouse, tmp_path):
+    upsert.merge_item_loads(warehouse, bronze(spark, items=VERSIONS, loads=COMMITS[:2]))
+    with unreadable(tmp_path / "warehouse/silver/latest_order_items/rows"):
+        upsert.merge_item_loads(warehouse, bronze(spark, items=VERSIONS, loads=COMMITS))
+    assert_merged(warehouse)
+
+
+def test_older_silver_never_displaces_facts_that_a_stream_has_refreshed(spark, tmp_path):
+    def priced(price):
+        return shop(spark, orders=[order("a")], order_items=[item("a", price=price)])
+
+    def stored_prices():
+        return [table.read().first().price for table in (warehouse.order_items, warehouse.facts)]
+
+    warehouse = Warehouse(spark, str(tmp_path), bronze(spark).catalog_only())
+    daily.run_day(warehouse, priced("100.00"), FRIDAY)
+    daily.run_day(warehouse, priced("70.00"), FRIDAY, "bronze")
+    start_job("fact-refresh", warehouse, None).awaitTermination()
+    for step in ("facts", "dimensions"):
+        daily.run_day(warehouse, None, FRIDAY, step)
+    assert stored_prices() == [100, 70]
+    assert rows(recovery.unfinished_dates(warehouse, Dates([FRIDAY]))) == [(FRIDAY, "unfinished build")]
+
+    assert rows(recovery.apply_reloads(warehouse), "business_date") == [(FRIDAY,)]
+    assert stored_prices() == [70, 70]
+    assert recovery.unfinished_dates(warehouse, Dates([FRIDAY])).isEmpty()
+
+
+def test_a_reload_that_repeats_an_order_of_another_date_is_not_published(spark, tmp_path):
+    orders = [raw_order("a"), raw_order("a", SATURDAY)]
+    commits = [shop_commit(FRIDAY), shop_commit(SATURDAY), catalog_commit()]
+    warehouse = Warehouse(spark, str(tmp_path), bronze(spark, orders, [raw_item("a")], loads=commits))
+    with pytest.raises(CheckFailedError, match=r"unique\(order_id\)"):
+        recovery.apply_reloads(warehouse)
+    assert warehouse.facts.read().isEmpty()
+
+
+def test_a_release_rebuilds_only_the_affected_dates_even_after_a_stop(spark, tmp_path):
+    items = [
+        raw_item("a/b", "1", product_id="new", price="5.00"),
+        raw_item("a/b", "2", product_id="new", price="-1.00"),
+        raw_item("a/b", "3", product_id="gone"),
+        raw_item("c", "1", SATURDAY, product_id="gone"),
+        # Only the first of these two copies is held back for its product, and that product stays unknown.
+        *[raw_item("c", "2", SATURDAY, product_id=name) for name in ("absent", "new")],
+    ]
+    catalogs = [product("gone", "old"), product("new", "fresh", SECOND_LOAD)]
+    commits = [shop_commit(FRIDAY), shop_commit(SATURDAY), catalog_commit(), catalog_commit(SECOND_LOAD)]
+    history = bronze(spark, [raw_order("a/b"), raw_order("c", SATURDAY)], items, catalog=catalogs, loads=commits)
+    warehouse = Warehouse(spark, str(tmp_path), history)
+    Build.of_loads(warehouse, history.current_loads(), history.previous_catalog()).run()
+
+    with stopped_at(transform, "store_facts"):
+        release.release_items(warehouse)
+    assert rows(release.release_items(warehouse)) == [(FRIDAY, 1, 1, 1, 10, 5)]
+    assert rows(warehouse.report()) == [(FRIDAY, "fresh", 5, 1, 1), (SATURDAY, "Uncategorized", 10, 1, 1)]
+    assert not release.affected_dates(warehouse)

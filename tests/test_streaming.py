@@ -9,10 +9,12 @@ import pytest
 from ordermill.dates import Dates
 from ordermill.definitions import definition
 from ordermill.errors import SourceError
+from ordermill.jobs.compaction import compact_warehouse
 from ordermill.jobs.extract import extract_shop
 from ordermill.jobs.transform import store_dim_product
 from ordermill.schemas import ORDER_ITEMS, ORDER_REVIEWS, ORDERS
-from ordermill.storage.tables import BatchTable, DatedTable, Table
+from ordermill.storage.logs import BatchTable
+from ordermill.storage.tables import Table
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming import sales
 from ordermill.streaming.landing import OrderLanding
@@ -40,7 +42,7 @@ from tests.builders import (
     write_file,
 )
 from tests.compare import assert_matches_sql, rows
-from tests.stopping import stopped_at
+from tests.stopping import stopped_at, unreadable
 
 
 class Topics:
@@ -85,6 +87,10 @@ def test_orders_land_once_after_stops_before_and_after_the_commit(warehouse, top
     assert rows(warehouse.loads.read(), "stream_batch", "row_counts.orders") == [(0, 1), (0, 1), (1, 1)]
     assert warehouse.bronze().snapshot().orders.isEmpty()
 
+    copy = Warehouse(warehouse.spark, f"{warehouse.root}-compact")
+    compact_warehouse(warehouse, copy)
+    assert rows(OrderLanding(copy).result()) == rows(copy.bronze().orders) == rows(OrderLanding(warehouse).result())
+
 
 def test_an_older_or_invalid_version_never_displaces_the_latest_order(spark, warehouse, topics):
     def land(*versions):
@@ -97,7 +103,7 @@ def test_an_older_or_invalid_version_never_displaces_the_latest_order(spark, war
         raw_order("a", FRIDAY, THIRD_LOAD, order_status="lost"),
         raw_order("b", SATURDAY, order_status="canceled"),
     )
-    with stopped_at(DatedTable, "replace", after=DatedTable.replace):
+    with stopped_at(BatchTable, "write_batch", after=BatchTable.write_batch):
         topics.run("latest-orders")
     topics.run("latest-orders")
 
@@ -124,13 +130,14 @@ def test_each_commit_refreshes_its_date_even_to_nothing(spark, tmp_path):
     assert rows(applied, "business_date", "loaded_at") == rows(warehouse.bronze().current_loads())
 
 
-def test_items_count_once_however_long_before_or_after_their_order_they_arrive(spark, warehouse, topics):
+def test_items_count_once_however_long_before_or_after_their_order_they_arrive(spark, warehouse, topics, tmp_path):
     store_dim_product(warehouse, bronze(spark).current_catalog())
     topics.send(ORDERS, order("first"), order("lost", status="canceled"))
     topics.send(ORDER_ITEMS, item("first", 1), item("last", 1, "unlisted", "-4.00"), item("orphan"))
     topics.run("live-revenue")
     topics.send(ORDER_ITEMS, item("lost"))
-    topics.run("live-revenue")
+    with unreadable(tmp_path / "warehouse/silver/waiting_items"):
+        topics.run("live-revenue")
     assert rows(sales.LiveRevenue(warehouse).result()) == [(FRIDAY, "lights", 10, 1, 1)]
 
     topics.send(ORDERS, order("last"))
@@ -141,6 +148,11 @@ def test_items_count_once_however_long_before_or_after_their_order_they_arrive(s
     report = rows(sales.LiveRevenue(warehouse).result())
     assert report == [(FRIDAY, "Uncategorized", -4, 1, 1), (FRIDAY, "lights", 20, 1, 2)]
 
+    topics.send(ORDER_ITEMS, item("last", 2, "unlisted"))
+    with unreadable(tmp_path / "warehouse/silver/waiting_items"):
+        topics.run("live-revenue")
+    assert rows(sales.LiveRevenue(warehouse).result())[0] == (FRIDAY, "Uncategorized", 6, 1, 2)
+
 
 def test_a_late_order_still_joins_its_four_windows(warehouse, topics):
     topics.send(ORDERS, order("a", "2018-03-09 10:00"), order("z", "2018-10-01 00:00"))

@@ -1,10 +1,18 @@
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from ordermill.dates import Dates
-from ordermill.storage.tables import BatchTable, DatedTable, Table
+from ordermill.errors import JobError
+from ordermill.session import run_together
+from ordermill.storage import logs
+from ordermill.storage.key_index import KeyIndex
+from ordermill.storage.logs import BatchTable, LogTable, last_batch_per
+from ordermill.storage.tables import DatedTable, Table
+from ordermill.storage.versions import SwappedTable
 from tests.builders import FRIDAY, QUIET_DAY, SATURDAY, frame
 from tests.compare import rows, settings
 
@@ -20,7 +28,7 @@ def table(spark, tmp_path):
     return DatedTable(spark, str(tmp_path / "table"), COLUMNS, ("name",))
 
 
-@pytest.mark.parametrize("kind", [Table, DatedTable, BatchTable])
+@pytest.mark.parametrize("kind", [Table, DatedTable, BatchTable, LogTable, SwappedTable])
 def test_an_unwritten_table_reads_as_empty(spark, tmp_path, kind):
     unwritten = kind(spark, str(tmp_path / "table"), COLUMNS, ("name",))
     for _ in range(2):
@@ -80,4 +88,35 @@ def test_writing_a_batch_again_doubles_nothing(spark, tmp_path):
     for _ in range(2):
         batches.write_batch(named(spark, (FRIDAY, "a")), 10)
     assert batches.read().count() == 3
-    assert rows(batches.latest("business_date")) == [(FRIDAY, "a"), (SATURDAY, "only")]
+    latest = replace(batches, condense=last_batch_per("business_date"))
+    assert rows(latest.read()) == [(FRIDAY, "a"), (SATURDAY, "only")]
+    with pytest.raises(JobError, match="already past"):
+        batches.write_batch(batches.empty(), 9)
+
+
+def test_merged_batches_are_read_in_place_of_their_parts(spark, tmp_path):
+    batches = BatchTable(spark, str(tmp_path), COLUMNS, ("name",), last_batch_per("business_date"), merge_every=2)
+    for batch in range(7):
+        batches.write_batch(named(spark, (FRIDAY if batch else SATURDAY, str(batch))), batch)
+    assert rows(batches.read()) == [(FRIDAY, "6"), (SATURDAY, "0")]
+    assert len(batches.read().inputFiles()) == 3
+
+
+def test_a_long_log_keeps_every_row_in_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "APPENDS_PER_FOLDER", 2)
+    log, entries = LogTable(spark, str(tmp_path), COLUMNS, ("name",)), [(FRIDAY, f"{n:02}") for n in range(19)]
+    for entry in entries[:11]:
+        log.append_at_once(named(spark, entry))
+    assert rows(log.read()) == entries[:11] and len(log.read().inputFiles()) == 4
+    run_together(spark, [partial(log.append_at_once, named(spark, entry)) for entry in entries[11:]])
+    assert rows(log.read().distinct()) == entries
+
+
+def test_the_key_index_reads_only_dates_that_it_cannot_rule_out(spark, table, tmp_path):
+    index, today = KeyIndex(table, "name", str(tmp_path / "index")), date(2018, 4, 1)
+    indexed = named(spark, (FRIDAY, "a"), (FRIDAY, "z"), (SATURDAY, "m"))
+    index.add(indexed)
+    table.replace(indexed.union(named(spark, (QUIET_DAY, "n"))), Dates.between(FRIDAY, QUIET_DAY))
+    found = index.namesakes(named(spark, (today, "m"), (today, "n"), (today, "o")), Dates([today]))
+    assert rows(found, *COLUMNS) == [(SATURDAY, "m"), (QUIET_DAY, "n")]
+    assert not any(str(FRIDAY) in path for path in found.inputFiles())

@@ -126,6 +126,21 @@ def test_an_old_catalog_comes_back_only_when_reverting_is_allowed(spark, warehou
         assert rows(warehouse.bronze().current_catalog(), "product_id") == [(current,)]
 
 
+def test_reverting_gives_the_same_catalog_on_every_rerun(spark, warehouse):
+    old = workbook([("old",)])
+    files = files_of(spark, a=old, b=workbook([("new",)]), c=old, d=old)
+    for expected in (["loaded", "loaded", "loaded", "skipped"], ["skipped"] * 4):
+        outcomes = rows(ingest_workbooks(warehouse, files, allow_revert=True), "file_path", "outcome")
+        assert [outcome for _, outcome in outcomes] == expected
+        assert rows(warehouse.bronze().current_catalog(), "product_id") == [("old",)]
+
+
+def test_every_escaped_character_is_decoded(spark):
+    escaped = {"_x20AC_5": "€5", "_xD83D__xde00_": "😀", "_x005F_x20AC_": "_x20AC_", "a_xD83D_": "a\ufffd"}
+    read = workbooks.sheet_rows(workbooks.decode(files_of(spark, only=workbook([(text,) for text in escaped]))))
+    assert [text for _, text in rows(read, "sheet_row", "product_id")] == list(escaped.values())
+
+
 def test_a_single_workbook_that_is_absent_or_broken_is_an_error(warehouse, tmp_path):
     path = tmp_path / "catalog.xlsx"
     with pytest.raises(SourceError, match="No such file"):
