@@ -1,4 +1,4 @@
-"""The expected results that FIXTURES.md records in its sections 2 to 5."""
+"""A made-up shop of five orders, with every result worked out by hand."""
 
 from datetime import date
 
@@ -36,7 +36,7 @@ PRODUCTS = [("p1", "brinquedos"), ("p2",), ("p3", "pc_gamer")]
 TRANSLATIONS = [("brinquedos", "toys"), ("cama_mesa_banho", "bed_bath_table")]
 
 
-def test_the_mini_dataset_gives_the_golden_report(spark, tmp_path):
+def test_the_mini_dataset_gives_the_expected_report(spark, tmp_path):
     warehouse, source, both = Warehouse(spark, str(tmp_path / "warehouse")), shop(spark, **MINI_SHOP), Dates([D, D2])
     catalog = tmp_path / "catalog.xlsx"
     catalog.write_bytes(workbook(PRODUCTS, TRANSLATIONS))
@@ -56,7 +56,7 @@ def test_the_mini_dataset_gives_the_golden_report(spark, tmp_path):
         reconcile.require_match(warehouse, source, both)
 
 
-def test_the_golden_copies_win(spark):
+def test_the_expected_copies_win(spark):
     original = raw_item("o1", price="100.00", freight_value="10.00")
     copies = [
         raw_item("o1", "01", price="99.00"),
