@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with rows written out in a test."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -66,6 +67,14 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def plan(frame):
+    """The physical plan as text, with long filters and paths in full."""
+    text = StringIO()
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(text):
+        frame.explain()
+    return text.getvalue()
+
+
 def _first_difference(found, wanted):
     return next(f"{a!r} is not {b!r}" for a, b in zip(found.to_pylist(), wanted.to_pylist()) if a != b)
 

@@ -1,8 +1,6 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
@@ -13,7 +11,7 @@ from ordermill.registry import all_queries
 from ordermill.session import checkpoint
 from ordermill.sources.folder import read_bronze, read_shop
 from ordermill.sources.shop import extract_orders
-from tests.compare import rows, settings
+from tests.compare import plan, rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's limits for splitting a join partition, scaled down to the test data.
@@ -24,13 +22,6 @@ TINY_PARTITIONS = {
 }
 
 
-def plan(frame):
-    text = StringIO()
-    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(text):
-        frame.explain()
-    return text.getvalue()
-
-
 def scan_of(table, text):
     return next(line for line in text.splitlines() if "FileScan" in line and f"/{table}.parquet" in line)
 
