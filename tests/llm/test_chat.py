@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.chat import END, START, format_conversations, parse_turns, trained_texts
 from tests.builders import frame
-from tests.compare import rows
+from tests.compare import plan, rows
 from tests.llm.texts import by_id, numbered, stored
-from tests.test_plans import plan
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 
