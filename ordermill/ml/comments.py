@@ -1,13 +1,14 @@
 """Learning from review comments: whether one is a complaint, and what complaints are about."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import day_of
@@ -55,19 +56,20 @@ def complaint_topics(reviews: DataFrame, topics: int = 8) -> DataFrame:
     distinct = complaints.dropna(subset="review_comment").distinct()
     documents = checkpoint(telling.transform(_tokenizer().transform(distinct)).drop("words"))
 
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_WORDS)
-    counted = hashing.transform(documents)
-    share = F.nullif(F.array_max("mix"), F.lit(0.0))
-    topic = F.array_position("mix", share).cast("int") - 1
-    shared = _shared_buckets(counted)
-    if any(shared):
-        weighted = ElementwiseProduct(scalingVec=shared, inputCol="counts", outputCol="features").transform(counted)
-        passes = {"maxIter": TOPIC_PASSES, "subsamplingRate": 1.0, "learningOffset": 1.0}
-        model = LDA(k=topics, seed=1, **passes).fit(weighted)
-        mixed = model.transform(weighted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        labels = _topic_labels(model.describeTopics(TERMS_PER_TOPIC), documents, hashing)
+    # There are only HASHED_WORDS buckets, so a vocabulary of that size has room for them all.
+    hashed = documents.withColumn("buckets", F.transform("terms", _bucket))
+    counter = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=HASHED_WORDS, minDF=2).fit(hashed)
+    if buckets := counter.vocabulary:
+        counted = counter.transform(hashed)
+        model = LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(counted)
+        described = model.describeTopics(TERMS_PER_TOPIC).orderBy("topic").collect()
+        labels = _labels([[buckets[index] for index in row.termIndices] for row in described], documents)
+        mixed = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     else:
         labels, mixed = [""], documents.withColumn("mix", F.array(F.lit(0.0)))
+
+    share = F.nullif(F.array_max("mix"), F.lit(0.0))
+    topic = F.array_position("mix", share).cast("int") - 1
     return mixed.select(
         *complaints.columns,
         topic.alias("topic"),
@@ -76,22 +78,16 @@ def complaint_topics(reviews: DataFrame, topics: int = 8) -> DataFrame:
     )
 
 
-def _shared_buckets(counted: DataFrame) -> list[float]:
-    """Per hash bucket, 1 if it occurs in more than one comment. Only such a word can link comments to a theme."""
-    frequencies = [] if counted.isEmpty() else IDF(inputCol="counts").fit(counted).docFreq
-    return [float(frequency > 1) for frequency in frequencies]
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(HASHED_WORDS)).cast("string")
 
 
-def _topic_labels(described: DataFrame, documents: DataFrame, hashing: HashingTF) -> list[str]:
+def _labels(strongest: list[list[str]], documents: DataFrame) -> list[str]:
     """Names each topic's strongest hash buckets by the most frequent word that falls into them."""
-    words = documents.select(F.explode("terms").alias("word")).groupBy("word").count()
-    bucket = F.unwrap_udt(F.col("counts"))["indices"][0].alias("bucket")
-    hashed = hashing.transform(words.withColumn("terms", F.array("word")))
-    names = hashed.groupBy(bucket).agg(F.max(F.struct("count", "word"))["word"].alias("word"))
-    strongest = described.select("topic", F.posexplode("termIndices").alias("place", "bucket"))
-    label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("label")
-    labels = strongest.join(names, "bucket", "left").groupBy("topic").agg(label)
-    return [row.label for row in sorted(labels.collect())]
+    words = documents.select(F.explode("terms").alias("word")).withColumn("bucket", _bucket(F.col("word")))
+    counts = words.where(F.col("bucket").isin(*chain(*strongest))).groupBy("bucket", "word").count()
+    names = dict(counts.groupBy("bucket").agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [" ".join(names[bucket] for bucket in buckets) for buckets in strongest]
 
 
 def _tokenizer() -> Transformer:
