@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ordermill.errors import JobError
 from ordermill.functions.calendar import month_of
 from ordermill.jobs.extract import commit_records
+from ordermill.jobs.stream_loads import StreamLoads
 from ordermill.operators.combine import stack, tally
 from ordermill.plans.bronze import CATALOG_LOAD, Bronze
 from ordermill.schemas import EXTRACTED_TABLES, SHOP_TABLES
 from ordermill.session import run_together
 from ordermill.storage import files
 from ordermill.storage.warehouse import Warehouse
-from ordermill.streaming.landing import StreamLoads
 
 
 def compact_warehouse(source: Warehouse, target: Warehouse) -> DataFrame:

@@ -1,62 +1,15 @@
-"""Landing a stream in Bronze as many small committed loads."""
+"""Landing a stream of orders in Bronze as many small committed loads."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.jobs.extract import commit_records
-from ordermill.plans.bronze import LOAD_KEY
-from ordermill.schemas import ORDERS, SourceTable
+from ordermill.jobs.stream_loads import StreamLoads
+from ordermill.schemas import ORDERS
 from ordermill.sources.shop import orders_as_text
-from ordermill.storage.warehouse import Warehouse, next_load_time
+from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.runner import start_batches
 
 
-class StreamLoads:
-    """The loads that a stream adds to the Bronze copy of one shop table.
-
-    They are committed under a kind of their own. A stream load holds only part of a date, so the
-    daily job must not take it for the date's current load.
-    """
-
-    def __init__(self, warehouse: Warehouse, table: SourceTable):
-        self.rows = warehouse.bronze_table(table)
-        self._warehouse = warehouse
-        self._table = table
-        self._kind = f"{table.name}_stream"
-
-    def land(self, text_rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append and commit a batch, unless it is committed already. Returns it with its load time.
-
-        An attempt that stopped before its commit leaves rows under a load time that no record names.
-        """
-        commits = self._warehouse.loads.read()
-        this_batch = commits.where((F.col("load_kind") == self._kind) & (F.col("stream_batch") == batch_id))
-        committed_at = this_batch.agg(F.unix_micros(F.max("_loaded_at"))).first()[0]
-        loaded_at = committed_at or next_load_time(commits)
-        stamped = text_rows.withColumn("_loaded_at", F.timestamp_micros(F.lit(loaded_at)))
-        if committed_at is None:
-            self.rows.append(stamped)
-            records = commit_records(stamped.select(LOAD_KEY), {self._table.name: stamped}, self._kind, batch_id)
-            self._warehouse.commit(records)
-        return stamped
-
-    def committed_rows(self) -> DataFrame:
-        """The rows of every committed batch."""
-        commits = self._commits()
-        return self.rows.read().join(commits, LOAD_KEY, "left_semi").select(*self.rows.columns)
-
-    def copy_to(self, target: Warehouse) -> None:
-        """Add the committed batches to another warehouse, their rows first."""
-        commits = self._commits()
-        if not commits.isEmpty():
-            target.bronze_table(self._table).append(self.rows.read().join(commits, LOAD_KEY, "left_semi"))
-            target.commit(commits)
-
-    def _commits(self) -> DataFrame:
-        return self._warehouse.loads.read().where(F.col("load_kind") == self._kind)
-
-
 class OrderLanding:
     """Lands each shop order of a stream in Bronze exactly once."""
 

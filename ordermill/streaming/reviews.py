@@ -10,13 +10,13 @@ from ordermill.dates import Dates
 from ordermill.functions.calendar import day_of
 from ordermill.functions.commerce import has_low_score
 from ordermill.functions.text import as_text, record_key, row_digest
+from ordermill.jobs.stream_loads import StreamLoads
 from ordermill.operators.combine import stack
 from ordermill.operators.validation import Rule, first_broken
 from ordermill.schemas import ORDER_REVIEWS, TEXT, WALL_CLOCK
 from ordermill.session import run_together
 from ordermill.storage.logs import BatchTable, last_batch_per
 from ordermill.storage.warehouse import QUARANTINE, Warehouse
-from ordermill.streaming.landing import StreamLoads
 from ordermill.streaming.runner import start_batches
 
 REVIEW_RULES = (
