@@ -7,6 +7,8 @@ from ordermill.llm.batches import unused_name
 from ordermill.session import checkpoint
 
 MAX_BROADCAST_KEYS = 1_000_000
+# A cluster with memory to spare can raise that limit by this setting.
+LIMIT_SETTING = "spark.ordermill.maxBroadcastKeys"
 
 
 def with_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
@@ -23,5 +25,5 @@ def _filter_by(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataF
     """Keys are ids or digests, so their count bounds their size. More than the limit are joined by a shuffle."""
     name = unused_name(rows, "listed_key")
     stored = checkpoint(keys.toDF(name))
-    small = stored.count() <= MAX_BROADCAST_KEYS
+    small = stored.count() <= int(rows.sparkSession.conf.get(LIMIT_SETTING, str(MAX_BROADCAST_KEYS)))
     return rows.join(F.broadcast(stored) if small else stored, key == F.col(name), how)
