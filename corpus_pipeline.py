@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before kept, and the da
 return their input's columns, extra ones included, and an empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ordermill.llm.piece_model import read_tokenizer_file
 from ordermill.llm.pieces import encode_pieces
 from ordermill.llm.queries import PIECE_MODEL
 from ordermill.llm.repetition import drop_repetitive
-from ordermill.session import scratch_path
+from ordermill.session import build_session, scratch_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces each text by ``token_ids``, ``n_tokens`` and ``parity``. A null or empty text has no tokens."""
+    """Replaces each text by its verified ``token_ids`` and their number. A null or empty text has no tokens."""
     return encode_pieces(docs, read_tokenizer_file(PIECE_MODEL)).drop("text")
 
 
@@ -60,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
