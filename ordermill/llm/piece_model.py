@@ -74,6 +74,20 @@ class PieceModel:
             tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(alternatives)), "isolated")
         return tokenizer
 
+    def keeps_words_apart(self) -> bool:
+        """Whether a word, with the spaces before it, has the same ids in any text."""
+        spellings = [piece.text for piece in self.pieces]
+        rewrites = self.character_map or self.squeezes_spaces or not self.adds_prefix
+        return not rewrites and MARKER in spellings and not any(MARKER in text.lstrip(MARKER) for text in spellings)
+
+    def surfaces(self) -> list[bytes]:
+        """The UTF-8 bytes that each id stands for."""
+        fixed = {CONTROL: "", UNKNOWN: self.unknown_surface.strip()}
+        return [
+            bytes.fromhex(text[3:5]) if kind == BYTE else fixed.get(kind, text).replace(MARKER, " ").encode()
+            for text, _, kind in self.pieces
+        ]
+
     def _spellings(self) -> list[str]:
         """No normalised text holds a space, so one in front keeps a piece from being matched."""
         return [f" {piece.text}" if piece.kind in (UNKNOWN, CONTROL, UNUSED) else piece.text for piece in self.pieces]

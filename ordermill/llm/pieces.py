@@ -2,49 +2,60 @@
 
 import os
 from collections.abc import Iterator
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ordermill.llm.batches import Kernel, annotate, python_values
-from ordermill.llm.piece_model import PieceModel
+from ordermill.llm.batches import CHUNK_BYTES, Kernel, annotate, list_array, python_values
+from ordermill.llm.piece_model import MARKER, PieceModel
 
 THREADS_PER_TASK = 2
+
+# The more text a batch holds, the smaller is the share of its words that are new.
+_WORDWISE_CHUNK_BYTES = 8 << 20
+_WORDS_PER_INPUT = 200
 _ROWS_PER_DECODE = 256
+_IDS = pa.list_(pa.int32())
+_FIELDS = {"token_ids": _IDS, "n_tokens": pa.int64(), "parity": pa.bool_(), "round_trip": pa.bool_()}
 
 
 def encode_pieces(
     docs: DataFrame, model: bytes, verify: bool = True, threads: int = THREADS_PER_TASK, text: str = "text"
 ) -> DataFrame:
-    """Every row of ``docs`` with the ``token_ids`` of its text, ``n_tokens`` and ``parity``.
+    """Every row of ``docs`` with the ``token_ids`` of its text, ``n_tokens``, ``parity`` and ``round_trip``.
 
     ``model`` is the content of a unigram or BPE model file. No begin or end token is added and nothing is cut.
-    With ``verify``, the sentencepiece library encodes every text as well and ``parity`` says whether the two
-    agree; where they do not, its ids are the ones returned. Without it, ``parity`` is null.
+    With ``verify``, the sentencepiece library encodes every whole text as well and ``parity`` says whether the
+    two agree. Where they do not, as when rounding breaks a unigram tie, its ids are returned. Without ``verify``,
+    ``parity`` is null. ``round_trip`` says whether the pieces spell the text exactly.
 
     A null or empty text has no tokens, repeated rows get equal results, and an empty table gives none. Other
-    columns pass through, nulls included, unless they have one of the three names; those are replaced.
+    columns pass through, nulls included, unless they have one of the four names; those are replaced.
     """
-    definition = PieceModel.parse(model).tokenizer().to_str()
+    parsed = PieceModel.parse(model)
+    wordwise, surfaces, prefix = parsed.keeps_words_apart(), pa.array(parsed.surfaces()), " " * parsed.adds_prefix
+    definition = (replace(parsed, adds_prefix=False) if wordwise else parsed).tokenizer().to_str()
 
     def make_encoder() -> Kernel:
         tokenizer, original = _load(definition, threads), SentencePieceProcessor(model_proto=model)
 
         def encode(texts: pa.Array) -> dict:
-            values, parity = python_values(texts), [None] * len(texts)
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(values, add_special_tokens=False)]
-            if verify:
-                rebuilt, ids = ids, original.encode(values, num_threads=threads)
-                parity = [ours == theirs for ours, theirs in zip(rebuilt, ids)]
-            return {"token_ids": ids, "n_tokens": list(map(len, ids)), "parity": parity}
+            prefixed = pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, prefix))
+            ids = _encode_wordwise(tokenizer, surfaces, prefixed) if wordwise else _encode(tokenizer, texts)
+            ids, parity = _verified(original, texts, ids) if verify else (ids, [None] * len(texts))
+            spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, surfaces.take(ids.values)), b"")
+            round_trip = pc.equal(spelled, prefixed.cast(pa.binary()))
+            return dict(zip(_FIELDS, (ids, pc.list_value_length(ids), parity, round_trip)))
 
         return encode
 
-    fields = {"token_ids": pa.list_(pa.int32()), "n_tokens": pa.int64(), "parity": pa.bool_()}
-    return annotate(docs, [text], make_encoder, fields)
+    return annotate(docs, [text], make_encoder, _FIELDS, _WORDWISE_CHUNK_BYTES if wordwise else CHUNK_BYTES)
 
 
 def decode_pieces(
@@ -72,3 +83,53 @@ def _load(definition: str, threads: int) -> Tokenizer:
     # The library sizes its thread pool once per process, by default to the whole machine.
     os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM="true")
     return Tokenizer.from_str(definition)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = tokenizer.encode_batch_fast(python_values(texts), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+
+def _encode_wordwise(tokenizer: Tokenizer, surfaces: pa.Array, prefixed: pa.Array) -> pa.Array:
+    """Encodes each distinct word of a batch once, and puts the texts together from those ids."""
+    words, first_words = _words_with_spaces(pc.replace_substring(prefixed, MARKER, " ").cast(pa.string()))
+    if not len(words):
+        return _encode(tokenizer, prefixed)
+    distinct = words.dictionary_encode()
+    per_word = _encode_words(tokenizer, surfaces, distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+
+
+def _words_with_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before every run of spaces, and the bounds of each text among those words."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    is_space = np.frombuffer(content, np.uint8, bounds[-1]) == ord(" ")
+    is_cut = np.r_[is_space, False] & ~np.r_[False, is_space]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, bounds)
+
+
+def _encode_words(tokenizer: Tokenizer, surfaces: pa.Array, words: pa.Array) -> pa.Array:
+    """The ids of each word. An input costs the library far more than a word, so words go in joined."""
+    # Spaces from the end of a text would run into those of the next word, so they end an input.
+    ends_input = pc.ends_with(words, " ").to_numpy(zero_copy_only=False)
+    ends_input[::_WORDS_PER_INPUT] = ends_input[-1] = True
+    encoded = _encode(tokenizer, pc.binary_join(list_array(words, np.diff(np.flatnonzero(ends_input), prepend=-1)), ""))
+
+    ids = encoded.values.to_numpy()
+    opens, closes = (test(surfaces, " ").to_numpy(zero_copy_only=False)[ids] for test in (pc.starts_with, pc.ends_with))
+    starts_word = np.r_[opens, False] & ~np.r_[False, closes]
+    starts_word[encoded.offsets.to_numpy()] = True
+    return list_array(ids, np.diff(np.flatnonzero(starts_word)))
+
+
+def _verified(original: SentencePieceProcessor, texts: pa.Array, ids: pa.Array) -> tuple[pa.Array, list[bool]]:
+    rows, parity = ids.to_numpy(zero_copy_only=False), []
+    for position, text in enumerate(python_values(texts)):
+        expected = original.encode(text)
+        parity.append(rows[position].tolist() == expected)
+        if not parity[-1]:
+            rows[position] = expected
+    return ids if all(parity) else pa.array(rows, _IDS), parity

@@ -8,7 +8,7 @@ from ordermill.llm.corpus import read_table
 from ordermill.llm.decontamination import flag_contamination
 from ordermill.llm.near_duplicates import near_duplicate_classes
 from ordermill.llm.piece_model import read_tokenizer_file
-from ordermill.llm.pieces import decode_pieces, encode_pieces
+from ordermill.llm.pieces import encode_pieces
 from ordermill.llm.pii import find_pii, fit_pii_model
 from ordermill.llm.pii_examples import plant_examples
 from ordermill.llm.quality_model import fit_quality_model, score_quality
@@ -56,10 +56,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, whether both libraries agree on them, and whether they decode to its text."""
-    model = read_tokenizer_file(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "token_ids", "n_tokens", "parity", round_trip.alias("round_trip"))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), read_tokenizer_file(PIECE_MODEL))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
