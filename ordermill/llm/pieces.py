@@ -18,9 +18,9 @@ from ordermill.llm.piece_model import MARKER, PieceModel
 THREADS_PER_TASK = 2
 
 # The more text a batch holds, the smaller is the share of its words that are new.
-_WORDWISE_CHUNK_BYTES = 8 << 20
+_WORDWISE_CHUNK_BYTES = 4 << 20
 _WORDS_PER_INPUT = 200
-_ROWS_PER_DECODE = 256
+_INPUTS_PER_CALL = 64
 _IDS = pa.list_(pa.int32())
 _FIELDS = {"token_ids": _IDS, "n_tokens": pa.int64(), "parity": pa.bool_(), "round_trip": pa.bool_()}
 
@@ -71,8 +71,8 @@ def decode_pieces(
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _load(definition, threads)
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_DECODE):
-                arrays = batch[start : start + _ROWS_PER_DECODE].to_numpy(zero_copy_only=False)
+            for start in range(0, len(batch), _INPUTS_PER_CALL):
+                arrays = batch[start : start + _INPUTS_PER_CALL].to_numpy(zero_copy_only=False)
                 lists = [[] if ids is None else ids[ids >= 0].astype(int).tolist() for ids in arrays]
                 yield pa.array(tokenizer.decode_batch(lists), pa.string())
 
@@ -86,8 +86,15 @@ def _load(definition: str, threads: int) -> Tokenizer:
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    encodings = tokenizer.encode_batch_fast(python_values(texts), add_special_tokens=False)
-    return pa.array([encoding.ids for encoding in encodings], _IDS)
+    """The library holds about a hundred bytes per token, so it gets only a few inputs at a time."""
+
+    def encode(values: list[str]) -> pa.Array:
+        encodings = tokenizer.encode_batch_fast(values, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+    values = python_values(texts)
+    starts = range(0, len(values), _INPUTS_PER_CALL)
+    return pa.concat_arrays([encode(values[start : start + _INPUTS_PER_CALL]) for start in starts])
 
 
 def _encode_wordwise(tokenizer: Tokenizer, surfaces: pa.Array, prefixed: pa.Array) -> pa.Array:
