@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import annotate, unused_name
 from ordermill.llm.boosting import Bins, Tree, logistic_derivatives, prior_log_odds, sigmoid
 from ordermill.llm.pii_candidates import KINDS, SCREEN, Candidate, base_spans, describe, propose
+from ordermill.llm.sampling import lowest_hashes
 from ordermill.llm.spans import SPAN_FIELDS, replace_ranges, screened
 
 _CANDIDATES_PER_BATCH = 8192
@@ -68,8 +69,8 @@ def fit_pii_model(annotated: DataFrame, training: PiiTraining = PiiTraining()) -
 
     schema = "draw long, examples array<struct<kind: string, features: array<double>, label: boolean>>"
     candidates = annotated.select("text", "labels", F.xxhash64("text").alias("draw")).mapInArrow(examples, schema)
-    flat = candidates.select("draw", F.inline("examples"))
-    sample = flat.orderBy(*flat.columns).limit(training.max_candidates).toArrow()
+    flat = candidates.select("draw", F.posexplode("examples")).select("draw", "pos", "col.*").distinct()
+    sample = lowest_hashes(flat, flat.columns, training.max_candidates).toArrow()
     held_back = sample["draw"].to_numpy() % 3 == 0
     if held_back.all() or not held_back.any():
         return PiiModel(Bins([]), [], 0.0, 0.0, {})

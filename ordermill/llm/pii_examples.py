@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm.pii_candidates import CONTEXT_CHARS, CUES, HARMLESS_CUES, UNITS, iban_remainder, is_valid, luhn_sum
-from ordermill.session import checkpoint
+from ordermill.llm.sampling import lowest_hashes
 
 # In a shape, # is a digit, ! a digit from 2 to 9, % a number up to 255, & a hex digit, ~ a word and ? a check digit.
 # A bar separates alternatives.
@@ -53,7 +53,7 @@ def plant_examples(docs: DataFrame, n_examples: int = 9000, max_documents: int =
     The same texts always give the same rows. A null text counts as empty, and an empty table gives no rows.
     """
     texts = docs.select(F.coalesce(text, F.lit("")).alias("text")).withColumn("draw", F.xxhash64("text"))
-    draws = checkpoint(texts.select("draw").distinct().orderBy("draw").limit(max_documents))
+    draws = lowest_hashes(texts.select("draw").distinct(), ["draw"], max_documents)
     per_text = ceil(n_examples / max(draws.count(), 1))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

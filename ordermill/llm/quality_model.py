@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.batches import annotate
 from ordermill.llm.boosting import Bins, Tree, logistic_derivatives, prior_log_odds, sigmoid
+from ordermill.llm.sampling import lowest_hashes
 from ordermill.llm.units import Units, split_lines, split_words
 
 # Each of these features is the share of words, or of lines, in which its pattern occurs.
@@ -111,18 +112,11 @@ def fit_quality_model(
     Labels that are null, have no id or have no document are ignored. An id with several labels takes their mean,
     and repeated documents count once. Without any usable label, every score is 0.5.
     """
-    draw = [F.xxhash64("id"), "id"]
-    sample = (
-        labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label"))
-        .dropna()
-        .groupBy("id")
-        .agg(F.avg("label").alias("label"))
-        .orderBy(*draw)
-        .limit(training.max_rows)
-    )
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")).dropna()
+    sample = lowest_hashes(known.groupBy("id").agg(F.avg("label").alias("label")), ["id"], training.max_rows)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
     described = annotate(texts, ["text"], lambda: _features, dict.fromkeys(FEATURES, pa.float64()))
-    rows = described.drop("text").distinct().orderBy(*draw, *FEATURES).limit(training.max_rows).toArrow()
+    rows = described.drop("text").distinct().orderBy("id", *FEATURES).limit(training.max_rows).toArrow()
     features = np.column_stack([rows[name].to_numpy() for name in FEATURES])
     return AdditiveModel.fit(features, rows["label"].to_numpy(), training)
 
