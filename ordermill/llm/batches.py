@@ -26,7 +26,8 @@ def annotate(
     """``rows`` with the ``fields`` that a kernel computes from their texts, replacing columns of the same name.
 
     Each task makes one kernel and calls it with one Arrow array per text column, about ``chunk_bytes``
-    at a time and with nulls as empty texts. A text is never cut. Other columns stay in the JVM.
+    at a time, with nulls as empty texts and invalid bytes as U+FFFD. A text is never cut. Other columns
+    stay in the JVM.
     """
     result_type = pa.struct(fields.items())
 
@@ -40,7 +41,7 @@ def annotate(
 
     # The mark only stops the optimizer from copying the call into a later filter, which would run it twice.
     function = F.arrow_udf(compute, from_arrow_type(result_type)).asNondeterministic()
-    texts = F.struct(*[F.coalesce(F.col(name), F.lit("")).alias(name) for name in text_columns])
+    texts = F.struct(*[F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in text_columns])
     result = unused_name(rows, "result")
     computed = rows.withColumn(result, function(texts))
     return computed.withColumns({name: F.col(result)[name] for name in fields}).drop(result)
