@@ -36,8 +36,10 @@ def remove_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps every row, replaces its secrets by a placeholder and recounts ``n_chars``. A null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Keeps every row, replaces its secrets by a placeholder and adjusts ``n_chars``. Nulls stay null."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    masked = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
