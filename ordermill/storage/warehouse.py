@@ -23,6 +23,8 @@ from ordermill.storage.versions import SwappedTable
 
 T = TypeVar("T", bound=StoredTable)
 
+_PRIVATE = "private_"
+
 # The tables that a daily run keeps current for other sessions to query.
 PUBLIC_TABLES = (
     *(f"bronze.{table.name}" for table in schemas.EXTRACTED_TABLES),
@@ -94,15 +96,17 @@ class Warehouse:
 
     ``inherited`` is Bronze history that is kept elsewhere. It is read as part of this warehouse and
     never written. With a ``prefix``, which may be empty, runs publish the warehouse's own tables in Spark's
-    catalog as ``PREFIXsilver.orders`` and so on. Without one only the report is published, under a private name.
+    catalog as ``PREFIXsilver.orders`` and so on, and later runs keep them current without being told again.
+    Without one only the report is published, under a private name.
     """
 
     def __init__(self, spark: SparkSession, root: str, inherited: Bronze | None = None, prefix: str | None = None):
         self.spark = spark
         self.root = root = files.qualified(spark, root)
         self.inherited = inherited
+        prefix = self._earlier_prefix() if prefix is None else prefix
         self._publishes_all = prefix is not None
-        self.prefix = prefix if self._publishes_all else f"w{hashlib.sha256(root.encode()).hexdigest()[:16]}_"
+        self.prefix = prefix if self._publishes_all else f"{_PRIVATE}{hashlib.sha256(root.encode()).hexdigest()[:16]}_"
         if self._publishes_all:
             self._require_own_prefix()
 
@@ -232,6 +236,11 @@ class Warehouse:
         path = f"{self.root}/{name.replace('.', '/')}"
         return kind(self.spark, path, columns, order_by, name=self.prefix + name, **layout)
 
+    def _earlier_prefix(self) -> str | None:
+        databases = files.child_names(self.spark, f"{self.root}/databases")
+        public = [name for name in databases if name.endswith("gold") and not name.startswith(_PRIVATE)]
+        return min(public).removesuffix("gold") if public else None
+
     def _require_own_prefix(self) -> None:
         database, catalog = f"{self.prefix}gold", self.spark.catalog
         if catalog.databaseExists(database) and catalog.getDatabase(database).description != self.root:
