@@ -34,8 +34,11 @@ def format_conversations(turns: DataFrame, turns_per_part: int | None = None) ->
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     source = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
-    rendered = turns.select("conv_id", part.alias("part"), "turn", source.alias("source")).withColumn(
-        "rendered", _least_escaped(F.col("source"))
+    # Turns are rendered after the shuffle, so that each text travels once and not also in its rendered form.
+    rendered = (
+        turns.select("conv_id", part.alias("part"), "turn", source.alias("source"))
+        .repartition("conv_id", "part")
+        .withColumn("rendered", _least_escaped(F.col("source")))
     )
 
     in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
