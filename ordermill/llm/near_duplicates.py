@@ -17,14 +17,14 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.batches import annotate, list_array, unused_name
+from ordermill.llm.components import linked_roots
 from ordermill.llm.joins import with_keys, without_keys
 from ordermill.llm.order_minhash import Shingles, within_edits
 from ordermill.operators.combine import lookup
-from ordermill.operators.graph import component_roots
 from ordermill.session import apply_defaults, checkpoint
 
 BLOCK_TEXTS = 256
@@ -96,37 +96,45 @@ def drop_near_duplicates(
 
 def _settle(buckets: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``root`` of each linked ``node``, such that similar members of any bucket have the same."""
-    first_members = buckets.groupBy("list").agg(F.min("node").alias("node_a"))
-    to_first = lookup(buckets, first_members, ["list"], "inner").select("node_a", F.col("node").alias("node_b"))
-    roots = component_roots(_aligned(to_first, texts, method))
-
-    unsettled = _mixed_lists(buckets, roots).where(F.col("size") > 2).select("node").distinct()
-    lists = checkpoint(_rare_shingle_lists(with_keys(texts, F.col("node"), unsettled), method))
-    for propose in (_to_most_typical, _across_classes):
-        members = checkpoint(_mixed_lists(lists, roots))
+    to_first = buckets.select(F.col("list.first").alias("node_a"), F.col("node").alias("node_b"))
+    roots = linked_roots(_aligned(to_first, texts, method))
+
+    crowded = buckets.where(F.col("list.size") > 2)
+    texts = with_keys(texts, F.col("node"), _mixed_lists(crowded, roots, F.lit(0)).select("node").distinct())
+    members = lists = checkpoint(_rare_shingle_lists(texts, method))
+    for propose in (_to_pivot, _across_classes):
+        members = checkpoint(_mixed_lists(members.select(lists.columns), roots, F.col("typicality")))
         if members.isEmpty():
             break
-        links = checkpoint(_aligned(propose(_with_most_typical(members)), texts, method))
+        links = _aligned(propose(members), texts, method)
         if not links.isEmpty():
-            roots = component_roots(links.union(roots))
+            roots = linked_roots(links.union(roots))
     return roots
 
 
 def _shared_lists(members: DataFrame) -> DataFrame:
     """Replaces ``key`` by ``list``, which keys with the same nodes have in common. Keys of a single node go."""
-    lists = members.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("list"))
-    return lookup(members, lists.where(F.col("size") > 1), ["key"], "inner").drop("key", "size")
+    figures = {"digest": F.bit_xor(F.xxhash64("node")), "first": F.min("node"), "size": F.count("*")}
+    lists = members.groupBy("key").agg(F.struct([each.alias(name) for name, each in figures.items()]).alias("list"))
+    return lookup(members, lists.where(F.col("list.size") > 1), ["key"], "inner").drop("key")
 
 
 def _with_class(members: DataFrame, roots: DataFrame) -> DataFrame:
     return members.join(roots, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
 
 
-def _mixed_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of lists that hold more than one class, with their ``class`` and the list's ``size``."""
+def _mixed_lists(lists: DataFrame, roots: DataFrame, merit: Column) -> DataFrame:
+    """The members of lists that hold more than one class.
+
+    Each gets its ``class``, the list's member of most ``merit`` as ``pivot``, and whether it is ``outside`` the
+    pivot's class.
+    """
     members = _with_class(lists, roots)
-    summary = members.groupBy("list").agg(F.count("*").alias("size"), (F.min("class") < F.max("class")).alias("mixed"))
-    return lookup(members, summary.where("mixed").drop("mixed"), ["list"], "inner")
+    summary = members.groupBy("list").agg(
+        F.max(F.struct(merit, "node", "class")).alias("pivot"), (F.min("class") < F.max("class")).alias("mixed")
+    )
+    mixed = lookup(members, summary.where("mixed").drop("mixed"), ["list"], "inner")
+    return mixed.withColumn("outside", F.col("class") != F.col("pivot.class"))
 
 
 def _rare_shingle_lists(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -153,19 +161,13 @@ def _rare_shingle_lists(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return _shared_lists(prefixes).groupBy("list", "node").agg(*loosest, F.max("typicality").alias("typicality"))
 
 
-def _with_most_typical(members: DataFrame) -> DataFrame:
-    """Adds each list's ``pivot``, the text with the commonest shingles, and who is ``outside`` its class."""
-    pivots = members.groupBy("list").agg(F.max(F.struct("typicality", "node", "class")).alias("pivot"))
-    return lookup(members, pivots, ["list"], "inner").withColumn("outside", F.col("class") != F.col("pivot.class"))
-
-
-def _to_most_typical(members: DataFrame) -> DataFrame:
+def _to_pivot(members: DataFrame) -> DataFrame:
     return members.where("outside").select(F.col("pivot.node").alias("node_a"), F.col("node").alias("node_b"))
 
 
 def _across_classes(members: DataFrame) -> DataFrame:
     """The texts outside the pivot's class, each against the other classes of its list, block by block."""
-    blocks = F.ceil(F.col("size") / BLOCK_TEXTS)
+    blocks = F.ceil(F.col("list.size") / BLOCK_TEXTS)
     probes = members.where("outside").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).alias("a")
     targets = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).alias("b")
     return (
@@ -186,7 +188,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
     for side in "ba":
         pairs = pairs.join(texts.toDF(f"node_{side}", f"text_{side}").hint("merge"), f"node_{side}")
     compared = annotate(pairs, ["text_a", "text_b"], lambda: partial(_compare, method), {"similar": pa.bool_()})
-    return compared.where("similar").select("node_a", "node_b")
+    return checkpoint(compared.where("similar").select("node_a", "node_b"))
 
 
 def _sketch(method: OrderMinHash, texts: pa.Array) -> dict:

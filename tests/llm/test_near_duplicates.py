@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ordermill.llm import joins, near_duplicates
+from ordermill.llm import components, joins, near_duplicates
 from ordermill.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from ordermill.llm.order_minhash import Shingles, within_edits
 from ordermill.llm.queries import duplicate_classes
@@ -81,11 +81,18 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     texts = [*map(" ".join, family[1:]), *sharing_a_passage]
     random.shuffle(texts)
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 10)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     found = near_duplicate_classes(numbered(spark, texts), OrderMinHash(n_sketches=12, n_minima=1))
     assert rows(found, "doc_id", "class_id") == classes_from_all_pairs(dict(enumerate(texts)))
 
 
+def test_chains_that_span_tasks_get_one_root(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
+    links = spark.range(400, numPartitions=4).selectExpr("id + 2 AS node_a", "id AS node_b")
+    assert rows(components.linked_roots(links)) == [(node, node % 2) for node in range(2, 402)]
+
+
 def test_odd_rows_and_very_long_texts_leave_one_row_per_class(spark):
     long = words(60_000)
     records = [
