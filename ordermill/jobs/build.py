@@ -41,38 +41,38 @@ class Build:
         return cls(warehouse, dates, loads, warehouse.bronze(dates).snapshot(loads, catalog), checked)
 
     def run(self, step: str = "all") -> None:
-        """Run one step, or all in order. Run together, they judge Bronze once and read no Silver back."""
+        """Run one step, or all in order. Run together, they judge Bronze once and read no date back."""
         self.warehouse.publish_tables()
+        verdicts = facts = None
         with ExitStack() as caches:
-            verdicts = None
             if step in ("silver", "all"):
                 with logged("silver", self.dates):
                     verdicts = silver.check_all(self.snapshot, keep=lambda rows: caches.enter_context(cached(rows)))
                     self._silver(verdicts)
             if step in ("facts", "all"):
                 with logged("facts", self.dates):
-                    self._facts(verdicts)
-        if step in ("dimensions", "all"):
-            with logged("dimensions", self.dates):
-                self._dimensions()
+                    facts = self._facts(verdicts)
+            if step in ("dimensions", "all"):
+                with logged("dimensions", self.dates):
+                    self._dimensions(self.warehouse.facts.read(self.dates) if facts is None else facts)
 
     def _silver(self, verdicts: silver.Verdicts) -> None:
-        transform.store_silver(self.warehouse, verdicts, self.dates)
-        if self.checked:
-            # An item or payment lies under its order's date, so it only repeats across dates if its order does.
-            orders = silver.ORDER.accepted(verdicts.orders)
-            namesakes = self.warehouse.order_index.namesakes(orders, self.dates)
-            assertions.enforce(
-                {
-                    assertions.SILVER_ORDERS: orders.unionByName(namesakes),
-                    assertions.SILVER_ORDER_ITEMS: silver.ITEM.accepted(verdicts.order_items),
-                    assertions.SILVER_PAYMENTS: silver.PAYMENT.accepted(verdicts.payments),
-                    assertions.QUARANTINE: verdicts.quarantine(),
-                }
-            )
-        self.warehouse.record_build("silver", self.loads)
-
-    def _facts(self, verdicts: silver.Verdicts | None) -> None:
+        warehouse, orders = self.warehouse, silver.ORDER.accepted(verdicts.orders)
+        tables = {
+            assertions.SILVER_ORDERS: orders,
+            assertions.SILVER_ORDER_ITEMS: silver.ITEM.accepted(verdicts.order_items),
+            assertions.SILVER_PAYMENTS: silver.PAYMENT.accepted(verdicts.payments),
+            assertions.QUARANTINE: verdicts.quarantine(),
+        }
+        store = partial(transform.store_silver, warehouse, verdicts, self.dates)
+        run_together(warehouse.spark, [store, partial(self._enforce, tables)])
+        # Other dates are searched only after the write, so that of two simultaneous runs at least one sees the other.
+        # An item or payment lies under its order's date, so it only repeats across dates if its order does.
+        if self.checked and not (namesakes := warehouse.order_index.namesakes(orders, self.dates)).isEmpty():
+            assertions.enforce({assertions.SILVER_ORDERS: orders.unionByName(namesakes)})
+        warehouse.record_build("silver", self.loads)
+
+    def _facts(self, verdicts: silver.Verdicts | None) -> DataFrame:
         """A stream may have taken a date's facts past its Silver. Those stay until Silver has caught up."""
         warehouse = self.warehouse
         ahead = Dates.found_in(warehouse.newer_than_built(self._built("facts"), "silver"), "_business_date")
@@ -87,8 +87,9 @@ class Build:
         store = partial(transform.store_facts, warehouse, rows, dates)
         run_together(warehouse.spark, [store, partial(self._enforce, {assertions.FACTS: rows})])
         warehouse.record_build("facts", self._built("silver"))
+        return rows
 
-    def _dimensions(self) -> None:
+    def _dimensions(self, facts: DataFrame) -> None:
         warehouse = self.warehouse
         run_together(
             warehouse.spark,
@@ -97,8 +98,9 @@ class Build:
                 partial(transform.store_dim_date, warehouse),
             ],
         )
-        report = warehouse.report().where(self.dates.include("business_date"))
-        self._enforce({assertions.DIM_PRODUCT: warehouse.dim_product.read(), assertions.REPORT: report})
+        products = warehouse.dim_product.read()
+        tables = {assertions.DIM_PRODUCT: products, assertions.REPORT: gold.report(facts, products)}
+        run_together(warehouse.spark, [warehouse.publish_report, partial(self._enforce, tables)])
         warehouse.record_build("dimensions", self._built("facts"))
 
     def _built(self, step: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily job in four steps, and the backfill, which is the same job over many dates at once."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ordermill.jobs.build import TRANSFORMS, Build, logged
 from ordermill.jobs.catalog_ingest import ingest_workbook
 from ordermill.jobs.extract import extract_shop
 from ordermill.operators.combine import tally
+from ordermill.session import run_together
 from ordermill.sources.shop import Shop
 from ordermill.storage.tables import DatedTable
 from ordermill.storage.warehouse import Warehouse
@@ -64,11 +66,11 @@ def stored_summary(warehouse: Warehouse, dates: Dates) -> DataFrame:
         return table.read(dates).select("business_date", F.lit(1).alias(name), *measures)
 
     revenue = F.when(F.col("counts_as_revenue"), F.col("price")).alias("revenue")
-    return tally(
-        ["business_date"],
-        dates.to_frame(warehouse.spark),
-        one_per_row(warehouse.orders, "order_count"),
-        one_per_row(warehouse.facts, "item_count", revenue),
-        one_per_row(warehouse.payments, "payment_count"),
-        one_per_row(warehouse.quarantine, "quarantined_rows"),
-    ).select("business_date", "order_count", "item_count", "payment_count", "quarantined_rows", "revenue")
+    listings = [
+        partial(one_per_row, warehouse.orders, "order_count"),
+        partial(one_per_row, warehouse.facts, "item_count", revenue),
+        partial(one_per_row, warehouse.payments, "payment_count"),
+        partial(one_per_row, warehouse.quarantine, "quarantined_rows"),
+    ]
+    totals = tally(["business_date"], dates.to_frame(warehouse.spark), *run_together(warehouse.spark, listings))
+    return totals.select("business_date", "order_count", "item_count", "payment_count", "quarantined_rows", "revenue")
