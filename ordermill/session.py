@@ -47,7 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> None:
     """Tune the session for these jobs, keeping whatever its owner has set. No result depends on this."""
-    _set_missing(spark, SKEW_SETTINGS)
+    set_missing(spark, SKEW_SETTINGS)
     if _is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         one_machine = {
@@ -56,13 +56,21 @@ def apply_defaults(spark: SparkSession) -> None:
             # Writing by date costs per file, so even a small shuffle should keep all cores busy.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         }
-        _set_missing(spark, one_machine)
+        set_missing(spark, one_machine)
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has left open, and return their names."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session's owner has left open, for the length of a block."""
-    applied = _set_missing(spark, defaults)
+    applied = set_missing(spark, defaults)
     try:
         yield
     finally:
@@ -115,10 +123,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    return missing
