@@ -24,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     records = [
         *[(1, None), (2, ""), (3, "spam " * 50)],
         *[(4, prose(100)), (4, prose(100)), (5, prose(100)), (6, substituted(words(100), [50]))],
-        *[(7, f"{prose(30, 1)} {prose(15, 2)}"), (8, leaky), (None, prose(50_000, 4))],
+        *[(7, f"{prose(30, 1)} {prose(15, 2)}"), (8, leaky, "en", "web", len(leaky)), (None, prose(50_000, 4))],
     ]
     write_folder(tmp_path, records, [prose(15, 2)])
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet").withColumns({"kept": F.lit(0), "class_id": F.lit(0)})
@@ -39,6 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     masked = leaky.replace("madeup123", "[SECRET]")
     decoded = decode_pieces(docs.where("doc_id = 8"), read_tokenizer_file(PIECE_MODEL))
     assert rows(decoded, "decoded", "n_chars", "parity", "kept") == [(masked, len(masked), True, 0)]
+    assert rows(docs.where("doc_id = 4"), "lang", "n_chars") == [(None, None)]
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
