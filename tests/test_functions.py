@@ -4,11 +4,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.dates import CALENDAR, Dates
+from ordermill.dates import Dates
 from ordermill.functions.parsing import parse_as, parse_integer, parse_money, parse_timestamp
 from ordermill.functions.text import blank_to_null, record_key, row_digest
 from ordermill.plans.gold import dim_date
-from tests.builders import FRIDAY, QUIET_DAY, SATURDAY, at, frame
+from tests.builders import FRIDAY, QUIET_DAY, SATURDAY, at, bronze, frame
 from tests.compare import rows
 
 
@@ -62,7 +62,7 @@ def test_row_digest_tells_similar_rows_apart(spark):
 
 
 def test_date_dimension_counts_weekdays_from_monday(spark):
-    days = {row[0]: row[1:] for row in rows(dim_date(CALENDAR.to_frame(spark, "calendar_date")))}
+    days = {row[0]: row[1:] for row in rows(dim_date(bronze(spark).loads))}
     assert (len(days), min(days), max(days)) == (1096, date(2016, 1, 1), date(2018, 12, 31))
     assert days[FRIDAY] == (2018, 3, 9, 5, False)
     assert days[QUIET_DAY] == (2018, 3, 11, 7, True)
