@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from ordermill.session import set_missing
+
 Kernel = Callable[..., Mapping[str, Sequence]]
 
 CHUNK_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
+# A batch is held several times over outside the heap, in the JVM and in Python. Spark's default allows 64 MB.
+_ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def annotate(
@@ -29,6 +33,7 @@ def annotate(
     at a time, with nulls as empty texts and invalid bytes as U+FFFD. A text is never cut. Other columns
     stay in the JVM.
     """
+    set_missing(rows.sparkSession, _ARROW_SETTINGS)
     result_type = pa.struct(fields.items())
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
