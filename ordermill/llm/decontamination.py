@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.joins import with_keys, without_keys
+from ordermill.llm.joins import BloomFilter, with_keys, without_keys
 from ordermill.session import apply_defaults, checkpoint
 
 MAX_BROADCAST_WORDS = 500_000
@@ -59,16 +59,22 @@ def find_overlaps(
     unchanged, and one shorter than every mask is too short to be evidence.
 
     A benchmark of up to ``MAX_BROADCAST_WORDS`` is broadcast, and only hits leave the tasks that scan the
-    documents. A larger one is joined by a shuffle.
+    documents. Of a larger one, a Bloom filter of bounded size is broadcast, and the seeds that pass it are joined
+    by a shuffle.
     """
     apply_defaults(docs.sparkSession)
     texts = docs.select(_identity(doc_id, text).alias("document"), F.col(text).alias("text"))
     items = checkpoint(benchmark.select(_identity("item_id", "text").alias("item"), _words("text")).distinct())
     benchmark_words = items.agg(F.sum(F.size("words") + 1)).first()[0] or 0
-    ship = F.broadcast if benchmark_words <= MAX_BROADCAST_WORDS else lambda frame: frame
+    is_small = benchmark_words <= MAX_BROADCAST_WORDS
+    ship = F.broadcast if is_small else lambda frame: frame
 
     item_seeds = _seeds(items, "item", seeds).withColumnRenamed("position", "item_position")
-    hits = _seeds(texts.select("document", _words("text")), "document", seeds).join(ship(item_seeds), "seed")
+    text_seeds = _seeds(texts.select("document", _words("text")), "document", seeds)
+    if not is_small:
+        bloom = BloomFilter.of(item_seeds, F.col("seed"), benchmark_words * len(seeds.masks))
+        text_seeds = bloom.passed(text_seeds, F.col("seed"))
+    hits = text_seeds.join(ship(item_seeds), "seed")
     diagonals = checkpoint(
         hits.groupBy("document", "item", (F.col("position") - F.col("item_position")).alias("shift")).agg(
             F.min("position").alias("first_hit"), F.max("position").alias("last_hit")

@@ -1,4 +1,7 @@
-"""Joining a corpus to a table of keys without moving its texts, where the table's size allows that."""
+"""Joining a corpus to a table of keys while moving as few of its texts as the table's size allows."""
+
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,45 @@ from ordermill.session import checkpoint
 MAX_BROADCAST_KEYS = 1_000_000
 # A cluster with memory to spare can raise that limit by this setting.
 LIMIT_SETTING = "spark.ordermill.maxBroadcastKeys"
+MAX_FILTER_BLOCKS = 1 << 21
+
+_HASHES_PER_BLOCK = 4
+# At this load a filter lets through over half of all other hashes, and no longer pays for itself.
+_SATURATED_HASHES_PER_BLOCK = 32
+# Six bits of a hash, from each of these places on, pick one bit of its block.
+_BIT_PICKS = (40, 46, 52, 58)
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """A blocked Bloom filter on 64-bit hashes, as a table of at most ``MAX_FILTER_BLOCKS`` pairs of integers.
+
+    That bound makes it safe to broadcast for any number of hashes. Up to four hashes per block, about one
+    in 200 others passes; beyond, that share grows gradually.
+    """
+
+    blocks: DataFrame
+    n_blocks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, hashed: Column, count: int) -> "BloomFilter":
+        """The filter for about ``count`` values of ``hashed``."""
+        n_blocks = min(count // _HASHES_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+        return cls(rows.groupBy(F.pmod(hashed, F.lit(n_blocks))).agg(F.bit_or(_bits(hashed))), n_blocks)
+
+    def passed(self, rows: DataFrame, hashed: Column) -> DataFrame:
+        """Every row whose hash is in the filter, and a few others. Nothing is shuffled."""
+        return self._probe(rows, hashed, "left_semi")
+
+    def ruled_out(self, rows: DataFrame, hashed: Column) -> DataFrame:
+        """All other rows."""
+        return self._probe(rows, hashed, "left_anti")
+
+    def _probe(self, rows: DataFrame, hashed: Column, how: str) -> DataFrame:
+        block, bits = unused_name(rows, "filter_block"), unused_name(rows, "filter_bits")
+        unset = _bits(hashed).bitwiseAND(F.bitwise_not(bits))
+        listed = (F.pmod(hashed, F.lit(self.n_blocks)) == F.col(block)) & (unset == 0)
+        return rows.join(F.broadcast(self.blocks.toDF(block, bits)), listed, how)
 
 
 def with_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
@@ -22,8 +64,26 @@ def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
 
 def _filter_by(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """Keys are ids or digests, so their count bounds their size. More than the limit are joined by a shuffle."""
+    """Keys are ids or digests, so their count bounds their size. More than the limit are joined by a shuffle,
+    which only the rows that pass a Bloom filter of the keys go through."""
     name = unused_name(rows, "listed_key")
     stored = checkpoint(keys.toDF(name))
-    small = stored.count() <= int(rows.sparkSession.conf.get(LIMIT_SETTING, str(MAX_BROADCAST_KEYS)))
-    return rows.join(F.broadcast(stored) if small else stored, key == F.col(name), how)
+    count, listed = stored.count(), key == F.col(name)
+    if count <= int(rows.sparkSession.conf.get(LIMIT_SETTING, str(MAX_BROADCAST_KEYS))):
+        return rows.join(F.broadcast(stored), listed, how)
+    if count > MAX_FILTER_BLOCKS * _SATURATED_HASHES_PER_BLOCK:
+        return rows.join(stored, listed, how)
+
+    # Equal values hash alike only if their types are equal too.
+    key_type = rows.select(key).dtypes[0][1]
+    bloom = BloomFilter.of(stored, F.xxhash64(F.col(name).try_cast(key_type)), count)
+    joined = bloom.passed(rows, F.xxhash64(key)).join(stored, listed, how)
+    return joined if how == "left_semi" else joined.union(bloom.ruled_out(rows, F.xxhash64(key)))
+
+
+def _bits(hashed: Column) -> Column:
+    places = (F.shiftrightunsigned(hashed, pick).bitwiseAND(63).cast("int") for pick in _BIT_PICKS)
+    return reduce(
+        lambda bits, bit: bits.bitwiseOR(bit),
+        (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places),
+    )

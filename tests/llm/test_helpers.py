@@ -1,9 +1,11 @@
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
+from ordermill.llm import joins
 from ordermill.llm.batches import annotate
-from ordermill.llm.joins import LIMIT_SETTING, with_keys, without_keys
+from ordermill.llm.joins import LIMIT_SETTING, BloomFilter, with_keys, without_keys
 from ordermill.llm.queries import repetition_verdicts
 from ordermill.llm.sampling import lowest_hashes
 from tests.compare import plan, rows, settings
@@ -31,10 +33,32 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark):
     for limit, is_broadcast in (("3", True), ("2", False)):
         with settings(spark, {LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
             inside, outside = (pick(spark.range(5), F.col("id"), spark.range(3)) for pick in (with_keys, without_keys))
-            assert ("Broadcast" in plan(inside)) == is_broadcast
+            exact_join = next(line for line in plan(inside).splitlines() if "Join" in line and "listed_key" in line)
+            assert ("Broadcast" in exact_join) == is_broadcast
             assert (rows(inside), rows(outside)) == ([(0,), (1,), (2,)], [(3,), (4,)])
 
 
+def test_a_bloom_filter_passes_all_its_hashes_and_few_others(spark):
+    hashed, candidates = F.xxhash64("id"), spark.range(110_000)
+    bloom = BloomFilter.of(spark.range(10_000), hashed, 10_000)
+    passed = {number for (number,) in rows(bloom.passed(candidates, hashed))}
+    assert passed >= set(range(10_000)) and len(passed) < 11_000
+    assert bloom.ruled_out(candidates, hashed).count() == 110_000 - len(passed)
+
+
+@pytest.mark.parametrize("max_blocks, is_filtered", [(1 << 21, True), (20, True), (1, False)])
+def test_many_keys_give_exact_results_however_full_their_filter(spark, monkeypatch, max_blocks, is_filtered):
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", max_blocks)
+    table = spark.range(-1, 2_000).select(F.nullif("id", F.lit(-1)).alias("id"), F.lit("mine").alias("filter_bits"))
+    keys = spark.range(0, 2_000, 4).select(F.col("id").cast("int"))
+    with settings(spark, {LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        inside, outside = (pick(table, F.col("id"), keys) for pick in (with_keys, without_keys))
+        below_the_shuffle = plan(inside).partition("Exchange hashpartitioning(id")[2]
+        assert ("filter_block" in below_the_shuffle) == is_filtered
+        assert rows(inside) == [(number, "mine") for number in range(0, 2_000, 4)]
+        assert rows(outside) == [(None, "mine"), *[(number, "mine") for number in range(2_000) if number % 4]]
+
+
 def test_a_sample_equals_sorting_all_rows_by_hash(spark):
     ids = spark.range(20_000)
     assert rows(lowest_hashes(ids, ["id"], 50)) == rows(ids.orderBy(F.xxhash64("id")).limit(50))
