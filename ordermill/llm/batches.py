@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -33,7 +33,7 @@ def annotate(
     at a time, with nulls as empty texts and invalid bytes as U+FFFD. A text is never cut. Other columns
     stay in the JVM.
     """
-    set_missing(rows.sparkSession, _ARROW_SETTINGS)
+    bound_batches(rows.sparkSession)
     result_type = pa.struct(fields.items())
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -52,6 +52,11 @@ def annotate(
     return computed.withColumns({name: F.col(result)[name] for name in fields}).drop(result)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limits the bytes that go to Python at once, unless the session's owner has done so."""
+    set_missing(spark, _ARROW_SETTINGS)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

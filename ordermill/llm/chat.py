@@ -9,39 +9,44 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.llm.joins import with_keys, without_keys
+from ordermill.operators.ordered import totals_before
+from ordermill.session import checkpoint
+
 START, END = "<|im_start|>", "<|im_end|>"
 CONTROL_STRINGS = (START, END, "<|endoftext|>")
 TRAINED_ROLE = "assistant"
+PART_BYTES = 16 << 20
 
 _CLOSE = END + "\n"
+_PART_KEY = ["conv_id", "part", "is_whole"]
 _CONTROL_TAIL = "(?:" + "|".join(re.escape(control[1:]) for control in CONTROL_STRINGS) + ")"
 
 
-def format_conversations(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
+def format_conversations(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Renders rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one training text per conversation.
 
-    The result has ``conv_id``, ``part``, ``formatted``, ``loss_spans`` (the content of each assistant turn in
-    ``formatted``, in code points with exclusive ends), ``n_escaped_turns`` and ``round_trip``, which says that
-    parsing ``formatted`` gives back exactly the source turns.
+    The result has ``conv_id``, ``part``, ``is_whole``, ``formatted``, ``loss_spans`` (the content of each assistant
+    turn in ``formatted``, in code points with exclusive ends), ``n_escaped_turns`` and ``round_trip``, which says
+    that parsing ``formatted`` gives back exactly the source turns.
 
-    A part is one row and must fit in a task. By default it is the whole conversation, however long its texts.
-    Where one id may hold too many turns for that, ``turns_per_part`` splits it by turn number over many tasks;
-    the parts, joined in order, are the same text.
+    A conversation of up to ``part_bytes`` before escaping is one row, with ``is_whole`` set. A larger one is cut
+    between turns into parts of at most that size plus one turn, which different tasks render. Joined in the order
+    of ``part``, they are the same text. A turn is never cut, however long.
 
     A null role or text is empty. Turns with equal numbers are all kept, ordered by role and text, and those
     without a number come last. Rows without a ``conv_id`` form one conversation. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     source = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
     # Turns are rendered after the shuffle, so that each text travels once and not also in its rendered form.
     rendered = (
-        turns.select("conv_id", part.alias("part"), "turn", source.alias("source"))
+        _in_parts(turns.select("conv_id", "turn", source.alias("source")), part_bytes)
         .repartition("conv_id", "part")
         .withColumn("rendered", _least_escaped(F.col("source")))
     )
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
+    in_order = Window.partitionBy(*_PART_KEY).orderBy(*_turn_order())
     length = F.length("rendered")
     turn_end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     content = F.struct(
@@ -49,15 +54,14 @@ def format_conversations(turns: DataFrame, turns_per_part: int | None = None) ->
     )
     conversations = (
         rendered.withColumn("content", content)
-        .groupBy("conv_id", "part")
+        .groupBy(*_PART_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("content", "rendered", "source"))).alias("turns"))
         .withColumn("formatted", F.array_join("turns.rendered", ""))
     )
     trained = F.filter("turns", lambda turn: turn.source.role == TRAINED_ROLE)
     escaped = F.filter("turns", lambda turn: turn.rendered != _render(turn.source.role, turn.source.text))
     return conversations.select(
-        "conv_id",
-        "part",
+        *_PART_KEY,
         "formatted",
         trained["content"].alias("loss_spans"),
         F.size(escaped).cast("long").alias("n_escaped_turns"),
@@ -103,6 +107,25 @@ def unescape(content: Column) -> Column:
     return F.regexp_replace(content, rf"<\\(?=\\*{_CONTROL_TAIL})", "<")
 
 
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Adds ``part`` and ``is_whole``. Sizes are summed before the shuffle, and the running size of a large
+    conversation is taken in ordered slices, so that no task sees all of it even if all its turn numbers tie."""
+    size = F.octet_length(_render(F.col("source.role"), F.col("source.text")))
+    conversation = F.struct("conv_id")
+    sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    oversized = checkpoint(sizes.where(F.col("size") > part_bytes).select(conversation))
+    uncut = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    if oversized.isEmpty():
+        return turns.withColumns(uncut)
+    placed = totals_before(with_keys(turns, conversation, oversized), ["conv_id"], _turn_order(), {"offset": size})
+    cut = placed.withColumns({"part": F.floor(F.col("offset") / part_bytes), "is_whole": F.lit(False)})
+    return without_keys(turns, conversation, oversized).withColumns(uncut).unionByName(cut.drop("offset"))
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("source")]
+
+
 def _least_escaped(source: Column) -> Column:
     """The first rendering that parses back to its source: verbatim, with control strings escaped, or with
     everything escaped that the parser would otherwise change. The last one always does."""

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.chat import END, START, format_conversations, parse_turns, trained_texts
@@ -64,7 +65,7 @@ def test_the_parser_refuses_what_breaks_the_grammar(spark):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     records = [(1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, None, None), (None, 0, "u", "")]
-    clashing = turns(spark, *records).withColumns(dict.fromkeys(["part", "source", "formatted"], F.lit(0)))
+    clashing = turns(spark, *records).withColumns(dict.fromkeys(["part", "source", "formatted", "size"], F.lit(0)))
     assert rows(format_conversations(clashing).select("conv_id", parse_turns(F.col("formatted")))) == [
         (None, [("u", "")]),
         (1, [("", ""), ("user", "b"), ("user", "b"), ("user", "z")]),
@@ -72,9 +73,24 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert format_conversations(turns(spark)).isEmpty()
 
 
-def test_parts_join_to_the_whole_and_need_one_shuffle_and_no_python(spark):
+def test_parts_join_to_the_whole_which_needs_one_shuffle_and_neither_needs_python(spark):
     conversation = turns(spark, *[(1, number, "assistant", str(number)) for number in range(10)])
-    parts = format_conversations(conversation, turns_per_part=3)
-    assert plan(parts).count("Exchange") == 1 and "Python" not in plan(parts)
+    parts = format_conversations(conversation, part_bytes=3 * len(f"{START}assistant\n0{END}\n"))
+    whole = format_conversations(conversation)
+    assert plan(whole).count("Exchange") == plan(parts).count("Exchange hashpartitioning(conv_id") == 1
+    assert "Python" not in plan(whole) + plan(parts)
     texts = [text for _, text in rows(parts, "part", "formatted")]
-    assert len(texts) == 4 and "".join(texts) == format_conversations(conversation).first().formatted
+    assert len(texts) == 4 and "".join(texts) == whole.first().formatted
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_hot_conversation_is_cut_into_bounded_parts_even_if_its_turns_tie(spark, hot_id):
+    hot = [(hot_id, [0, None][number % 2], "assistant", f"é{number % 5}") for number in range(600)]
+    table = turns(spark, *hot, *[(100 + number // 2, number % 2, "user", "hi") for number in range(1_200)])
+    whole = dict(rows(format_conversations(table), "conv_id", "formatted"))
+    parts = rows(format_conversations(table, part_bytes=1_000), "conv_id", "part", "is_whole", "round_trip", "formatted")
+    joined = defaultdict(str)
+    for conversation, _, is_whole, round_trip, text in parts:
+        assert round_trip and is_whole == (conversation != hot_id) and len(text.encode()) < 1_040
+        joined[conversation] += text
+    assert joined == whole
