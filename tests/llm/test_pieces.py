@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from ordermill.llm import piece_model
 from ordermill.llm.piece_model import BPE, UNIGRAM, PieceModel, read_tokenizer_file
@@ -73,6 +73,23 @@ def test_other_settings_are_rebuilt_faithfully(spark, algorithm, byte_fallback,
         assert (found[number]["token_ids"], found[number]["decoded"]) == (ids, original.decode(ids)), repr(text)
 
 
+@pytest.mark.parametrize("algorithm, rule", [(UNIGRAM, "nmt_nfkc"), (BPE, "nfkc_cf")])
+def test_a_precompiled_character_map_is_rebuilt_faithfully(spark, algorithm, rule):
+    normalizer = SentencePieceNormalizer(
+        rule_name=rule, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    # Protocol buffers merge when they are concatenated.
+    content, random = small_model(algorithm, True, True) + normalizer.serialized_model_proto(), Random(7)
+    pieces = [*"abcAB  \n\t", "ａ", "ｂ", "ﬁ", "①", "㈱", "é", "e\u0301", "\u00a0", "\u3000", "\u200b"]
+    texts = ["".join(random.choices(pieces, k=random.randint(0, 12))) for _ in range(500)]
+    original = SentencePieceProcessor(model_proto=content)
+    assert original.encode("ａｂ") == original.encode("ab")
+    found = by_id(decode_pieces(encode_pieces(numbered(spark, texts), content, verify=False), content))
+    for number, text in enumerate(texts):
+        ids = original.encode(text)
+        assert (found[number]["token_ids"], found[number]["decoded"]) == (ids, original.decode(ids)), repr(text)
+
+
 def test_a_disagreement_is_flagged_and_the_original_ids_win(spark, monkeypatch):
     content = small_model(BPE, True, False)
     monkeypatch.setattr(piece_model, "MARKER", "c")
