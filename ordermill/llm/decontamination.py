@@ -67,7 +67,8 @@ def find_overlaps(
     items = checkpoint(benchmark.select(_identity("item_id", "text").alias("item"), _words("text")).distinct())
     benchmark_words = items.agg(F.sum(F.size("words") + 1)).first()[0] or 0
     is_small = benchmark_words <= MAX_BROADCAST_WORDS
-    ship = F.broadcast if is_small else lambda frame: frame
+    # Spark's size estimate ignores that every word becomes several seeds, so it must not choose the join itself.
+    ship = F.broadcast if is_small else lambda frame: frame.hint("merge")
 
     item_seeds = _seeds(items, "item", seeds).withColumnRenamed("position", "item_position")
     text_seeds = _seeds(texts.select("document", _words("text")), "document", seeds)

@@ -72,12 +72,12 @@ def _filter_by(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataF
     if count <= int(rows.sparkSession.conf.get(LIMIT_SETTING, str(MAX_BROADCAST_KEYS))):
         return rows.join(F.broadcast(stored), listed, how)
     if count > MAX_FILTER_BLOCKS * _SATURATED_HASHES_PER_BLOCK:
-        return rows.join(stored, listed, how)
+        return rows.join(stored.hint("merge"), listed, how)
 
     # Equal values hash alike only if their types are equal too.
     key_type = rows.select(key).dtypes[0][1]
     bloom = BloomFilter.of(stored, F.xxhash64(F.col(name).try_cast(key_type)), count)
-    joined = bloom.passed(rows, F.xxhash64(key)).join(stored, listed, how)
+    joined = bloom.passed(rows, F.xxhash64(key)).join(stored.hint("merge"), listed, how)
     return joined if how == "left_semi" else joined.union(bloom.ruled_out(rows, F.xxhash64(key)))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ordermill.llm import decontamination, joins
 from ordermill.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contamination
 from ordermill.llm.queries import benchmark_contamination
-from tests.compare import rows
+from ordermill.session import checkpoint
+from tests.compare import plan, rows
 from tests.llm.texts import by_id, documents, numbered, prose, stored, substituted, words
 
 ITEM = words(13, seed=100)
@@ -50,6 +51,20 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark, monkeypatch, li
     assert rows(found, "document.id", "start_word", "n_words", "n_substituted") == expected
 
 
+def test_the_seeds_of_a_large_benchmark_are_never_broadcast_and_filter_before_the_shuffle(spark, monkeypatch):
+    plans = []
+
+    def recorded(frame):
+        plans.append(plan(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WORDS", 0)
+    monkeypatch.setattr(decontamination, "checkpoint", recorded)
+    find_overlaps(numbered(spark, [prose(20)]), benchmark(spark, (1, prose(20))))
+    below_the_join = plans[-1].partition("SortMergeJoin [seed")[2]
+    assert "filter_block" in below_the_join.partition("Exchange hashpartitioning(seed")[2]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask survives"):
         SpacedSeeds(masks=("1111111",))

@@ -30,8 +30,8 @@ def test_a_row_wise_query_reads_two_columns_and_calls_python_once(spark, data_di
 
 
 def test_keys_are_broadcast_only_up_to_the_limit(spark):
-    for limit, is_broadcast in (("3", True), ("2", False)):
-        with settings(spark, {LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    for limit, threshold, is_broadcast in (("3", "-1", True), ("2", "-1", False), ("2", "1g", False)):
+        with settings(spark, {LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": threshold}):
             inside, outside = (pick(spark.range(5), F.col("id"), spark.range(3)) for pick in (with_keys, without_keys))
             exact_join = next(line for line in plan(inside).splitlines() if "Join" in line and "listed_key" in line)
             assert ("Broadcast" in exact_join) == is_broadcast
