@@ -15,6 +15,8 @@ from ordermill.llm.joins import BloomFilter, with_keys, without_keys
 from ordermill.session import apply_defaults, checkpoint
 
 MAX_BROADCAST_WORDS = 500_000
+# Hits are verified per block of this many item words, so that the text between distant hits is never compared.
+BLOCK_WORDS = 256
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -53,10 +55,12 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per document, item of ``benchmark`` (``item_id``, ``text``) and way in which the two line up.
 
-    It has the ``document`` (``id`` and ``text_hash``), the ``item_id``, and ``start_word``, ``n_words`` and
-    ``n_substituted`` of the stretch from the first to the last overlapping window. Words are runs of letters and
-    digits in lower case, so punctuation hides nothing. An item shorter than the window must occur whole and
-    unchanged, and one shorter than every mask is too short to be evidence.
+    It has the ``document`` (``id`` and ``text_hash``), the ``item_id``, ``start_word`` and ``n_words`` of the
+    stretch from the first to the last overlapping window, and the ``n_substituted`` words in those windows. Words
+    are runs of letters and digits in lower case, so punctuation hides nothing. An item shorter than the window must
+    occur whole and unchanged, and one shorter than every mask is too short to be evidence. Where an item repeats
+    itself word for word, a document is lined up with the first occurrence, so two repetitive texts cost the sum
+    of their lengths and not the product.
 
     A benchmark of up to ``MAX_BROADCAST_WORDS`` is broadcast, and only hits leave the tasks that scan the
     documents. Of a larger one, a Bloom filter of bounded size is broadcast, and the seeds that pass it are joined
@@ -70,14 +74,15 @@ def find_overlaps(
     # Spark's size estimate ignores that every word becomes several seeds, so it must not choose the join itself.
     ship = F.broadcast if is_small else lambda frame: frame.hint("merge")
 
-    item_seeds = _seeds(items, "item", seeds).withColumnRenamed("position", "item_position")
+    item_seeds = _distinct_seeds(items, seeds)
     text_seeds = _seeds(texts.select("document", _words("text")), "document", seeds)
     if not is_small:
         bloom = BloomFilter.of(item_seeds, F.col("seed"), benchmark_words * len(seeds.masks))
         text_seeds = bloom.passed(text_seeds, F.col("seed"))
     hits = text_seeds.join(ship(item_seeds), "seed")
+    shift, block = F.col("position") - F.col("item_position"), F.floor(F.col("item_position") / BLOCK_WORDS)
     diagonals = checkpoint(
-        hits.groupBy("document", "item", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+        hits.groupBy("document", "item", shift.alias("shift"), block.alias("block")).agg(
             F.min("position").alias("first_hit"), F.max("position").alias("last_hit")
         )
     )
@@ -145,7 +150,7 @@ def _words(text: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
 
-def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
+def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds, *extra: Column) -> DataFrame:
     """One row per ``position`` and mask. The ``seed`` is null where the mask runs past the end."""
     words, position = F.col("words"), F.col("position")
     last = F.greatest(F.size(words) - min(map(len, seeds.masks)), F.lit(0))
@@ -157,37 +162,51 @@ def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
         for number, mask in enumerate(seeds.masks)
     ]
     positions = texts.select(key, words, F.explode(F.sequence(F.lit(0), last)).alias("position"))
-    return positions.select(key, position, F.explode(F.array(*hashes)).alias("seed"))
+    return positions.select(key, position, *extra, F.explode(F.array(*hashes)).alias("seed"))
 
 
-def _verified(passages: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Slides the window over each ``passage`` and the item's ``words`` that lie opposite to it."""
-    opposite = F.slice("words", F.col("start") - F.col("shift") + 1, F.size("passage"))
-    compared = passages.withColumns(
-        {
-            "equal": F.array_compact(F.zip_with("passage", opposite, lambda ours, theirs: ours == theirs)),
-            "width": F.least(F.size("words"), F.lit(seeds.window)),
-        }
-    )
+def _distinct_seeds(items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each item's seeds. Of those whose windows all hold the same words, the first finds what any would find."""
+    position = F.col("position")
+    before = F.least(position, F.lit(seeds.window - 1))
+    surroundings = F.xxhash64(before, F.slice("words", position - before + 1, before + seeds.window))
+    placed = _seeds(items, "item", seeds, surroundings.alias("surroundings")).dropna(subset="seed")
+    return placed.groupBy("item", "seed", "surroundings").agg(F.min(position).alias("item_position"))
 
-    def substituted(offset: Column, length: Column) -> Column:
-        return F.size(F.array_remove(F.slice("equal", offset + 1, length), True))
 
-    width = F.col("width")
+def _verified(passages: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Slides the window over each ``passage`` and the item's ``words`` that lie opposite to it."""
+    start, width, passage, opposite = map(F.col, ["start", "width", "passage", "opposite"])
+    places = F.sequence(F.lit(0), F.size(opposite) - 1)
     allowed = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
-    offsets = F.filter(
-        F.sequence(F.lit(0), F.size("equal")),
-        lambda offset: (offset + width <= F.size("equal")) & (substituted(offset, width) <= allowed),
-    )
-    # A generator's output is computed once, whereas a plain column would be inlined into every use below.
-    compared = compared.withColumn("equal", F.explode(F.array("equal")))
-    compared = compared.withColumn("offsets", F.explode(F.array(offsets)))
-    first = F.array_min("offsets")
-    length = F.array_max("offsets") + width - first
-    return compared.where(F.size("offsets") > 0).select(
-        "document",
-        F.col("item.id").alias("item_id"),
-        (F.col("start") + first).alias("start_word"),
-        length.alias("n_words"),
-        substituted(first, length).alias("n_substituted"),
+
+    def holds(offset: Column, place: Column) -> Column:
+        return (offset <= place) & (place < offset + width)
+
+    def overlaps(offset: Column) -> Column:
+        substituted = F.filter("differences", lambda place: holds(offset, place))
+        return (offset + width <= F.size(opposite)) & (F.size(substituted) <= allowed)
+
+    steps = {
+        "width": F.least(F.size("words"), F.lit(seeds.window)),
+        "opposite": F.slice("words", start - F.col("shift") + 1, F.size(passage)),
+        "differences": F.filter(places, lambda place: passage[place] != opposite[place]),
+        "offsets": F.filter(places, overlaps),
+    }
+    # A generator's output is computed once, whereas a plain column would be inlined into every use.
+    for name, value in steps.items():
+        passages = passages.withColumn(name, F.explode(F.array(value)))
+
+    tolerated = F.filter("differences", lambda place: F.exists("offsets", lambda offset: holds(offset, place)))
+    substitutions = F.flatten(F.collect_list(F.transform(tolerated, lambda place: start + place)))
+    first, end = F.min(start + F.array_min("offsets")), F.max(start + F.array_max("offsets") + width)
+    return (
+        passages.where(F.size("offsets") > 0)
+        .groupBy("document", "item", "shift")
+        .agg(
+            first.alias("start_word"),
+            (end - first).alias("n_words"),
+            F.size(F.array_distinct(substitutions)).alias("n_substituted"),
+        )
+        .select("document", F.col("item.id").alias("item_id"), "start_word", "n_words", "n_substituted")
     )

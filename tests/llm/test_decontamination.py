@@ -95,6 +95,25 @@ def test_odd_rows_are_judged_by_their_own_whole_text(spark):
     assert rows(kept.drop("text")) == [(number, *["mine"] * 4) for number in (None, 1, 2, 3, 5, 7)]
 
 
+def test_an_overlap_across_blocks_is_reported_once_and_whole(spark):
+    item = words(1_000, 103)
+    docs = numbered(spark, [f"{prose(7)} {substituted(item, [3, 255, 256, 520, 999])}"])
+    found = find_overlaps(docs, benchmark(spark, (1, " ".join(item))))
+    assert rows(found, "start_word", "n_words", "n_substituted") == [(7, 1_000, 5)]
+
+
+def test_two_long_repetitive_texts_are_not_compared_place_by_place(spark):
+    refrain = prose(20, 104)
+    items = benchmark(spark, (1, "la " * 20_000), (2, f"{refrain} " * 1_000 + " ".join(ITEM)))
+    docs = numbered(spark, ["la " * 30_000, refrain, " ".join(ITEM), "la " * 10])
+    assert rows(flag_contamination(docs, items), "doc_id", "item_ids", "longest_overlap_words") == [
+        (0, [1], 20_000),
+        (1, [2], 20),
+        (2, [2], 13),
+        (3, [], 0),
+    ]
+
+
 def test_empty_tables_contaminate_nothing(spark):
     assert rows(flag_contamination(numbered(spark, [prose(20)]), benchmark(spark))) == [(0, False, [], 0)]
     assert flag_contamination(documents(spark), benchmark(spark, (1, prose(20)))).isEmpty()
