@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.joins import with_keys, without_keys
+from ordermill.operators.combine import stack
 from ordermill.operators.ordered import totals_before
 from ordermill.session import checkpoint
 
@@ -39,34 +40,7 @@ def format_conversations(turns: DataFrame, part_bytes: int = PART_BYTES) -> Data
     and an empty table gives an empty result.
     """
     source = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
-    # Turns are rendered after the shuffle, so that each text travels once and not also in its rendered form.
-    rendered = (
-        _in_parts(turns.select("conv_id", "turn", source.alias("source")), part_bytes)
-        .repartition("conv_id", "part")
-        .withColumn("rendered", _least_escaped(F.col("source")))
-    )
-
-    in_order = Window.partitionBy(*_PART_KEY).orderBy(*_turn_order())
-    length = F.length("rendered")
-    turn_end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    content = F.struct(
-        (turn_end - length + F.instr("rendered", "\n")).alias("start"), (turn_end - len(_CLOSE)).alias("end")
-    )
-    conversations = (
-        rendered.withColumn("content", content)
-        .groupBy(*_PART_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("content", "rendered", "source"))).alias("turns"))
-        .withColumn("formatted", F.array_join("turns.rendered", ""))
-    )
-    trained = F.filter("turns", lambda turn: turn.source.role == TRAINED_ROLE)
-    escaped = F.filter("turns", lambda turn: turn.rendered != _render(turn.source.role, turn.source.text))
-    return conversations.select(
-        *_PART_KEY,
-        "formatted",
-        trained["content"].alias("loss_spans"),
-        F.size(escaped).cast("long").alias("n_escaped_turns"),
-        parse_turns(F.col("formatted")).eqNullSafe(F.col("turns.source")).alias("round_trip"),
-    )
+    return stack(map(_assembled, _in_parts(turns.select("conv_id", "turn", source.alias("source")), part_bytes)))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -107,19 +81,49 @@ def unescape(content: Column) -> Column:
     return F.regexp_replace(content, rf"<\\(?=\\*{_CONTROL_TAIL})", "<")
 
 
-def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Adds ``part`` and ``is_whole``. Sizes are summed before the shuffle, and the running size of a large
-    conversation is taken in ordered slices, so that no task sees all of it even if all its turn numbers tie."""
+def _in_parts(turns: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The turns of whole conversations, and those of cut ones if there are any, each partitioned by part.
+
+    Sizes are summed before the shuffle, and the running size of a large conversation is taken in ordered slices,
+    so that no task sees all of it even if all its turn numbers tie.
+    """
     size = F.octet_length(_render(F.col("source.role"), F.col("source.text")))
     conversation = F.struct("conv_id")
     sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
     oversized = checkpoint(sizes.where(F.col("size") > part_bytes).select(conversation))
     uncut = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
     if oversized.isEmpty():
-        return turns.withColumns(uncut)
+        return [turns.repartition("conv_id").withColumns(uncut)]
     placed = totals_before(with_keys(turns, conversation, oversized), ["conv_id"], _turn_order(), {"offset": size})
     cut = placed.withColumns({"part": F.floor(F.col("offset") / part_bytes), "is_whole": F.lit(False)})
-    return without_keys(turns, conversation, oversized).withColumns(uncut).unionByName(cut.drop("offset"))
+    whole = without_keys(turns, conversation, oversized).repartition("conv_id").withColumns(uncut)
+    return [whole, cut.repartition("conv_id", "part")]
+
+
+def _assembled(turns: DataFrame) -> DataFrame:
+    """One row per part. Turns are rendered only here, after their shuffle, so that each text travels once."""
+    rendered = turns.withColumn("rendered", _least_escaped(F.col("source")))
+    in_order = Window.partitionBy(*_PART_KEY).orderBy(*_turn_order())
+    length = F.length("rendered")
+    turn_end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    content = F.struct(
+        (turn_end - length + F.instr("rendered", "\n")).alias("start"), (turn_end - len(_CLOSE)).alias("end")
+    )
+    conversations = (
+        rendered.withColumn("content", content)
+        .groupBy(*_PART_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("content", "rendered", "source"))).alias("turns"))
+        .withColumn("formatted", F.array_join("turns.rendered", ""))
+    )
+    trained = F.filter("turns", lambda turn: turn.source.role == TRAINED_ROLE)
+    escaped = F.filter("turns", lambda turn: turn.rendered != _render(turn.source.role, turn.source.text))
+    return conversations.select(
+        *_PART_KEY,
+        "formatted",
+        trained["content"].alias("loss_spans"),
+        F.size(escaped).cast("long").alias("n_escaped_turns"),
+        parse_turns(F.col("formatted")).eqNullSafe(F.col("turns.source")).alias("round_trip"),
+    )
 
 
 def _turn_order() -> list[Column]:

@@ -77,7 +77,9 @@ def test_parts_join_to_the_whole_which_needs_one_shuffle_and_neither_needs_pytho
     conversation = turns(spark, *[(1, number, "assistant", str(number)) for number in range(10)])
     parts = format_conversations(conversation, part_bytes=3 * len(f"{START}assistant\n0{END}\n"))
     whole = format_conversations(conversation)
-    assert plan(whole).count("Exchange") == plan(parts).count("Exchange hashpartitioning(conv_id") == 1
+    assert plan(whole).count("Exchange") == plan(whole.where("is_whole")).count("Exchange") == 1
+    for kind in ("is_whole", "NOT is_whole"):
+        assert plan(parts.where(kind)).count("Exchange hashpartitioning(conv_id") == 1
     assert "Python" not in plan(whole) + plan(parts)
     texts = [text for _, text in rows(parts, "part", "formatted")]
     assert len(texts) == 4 and "".join(texts) == whole.first().formatted
@@ -88,7 +90,7 @@ def test_a_hot_conversation_is_cut_into_bounded_parts_even_if_its_turns_tie(spar
     hot = [(hot_id, [0, None][number % 2], "assistant", f"é{number % 5}") for number in range(600)]
     table = turns(spark, *hot, *[(100 + number // 2, number % 2, "user", "hi") for number in range(1_200)])
     whole = dict(rows(format_conversations(table), "conv_id", "formatted"))
-    parts = rows(format_conversations(table, part_bytes=1_000), "conv_id", "part", "is_whole", "round_trip", "formatted")
+    parts = rows(format_conversations(table, 1_000), "conv_id", "part", "is_whole", "round_trip", "formatted")
     joined = defaultdict(str)
     for conversation, _, is_whole, round_trip, text in parts:
         assert round_trip and is_whole == (conversation != hot_id) and len(text.encode()) < 1_040
