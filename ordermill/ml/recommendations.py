@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.calendar import day_of
 from ordermill.operators.combine import lookup, stack
 from ordermill.operators.ordered import number_rows, top_rows
-from ordermill.session import checkpoint
+from ordermill.session import checkpoint, shuffle_partitions
 from ordermill.sources.shop import Shop
 
 CUSTOMER = "customer_unique_id"
@@ -21,6 +21,12 @@ HASH_FUNCTIONS = 16
 # Added to a group's weight, so that one chance purchase does not look like a habit.
 SHRINKAGE = 3
 SCORE_DIGITS = 12
+# Ranked lists are read in pages. A page with many readers is copied, so that many tasks can serve it.
+PAGE_SIZE = 20
+READERS_PER_COPY = 1_000
+CANDIDATES_PER_TASK = 1_000_000
+
+_PAGE = ["list", "page"]
 
 
 def purchases_before(shop: Shop, cutoff: date) -> DataFrame:
@@ -47,21 +53,16 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """
     purchases = checkpoint(purchases)
     groups = checkpoint(customer_groups(purchases))
-    depth = (F.col("owns") + count).alias("depth")
-    everyone = groups.select(CUSTOMER, depth, _list_of(None)).distinct()
-    requests = stack([groups.select(CUSTOMER, depth, _list_of(F.col("anchor"))), everyone])
-
-    # Joining on the tier of a rank keeps a bestseller's buyers from each scanning its whole list.
-    entries = _ranked_lists(purchases, groups).withColumn("tier", _tier(F.col("place"), count))
-    candidates = (
-        requests.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("depth"), count))))
-        .join(entries, ["list", "tier"])
-        .where(F.col("place") <= F.col("depth"))
-        .select(CUSTOMER, "product_id", "score")
-    )
+    requests = list_requests(groups, count)
+    # Spark would size tasks by the requests that they read, not by the many more candidates that these give.
+    wanted = requests.agg(F.sum("depth")).first()[0] or 0
+    tasks = max(shuffle_partitions(purchases.sparkSession), wanted // CANDIDATES_PER_TASK)
+    candidates = read_lists(requests, _ranked_lists(purchases, groups), tasks)
     owned = purchases.select(CUSTOMER, "product_id", F.lit(True).alias("owned"))
     scored = (
         stack([candidates, owned])
+        # A customer's lists are read by different tasks, so merging before the shuffle would only fill memory.
+        .repartition(tasks, CUSTOMER, "product_id")
         .groupBy(CUSTOMER, "product_id")
         .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where(F.col("owned").isNull())
@@ -69,6 +70,35 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(scored, [CUSTOMER], _best_first(), count, "list_rank").select(CUSTOMER, "list_rank", "product_id")
 
 
+def list_requests(groups: DataFrame, count: int) -> DataFrame:
+    """Each ``list`` that a customer reads, and to what ``depth``: those of their groups, and the popularity list."""
+    depth = (F.col("owns") + count).alias("depth")
+    everyone = checkpoint(groups.select(CUSTOMER, depth).distinct()).select("*", _list_of(None))
+    return stack([groups.select(CUSTOMER, depth, _list_of(F.col("anchor"))), everyone])
+
+
+def read_lists(requests: DataFrame, entries: DataFrame, tasks: int) -> DataFrame:
+    """The first ``depth`` entries of each requested list, spread evenly over ``tasks`` even if all read one list."""
+    reads = requests.withColumn("page", F.explode(F.sequence(F.lit(0), _page(F.col("depth")))))
+    demand = reads.groupBy(*_PAGE).agg(F.ceil(F.count("*") / READERS_PER_COPY).alias("copies"))
+    # A task has room for only a few crowded pages, so the number of tasks bounds this broadcast.
+    crowded = F.broadcast(checkpoint(demand.where(F.col("copies") > 1)))
+    copies = F.coalesce("copies", F.lit(1))
+
+    readers = reads.join(crowded, _PAGE, "left").withColumn("copy", F.pmod(F.xxhash64(CUSTOMER), copies))
+    pages = (
+        entries.withColumn("page", _page(F.col("place")))
+        .join(crowded, _PAGE, "left")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    )
+    return (
+        readers.repartition(tasks, *_PAGE, "copy")
+        .join(pages, [*_PAGE, "copy"])
+        .where(F.col("place") <= F.col("depth"))
+        .select(CUSTOMER, "product_id", "score")
+    )
+
+
 def _ranked_lists(purchases: DataFrame, groups: DataFrame) -> DataFrame:
     """Per group, its members' other products from best to worst; and one list of all products by popularity."""
     total = purchases.agg(F.count("*")).scalar()
@@ -91,9 +121,8 @@ def _list_of(product: Column | None) -> Column:
     return (F.array().cast("array<string>") if product is None else F.array(product)).alias("list")
 
 
-def _tier(place: Column, count: int) -> Column:
-    """Tier 0 is the first 2 * ``count`` places; each further tier doubles the depth."""
-    return F.greatest(F.ceil(F.log2(place / (2 * count))), F.lit(0)).cast("int")
+def _page(place: Column) -> Column:
+    return F.floor((place - 1) / PAGE_SIZE)
 
 
 def _best_first() -> list[Column]:

@@ -15,7 +15,7 @@ from ordermill.ml.training import HOLDOUT_START, classifier_quality
 from ordermill.schemas import MONEY_TOTAL, ORDER_REVIEWS
 from ordermill.sources.folder import read_bronze, read_shop
 from tests.builders import FRIDAY, bronze, frame, product, review
-from tests.compare import rows, sql_rows
+from tests.compare import rows, settings, sql_rows
 
 PURCHASE_COLUMNS = {"customer_unique_id": "string", "product_id": "string"}
 PURCHASES = f"""
@@ -171,6 +171,20 @@ def test_a_heavy_customer_joins_few_groups_with_all_their_purchases(spark):
     assert len(groups) <= recommendations.HASH_FUNCTIONS and set(groups) == {(5_000,)}
 
 
+def test_a_list_that_every_customer_reads_is_served_by_many_tasks(spark, monkeypatch):
+    customers, stacked, stack = 40_000, [], recommendations.stack
+    bought = spark.range(customers).selectExpr("string(id) AS customer_unique_id", "string(id % 5) AS product_id")
+    monkeypatch.setattr(recommendations, "stack", lambda frames: stacked.extend(frames) or stack(frames))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = rows(recommendations.recommend(bought, count=2))
+        (candidates,) = [part for part in stacked if part.columns == [*PURCHASE_COLUMNS, "score"]]
+        per_task = [count for _, count in candidates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3 * customers and max(per_task) < sum(per_task) / 3
+
+    best_two = [[name for name in "01234" if name != str(owned)][:2] for owned in range(5)]
+    assert result == sorted((str(who), *entry) for who in range(customers) for entry in enumerate(best_two[who % 5], 1))
+
+
 def test_complaints_are_recognized_from_their_text(spark, large_dir):
     scored = queries.review_complaint_model(spark, large_dir).toPandas()
     assert area_under_roc(scored.complaint_probability, scored.is_complaint) >= 0.85
