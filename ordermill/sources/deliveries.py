@@ -5,25 +5,27 @@ spread over the cluster to be split, typed and checked. Spark's CSV reader canno
 it skips blank lines, repairs stray quotes and does not say how many fields a record had.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import parse_as
-from ordermill.schemas import INTEGER, SHOP_TABLES, SOURCE_MONEY, TEXT, WALL_CLOCK, SourceTable
+from ordermill.schemas import SHOP_TABLES, TEXT, SourceTable
 
 FILE_KEY = ["delivery", "dataset"]
 VIOLATIONS = ("field count", "bad value", "null value", "duplicate key")
 # A longer record is taken for what a stray quote makes of the rest of a file, and refused.
 MAX_RECORD_BYTES = 16 << 20
 
-_SOURCE_TYPES = (TEXT, INTEGER, SOURCE_MONEY, WALL_CLOCK)
-
 # RFC 4180 with either line end. A record runs to the first line end outside quotes.
 _RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))*+)\r?(?:\n|\z)'
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+\z'
+# Quotes stand only around whole fields, and no field holds a comma or a quote.
+_PLAINLY_QUOTED = r'\A(?:"[^,"]*+"|[^,"]*+)(?:,(?:"[^,"]*+"|[^,"]*+))*+\z'
 
 
 def delivery_files(landing: DataFrame) -> DataFrame:
@@ -59,14 +61,14 @@ def records(files: DataFrame) -> DataFrame:
     return split_records(lines.where(F.col("pos") > 0).withColumnRenamed("col", "line").hint("rebalance"))
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """Cuts each ``line``, a whole record, into ``fields`` and says whether it is ``well_formed``."""
+def split_records(lines: DataFrame, *kept: str) -> DataFrame:
+    """Cuts each ``line``, a whole record, into ``fields``, says if it is ``well_formed`` and passes ``kept`` on."""
     line = F.col("line")
     # Decoding turns invalid bytes into U+FFFD, which tells the records that held them.
     decodable = F.col("valid_encoding") | ~line.contains("\ufffd")
-    well_quoted = ~line.contains('"') | F.concat(line, F.lit(",")).rlike(_WELL_QUOTED)
+    well_quoted = _is_plain(line) | F.concat(line, F.lit(",")).rlike(_WELL_QUOTED)
     well_formed = decodable & well_quoted & (F.octet_length(line) <= MAX_RECORD_BYTES)
-    return lines.select(*FILE_KEY, _fields(line).alias("fields"), well_formed.alias("well_formed"))
+    return lines.select(*FILE_KEY, _fields(line).alias("fields"), well_formed.alias("well_formed"), *kept)
 
 
 def is_header(record: Column) -> Column:
@@ -93,16 +95,12 @@ def violations(all_records: DataFrame) -> DataFrame:
 
 def violation_counts(all_records: DataFrame) -> DataFrame:
     """Per file, its ``records`` and how many have each of ``VIOLATIONS``. One of the wrong width has no other."""
-    types = _by_dataset(lambda table: list(table.columns.values()))
-    required = _at_positions("fields", _by_dataset(lambda table: _positions(table, table.required)))
-    key = _at_positions("values", _by_dataset(lambda table: _positions(table, table.key)))
-    unparsed = F.size(F.array_remove("fields", "")) - F.size(F.array_compact("values"))
-    judged = all_records.withColumn("values", F.zip_with("fields", types, _canonical_text)).select(
+    judged = all_records.select(
         *FILE_KEY,
-        (F.size("fields") == F.size(types)).alias("right_width"),
-        (~F.col("well_formed") | (unparsed > 0)).alias("bad_value"),
-        F.array_contains(required, "").alias("null_value"),
-        F.when((F.size(key) > 0) & F.forall(key, F.isnotnull), key).alias("key"),
+        (F.size("fields") == _by_dataset(lambda table: F.lit(len(table.columns)))).alias("right_width"),
+        (~F.col("well_formed") | _by_dataset(_has_unparsed_field)).alias("bad_value"),
+        _by_dataset(_lacks_required_field).alias("null_value"),
+        _by_dataset(_complete_key).alias("key"),
     )
     right_width = F.col("right_width")
     per_key = judged.groupBy(*FILE_KEY, F.when(right_width, F.col("key")).alias("key")).agg(
@@ -120,10 +118,7 @@ def violation_counts(all_records: DataFrame) -> DataFrame:
 
 def typed_rows(all_records: DataFrame, table: SourceTable) -> DataFrame:
     """The records of one dataset with the table's columns and types. An empty field is null."""
-    values = [
-        parse_as(F.nullif(F.get("fields", position), F.lit("")), data_type).alias(name)
-        for position, (name, data_type) in enumerate(table.columns.items())
-    ]
+    values = [_value(table, name).alias(name) for name in table.columns]
     return all_records.where(F.col("dataset") == table.name).select("delivery", *values)
 
 
@@ -144,27 +139,51 @@ def _fields(line: Column) -> Column:
         return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(line, ","))
+    between_commas = F.split(F.replace(line, F.lit('"')), ",")
+    return F.when(_is_plain(line), between_commas).otherwise(F.transform(raw_fields, unquote))
+
+
+def _is_plain(line: Column) -> Column:
+    """Whether every comma ends a field and no quote is data. Most records are so, and they are cheap to cut."""
+    return ~line.contains('"') | line.rlike(_PLAINLY_QUOTED)
 
 
-def _by_dataset(describe: Callable[[SourceTable], list]) -> Column:
+def _by_dataset(describe: Callable[[SourceTable], Column]) -> Column:
     """What ``describe`` says about the table that a row's dataset belongs to."""
-    return F.coalesce(*[F.when(F.col("dataset") == table.name, F.lit(describe(table))) for table in SHOP_TABLES])
+    return F.coalesce(*[F.when(F.col("dataset") == table.name, describe(table)) for table in SHOP_TABLES])
 
 
 def _is_expected(header: Column) -> Column:
-    return header == _by_dataset(lambda table: list(table.columns))
+    return header == _by_dataset(lambda table: F.lit(list(table.columns)))
+
+
+def _field(table: SourceTable, name: str) -> Column:
+    # Spark compiles checks of single fields, but would interpret a function mapped over the array.
+    return F.get("fields", list(table.columns).index(name))
+
+
+def _value(table: SourceTable, name: str) -> Column:
+    """A field with its column's type. Null if it is empty or does not parse."""
+    field = _field(table, name)
+    return F.when(field != "", parse_as(field, table.columns[name]))
+
+
+def _has_unparsed_field(table: SourceTable) -> Column:
+    typed = [name for name, data_type in table.columns.items() if data_type != TEXT]
+    return _any((_field(table, name) != "") & _value(table, name).isNull() for name in typed)
 
 
-def _positions(table: SourceTable, names: Sequence[str]) -> list[int]:
-    return [position for position, name in enumerate(table.columns) if name in names]
+def _lacks_required_field(table: SourceTable) -> Column:
+    return _any(_field(table, name) == "" for name in table.required)
 
 
-def _at_positions(array: str, positions: Column) -> Column:
-    return F.transform(positions, lambda position: F.get(array, position))
+def _complete_key(table: SourceTable) -> Column:
+    """The key parsed and written out again, so that "01" equals "1". Null if a part is, or if the table has none."""
+    if not table.key:
+        return F.lit(None)
+    parts = [_value(table, name).cast(TEXT) for name in table.key]
+    return F.when(~_any(part.isNull() for part in parts), F.array(parts))
 
 
-def _canonical_text(field: Column, data_type: Column) -> Column:
-    """A field parsed and written out again, so that "01" equals "1". Null if it is empty or does not parse."""
-    parsers = [F.when(data_type == name, parse_as(field, name).cast(TEXT)) for name in _SOURCE_TYPES]
-    return F.when(field != "", F.coalesce(*parsers))
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

@@ -2,11 +2,12 @@
 
 Files of any size are split across tasks at line ends. A line end inside quotes does not end a record, and whether
 a line starts inside quotes follows from the number of quotes before it. A first pass counts those per split, so
-that only the splits with a header or with records over several lines need to be put in order.
+that only the splits with records over several lines need to be put in order.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from ordermill.errors import SourceError
 from ordermill.operators.combine import stack
 from ordermill.schemas import SHOP_TABLES, SourceTable
-from ordermill.session import checkpoint
+from ordermill.session import checkpoint, run_together, shared_folder
 from ordermill.sources import deliveries
 from ordermill.sources.shop import Shop
 from ordermill.storage import files
 
-_FILE = ["dataset", "file"]
+_FILE = ["file"]
 _SPLIT = [*_FILE, "split"]
 
 
@@ -34,25 +35,15 @@ class Export:
     @classmethod
     def scan(cls, spark: SparkSession, folder: str) -> "Export":
         """Reads ``TABLE.csv``, a file or a folder of files, for all six tables. A wrong header is an error."""
-        texts = {}
+        reads = []
         for table in SHOP_TABLES:
             path = f"{folder}/{table.name}.csv"
             if not files.exists(spark, path):
                 raise SourceError(f"{path}: missing file")
-            texts[table.name] = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        # What is checked here must be what is loaded later, even if the files change in between.
-        lines = checkpoint(_whole_records(stack(_lines(name, text) for name, text in texts.items())))
-
-        headers = lines.where(F.col("opens_file") & deliveries.is_header(F.col("line")))
-        right_headers = dict(headers.groupBy("dataset").count().collect())
-        for table in SHOP_TABLES:
-            if right_headers.get(table.name) != files.count_listed(texts[table.name]):
-                raise SourceError(f"{folder}/{table.name}.csv: wrong header; expected {', '.join(table.columns)}")
-
-        body = lines.where(~F.col("opens_file")).withColumns(
-            {"delivery": F.lit(""), "valid_encoding": F.is_valid_utf8("line"), "line": F.make_valid_utf8("line")}
-        )
-        records = deliveries.split_records(body)
+            reads.append(partial(_read_records, spark, table, path))
+        # Set up once here, or each of the concurrent reads could make a folder of its own.
+        shared_folder(spark)
+        records = stack(run_together(spark, reads))
         return cls(folder, records, deliveries.violation_counts(records).collect())
 
     def shop(self) -> Shop:
@@ -76,28 +67,53 @@ def read_export(spark: SparkSession, folder: str) -> Shop:
     return Export.scan(spark, folder).shop()
 
 
-def _lines(dataset: str, text: DataFrame) -> DataFrame:
+def _read_records(spark: SparkSession, table: SourceTable, path: str) -> DataFrame:
+    """The records below the headers of one dataset. Each dataset is kept apart, so that a table reads only its own."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    names = {"delivery": F.lit(""), "dataset": F.lit(table.name)}
+    lines = (
+        _whole_records(_lines(table, text))
+        .withColumn("line", deliveries.without_carriage_return(F.col("line")))
+        .withColumns({**names, "valid_encoding": F.is_valid_utf8("line"), "line": F.make_valid_utf8("line")})
+    )
+    # What is checked here must be what is loaded later, even if the files change in between.
+    records = checkpoint(deliveries.split_records(lines, "opens_file").drop(*names))
+
+    is_right = F.col("fields") == F.lit(list(table.columns))
+    if dict(records.where("opens_file").groupBy(is_right).count().collect()) != {True: files.count_listed(text)}:
+        raise SourceError(f"{path}: wrong header; expected {', '.join(table.columns)}")
+    return records.where(~F.col("opens_file")).withColumns(names).select(*names, "fields", "well_formed")
+
+
+def _lines(table: SourceTable, text: DataFrame) -> DataFrame:
+    split = F.col("_metadata.file_block_start")
     return text.select(
-        F.lit(dataset).alias("dataset"),
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+        split.alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
         deliveries.has_open_quote(F.col("value")).cast("int").alias("toggles"),
+        ((split == 0) & F.col("value").contains(next(iter(table.columns)))).alias("like_header"),
     )
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
-    """One ``line`` per record, without its line end, and whether it ``opens_file``."""
+    """One ``line`` per record, and whether it ``opens_file``. A first line unlike a header may go unmarked."""
     earlier_splits = Window.partitionBy(*_FILE).orderBy("split")
+    # A header is told by its text, unless a later line of its split could be taken for it.
+    ambiguous = F.max(F.when(F.col("like_header"), F.col("position"))) > F.min("position")
     splits = (
         lines.groupBy(*_SPLIT)
-        .agg(F.sum("toggles").alias("own"))
+        .agg(F.sum("toggles").alias("own"), ambiguous.alias("ambiguous"))
         .withColumn("carried", F.sum("own").over(earlier_splits) - F.col("own"))
     )
-    needs_order = (F.col("split") == 0) | (F.col("own") > 0) | (F.col("carried") % 2 == 1)
+    needs_order = F.col("ambiguous") | (F.col("own") > 0) | (F.col("carried") % 2 == 1)
+    tangled = checkpoint(splits.where(needs_order).select(*_SPLIT, "carried"))
+    single = ["line", F.col("like_header").alias("opens_file")]
+    if tangled.isEmpty():
+        return lines.select(single)
     # There is one row per split, so the number of scan tasks bounds this broadcast.
-    tangled = F.broadcast(checkpoint(splits.where(needs_order).drop("own")))
+    tangled = F.broadcast(tangled)
 
     in_split = Window.partitionBy(*_SPLIT).orderBy("position")
     toggles_before = F.col("carried") + F.sum("toggles").over(in_split) - F.col("toggles")
@@ -109,13 +125,12 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     )
     records = stack(
         [
-            lines.join(tangled, _SPLIT, "left_anti").withColumn("opens_file", F.lit(False)),
+            lines.join(tangled, _SPLIT, "left_anti").select(single),
             ordered.where(F.col("record").isNull()),
             _joined(_joined(ordered.where(F.col("record").isNotNull()), _SPLIT, "position"), _FILE, "split"),
         ]
     )
-    line = F.coalesce("line", F.lit('"'))
-    return records.select("dataset", "opens_file", deliveries.without_carriage_return(line).alias("line"))
+    return records.select(F.coalesce("line", F.lit('"')).alias("line"), "opens_file")
 
 
 def _joined(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import pytest
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from ordermill.errors import SourceError
 from ordermill.jobs.export_load import ExportStore
 from ordermill.schemas import ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS, SHOP_TABLES
+from ordermill.session import checkpoint
 from ordermill.sources import deliveries
 from ordermill.sources.export import Export, read_export
 from ordermill.storage.tables import Table
 from tests.builders import csv_bytes, delivery, landing
-from tests.compare import in_order, rows, settings
+from tests.compare import in_order, plan, rows, settings
 from tests.stopping import stopped_at
 
 
@@ -74,6 +76,43 @@ def test_a_large_file_is_split_over_tasks_even_inside_quotes(spark, export):
     assert found == list(enumerate(comments))
 
 
+def test_records_of_one_line_are_not_shuffled_and_are_cut_only_once(spark, export, monkeypatch):
+    plans = []
+
+    def noting_the_plan(kept):
+        plans.append(kept._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(kept)
+
+    monkeypatch.setattr("ordermill.sources.export.checkpoint", noting_the_plan)
+    (export / "sellers.csv").write_bytes(csv_bytes(SELLERS, [("s1", "007", "a,b", "")]))
+    scanned = Export.scan(spark, str(export))
+    cutting = [text for text in plans if "AS fields" in text]
+    assert cutting and not any("Exchange" in text for text in cutting)
+    assert "lambdafunction" not in plan(deliveries.violation_counts(scanned.records))
+    sellers = scanned.shop().sellers
+    assert plan(sellers).count("Scan") == 1 and "split(" not in plan(sellers)
+    assert rows(sellers) == [("s1", "007", "a,b", None)]
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark, export):
+    records = [("s1", "1", "seller_id", "x"), tuple(SELLERS.columns)]
+    (export / "sellers.csv").write_bytes(csv_bytes(SELLERS, records))
+    assert rows(read_export(spark, str(export)).sellers) == records
+    (export / "sellers.csv").write_bytes(b"s1,1,x,y\n" + csv_bytes(SELLERS))
+    with pytest.raises(SourceError, match="sellers.csv: wrong header"):
+        read_export(spark, str(export))
+
+
+def test_bare_and_quoted_fields_mix_freely_but_a_stray_quote_is_a_fault(spark, export):
+    values = {"": "", "é ": "é ", '""': "", '" b"': " b", '","': ",", '""""': '"', '""","""': '","'}
+    sound = {",".join(texts): [values[text] for text in texts] for texts in product(values, repeat=3)}
+    broken = ['a"b",c', '"a"b,c', 'a, "b"', 'a,b""', '"a"b"c"']
+    (export / "sellers.csv").write_bytes(csv_bytes(SELLERS) + "\n".join([*sound, *broken]).encode())
+    records = Export.scan(spark, str(export)).records
+    assert rows(records.where("well_formed"), "fields") == sorted((fields,) for fields in sound.values())
+    assert records.where("NOT well_formed").count() == len(broken)
+
+
 def test_a_refused_or_stopped_load_leaves_the_stored_tables(spark, tmp_path):
     folder, store = tmp_path / "export", ExportStore(spark, str(tmp_path / "store"))
 
